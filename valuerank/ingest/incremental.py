@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from valuerank.functions.dates import utc_day
 from valuerank.functions.market import blended_cost
 from valuerank.ingest.checks import of_known_models, sound_deliveries
-from valuerank.operators.selection import newest_per_key
+from valuerank.operators.selection import newest_per_key, union_all
 from valuerank.plans.metrics import COST, SCORE, VALUE, mean_scores, with_value
 from valuerank.schema import BENCHMARKS, PRICING
-from valuerank.sources.store import Draft, Store
+from valuerank.session import concurrently
+from valuerank.sources.store import Draft, Store, Version
 from valuerank.sources.tables import Tables, read_table, read_tables, scratch_store
 
 logger = logging.getLogger(__name__)
@@ -44,15 +45,19 @@ def newest_scores(scores: DataFrame) -> DataFrame:
 
 def update_summary(scores: DataFrame, prices: DataFrame, models: DataFrame, draft: Draft) -> None:
     """Fold sound, typed deliveries of scores and prices into the draft's summary."""
-    scores = draft.upsert(_SCORES, of_known_models(newest_scores(scores), models), BENCHMARKS.key, ["feed_id"])
-    prices = draft.upsert(_PRICES, of_known_models(newest_prices(prices), models), ["model_id"], PRICE_ORDER)
-    touched = scores.select("model_id").union(prices.select("model_id")).distinct()
+    scores, prices = of_known_models(newest_scores(scores), models), of_known_models(newest_prices(prices), models)
+    written = concurrently(
+        draft.spark,
+        lambda: draft.upsert(_SCORES, scores, BENCHMARKS.key, ["feed_id"]),
+        lambda: draft.upsert(_PRICES, prices, ["model_id"], PRICE_ORDER),
+    )
+    touched = union_all(rows.select("model_id") for rows in written).distinct()
     figures = mean_scores(draft.read(_SCORES, touched)).join(draft.read(_PRICES, touched), "model_id")
     draft.upsert(SUMMARY, with_value(figures).select("model_id", "score_count", SCORE, COST, VALUE), ["model_id"])
 
 
-def read_summary(store: Store) -> DataFrame:
-    return store.latest().read(SUMMARY).drop("revision")
+def read_summary(version: Version) -> DataFrame:
+    return version.read(SUMMARY).drop("revision")
 
 
 def apply_batch(name: str, scores: DataFrame, prices: DataFrame, models: DataFrame, store: Store) -> None:
@@ -88,4 +93,4 @@ def incremental_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     feeds = (read_table(spark, data_dir, name) for name in ("score_feed", "price_feed"))
     catch_up_by_year(read_tables(spark, data_dir), *feeds, store)
-    return read_summary(store)
+    return read_summary(store.latest())

@@ -11,7 +11,7 @@ from valuerank.ingest.checks import check_rows, winning_deliveries
 from valuerank.ingest.quarantine import set_deliveries_aside
 from valuerank.operators.ranking import with_row_number
 from valuerank.schema import BENCHMARKS, MODELS, PRICING, Table
-from valuerank.session import materialize
+from valuerank.session import concurrently, materialize
 from valuerank.sources.store import Draft
 from valuerank.sources.tables import highest_id, read_table, scratch_copy
 
@@ -26,7 +26,11 @@ def merge_feed(feed: DataFrame, table: Table, draft: Draft) -> DataFrame:
     a row was updated.
     """
     stored, models = draft.read(table.name), draft.read(MODELS.name)
-    merged = materialize(_overlay(stored, winning_deliveries(feed, table, models), table))
+    merged, _ = concurrently(
+        draft.spark,
+        lambda: materialize(_overlay(stored, winning_deliveries(feed, table, models), table)),
+        lambda: set_deliveries_aside(draft, table, check_rows(feed, table, models)),
+    )
     actions = dict(merged.groupBy("action").count().collect())
     is_new = F.col("action") == "inserted"
     inserted = merged.where(is_new)
@@ -37,7 +41,6 @@ def merge_feed(feed: DataFrame, table: Table, draft: Draft) -> DataFrame:
         draft.replace(table.name, merged.select(table.stored_columns))
     elif "inserted" in actions:
         draft.append(table.name, inserted.select(table.stored_columns))
-    set_deliveries_aside(draft, table, check_rows(feed, table, models))
     draft.publish()
     logger.info("Merged %s into %s: %s", table.feed_name, table.name, actions)
     return merged

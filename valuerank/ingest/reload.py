@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from valuerank.ingest.checks import (
 from valuerank.ingest.quarantine import set_deliveries_aside, set_lines_aside
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
-from valuerank.schema import MODELS, Table
-from valuerank.session import materialize
+from valuerank.schema import FACT_TABLES, MODELS, TABLES, Table
+from valuerank.session import concurrently, for_each, materialize
 from valuerank.sources.csv import parse_by_position
 from valuerank.sources.store import Draft
 from valuerank.sources.tables import Tables, read_delivered_lines, scratch_store
@@ -41,7 +43,7 @@ class LoadReport:
     def raise_if_refused(self) -> None:
         found = [
             f"{count} {reason} in {name}"
-            for name, faults in self.faults.items()
+            for name, faults in sorted(self.faults.items())
             for reason, count in sorted(faults.items())
         ]
         if found:
@@ -50,46 +52,66 @@ class LoadReport:
 
 def reload_all_or_nothing(records: Tables, draft: Draft) -> LoadReport:
     """Replace the tables with the CSV records if every one of them is sound; otherwise publish nothing."""
-    staged, rows_read, faults = {}, {}, {}
-    for table, rows in records.by_table():
-        checked = check_values(rows, table).select("line_id", *table.columns, REASON)
+    staged, report = {}, LoadReport({}, {})
+
+    def stage(table: Table) -> None:
+        checked = check_values(getattr(records, table.name), table).select("line_id", *table.columns, REASON)
         staged[table] = _with_ids(checked, table, "line_id") if table.is_fact else materialize(checked)
-        rows_read[table.name], faults[table.name] = _count_faults(staged[table], table, staged[MODELS])
-    report = LoadReport(rows_read, faults)
+
+    def check(table: Table) -> None:
+        report.rows_read[table.name], report.faults[table.name] = _count_faults(staged[table], table, staged[MODELS])
+
+    def write(table: Table) -> None:
+        draft.replace(table.name, staged[table].select(table.stored_columns))
+
+    for_each(draft.spark, TABLES, stage)
+    for_each(draft.spark, TABLES, check)
     if report.loaded:
         draft.clear()
-        for table, rows in staged.items():
-            draft.replace(table.name, rows.select(table.stored_columns))
+        for_each(draft.spark, TABLES, write)
         draft.publish()
     return report
 
 
 def reload_good_lines(lines: Tables, draft: Draft) -> DataFrame:
     """Replace the tables with the acceptable CSV lines and quarantine the rest. Returns each line's outcome."""
-    draft.clear()
-    outcomes = []
-    for table, rows in lines.by_table():
+
+    def load(table: Table, rows: DataFrame) -> DataFrame:
         checked = check_records(parse_by_position(rows, table), table, _catalogue_for(table, draft))
         accepted = passing(checked).select("line_id", *table.columns)
         draft.replace(table.name, _with_ids(accepted, table, "line_id").select(table.stored_columns))
         set_lines_aside(draft, table, checked)
         outcome = F.coalesce(REASON, F.lit("loaded")).alias("outcome")
-        outcomes.append(checked.select(F.lit(table.name).alias("table_name"), "line_id", outcome))
+        return checked.select(F.lit(table.name).alias("table_name"), "line_id", outcome)
+
+    outcomes = _load_each(lines, draft, load)
     draft.publish()
     return union_all(outcomes)
 
 
 def reload_from_feeds(feeds: Tables, draft: Draft) -> None:
     """Replace the tables with the last valid delivery of every key, and quarantine the invalid ones."""
-    draft.clear()
-    for table, feed in feeds.by_table():
+
+    def load(table: Table, feed: DataFrame) -> None:
         models = _catalogue_for(table, draft)
         winners = winning_deliveries(feed, table, models)
-        draft.replace(table.name, _with_ids(winners, table).select(table.stored_columns))
-        set_deliveries_aside(draft, table, check_rows(feed, table, models))
+        concurrently(
+            draft.spark,
+            lambda: draft.replace(table.name, _with_ids(winners, table).select(table.stored_columns)),
+            lambda: set_deliveries_aside(draft, table, check_rows(feed, table, models)),
+        )
+
+    _load_each(feeds, draft, load)
     draft.publish()
 
 
+def _load_each(inputs: Tables, draft: Draft, load: Callable[[Table, DataFrame], Any]) -> list[Any]:
+    """Empty the draft and load the models, then both fact tables, which are checked against those models."""
+    draft.clear()
+    first = load(MODELS, inputs.models)
+    return [first, *for_each(draft.spark, inputs.by_table(FACT_TABLES), lambda pair: load(*pair))]
+
+
 def _catalogue_for(table: Table, draft: Draft) -> DataFrame | None:
     return draft.read(MODELS.name) if table.is_fact else None
 

@@ -4,26 +4,23 @@ from __future__ import annotations
 
 import functools
 import operator
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from valuerank.session import parallelism
 
 _SALT = "_salt"
-_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 _LOWEST_HOT_SHARE = 1e-4
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a dimension that has few rows per key. A null key matches a null key.
 
-    The dimension is measured and broadcast if it is within the session's broadcast threshold. Otherwise
-    the frequent keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Either
-    side may be scanned twice, so expensive inputs should be materialized first.
+    The dimension is broadcast only if its size is within the session's broadcast threshold; a computed one
+    should be materialized, so that its size is known. Beyond that, an extra scan of ``facts`` finds their
+    frequent keys, which are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
@@ -78,16 +75,6 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured, uncompressed size of ``rows`` is within the session's broadcast threshold."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * _BYTE_UNITS[unit]
-    if limit <= 0:
-        return False
-    variable_bytes = (
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        for field in rows.schema
-        if not isinstance(field.dataType, (NumericType, DateType, BooleanType))
-    )
-    row_bytes = sum(variable_bytes, F.lit(8 * (len(rows.columns) + 1)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    """Whether the size of ``rows``, which Spark takes from their files, is within its broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

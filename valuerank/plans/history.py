@@ -16,7 +16,7 @@ from valuerank.operators.ranking import with_rank
 from valuerank.operators.selection import top_ranked
 from valuerank.plans.metrics import COST, SCORE, VALUE, is_paid, mean_scores, rated_models, with_value
 from valuerank.plans.prices import with_provider
-from valuerank.session import materialize
+from valuerank.session import concurrently, materialize
 from valuerank.sources.tables import Tables, read_table, read_tables
 
 
@@ -50,8 +50,12 @@ def compare_with_past_ranking(tables: Tables, day: date = COMPARISON_DAY) -> Dat
         values = materialize(rated_models(known).select("model_id", F.col(VALUE).alias(value)))
         return with_rank(values, comparable(value), rank)
 
-    past = ranking(dated_by(tables, day), "past_value_score", "past_rank")
-    both = past.join(ranking(tables, VALUE, "value_rank"), "model_id", "right")
+    past, present = concurrently(
+        tables.models.sparkSession,
+        lambda: ranking(dated_by(tables, day), "past_value_score", "past_rank"),
+        lambda: ranking(tables, VALUE, "value_rank"),
+    )
+    both = past.join(present, "model_id", "right")
     return both.withColumn("rank_change", F.col("past_rank") - F.col("value_rank"))
 
 

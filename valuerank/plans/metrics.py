@@ -137,7 +137,7 @@ def value_unchecked_models(
     means = mean_scores(scores.select("model_id", nan_to_null("score").alias("score")))
     figures = costs.join(means, "model_id").where(has_text("model_id")).dropna(subset=[SCORE])
     valued = with_value(lookup(models, materialize(figures.select("model_id", COST, SCORE)), ["model_id"]))
-    return valued.withColumn(VALUE, nan_to_null(VALUE))
+    return valued.withColumns({name: nan_to_null(name) for name, kind in valued.dtypes if kind == "double"})
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

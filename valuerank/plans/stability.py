@@ -19,7 +19,7 @@ from valuerank.operators.ranking import with_average_rank, with_rank
 from valuerank.operators.resampling import Resampler, draw_counts, replicate_means
 from valuerank.operators.statistics import interpolate, pearson
 from valuerank.plans.metrics import COST, VALUE, rated_models
-from valuerank.session import materialize
+from valuerank.session import concurrently, materialize
 from valuerank.sources.tables import Tables, read_table, read_tables
 
 REPLICATES = 200
@@ -36,9 +36,12 @@ class ValueBootstrap:
 
     def __init__(self, tables: Tables, seed: int | None = 0, poisson: bool = False) -> None:
         scores = tables.benchmarks.select("model_id", "score")
-        self._resampler = Resampler(scores, scores.columns, seed, poisson)
         paid = rated_models(tables).where(F.isnotnull(VALUE))
-        self._baseline = materialize(paid.select("model_id", COST, comparable(VALUE).alias(VALUE)))
+        self._resampler, self._baseline = concurrently(
+            scores.sparkSession,
+            lambda: Resampler(scores, scores.columns, seed, poisson),
+            lambda: materialize(paid.select("model_id", COST, comparable(VALUE).alias(VALUE))),
+        )
 
     def correlations(self, count: int = REPLICATES, first: int = 1) -> DataFrame:
         """Per replicate: its draws, the models it kept and the rank correlation with the original values."""

@@ -14,6 +14,7 @@ from valuerank.operators.selection import union_all
 from valuerank.plans import charts
 from valuerank.plans.metrics import pivot_latest_scores
 from valuerank.publish.figures import Figures
+from valuerank.session import for_each
 from valuerank.sources.store import Draft, Version
 from valuerank.sources.tables import read_tables, scratch_store
 
@@ -49,8 +50,7 @@ def publish_charts(figures: Figures, draft: Draft, chart_ids: Iterable[str] = tu
     if unknown := requested - set(CHARTS):
         logger.warning("No chart has the id %s; skipping", ", ".join(sorted(unknown)))
     written = {chart_id: chart for chart_id, chart in CHARTS.items() if chart_id in requested}
-    for chart in written.values():
-        draft.replace(chart.dataset, chart.build(figures))
+    for_each(draft.spark, written.values(), lambda chart: draft.replace(chart.dataset, chart.build(figures)))
     if written:
         draft.replace(LEGENDS, _legends(draft))
     draft.marks["charts_written"] = {chart_id: chart.dataset for chart_id, chart in written.items()}

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +13,27 @@ from valuerank.session import materialize
 from valuerank.sources.tables import Tables
 
 
-@dataclass
 class Figures:
-    """One state of the tables. Its per-model figures are computed once, when they are first needed."""
+    """One state of the tables. Each of its per-model figures is computed once, by the first step to need it."""
 
-    tables: Tables
-    categories: Categories = field(default_factory=lambda: CATEGORIES)
-    tier_bounds: TierBounds = TIER_BOUNDS
+    def __init__(
+        self, tables: Tables, categories: Categories = CATEGORIES, tier_bounds: TierBounds = TIER_BOUNDS
+    ) -> None:
+        self.tables, self.categories, self.tier_bounds = tables, categories, tier_bounds
+        self._written: dict[str, DataFrame] = {}
+        self._locks = {"rated": Lock(), "by_category": Lock()}
 
-    @cached_property
+    @property
     def rated(self) -> DataFrame:
-        return materialize(rated_models(self.tables).select(*SUMMARY_COLUMNS))
+        return self._once("rated", lambda: rated_models(self.tables).select(*SUMMARY_COLUMNS))
 
-    @cached_property
+    @property
     def by_category(self) -> DataFrame:
-        scores = category_scores(self.tables.benchmarks, self.tables.models, self.categories)
-        return materialize(scores.select("category", "model_id", "provider", "model_name", "category_score"))
+        names = self.tables.models.select("model_id", "provider", "model_name")
+        return self._once("by_category", lambda: category_scores(self.tables.benchmarks, names, self.categories))
+
+    def _once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._written:
+                self._written[name] = materialize(compute())
+            return self._written[name]

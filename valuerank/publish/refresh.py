@@ -11,8 +11,8 @@ from valuerank.functions.market import CATEGORIES, TIER_BOUNDS, Categories, Tier
 from valuerank.ingest.reload import reload_from_feeds
 from valuerank.publish.charts import publish_charts
 from valuerank.publish.figures import Figures
-from valuerank.publish.reports import REPORTS, publish_reports
-from valuerank.publish.site import publish_sections
+from valuerank.publish.reports import publish_reports
+from valuerank.publish.site import publish_site
 from valuerank.session import scratch_path
 from valuerank.sources.store import Draft, Store, Version
 from valuerank.sources.tables import Tables, read_feeds, stored_tables
@@ -47,8 +47,7 @@ def refresh(
     figures = Figures(stored_tables(loaded), categories, tier_bounds)
     reports = stage("reports", lambda draft: publish_reports(figures, draft))
     stage("charts", lambda draft: publish_charts(figures, draft))
-    sections = {name: reports.read(name) for name in REPORTS}
-    return stage("site", lambda draft: publish_sections(sections, draft, categories))
+    return stage("site", lambda draft: publish_site(figures, draft, reports))
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

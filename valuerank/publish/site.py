@@ -6,40 +6,40 @@ section's order recoverable although it is written by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuerank.functions.market import CATEGORIES, Categories
 from valuerank.functions.numbers import is_finite
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
 from valuerank.publish.figures import Figures
 from valuerank.publish.reports import REPORTS, reading_order
+from valuerank.session import for_each
 from valuerank.sources.store import Draft, Version
 from valuerank.sources.tables import read_tables, scratch_store
 
 
-def publish_sections(reports: Mapping[str, DataFrame], draft: Draft, categories: Categories = CATEGORIES) -> Version:
-    """Replace the whole export with one section per report. Nulls are written out, and dates as ISO days."""
-    draft.clear()
-    for name, report in reports.items():
+def publish_site(figures: Figures, draft: Draft, saved_reports: Version | None = None) -> Version:
+    """Replace the whole export with one section per report. Nulls are written out, and dates as ISO days.
+
+    The reports are computed from ``figures``, unless they have been saved already.
+    """
+
+    def write_section(name: str) -> None:
+        report = REPORTS[name](figures) if saved_reports is None else saved_reports.read(name)
         record = F.struct(*(_json_value(column, sql_type) for column, sql_type in report.dtypes))
-        numbered = with_row_number(report, reading_order(name, categories), "position")
+        numbered = with_row_number(report, reading_order(name, figures.categories), "position")
         draft.replace(name, numbered.select("position", record.alias("record")), "json")
-    return draft.publish()
-
 
-def publish_site(figures: Figures, draft: Draft) -> Version:
-    """Compute the six reports and export them."""
-    return publish_sections({name: build(figures) for name, build in REPORTS.items()}, draft, figures.categories)
+    draft.clear()
+    for_each(draft.spark, REPORTS, write_section)
+    return draft.publish()
 
 
 def read_records(site: Version) -> DataFrame:
     """Every exported record as the JSON text in its file, with its model and its counts of members and nulls."""
-    reader = site.store.spark.read.schema("position bigint, record string")
-    records = union_all(reader.json(site.paths(name)).withColumn("section", F.lit(name)) for name in site.datasets)
+    reader = site.spark.read.schema("position bigint, record string")
+    records = union_all(reader.json(site.paths(name)).withColumn("section", F.lit(name)) for name in REPORTS)
     members = F.col("members")
     return records.withColumn("members", F.from_json("record", "map<string, string>")).select(
         "section",

@@ -5,8 +5,11 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from valuerank.errors import ValueRankError
@@ -16,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,6 +38,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that one's jobs use the cores that another's leave idle."""
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(in_this_session(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, items: Iterable[Any], step: Callable[[Any], Any]) -> list[Any]:
+    """Run one step concurrently for each of a few items, such as tables or reports."""
+    return concurrently(spark, *(functools.partial(step, item) for item in items))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach and that lasts until the application ends."""
     return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -83,6 +83,10 @@ class Version:
     datasets: dict[str, Dataset]
     marks: dict[str, Any]
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
+
     def __contains__(self, name: str) -> bool:
         return name in self.datasets
 
@@ -96,7 +100,7 @@ class Version:
         """A dataset's rows; with ``among``, only those that match one of its rows on its key columns."""
         paths = self.paths(name)
         dataset = self.datasets[name]
-        reader = self.store.spark.read.schema(dataset.schema).options(**FORMAT_OPTIONS[dataset.format])
+        reader = self.spark.read.schema(dataset.schema).options(**FORMAT_OPTIONS[dataset.format])
         rows = reader.load(paths, dataset.format)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
@@ -126,7 +130,7 @@ class Draft(Version):
         if len(dataset.parts) >= MAX_UPSERT_PARTS:
             dataset.parts = [self._write(name, self.read(name))]
         dataset.parts.append(self._write(name, rows))
-        return self.store.spark.read.schema(dataset.schema).parquet(self.paths(name)[-1])
+        return self.spark.read.schema(dataset.schema).parquet(self.paths(name)[-1])
 
     def adopt(self, name: str, uri: str, schema: str) -> None:
         """Make existing Parquet files outside the store the content of a dataset."""

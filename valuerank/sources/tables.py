@@ -13,7 +13,7 @@ from valuerank.session import scratch_path
 from valuerank.sources.files import Location
 from valuerank.sources.store import Store, Version
 
-_SCHEMAS = {
+SCHEMAS = {
     **{table.name: table.stored_schema for table in TABLES},
     **{table.feed_name: table.feed_schema for table in TABLES},
     **{table.lines_name: LINES_SCHEMA for table in TABLES},
@@ -37,7 +37,7 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:

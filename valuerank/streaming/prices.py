@@ -14,7 +14,7 @@ from valuerank.plans.metrics import COST, is_paid
 from valuerank.plans.prices import price_moves
 from valuerank.schema import PRICING
 from valuerank.sources.store import Draft, Store, Version
-from valuerank.streaming.runner import catch_up, start_stream
+from valuerank.streaming.runner import Catalogue, catch_up, start_stream
 
 CURRENT_PRICES = "current_prices"
 PRICES = "prices"
@@ -26,19 +26,19 @@ _ALERT_DETAILS = ("cost", "previous_date", "previous_cost", "pct_change")
 
 
 def start_latest_pricing(
-    price_feed: DataFrame, models: DataFrame, store: Store, every: str | None = None
+    price_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``current_prices``. The stream's state is one price per model, and a batch writes only its models."""
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         tiered = of_known_models(batch, models).withColumn("price_tier", price_tier(COST))
         draft.upsert(CURRENT_PRICES, tiered, ["model_id"], PRICE_ORDER)
 
-    return start_stream(newest_prices(sound_deliveries(price_feed, PRICING)), store, apply, every)
+    return start_stream(newest_prices(sound_deliveries(price_feed, PRICING)), catalogue, store, apply, every)
 
 
 def start_price_cut_alerts(
-    price_feed: DataFrame, models: DataFrame, store: Store, every: str | None = None
+    price_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``price_cut_alerts``, in which each batch writes the alerts it raised, revised or withdrew.
 
@@ -46,14 +46,14 @@ def start_price_cut_alerts(
     are judged anew and compared with their standing alerts.
     """
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         winners = winning_deliveries(batch, PRICING, models).drop("source_url", "currency")
         touched = draft.upsert(PRICES, winners, PRICING.key, ["feed_id"]).select("model_id").distinct()
         due = _steep_cuts(draft.read(PRICES, touched))
         standing = standing_alerts(draft, touched) if ALERTS in draft else due.limit(0)
         draft.upsert(ALERTS, _alert_changes(standing, due), PRICING.key)
 
-    return start_stream(price_feed, store, apply, every)
+    return start_stream(price_feed, catalogue, store, apply, every)
 
 
 def standing_alerts(version: Version, among: DataFrame | None = None) -> DataFrame:
@@ -82,9 +82,9 @@ def _alert_changes(standing: DataFrame, due: DataFrame) -> DataFrame:
 
 def stream_latest_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's current price and tier after streaming the price feed."""
-    return catch_up(spark, data_dir, start_latest_pricing, PRICING).latest().read(CURRENT_PRICES)
+    return catch_up(spark, data_dir, start_latest_pricing, PRICING).read(CURRENT_PRICES)
 
 
 def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price cuts of a fifth or more that still stand after streaming the price feed."""
-    return standing_alerts(catch_up(spark, data_dir, start_price_cut_alerts, PRICING).latest())
+    return standing_alerts(catch_up(spark, data_dir, start_price_cut_alerts, PRICING))

@@ -12,9 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from valuerank.schema import Table
 from valuerank.sources.files import Location
-from valuerank.sources.store import Draft, Store
+from valuerank.sources.store import Draft, Store, Version
 from valuerank.sources.tables import read_table, scratch_store, table_path
 
+# Gives the models as they are now. It is asked for every batch, so a running stream sees new models.
+Catalogue = Callable[[], DataFrame]
+
 
 def read_feed_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
@@ -29,7 +32,11 @@ def read_feed_stream(
 
 
 def start_stream(
-    rows: DataFrame, store: Store, apply: Callable[[DataFrame, Draft], None], every: str | None = None
+    rows: DataFrame,
+    catalogue: Catalogue,
+    store: Store,
+    apply: Callable[[DataFrame, DataFrame, Draft], None],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Publish one version of the store per batch: ``every`` so often, or until the stream has caught up.
 
@@ -39,25 +46,22 @@ def start_stream(
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
-        batch.persist()
-        try:
-            # Stateful operators commit only once their output has been read in full, also on a repeat.
-            batch.count()
-            if draft.marks.get("stream_batch", -1) < batch_id:
-                apply(batch, draft)
-                draft.marks["stream_batch"] = batch_id
-                draft.publish()
-        finally:
-            batch.unpersist()
+        if draft.marks.get("stream_batch", -1) >= batch_id:
+            # A stream's state advances only once its output has been read in full.
+            batch.write.format("noop").mode("append").save()
+            return
+        apply(batch, catalogue(), draft)
+        draft.marks["stream_batch"] = batch_id
+        draft.publish()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(publish_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", str(store.location / "_stream")).start()
 
 
-def catch_up(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: Table) -> Store:
+def catch_up(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: Table) -> Version:
     """Run a stream over the present content of the tables' feeds into a scratch store."""
     store = scratch_store(spark)
     feeds = (read_feed_stream(spark, data_dir, table) for table in tables)
-    start(*feeds, read_table(spark, data_dir, "models"), store).awaitTermination()
-    return store
+    start(*feeds, lambda: read_table(spark, data_dir, "models"), store).awaitTermination()
+    return store.latest()

@@ -12,28 +12,28 @@ from valuerank.ingest.quarantine import set_deliveries_aside
 from valuerank.plans.prices import with_provider
 from valuerank.schema import BENCHMARKS, PRICING
 from valuerank.sources.store import Draft, Store
-from valuerank.streaming.runner import catch_up, start_stream
+from valuerank.streaming.runner import Catalogue, catch_up, start_stream
 
 SCORES = "scores"
 LEADERS = "benchmark_leaders"
 
 
 def start_score_ingest(
-    score_feed: DataFrame, models: DataFrame, store: Store, every: str | None = None
+    score_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Upsert valid scores into ``scores`` and quarantine the others. The table itself is the only state."""
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         winners = winning_deliveries(batch, BENCHMARKS, models)
         rows = winners.select(*BENCHMARKS.key, *BENCHMARKS.value_columns, "feed_id")
         draft.upsert(SCORES, rows, BENCHMARKS.key, ["feed_id"])
         set_deliveries_aside(draft, BENCHMARKS, check_rows(batch, BENCHMARKS, models))
 
-    return start_stream(score_feed, store, apply, every)
+    return start_stream(score_feed, catalogue, store, apply, every)
 
 
 def start_benchmark_leaders(
-    score_feed: DataFrame, models: DataFrame, store: Store, every: str | None = None
+    score_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``benchmark_leaders``, the highest surviving scores of each benchmark with all their ties.
 
@@ -42,7 +42,7 @@ def start_benchmark_leaders(
     """
     columns = ["benchmark_name", "model_id", "recorded_date", "provider", "score"]
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         changed = draft.upsert(SCORES, with_provider(batch, models), BENCHMARKS.key, ["feed_id"]).select(columns)
         leaders = draft.read(LEADERS) if LEADERS in draft else changed.limit(0)
         contenders = changed.unionByName(leaders.join(changed, list(BENCHMARKS.key), "left_anti"))
@@ -57,20 +57,20 @@ def start_benchmark_leaders(
             is_best |= (F.col("benchmark_name") == name) & (F.col("score") == score)
         draft.replace(LEADERS, contenders.where(is_best))
 
-    return start_stream(newest_scores(sound_deliveries(score_feed, BENCHMARKS)), store, apply, every)
+    return start_stream(newest_scores(sound_deliveries(score_feed, BENCHMARKS)), catalogue, store, apply, every)
 
 
 def start_value_scores(
-    score_feed: DataFrame, price_feed: DataFrame, models: DataFrame, store: Store, every: str | None = None
+    score_feed: DataFrame, price_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``model_summary``, recomputing a model whenever its scores or its price change."""
     scores, prices = sound_deliveries(score_feed, BENCHMARKS), sound_deliveries(price_feed, PRICING)
     both = scores.unionByName(prices, allowMissingColumns=True).drop("source_url", "currency")
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         update_summary(batch.where(F.isnotnull("score")), batch.where(F.isnull("score")), models, draft)
 
-    return start_stream(both, store, apply, every)
+    return start_stream(both, catalogue, store, apply, every)
 
 
 def _best_scores(scores: DataFrame) -> dict[str, float]:
@@ -79,12 +79,12 @@ def _best_scores(scores: DataFrame) -> dict[str, float]:
 
 def stream_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked score table that streaming the score feed builds, corrections applied."""
-    return catch_up(spark, data_dir, start_score_ingest, BENCHMARKS).latest().read(SCORES)
+    return catch_up(spark, data_dir, start_score_ingest, BENCHMARKS).read(SCORES)
 
 
 def stream_benchmark_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top scores of each benchmark after streaming the score feed."""
-    return catch_up(spark, data_dir, start_benchmark_leaders, BENCHMARKS).latest().read(LEADERS)
+    return catch_up(spark, data_dir, start_benchmark_leaders, BENCHMARKS).read(LEADERS)
 
 
 def stream_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:

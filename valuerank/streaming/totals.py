@@ -14,7 +14,7 @@ from valuerank.ingest.checks import REASON, check_models_exist, check_values, so
 from valuerank.plans.prices import with_provider
 from valuerank.schema import BENCHMARKS
 from valuerank.sources.store import Draft, Store, Version
-from valuerank.streaming.runner import catch_up, start_stream
+from valuerank.streaming.runner import Catalogue, catch_up, start_stream
 
 WEEKS = "weekly_category_totals"
 WINDOWS = "feed_health_totals"
@@ -23,7 +23,7 @@ _WEEK_KEY = ("week_start", "provider", "category")
 
 
 def start_weekly_category_scores(
-    score_feed: DataFrame, models: DataFrame, store: Store, every: str | None = None
+    score_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep score totals per week of measurement, provider and category. The state drops exact repeats."""
     deliveries = sound_deliveries(score_feed, BENCHMARKS).select(
@@ -34,14 +34,14 @@ def start_weekly_category_scores(
         "score",
     )
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         per_model = batch.groupBy("model_id", "week_start", "category").agg(
             F.count("*").alias("score_count"), F.sum("score").alias("total"), F.max("score").alias("best_score")
         )
         combiners = {"score_count": F.sum, "total": F.sum, "best_score": F.max}
         _add_to_totals(draft, WEEKS, with_provider(per_model, models), _WEEK_KEY, combiners)
 
-    return start_stream(deliveries.dropDuplicates(["feed_id"]), store, apply, every)
+    return start_stream(deliveries.dropDuplicates(["feed_id"]), catalogue, store, apply, every)
 
 
 def weekly_scores(version: Version) -> DataFrame:
@@ -50,11 +50,11 @@ def weekly_scores(version: Version) -> DataFrame:
 
 
 def start_feed_health(
-    score_feed: DataFrame, models: DataFrame, store: Store, every: str | None = None
+    score_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the number of delivered and refused scores in each seven days of arrivals from a UTC midnight."""
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
+    def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         daily = (
             check_models_exist(batch, models)
             .groupBy(F.window("received_at", "1 day").start.alias("midnight"))
@@ -64,7 +64,7 @@ def start_feed_health(
         _add_to_totals(draft, WINDOWS, weekly, ["window_start"], {"row_count": F.sum, "invalid_count": F.sum})
 
     checked = check_values(score_feed, BENCHMARKS).select("model_id", "received_at", REASON)
-    return start_stream(checked, store, apply, every)
+    return start_stream(checked, catalogue, store, apply, every)
 
 
 def feed_health(version: Version) -> DataFrame:
@@ -80,18 +80,27 @@ def _add_to_totals(
     combiners: Mapping[str, Callable[[str], Column]],
 ) -> None:
     """Combine partial totals with the stored ones, writing only the keys that they touch."""
-    parts = additions.select(*key, *combiners)
-    if name in draft:
-        parts = parts.unionByName(draft.read(name, parts.select(*key).distinct()).select(parts.columns))
-    totals = parts.groupBy(*key).agg(*(combine(column).alias(column) for column, combine in combiners.items()))
-    draft.upsert(name, totals, key)
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*key).agg(*(combine(total).alias(total) for total, combine in combiners.items()))
+
+    added = combined(additions)
+    if name not in draft:
+        draft.upsert(name, added, key)
+        return
+    added.persist()
+    try:
+        earlier = draft.read(name, among=added.select(*key)).select(added.columns)
+        draft.upsert(name, combined(added.unionByName(earlier)), key)
+    finally:
+        added.unpersist()
 
 
 def stream_weekly_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly score statistics per provider and category after streaming the score feed."""
-    return weekly_scores(catch_up(spark, data_dir, start_weekly_category_scores, BENCHMARKS).latest())
+    return weekly_scores(catch_up(spark, data_dir, start_weekly_category_scores, BENCHMARKS))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of refused scores over a sliding week of arrivals after streaming the score feed."""
-    return feed_health(catch_up(spark, data_dir, start_feed_health, BENCHMARKS).latest())
+    return feed_health(catch_up(spark, data_dir, start_feed_health, BENCHMARKS))
