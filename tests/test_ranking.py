@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from valuerank.operators import ranking
+from valuerank.operators.column_ranks import rank_correlations, rank_quantiles
 from valuerank.operators.ranking import with_average_rank, with_rank, with_row_number
 from valuerank.operators.selection import first_per_group, newest_per_key, top_ranked
 from valuerank.operators.statistics import exact_quantiles
@@ -47,8 +48,9 @@ def test_average_rank_equals_a_plain_average_rank(rows, values, by):
     np.testing.assert_array_equal(in_id_order(ranked, "rank"), grouped(values, by).rank())
 
 
-def test_badly_chosen_slices_change_nothing(rows, values):
-    ranked = with_average_rank(rows, "x", "rank", like=rows.where("x > 2"))
+def test_badly_chosen_slices_change_nothing(rows, values, monkeypatch):
+    monkeypatch.setattr(ranking, "cut_points", lambda *_: [2.0, 2.005, 50.0])
+    ranked = with_average_rank(rows, "x", "rank")
     np.testing.assert_array_equal(in_id_order(ranked, "rank"), values["x"].rank())
 
 
@@ -81,6 +83,25 @@ def test_quantiles_are_exact_for_groups_of_any_size(rows, values, window_limit,
         assert quantiles == pytest.approx(np.quantile(members, list(fractions.values())))
 
 
+@pytest.mark.parametrize("cuts", [[], [0.0, 3.0, 3.5, 17.0]])
+def test_matrix_columns_are_ranked_exactly(cluster_like, cuts):
+    random = np.random.default_rng(6)
+    cells = pd.DataFrame(random.choice([*range(20), *[3] * 10, math.nan], (500, 6)))
+    cells[5], cells.loc[7] = 3.0, math.nan
+    rows = [(tag, [None if math.isnan(cell) else cell for cell in row]) for tag, *row in cells.itertuples()]
+    matrix = cluster_like.createDataFrame(rows, "tag bigint, values array<double>").repartition(5)
+
+    expected = [*cells.loc[:, :4].rank().corrwith(cells.index.to_series()), None]
+    assert sorted(tuples(rank_correlations(matrix, cuts))) == [
+        (column, cells[column].count(), pytest.approx(correlation)) for column, correlation in enumerate(expected)
+    ]
+    ranks = cells.rank(method="min", ascending=False).dropna(how="all")
+    np.testing.assert_allclose(
+        sorted(tuples(rank_quantiles(matrix, cuts, {"p90": 0.9, "p10": 0.1}))),
+        np.column_stack([ranks.index, ranks.count(axis=1), *ranks.quantile([0.9, 0.1], axis=1).to_numpy()]),
+    )
+
+
 def test_top_ranked_keeps_ties_and_leaves_gaps(spark):
     rows = frame(spark, "group string, x double", [("a", x) for x in (9, 9, 8, 8, 8, 7)] + [("b", 1)])
     top = top_ranked(rows, F.col("x"), "rank", ["group"], worst_rank=3)

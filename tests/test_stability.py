@@ -64,7 +64,8 @@ def test_a_resample_is_uniform_and_as_large_as_the_table(spark, sample_dir):
     assert shares == pytest.approx([1 / math.e, 1 / math.e, 0.5 / math.e], abs=3 / math.sqrt(len(drawn)))
 
 
-def test_only_the_seed_decides_the_draws(spark, cluster_like, small_dir, correlations):
+def test_only_the_seed_decides_the_draws(spark, cluster_like, small_dir, correlations, monkeypatch):
+    monkeypatch.setattr(stability, "MAX_MODELS_PER_SLICE", 20)
     shuffled = Tables(*(rows.repartition(7) for rows in read_tables(cluster_like, small_dir)))
     again = ValueBootstrap(shuffled, seed=0).correlations(3, first=5).toPandas().sort_values("replicate")
     np.testing.assert_allclose(again, correlations[4:7], rtol=1e-12)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import union_all
-from valuerank.session import materialize, parallelism
+from valuerank.session import materialize, parallelism, spread_groups
 
 POSITION = "position"
 
@@ -111,8 +111,7 @@ def _answer(rows: DataFrame, groups: list[str], along: str, strict_x: bool) -> D
         has_match = found < len(offers)
         return asks[has_match].assign(**{along: places[found[has_match]]})
 
-    spread = rows.repartition(parallelism(rows.sparkSession), *groups)
-    return spread.groupBy(*groups).applyInPandas(answer_group, rows.schema)
+    return spread_groups(rows, *groups).applyInPandas(answer_group, rows.schema)
 
 
 def first_match(offers: np.ndarray, needs: np.ndarray, starts: np.ndarray) -> np.ndarray:

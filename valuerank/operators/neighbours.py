@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import first_per_group
-from valuerank.session import materialize, parallelism
+from valuerank.session import materialize, parallelism, spread_groups
 
 _REGION_POINTS = 200_000
 _MAX_REGIONS = 2**15
@@ -29,11 +29,10 @@ def with_neighbours(points: DataFrame, key: str, axes: Sequence[str], count: int
     Distance is Euclidean over the ``axes`` columns. Ties go to the smaller ``key``, which is unique text.
     """
     axes, wanted = list(axes), count + 1
-    tasks = parallelism(points.sparkSession)
     # Of many points in one place, only the first few can be anyone's neighbours.
     first_few = first_per_group(points, axes, [key], wanted)
     sites = materialize(first_few.groupBy(*axes).agg(F.collect_list(key).alias("keys")))
-    regions = _fit_regions(sites.select(*axes), tasks)
+    regions = _fit_regions(sites.select(*axes))
 
     @F.pandas_udf("bigint")
     def home_region(*coordinates: pd.Series) -> pd.Series:
@@ -54,11 +53,10 @@ def with_neighbours(points: DataFrame, key: str, axes: Sequence[str], count: int
         )
         return visits[axes].iloc[asker].assign(keys=residents["keys"].to_numpy()[found], distance=squared**0.5)
 
-    housed = sites.withColumn("region", home_region(*axes)).repartition(tasks, "region")
     site_schema = sites.schema.toNullable().toDDL()
-    visits = housed.groupBy("region").applyInPandas(send_out, f"{site_schema}, region bigint, reach double")
-    visits = visits.repartition(tasks, "region")
-    met = visits.groupBy("region").applyInPandas(meet, f"{site_schema}, distance double")
+    housed = spread_groups(sites.withColumn("region", home_region(*axes)), "region")
+    visits = housed.applyInPandas(send_out, f"{site_schema}, region bigint, reach double")
+    met = spread_groups(visits, "region").applyInPandas(meet, f"{site_schema}, distance double")
 
     candidates = met.select(*axes, "distance", F.explode("keys").alias("neighbour"))
     closest = first_per_group(candidates, axes, ["distance", "neighbour"], wanted)
@@ -103,9 +101,9 @@ class _Boxes:
         return rows, boxes
 
 
-def _fit_regions(sites: DataFrame, tasks: int) -> _Boxes:
+def _fit_regions(sites: DataFrame) -> _Boxes:
     """Regions from a sample of bounded size. The sample affects balance, never the result."""
-    total = max(sites.count(), 1)
+    total, tasks = max(sites.count(), 1), parallelism(sites.sparkSession)
     regions = min(max(total // _REGION_POINTS, 2 * tasks), total // _SAMPLE_PER_REGION + 1, _MAX_REGIONS)
     sample = sites.sample(min(1.0, regions * _SAMPLE_PER_REGION / total), seed=0)
     return _Boxes(sample.toArrow().to_pandas().to_numpy(), regions)

@@ -2,8 +2,7 @@
 
 A window over a table or over a handful of groups sends all their rows to one task each. These operators cut
 the order into slices, rank within each slice, and add the number of rows in the slices before it. They scan
-their input up to three times, so an expensive input should be materialized first. Where ``like`` names a
-smaller frame with a similar distribution, the slices are chosen from that.
+their input up to three times, so an expensive input should be materialized first.
 """
 
 from __future__ import annotations
@@ -29,20 +28,16 @@ _ROWS_BEFORE = "_rows_before"
 _GROUP_ROWS = "_group_rows"
 
 
-def with_rank(
-    rows: DataFrame, value: Column | str, name: str, by: Sequence[str] = (), like: DataFrame | None = None
-) -> DataFrame:
+def with_rank(rows: DataFrame, value: Column | str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the rank by descending value, from 1. Ties share a rank and leave gaps; nulls share the last."""
-    sliced = _slice(rows, -column(value), by, like=like)
+    sliced = _slice(rows, -column(value), by)
     rank = F.col(_ROWS_BEFORE) + F.rank().over(_within_slice(by))
     return sliced.select(*rows.columns, rank.alias(name))
 
 
-def with_average_rank(
-    rows: DataFrame, value: Column | str, name: str, by: Sequence[str] = (), like: DataFrame | None = None
-) -> DataFrame:
+def with_average_rank(rows: DataFrame, value: Column | str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the position by ascending value, from 1. Ties share their mean position; nulls get none."""
-    sliced = _slice(rows, column(value), by, like=like)
+    sliced = _slice(rows, column(value), by)
     window = _within_slice(by)
     last_tie = F.when(F.isnull(_LANE), F.count("*").over(window)).otherwise(F.col(_SLICE_ROWS))
     rank = F.col(_ROWS_BEFORE) + (F.rank().over(window) + last_tie) / 2
@@ -77,20 +72,14 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, a
     return _with_table_offsets(placed, F.lit(1)).select(*rows.columns, number.alias(name))
 
 
-def _slice(
-    rows: DataFrame,
-    key: Column,
-    by: Sequence[str],
-    weight: Column | None = None,
-    like: DataFrame | None = None,
-) -> DataFrame:
+def _slice(rows: DataFrame, key: Column, by: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Add each row's slice in ascending ``key`` order, its size and the size of the slices before it.
 
     Rows in a slice of pure ties need not meet, so they stay apart in lanes. Other rows have no lane.
     """
     key = nan_to_null(key.cast("double"))
     weight = F.lit(1) if weight is None else weight
-    cuts = cut_points(rows if like is None else like, key)
+    cuts = cut_points(rows, key)
     sliced = with_slice(rows.withColumn(_KEY, key), _KEY, cuts)
     sliced = _with_group_offsets(sliced, weight, by) if by else _with_table_offsets(sliced, weight)
     return sliced.withColumn(_LANE, F.when(F.isnull(_KEY) | F.col(_KEY).isin(cuts), F.spark_partition_id()))

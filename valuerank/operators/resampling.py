@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import stable_sum
 from valuerank.operators.ranking import with_row_number
-from valuerank.session import parallelism
+from valuerank.session import parallelism, spread_groups
 
 # The block size depends on the row count alone, so that a seed gives the same draws on any cluster.
 _MAX_BLOCK_ROWS = 32_768
@@ -85,62 +85,33 @@ class Resampler:
         schema = f"{self._rows.schema.toDDL()}, times_drawn bigint"
         return self._blocks().applyInPandas(count_draws, schema).drop("_index")
 
-    def group_totals(self, key: str, value: str, replicates: range) -> DataFrame:
-        """Per ``key`` and block, arrays over the replicates: the rows drawn and the sum of their ``value``.
+    def group_means(self, key: str, value: str, replicates: range) -> DataFrame:
+        """Per ``key``, an array ``means`` of its drawn values in each replicate, null where none was drawn.
 
-        ``key`` must lead the order, so only a block's first and last key can continue in other blocks. Those
-        rows are marked ``is_partial``. A key of any size is thus spread over as many tasks as it needs.
+        Each block adds up its own draws, so a key of any size is spread over as many tasks as it needs. With
+        ``key`` leading the order, few keys have more than one such partial result.
         """
         draws = self.draws
 
-        def add_up(block: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("_index")
-            groups, keys = pd.factorize(rows[key])
-            values = rows[value].to_numpy(float)
-            counts, sums = np.empty((2, len(replicates), len(keys)))
-            for index, weights in enumerate(draws.weights(int(block[0]), replicates)):
-                counts[index], sums[index] = np.bincount(groups, weights), np.bincount(groups, weights * values)
-            return pd.DataFrame(
-                {
-                    key: keys,
-                    "is_partial": keys.isin([keys[0], keys[-1]]),
-                    "draws": list(counts.T.astype(np.int32, order="C")),
-                    "sums": list(sums.T.copy()),
-                }
-            )
-
-        schema = f"{self._rows.select(key).schema.toDDL()}, is_partial boolean, draws array<int>, sums array<double>"
-        return self._blocks().applyInPandas(add_up, schema)
+        def add_up(block: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("_index")
+            keys, values = rows[key].combine_chunks().dictionary_encode(), rows[value].to_numpy()
+            groups = keys.indices.to_numpy().astype(np.intp)
+            totals = np.empty((2, len(replicates), len(keys.dictionary)))
+            for index, weights in enumerate(draws.weights(block[0].as_py(), replicates)):
+                totals[:, index] = np.bincount(groups, weights * values), np.bincount(groups, weights)
+            offsets = np.arange(len(keys.dictionary) + 1) * len(replicates)
+            sums, counts = (pa.ListArray.from_arrays(offsets, part.T.ravel()) for part in totals)
+            return pa.table({key: keys.dictionary, "sums": sums, "counts": counts})
+
+        def total(name: str) -> Column:
+            parts = F.sort_array(F.collect_list(name))
+            return F.reduce(F.slice(parts, 2, F.size(parts)), parts[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+
+        schema = f"{self._rows.select(key).schema.toDDL()}, sums array<double>, counts array<double>"
+        partial = self._blocks().applyInArrow(add_up, schema).repartition(parallelism(self._rows.sparkSession), key)
+        return partial.groupBy(key).agg(F.zip_with(total("sums"), total("counts"), F.try_divide).alias("means"))
 
     def _blocks(self) -> GroupedData:
-        blocked = self._rows.withColumn("_block", F.floor(F.col("_index") / self.draws.block_rows))
-        return blocked.repartition(parallelism(blocked.sparkSession), "_block").groupBy("_block")
-
-
-def draw_counts(totals: DataFrame, replicates: range) -> DataFrame:
-    """The ``draw_count`` behind each ``replicate`` of ``group_totals``."""
-    made = totals.select(F.posexplode("draws")).select(F.col("pos") + replicates.start, "col")
-    none = totals.sparkSession.range(replicates.start, replicates.stop, numPartitions=1).select("id", F.lit(0))
-    return none.union(made).toDF("replicate", "draws").groupBy("replicate").agg(F.sum("draws").alias("draw_count"))
-
-
-def replicate_means(totals: DataFrame, replicates: range) -> DataFrame:
-    """Unfold ``group_totals`` into one row per ``replicate`` and drawn key, with its ``draws`` and ``mean``.
-
-    Columns that were joined to the totals are kept; joining before unfolding moves far fewer rows. The totals
-    are scanned twice.
-    """
-    kept = [name for name in totals.columns if name not in ("is_partial", "draws", "sums")]
-
-    def unfold(rows: DataFrame) -> DataFrame:
-        return rows.select(*kept, "sums", F.posexplode("draws")).select(
-            *kept,
-            (F.col("pos") + replicates.start).alias("replicate"),
-            F.col("col").cast("bigint").alias("draws"),
-            F.col("sums")[F.col("pos")].alias("sum"),
-        )
-
-    partial = unfold(totals.where("is_partial")).groupBy(*kept, "replicate")
-    completed = partial.agg(F.sum("draws").alias("draws"), stable_sum("sum").alias("sum"))
-    drawn = unfold(totals.where(~F.col("is_partial"))).unionByName(completed).where(F.col("draws") > 0)
-    return drawn.select(*kept, "replicate", "draws", (F.col("sum") / F.col("draws")).alias("mean"))
+        block = F.floor(F.col("_index") / self.draws.block_rows)
+        return spread_groups(self._rows.withColumn("_block", block), "_block")

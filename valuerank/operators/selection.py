@@ -14,8 +14,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """Per key, the row that is highest in the ``newest_by`` columns. Works on streams too."""
+    """Per key, the row that is highest in ``newest_by``. Rows equal in both must be copies. Works on streams."""
     others = [name for name in rows.columns if name not in key and name not in newest_by]
+    if len(newest_by) == 1 and not any(kind == "string" for name, kind in rows.dtypes if name in others):
+        # Fixed-width columns can be aggregated in a hash table, whereas a struct needs a sort.
+        (version,) = newest_by
+        picks = (F.max_by(name, version).alias(name) for name in others)
+        return rows.groupBy(*key).agg(F.max(version).alias(version), *picks).select(rows.columns)
     newest = rows.groupBy(*key).agg(F.max(F.struct(*newest_by, *others)).alias("_row"))
     return newest.select(*key, "_row.*").select(rows.columns)
 

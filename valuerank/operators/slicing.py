@@ -23,9 +23,9 @@ def estimate_quantiles(rows: DataFrame, value: Column, steps: int) -> list[float
     return rows.agg(F.percentile_approx(value, fractions, 4 * steps)).first()[0] or []
 
 
-def cut_points(rows: DataFrame, value: Column) -> list[float]:
+def cut_points(rows: DataFrame, value: Column, slices: int | None = None) -> list[float]:
     """Where to cut for slices that each fit a task. The choice affects balance, never a result."""
-    quantiles = estimate_quantiles(rows, value, _CUTS_PER_TASK * parallelism(rows.sparkSession))
+    quantiles = estimate_quantiles(rows, value, slices or _CUTS_PER_TASK * parallelism(rows.sparkSession))
     return sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)})
 
 

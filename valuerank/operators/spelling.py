@@ -5,47 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuerank.operators.joins import lookup
+from valuerank.session import materialize
+
+# The place of no character, under which a text is filed whole.
 _WHOLE = -1
+_SEGMENTS = 5
 
 
 def closest_entries(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per distinct ``text``, the ``entry`` of the closest dictionary ``text`` and its ``distance``, 0 or 1.
 
     An inserted, deleted or replaced character counts 1, and ties go to the smallest entry. Texts without a
-    match are left out. Each dictionary text is filed whole and under every way to cut one character out of
-    it. Only the best entry is kept per such key, so a key that many texts share still yields one row each.
+    match are left out.
+
+    One error leaves a text intact outside one segment, which rules out most of both sides cheaply. What
+    remains of the dictionary is filed under each way to cut a character out of that segment. Only the best
+    entry is kept per such key, so a key that many texts share still yields one row for each.
     """
-    keys = (
-        _with_every_place(dictionary, _WHOLE, F.length("text") - 1)
-        .groupBy("place", _without_character_at(F.col("place")).alias("rest"))
-        .agg(F.min("entry").alias("entry"))
-    )
-    longest = dictionary.select(F.max(F.length("text"))).scalar()
-    asked = texts.select("text").where(F.length("text") <= longest + 1).distinct()
-
-    def probe(place: Column, rest: Column) -> Column:
-        return F.struct(place.alias("place"), rest.alias("rest"))
-
-    place = F.col("place")
-    shortened = _without_character_at(place)
-    lacks_one, has_wrong_one, has_extra_one = (
-        probe(place, F.col("text")),
-        probe(place, shortened),
-        probe(F.lit(_WHOLE), shortened),
-    )
-    probes = _with_every_place(asked, _WHOLE, F.length("text")).select(
+    text, place, length = F.col("text"), F.col("place"), F.length("text")
+    entries = _by_segment(dictionary, F.array(length))
+    asked = _by_segment(texts.select("text").distinct(), F.sequence(F.greatest(length - 1, F.lit(0)), length + 1))
+    wanted = materialize(asked.select("outside").distinct())
+    entries = materialize(lookup(entries, wanted, ["outside"], "left_semi"))
+    asked = lookup(asked, entries.select("outside").distinct(), ["outside"], "left_semi")
+
+    shortened = F.when(place == _WHOLE, text).otherwise(F.overlay(text, F.lit(""), place + 1, F.lit(1)))
+    keys = _by_place(entries).groupBy("place", shortened.alias("rest")).agg(F.min("entry").alias("entry"))
+    has_extra_character, lacks_character = length > F.col("length"), length < F.col("length")
+    probes = _by_place(asked).select(
         "text",
         (place != _WHOLE).cast("bigint").alias("distance"),
-        F.inline(F.array(lacks_one, has_wrong_one, has_extra_one)),
+        F.when(has_extra_character, _WHOLE).otherwise(place).alias("place"),
+        F.when(lacks_character, text).otherwise(shortened).alias("rest"),
+    )
+    best = probes.join(keys, ["place", "rest"]).groupBy("text").agg(F.min(F.struct("distance", "entry")).alias("best"))
+    return best.select("text", "best.*")
+
+
+def _by_segment(rows: DataFrame, entry_lengths: Column) -> DataFrame:
+    """A row per segment of an entry of each given ``length``, with a hash of the text ``outside`` it."""
+    length, segment = F.col("length"), F.col("segment")
+    start, end = (F.floor(length * edge / _SEGMENTS).cast("int") for edge in (segment, segment + 1))
+    outside = F.xxhash64(length, segment, F.left("text", start), F.right("text", length - end))
+    return (
+        rows.withColumn("length", F.explode(entry_lengths))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 1))))
+        .select(*rows.columns, "length", start.alias("start"), end.alias("end"), outside.alias("outside"))
     )
-    matches = probes.join(keys, ["place", "rest"])
-    return matches.groupBy("text").agg(F.min(F.struct("distance", "entry")).alias("best")).select("text", "best.*")
-
-
-def _with_every_place(rows: DataFrame, first: int, last: Column) -> DataFrame:
-    return rows.withColumn("place", F.explode(F.sequence(F.lit(first), last)))
 
 
-def _without_character_at(place: Column) -> Column:
-    text = F.col("text")
-    return F.when(place == _WHOLE, text).otherwise(F.overlay(text, F.lit(""), place + 1, F.lit(1)))
+def _by_place(segments: DataFrame) -> DataFrame:
+    return segments.withColumn("place", F.explode(F.array_prepend(F.sequence("start", "end"), _WHOLE)))

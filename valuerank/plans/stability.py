@@ -8,21 +8,22 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.functions.numbers import COMPARISON_PLACES, comparable
+from valuerank.operators.column_ranks import rank_correlations, rank_quantiles
 from valuerank.operators.ranking import with_average_rank, with_rank
-from valuerank.operators.resampling import Resampler, draw_counts, replicate_means
-from valuerank.operators.statistics import interpolate, pearson
+from valuerank.operators.resampling import Resampler
+from valuerank.operators.slicing import cut_points
 from valuerank.plans.metrics import COST, VALUE, rated_models
 from valuerank.session import concurrently, materialize
 from valuerank.sources.tables import Tables, read_table, read_tables
 
 REPLICATES = 200
+MAX_MODELS_PER_SLICE = 1_000_000
 
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -42,31 +43,28 @@ class ValueBootstrap:
             lambda: Resampler(scores, scores.columns, seed, poisson),
             lambda: materialize(paid.select("model_id", COST, comparable(VALUE).alias(VALUE))),
         )
+        self._model_count = self._baseline.count()
 
     def correlations(self, count: int = REPLICATES, first: int = 1) -> DataFrame:
-        """Per replicate: its draws, the models it kept and the rank correlation with the original values."""
-        replicates = _numbered(first, count)
-        totals = self._draw(self._baseline_positions, replicates)
-        ranked = _rank_replicates(totals, replicates, with_average_rank)
-        measured = ranked.groupBy("replicate").agg(
-            F.count("*").alias("model_count"), pearson("base_position", "rank").alias("spearman")
+        """Per replicate: its draws if they are fixed, the models it kept and the rank correlation of their values."""
+        measured = rank_correlations(self._values(self._tagged_by_position, first, count), self._cuts)
+        draws = self._resampler.draws
+        every_replicate = self._baseline.sparkSession.range(count, numPartitions=1).toDF("column")
+        return every_replicate.join(measured, "column", "left").select(
+            (F.col("column") + first).alias("replicate"),
+            F.lit(None if draws.poisson else draws.total).cast("bigint").alias("draw_count"),
+            F.coalesce("cells", F.lit(0)).alias("model_count"),
+            F.col("correlation").alias("spearman"),
         )
-        return draw_counts(totals, replicates).join(measured, "replicate", "left").fillna({"model_count": 0})
 
     def rank_intervals(self, count: int = REPLICATES) -> DataFrame:
         """Per model, its original rank and the percentiles of its ranks in the replicates that kept it."""
-        numbered = self._baseline.withColumn("model_no", F.monotonically_increasing_id())
-        baseline = materialize(with_rank(materialize(numbered), VALUE, "value_rank"))
-        replicates = _numbered(1, count)
-        ranked = _rank_replicates(self._draw(baseline.drop("value_rank"), replicates), replicates, with_rank)
-        # A model has one rank per replicate at most, which bounds these arrays.
-        ranks = ranked.repartition("model_no").groupBy("model_no")
-        ranks = ranks.agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-        return baseline.join(ranks, "model_no", "left").select(
-            "model_id",
-            "value_rank",
-            F.coalesce(F.array_size("ranks"), F.lit(0)).cast("bigint").alias("replicate_count"),
-            *(_quantile_of("ranks", fraction).alias(f"rank_{name}") for name, fraction in _PERCENTILES.items()),
+        baseline = with_rank(self._baseline, VALUE, "value_rank")
+        baseline = materialize(baseline.withColumn("tag", F.monotonically_increasing_id()))
+        fractions = {f"rank_{name}": fraction for name, fraction in _PERCENTILES.items()}
+        ranks = rank_quantiles(self._values(baseline, 1, count), self._cuts, fractions)
+        return baseline.join(ranks, "tag", "left").select(
+            "model_id", "value_rank", F.coalesce("cells", F.lit(0)).alias("replicate_count"), *fractions
         )
 
     def until_stable(self, step: int = 20, max_std_error: float = 1e-4, limit: int = REPLICATES) -> DataFrame:
@@ -87,12 +85,26 @@ class ValueBootstrap:
         return self._baseline.sparkSession.createDataFrame(progress, schema)
 
     @cached_property
-    def _baseline_positions(self) -> DataFrame:
-        return materialize(with_average_rank(self._baseline, VALUE, "base_position"))
+    def _tagged_by_position(self) -> DataFrame:
+        """The baseline, tagged with twice each average rank's distance from the middle: a whole number."""
+        tag = (2 * F.col("position") - (self._model_count + 1)).cast("bigint")
+        return materialize(with_average_rank(self._baseline, VALUE, "position").withColumn("tag", tag))
 
-    def _draw(self, baseline: DataFrame, replicates: range) -> DataFrame:
-        totals = self._resampler.group_totals("model_id", "score", replicates)
-        return materialize(totals.join(baseline.drop(VALUE), "model_id", "left"))
+    @cached_property
+    def _cuts(self) -> list[float]:
+        """Where to slice a replicate that is too large for one task, judging by the first."""
+        if self._model_count <= MAX_MODELS_PER_SLICE:
+            return []
+        slices = math.ceil(self._model_count / MAX_MODELS_PER_SLICE)
+        return cut_points(self._values(self._baseline, 1, 1), F.col("values")[0], slices)
+
+    def _values(self, baseline: DataFrame, first: int, count: int) -> DataFrame:
+        """Add each model's ``values`` in ``count`` replicates, in whole units of the last compared decimal."""
+        if count < 1:
+            raise ValueError(f"A bootstrap needs at least one replicate, not {count}.")
+        means = self._resampler.group_means("model_id", "score", range(first, first + count))
+        values = F.transform("means", lambda mean: F.rint(mean / F.col(COST) * 10.0**COMPARISON_PLACES))
+        return means.join(baseline, "model_id").withColumn("values", values)
 
 
 def summarize_correlations(correlations: DataFrame) -> DataFrame:
@@ -105,26 +117,6 @@ def summarize_correlations(correlations: DataFrame) -> DataFrame:
     )
 
 
-def _rank_replicates(totals: DataFrame, replicates: range, ranking: Callable[..., DataFrame]) -> DataFrame:
-    """The baseline's models once per replicate that drew them, with the ``rank`` of their value there."""
-    means = replicate_means(totals.where(F.isnotnull(COST)), replicates)
-    # Rounded in binary arithmetic, which is much faster than decimal rounding on this many rows.
-    values = means.withColumn(VALUE, F.rint(F.col("mean") / F.col(COST) * 10.0**COMPARISON_PLACES))
-    return ranking(values, VALUE, "rank", ["replicate"], like=values.where(F.col("replicate") == replicates.start))
-
-
-def _numbered(first: int, count: int) -> range:
-    if count < 1:
-        raise ValueError(f"A bootstrap needs at least one replicate, not {count}.")
-    return range(first, first + count)
-
-
-def _quantile_of(ascending: str, fraction: float) -> Column:
-    position = (F.array_size(ascending) - 1) * fraction
-    lower, upper = (F.get(ascending, whole(position).cast("int")) for whole in (F.floor, F.ceil))
-    return interpolate(lower, upper, position)
-
-
 def bootstrap_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stored score comes up in one repeatable sample exactly as large as the table."""
     scores = read_table(spark, data_dir, "benchmarks").select("id", "model_id")

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from valuerank.errors import ValueRankError
 from valuerank.sources.files import Location
@@ -38,6 +38,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for work that is heavy for their size, which adaptive execution would pack into few tasks."""
+    return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one's jobs use the cores that another's leave idle."""
     in_this_session = inheritable_thread_target(spark)
