@@ -110,7 +110,7 @@ def odd_tables():
         model("e1"),
         model("e2", speed=50.0, name='Two, "quoted" \\ édition\nsecond line '),
         model("e3", "B", released=date(2023, 4, 1), context=2**40),
-        model("e4", "C", 80.0),
+        model("e4", "C", 80.0, name="#one\rtwo\r\nthree"),
         model("e5", "B", 60.0, date(2023, 3, 31)),
         model("e6", "D", 10.0),
         model("e7", "D", 10.0),
@@ -184,6 +184,7 @@ def odd_tables():
         *(price(unknown, 1.0, 1.0) for unknown in (None, "", "new")),
         *(price("e4", 1.0, 1.0, day) for day in bad_days),
         price("e3", 1.0, 1.0, date(2025, 1, 1), currency=""),
+        price("e7", 1000.0, 1000.0, JUNE),
     ]
 
     def feed(rows):

@@ -93,7 +93,8 @@ def test_ten_layers_of_the_market(request, spark, tables):
     paid = [row for row in sql_rows(data_dir, "rated_models") if row["cost_key"] > 0]
     gains = np.array([(-row["cost_key"], row["score_key"]) for row in paid], float).reshape(-1, 2)
     found = alternatives.cost_quality_frontier_layers(spark, data_dir).select("model_id", "layer")
-    assert sorted(tuples(found)) == sorted((paid[index]["model_id"], layer) for index, layer in peeled(gains, 10).items())
+    expected = [(paid[index]["model_id"], layer) for index, layer in peeled(gains, 10).items()]
+    assert sorted(tuples(found)) == sorted(expected)
 
 
 def test_long_chains_and_many_links_to_one_end(cluster_like):

@@ -41,6 +41,13 @@ def test_a_strict_scan_names_the_first_malformed_line(spark, odd_dir):
         parse_by_position(read_table(spark, odd_dir, "models_csv"), MODELS, strict=True)
 
 
+def plain_profile(fields):
+    kinds = Counter(next(kind for kind, form in KINDS.items() if re.fullmatch(form, field)) for field in fields)
+    empty, integers, decimals, texts = (kinds[kind] for kind in KINDS)
+    inferred = "string" if texts or empty == len(fields) else "double" if decimals else "bigint"
+    return empty, integers, decimals, texts, inferred
+
+
 def test_file_profiles_agree_with_plain_counting(spark, data_dir):
     expected = []
     for table in TABLES:
@@ -49,11 +56,9 @@ def test_file_profiles_agree_with_plain_counting(spark, data_dir):
             own = (line["line_text"] for line in plain_loader.body(lines) if line["file_name"] == file_name)
             rows = [fields for fields in map(plain_loader.split, own) if fields and len(fields) == len(header)]
             for index, name in enumerate(header):
-                kinds = Counter(next(k for k, form in KINDS.items() if re.fullmatch(form, row[index])) for row in rows)
-                filled = set(kinds) - {"empty_count"}
-                inferred = "string" if "text_count" in filled or not filled else "double" if "decimal_count" in filled else "bigint"
                 as_expected = table.columns[index : index + 1] == [name]
-                expected.append((table.name, file_name, index + 1, name, as_expected, *(kinds[k] for k in KINDS), inferred))
+                profile = plain_profile([row[index] for row in rows])
+                expected.append((table.name, file_name, index + 1, name, as_expected, *profile))
     assert sorted(tuples(file_audit.csv_schema_audit(spark, data_dir))) == sorted(expected)
 
 
@@ -91,7 +96,8 @@ def plain_suggestions(delivered, catalogue):
             text = normal(orphan)
             # One edit leaves one half of a text intact.
             start, end = text[: len(text) // 2], text[len(text) // 2 :]
-            near = [(edit_distance(text, other), entry) for other, entry in entries if other.startswith(start) or other.endswith(end)]
+            similar = ((other, entry) for other, entry in entries if other.startswith(start) or other.endswith(end))
+            near = [(edit_distance(text, other), entry) for other, entry in similar]
             distance, entry = min((match for match in near if match[0] <= 1), default=(None, None))
             expected.append((orphan, count, entry, distance))
     return sorted(expected)

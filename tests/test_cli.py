@@ -25,7 +25,12 @@ def store(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("command", "datasets"),
-    [(["reports", "--format=csv"], 6), (["charts", "--ids", "03", "06"], 2), (["site"], 6), (["evaluate", "--replicates=3"], 1)],
+    [
+        (["reports", "--format=csv"], 6),
+        (["charts", "--ids", "03", "06"], 2),
+        (["site"], 6),
+        (["evaluate", "--replicates=3"], 1),
+    ],
 )
 def test_publishing_commands(spark, store, tmp_path, command, datasets, caplog):
     assert main([*command, f"--store={tmp_path}/absent", f"--output={tmp_path}"]) == 1

@@ -67,7 +67,8 @@ def test_days_are_utc_in_any_session(check):
 
 
 def test_month_numbers_lead_back_to_the_end_of_the_month(check):
-    check(month_end(month_number(X)), "date", {date(2024, 2, 1): date(2024, 2, 29), date(1950, 1, 9): date(1950, 1, 31)})
+    ends = {date(2024, 2, 1): date(2024, 2, 29), date(1950, 1, 9): date(1950, 1, 31)}
+    check(month_end(month_number(X)), "date", ends)
 
 
 def test_tier_bounds_belong_to_the_cheaper_tier(check):
@@ -87,7 +88,8 @@ def test_unlisted_labels_sort_last(check):
 def test_numbers_are_read_strictly(check):
     unreadable = ("1d", " 1", "NaN", "Infinity", "1e999", "0x10", "71.5%", "")
     check(parse_value(F.col(X), "double"), "string", {"-1.5": -1.5, "1.0E-4": 1e-4, **dict.fromkeys(unreadable)})
-    check(parse_value(F.col(X), "bigint"), "string", {"007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None})
+    integers = {"007": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None}
+    check(parse_value(F.col(X), "bigint"), "string", integers)
 
 
 def test_split_record_restores_whatever_a_csv_writer_wrote(check):
@@ -107,4 +109,5 @@ def test_split_record_refuses_broken_quoting_and_copes_with_long_lines(check):
 
 def test_hosts_are_taken_unchanged(check):
     unknown = dict.fromkeys(["ftp://a", " https://a", "HTTP://a", None], "(unknown)")
-    check(url_host(X), "string", {"https://A.example:1/x": "A.example:1", "http://a?b/c": "a", "http://": "", **unknown})
+    known = {"https://A.example:1/x": "A.example:1", "http://a?b/c": "a", "http://": ""}
+    check(url_host(X), "string", known | unknown)

@@ -1,5 +1,7 @@
 """The fitted models against direct solutions, and on data that they have not seen."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, sql_rows, tuples
 from valuerank.learning import adjustment, capability, fair_price, missing_scores, price_cuts, segments
+from valuerank.operators.moments import measure_moments
+from valuerank.operators.statistics import pearson
+from valuerank.plans.history import dated_by
+from valuerank.session import materialize
 from valuerank.sources.tables import read_tables
 
 RATED = (
@@ -78,6 +84,12 @@ def test_constant_and_collinear_predictors_do_not_disturb_the_fit(spark):
     assert list(by_model(fair_price.estimate_fair_prices(rated))["price_ratio"]) == pytest.approx([1] * 29)
 
 
+def test_a_constant_column_is_recognized_across_partitions(spark):
+    rows = materialize(spark.range(49 * 7, numPartitions=7).select(F.lit(1.0).alias("constant"), F.rand(0).alias("x")))
+    np.testing.assert_allclose(measure_moments(rows, ["constant", "x"]).correlation, [[0, 0], [0, 1]])
+    assert rows.agg(pearson("constant", "x")).first()[0] is None
+
+
 def test_capability_is_the_first_principal_component(spark, sample_dir):
     complete = cells(sample_dir).dropna()
     standardized = ((complete - complete.mean()) / complete.std()).to_numpy()
@@ -128,7 +140,8 @@ def test_missing_scores_are_predicted_far_better_than_by_the_mean(spark, sample_
     wide, observed = found.pivot(index="model_id", columns="benchmark_name"), cells(sample_dir)
     np.testing.assert_allclose(wide["observed_score"], observed)
     assert found["predicted_score"].between(0, 100).all()
-    error, naive = (np.sqrt(np.nanmean((guess - observed) ** 2)) for guess in (wide["predicted_score"], observed.mean()))
+    guesses = wide["predicted_score"], observed.mean()
+    error, naive = (np.sqrt(np.nanmean((guess - observed) ** 2)) for guess in guesses)
     assert error <= 0.75 * naive
 
 
@@ -157,9 +170,9 @@ def test_price_cuts_are_predicted_for_an_unseen_quarter(spark, sample_dir):
     assert probability.mean() == pytest.approx(was_cut.mean(), abs=0.05)
 
 
-def test_later_prices_do_not_change_a_prediction(spark, data_dir):
+def test_later_rows_do_not_change_a_prediction(spark, data_dir):
     tables = read_tables(spark, data_dir)
-    known = tables.pricing.where(F.col("effective_date") < price_cuts.FORECAST_START).repartition(5)
-    full, cut_off = (by_model(price_cuts.predict_price_cuts(rows, tables.models)) for rows in (tables.pricing, known))
+    known = dated_by(tables, date(2025, 6, 30))
+    full, cut_off = (by_model(price_cuts.predict_price_cuts(rows)) for rows in (tables, known))
     assert full["cut_probability"].between(0, 1).all()
     assert full["cut_probability"].to_dict() == cut_off["cut_probability"].to_dict()

@@ -8,7 +8,7 @@ from valuerank.errors import ConstraintError, MissingInputError
 from valuerank.ingest import append, reload
 from valuerank.ingest.quarantine import line_quarantine
 from valuerank.schema import BENCHMARKS, LINES_SCHEMA, MODELS, PRICING, TABLES
-from valuerank.sources.csv import parse_by_position, read_lines, read_records, write_csv
+from valuerank.sources.csv import parse_by_position, read_csv, read_lines, read_records, write_csv
 from valuerank.sources.store import Draft
 from valuerank.sources.tables import Tables, read_delivered_lines, read_tables, scratch_copy, scratch_store
 
@@ -40,8 +40,8 @@ def loaded_store(spark):
 @pytest.mark.parametrize(
     ("table", "bad_lines", "faults"),
     [
-        ("models", ["n,,N,1,2024-01-01,1,1", "n,A,N,1,2024-01-01,0,1", "n,A,N,1,2024-01-01,1,0"], {"missing": 1, "range": 2}),
-        ("models", ["m,B,N,1,2024-01-01,1,1"], {"duplicate": 1}),
+        ("models", ["n,A,N,1,2024-01-01,0,1", "n,A,N,1,2024-01-01,1,0"], {"range": 2}),
+        ("models", ["n,,N,1,2024-01-01,1,1", "m,B,N,1,2024-01-01,1,1"], {"missing": 1, "duplicate": 1}),
         ("benchmarks", ["m,GPQA,-0.1,u,2024-01-01", "m,GPQA,100.1,u,2024-01-02"], {"range": 2}),
         ("benchmarks", ["m,mmlu,1,u,2024-01-01", "M,MMLU,1,u,2024-01-01"], {"domain": 1, "orphan": 1}),
         ("benchmarks", ["m,MMLU,1,v,2024-01-01", "m,MMLU,1,u,2024-13-01"], {"duplicate": 1, "malformed": 1}),
@@ -50,7 +50,8 @@ def loaded_store(spark):
     ],
 )
 def test_any_bad_record_refuses_the_whole_load(spark, loaded_store, table, bad_lines, faults):
-    report = reload.reload_all_or_nothing(parsed(spark, CLEAN | {table: CLEAN[table] + bad_lines}), loaded_store.draft())
+    spoiled = parsed(spark, CLEAN | {table: CLEAN[table] + bad_lines})
+    report = reload.reload_all_or_nothing(spoiled, loaded_store.draft())
     assert {name: found for name, found in report.faults.items() if found} == {table: faults}
     assert report.rows_read[table] == len(CLEAN[table]) + len(bad_lines)
     assert loaded_store.latest().number == 1
@@ -101,6 +102,14 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert lines == [(900 * i + n, n, f"{name}{n}") for i, name in enumerate("ab") for n in range(1, 901)]
 
 
+def test_any_csv_can_be_read_with_or_without_a_schema(spark, tmp_path):
+    (tmp_path / "any.csv").write_text('name,size\n"a, ""b""",7\n')
+    assert tuples(read_csv(spark, str(tmp_path))) == [('a, "b"', 7)]
+    assert tuples(read_csv(spark, str(tmp_path), "name string, size string")) == [('a, "b"', "7")]
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "size string, name string").collect()
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_lines(spark, str(tmp_path / "absent.csv"))
@@ -177,7 +186,9 @@ def test_frames_are_appended_whole_or_not_at_all(spark, odd_dir):
     with pytest.raises(ConstraintError, match="1 duplicate"):
         append.append_frame(scores, BENCHMARKS, store.draft())
 
-    named = "source_url string, model_id string, effective_date string, input_cost_per_1m double, output_cost_per_1m double"
+    named = (
+        "source_url string, model_id string, effective_date string, input_cost_per_1m double, output_cost_per_1m double"
+    )
     prices = frame(spark, named, [("u", "e6", "2024-01-01", 1e-7, 2)])
     assert append.append_frame(prices, PRICING, store.draft(), prices.columns) == 1
     stored = store.latest().read("pricing").where("model_id = 'e6'").drop("id")

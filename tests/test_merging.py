@@ -1,5 +1,7 @@
 """Merging feeds into the store, and keeping the summary current batch by batch."""
 
+from operator import itemgetter
+
 import pytest
 
 from tests.support import assert_same_records, records, sql_rows, tuples
@@ -12,12 +14,13 @@ from valuerank.sources.tables import read_feeds, read_table, read_tables, scratc
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_merged_scores_keep_stored_ids_and_number_new_rows_above_them(request, cluster_like, tables):
     data_dir = request.getfixturevalue(tables)
-    stored_ids = {tuple(row[name] for name in BENCHMARKS.key): row["id"] for row in sql_rows(data_dir, "FROM benchmarks")}
+    key_of = itemgetter(*BENCHMARKS.key)
+    stored_ids = {key_of(row): row["id"] for row in sql_rows(data_dir, "FROM benchmarks")}
     highest = max(stored_ids.values(), default=0)
     merged = records(merge.upsert_scores(cluster_like, data_dir))
     assert len({row["id"] for row in merged}) == len(merged)
     for row in merged:
-        row_id, key = row.pop("id"), tuple(row[name] for name in BENCHMARKS.key)
+        row_id, key = row.pop("id"), key_of(row)
         assert row_id == stored_ids[key] if key in stored_ids else row_id > highest
     assert_same_records(merged, sql_rows(data_dir, "merged_scores"))
 
@@ -55,4 +58,5 @@ def test_the_summary_resumes_after_a_stop_and_skips_applied_batches(spark, odd_d
     for _ in range(2):
         incremental.catch_up_by_year(*inputs, store)
         assert store.latest().number == 3
-    assert_same_records(records(incremental.read_summary(store.latest())), sql_rows(odd_dir, "incremental_model_summary"))
+    summary = incremental.read_summary(store.latest())
+    assert_same_records(records(summary), sql_rows(odd_dir, "incremental_model_summary"))

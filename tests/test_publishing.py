@@ -65,7 +65,8 @@ def test_the_site_export_restores_every_report_in_order(request, cluster_like, t
 
 
 def test_the_evaluation_is_one_csv_file_with_a_header(cluster_like, odd_dir):
-    published = publish_evaluation(read_tables(cluster_like, odd_dir), scratch_store(cluster_like).draft(), replicates=7)
+    draft = scratch_store(cluster_like).draft()
+    published = publish_evaluation(read_tables(cluster_like, odd_dir), draft, replicates=7)
     (file,) = Path(published.paths(BOOTSTRAP_REPORT)[0].removeprefix("file:")).glob("*.csv")
     header, summary = file.read_text().splitlines()
     assert header == "n_boot,mean_spearman,std_spearman,p10,p50,p90"

@@ -117,10 +117,11 @@ def test_a_strict_matrix_refuses_repeated_benchmarks(spark, six_dir, odd_dir):
 
 
 def value_minimal_frames(spark, price_rows, strict=False):
+    price_schema = "model_id string, input_cost_per_1m double, output_cost_per_1m double, effective_date string"
     return metrics.value_unchecked_models(
         frame(spark, "model_id string", [("m1",), ("m2",), ("m3",)]),
         frame(spark, "model_id string, score bigint", [("m1", 80), ("m2", 60), ("m3", 50)]),
-        frame(spark, "model_id string, input_cost_per_1m double, output_cost_per_1m double, effective_date string", price_rows),
+        frame(spark, price_schema, price_rows),
         strict,
     )
 
@@ -137,6 +138,7 @@ def test_value_from_frames_can_refuse_unreadable_dates(spark):
 
 
 def test_callers_can_run_their_own_sql(spark, six_dir):
-    assert tuples(explore.adhoc_sql(spark, six_dir, "SELECT count(*) FROM pricing JOIN models USING (model_id)")) == [(16,)]
+    statement = "SELECT count(*) FROM pricing JOIN models USING (model_id)"
+    assert tuples(explore.adhoc_sql(spark, six_dir, statement)) == [(16,)]
     with pytest.raises(AnalysisException):
         explore.adhoc_sql(spark, six_dir, "SELECT nothing FROM models")

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_same_records, records, sql_rows
-from valuerank.ingest import feed_audit, incremental, merge
+from valuerank.ingest import feed_audit, incremental, merge, plausibility
 from valuerank.plans import (
     alternatives,
     charts,
@@ -35,6 +35,8 @@ QUERIES = [
     incremental.incremental_model_summary,
     merge.upsert_models,
     merge.upsert_prices,
+    plausibility.price_unit_errors,
+    plausibility.provider_name_variants,
     alternatives.cheapest_substitute,
     alternatives.cost_quality_speed_frontier,
     alternatives.upgrade_chains,

@@ -77,7 +77,8 @@ def test_a_replicate_is_computed_exactly_from_its_draws(spark, small_dir, correl
     scores, baseline = read_tables(spark, small_dir).benchmarks.select("model_id", "score"), baseline_of(small_dir)
     drawn = Resampler(scores, scores.columns, seed=0).times_drawn(replicate=2).toPandas()
     values = replicate_values(drawn, drawn["times_drawn"], baseline)
-    assert list(correlations.iloc[1]) == pytest.approx([2, len(drawn), values.count(), correlation(values, baseline)], rel=1e-12)
+    expected = [2, len(drawn), values.count(), correlation(values, baseline)]
+    assert list(correlations.iloc[1]) == pytest.approx(expected, rel=1e-12)
 
 
 def test_correlations_are_distributed_like_those_of_a_plain_run(correlations, plain_run):

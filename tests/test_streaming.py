@@ -2,12 +2,23 @@
 
 import random
 from datetime import date
+from operator import methodcaller
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_records, delivery, odd_tables, price, records, score, sql_rows, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_records,
+    delivery,
+    odd_tables,
+    price,
+    records,
+    score,
+    sql_rows,
+    tuples,
+)
 from valuerank.ingest.incremental import read_summary
 from valuerank.ingest.quarantine import feed_quarantine
 from valuerank.schema import BENCHMARKS, PRICING
@@ -17,10 +28,10 @@ from valuerank.streaming import prices, scores, totals
 from valuerank.streaming.runner import read_feed_stream
 
 STREAMS = {
-    "stream_score_ingest": (scores.start_score_ingest, [BENCHMARKS], lambda version: version.read(scores.SCORES)),
-    "stream_benchmark_leaders": (scores.start_benchmark_leaders, [BENCHMARKS], lambda version: version.read(scores.LEADERS)),
+    "stream_score_ingest": (scores.start_score_ingest, [BENCHMARKS], methodcaller("read", scores.SCORES)),
+    "stream_benchmark_leaders": (scores.start_benchmark_leaders, [BENCHMARKS], methodcaller("read", scores.LEADERS)),
     "stream_value_scores": (scores.start_value_scores, [BENCHMARKS, PRICING], read_summary),
-    "stream_latest_pricing": (prices.start_latest_pricing, [PRICING], lambda version: version.read(prices.CURRENT_PRICES)),
+    "stream_latest_pricing": (prices.start_latest_pricing, [PRICING], methodcaller("read", prices.CURRENT_PRICES)),
     "stream_price_cut_alerts": (prices.start_price_cut_alerts, [PRICING], prices.standing_alerts),
     "stream_weekly_category_scores": (totals.start_weekly_category_scores, [BENCHMARKS], totals.weekly_scores),
     "stream_feed_health": (totals.start_feed_health, [BENCHMARKS], totals.feed_health),
@@ -107,5 +118,6 @@ def test_late_prices_revise_and_withdraw_an_alert(inbox):
     for rows, expected in steps:
         inbox.deliver(PRICING, rows)
         version = inbox.run(prices.start_price_cut_alerts, [PRICING])
-        assert tuples(version.read(prices.ALERTS).select("effective_date", "status", "pct_change")) == [(march, *expected)]
+        alerts = version.read(prices.ALERTS).select("effective_date", "status", "pct_change")
+        assert tuples(alerts) == [(march, *expected)]
     assert prices.standing_alerts(version).isEmpty()

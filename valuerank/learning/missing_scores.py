@@ -46,14 +46,16 @@ def predict_scores(benchmarks: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _catalogue_terms() -> list[Column]:
+    """Release year, speed and context relative to typical values, and a constant too large to feel the penalty."""
     years = F.datediff("release_date", F.lit(date(2024, 1, 1))) / 365.25
-    return [F.tanh(years / 4) * 4, F.log(F.col(SPEED) / 100), F.log(F.col(CONTEXT) / 2**15), F.lit(10.0)]
+    return [years, F.log(F.col(SPEED) / 100), F.log(F.col(CONTEXT) / 2**15), F.lit(10.0)]
 
 
 def _cells(benchmarks: DataFrame, models: DataFrame) -> DataFrame:
     """One row per scored model and ``target`` benchmark, with the model's ``terms``, 0 where it lacks one."""
     # Failed runs and fractions meant as percentages say nothing about a model's other results.
-    plausible = benchmarks.withColumn("plausible", F.when((F.col("score") > 1) & (F.col("score") < 100), F.col("score")))
+    score = F.col("score")
+    plausible = benchmarks.withColumn("plausible", F.when((score > 1) & (score < 100), score))
     profiles = plausible.groupBy("model_id").agg(
         F.array(*(stable_mean(score_on(name)) for name in BENCHMARK_NAMES)).alias("observed"),
         *(stable_mean(score_on(name, "plausible")).alias(name) for name in BENCHMARK_NAMES),

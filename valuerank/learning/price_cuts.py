@@ -13,55 +13,62 @@ from valuerank.functions.numbers import weighted_sum
 from valuerank.plans.metrics import COST, is_paid
 from valuerank.plans.prices import price_moves
 from valuerank.session import materialize
-from valuerank.sources.tables import read_table
+from valuerank.sources.tables import Tables, read_tables
 
 FORECAST_START = date(2025, 7, 1)
 
+# Scores this recent show that a model still draws attention.
+_RECENT_DAYS = 180
+
 # Coefficients are cut to this many places, so that the order of a distributed sum cannot show in the result.
 _COEFFICIENT_PLACES = 4
 
 
-def predict_price_cuts(
-    pricing: DataFrame, models: DataFrame, start: date = FORECAST_START, training_quarters: int = 4
-) -> DataFrame:
+def predict_price_cuts(tables: Tables, start: date = FORECAST_START, training_quarters: int = 4) -> DataFrame:
     """Per model priced before ``start``, the probability of a cut within three months, and whether one came.
 
     A logistic regression learns from the quarters that ended by ``start``: what a model's history looked like
     when each began, and whether it was cut during it. Nothing dated ``start`` or later affects a probability.
     """
-    examples = materialize(_examples(pricing, start, training_quarters).join(models, "model_id", "left_semi"))
-    probability = _fit(examples.where(F.col("quarters_back") > 0))
-    return examples.where(F.col("quarters_back") == 0).select("model_id", probability.alias("cut_probability"), "was_cut")
+    prices = _seen_from_each_quarter(price_moves(tables.pricing), "effective_date", start, training_quarters)
+    scores = _seen_from_each_quarter(tables.benchmarks, "recorded_date", start, training_quarters)
+    examples = materialize(_examples(prices, scores).join(tables.models, "model_id", "left_semi"))
+    probability = _fit(examples.where(F.col("quarters_back") > 0)).alias("cut_probability")
+    return examples.where(F.col("quarters_back") == 0).select("model_id", probability, "was_cut")
+
+
+def _seen_from_each_quarter(rows: DataFrame, day: str, start: date, quarters: int) -> DataFrame:
+    """Each row once per quarter, with its age in ``days_ago`` if it predates it, or whether it is ``in_quarter``."""
+    months_back = 3 * F.col("quarters_back")
+    first_day, next_first_day = F.add_months(F.lit(start), -months_back), F.add_months(F.lit(start), 3 - months_back)
+    return rows.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(quarters)))).withColumns(
+        {
+            "days_ago": F.when(F.col(day) < first_day, F.datediff(first_day, day)),
+            "in_quarter": (F.col(day) >= first_day) & (F.col(day) < next_first_day),
+        }
+    )
 
 
-def _examples(pricing: DataFrame, start: date, training_quarters: int) -> DataFrame:
+def _examples(prices: DataFrame, scores: DataFrame) -> DataFrame:
     """Per model and quarter that it entered with a price, its history until then and whether it ``was_cut``."""
-    day, is_cut = F.col("effective_date"), F.col("direction") < 0
-    first_day = F.add_months(F.lit(start), -3 * F.col("quarters_back"))
-    next_first_day = F.add_months(F.lit(start), 3 - 3 * F.col("quarters_back"))
-    days_ago = F.when(day < first_day, F.datediff(first_day, day))
-    return (
-        price_moves(pricing)
-        .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(training_quarters))))
-        .withColumn("days_ago", days_ago)
-        .groupBy("model_id", "quarters_back")
-        .agg(
-            F.count("days_ago").alias("listings"),
-            F.count(F.when(is_cut, F.col("days_ago"))).alias("cuts"),
-            F.max("days_ago").alias("days_listed"),
-            F.min("days_ago").alias("days_unchanged"),
-            F.min_by(COST, "days_ago").alias(COST),
-            (F.count_if(is_cut & F.isnull("days_ago") & (day < next_first_day)) > 0).alias("was_cut"),
-        )
-        .where(F.col("listings") > 0)
+    example, is_cut = ["model_id", "quarters_back"], F.col("direction") < 0
+    histories = prices.groupBy(*example).agg(
+        F.count("days_ago").alias("listings"),
+        F.count(F.when(is_cut, F.col("days_ago"))).alias("cuts"),
+        F.max("days_ago").alias("days_listed"),
+        F.min("days_ago").alias("days_unchanged"),
+        F.min_by(COST, "days_ago").alias(COST),
+        (F.count_if(is_cut & F.col("in_quarter")) > 0).alias("was_cut"),
     )
+    attention = scores.where(F.col("days_ago") <= _RECENT_DAYS).groupBy(*example).agg(F.count("*").alias("scores"))
+    return histories.where(F.col("listings") > 0).join(attention, example, "left").fillna({"scores": 0})
 
 
 def _features() -> list[Column]:
     return [
         F.log("listings"),
         F.log1p("cuts"),
-        F.log1p(F.col("cuts") * 365 / (F.col("days_listed") + 30)),
+        F.log1p("scores"),
         F.log("days_listed"),
         F.sqrt(F.col("days_listed") / 365),
         F.sqrt(F.col("days_unchanged") / 365),
@@ -78,11 +85,11 @@ def _fit(examples: DataFrame) -> Column:
     labelled = examples.select(
         array_to_vector(F.array(*_features())).alias("features"), F.col("was_cut").cast("double").alias("label")
     )
-    fitted = LogisticRegression(regParam=1e-3, tol=1e-5).fit(labelled)
+    fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
     slopes = fitted.coefficients.toArray().round(_COEFFICIENT_PLACES)
     return 1 / (1 + F.exp(-weighted_sum(_features(), slopes) - round(fitted.intercept, _COEFFICIENT_PLACES)))
 
 
 def price_cut_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's probability of a price cut in the third quarter of 2025, beside what happened."""
-    return predict_price_cuts(read_table(spark, data_dir, "pricing"), read_table(spark, data_dir, "models"))
+    return predict_price_cuts(read_tables(spark, data_dir))

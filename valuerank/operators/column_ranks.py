@@ -63,7 +63,8 @@ def rank_quantiles(matrix: DataFrame, cuts: Sequence[float], fractions: Mapping[
     def rank_in_slice(packs: pa.Table) -> pa.Table:
         tags = packs["tags"].combine_chunks()
         ranks = pa.ListArray.from_arrays(tags.offsets, _standing(packs)[1] + 1)
-        return packs.drop_columns(["values", "lane"]).append_column("ranks", ranks).append_column("cells", tags.value_lengths())
+        addressed = packs.select(["column", "slice", "batch", "tags"])
+        return addressed.append_column("ranks", ranks).append_column("cells", tags.value_lengths())
 
     def describe_batch(packs: pa.Table) -> pa.Table:
         ranks = _cells(packs, "ranks") + np.repeat(packs["higher"].to_numpy(), packs["cells"].to_numpy())

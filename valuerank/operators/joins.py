@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from valuerank.session import parallelism
 
 _SALT = "_salt"
-_LOWEST_HOT_SHARE = 1e-4
+
+# Keys below this share of the rows are left to the skew handling of adaptive execution.
+_LOWEST_HOT_SHARE = 1e-3
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

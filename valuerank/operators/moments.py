@@ -33,7 +33,9 @@ class Moments(NamedTuple):
 def measure_moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     """The moments of columns without nulls. With fewer than two rows, every column counts as constant."""
     covariances = F.array(*(F.array(*(F.covar_samp(*sorted((a, b))) for b in names)) for a in names))
-    measured = rows.agg(F.array(*map(F.avg, names)), covariances).first()
-    means, covariance = (np.nan_to_num(np.array(part, dtype=float)) for part in measured)
-    deviations = np.sqrt(covariance.diagonal())
-    return Moments(names, means, covariance, np.divide(1, deviations, np.zeros(len(names)), where=deviations > 0))
+    # Merging partial variances leaves rounding noise, so a constant column is recognized by its range.
+    ranges = F.array(*(F.max(name) - F.min(name) for name in names))
+    measured = rows.agg(F.array(*map(F.avg, names)), covariances, ranges).first()
+    means, covariance, widths = (np.nan_to_num(np.array(part, dtype=float)) for part in measured)
+    scales = np.divide(1, np.sqrt(covariance.diagonal()), out=np.zeros(len(names)), where=widths > 0)
+    return Moments(names, means, covariance, scales)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from valuerank.functions.numbers import column, nan_to_null, number_array
 from valuerank.operators.joins import lookup
-from valuerank.operators.slicing import SLICE, cut_points, with_slice
+from valuerank.operators.slicing import ALL_TIES, SLICE, cut_points, with_slice
 from valuerank.session import materialize
 
 # The most distinct values of one group that a single task is asked to put in order.
@@ -79,10 +79,9 @@ def _slice(rows: DataFrame, key: Column, by: Sequence[str], weight: Column | Non
     """
     key = nan_to_null(key.cast("double"))
     weight = F.lit(1) if weight is None else weight
-    cuts = cut_points(rows, key)
-    sliced = with_slice(rows.withColumn(_KEY, key), _KEY, cuts)
+    sliced = with_slice(rows.withColumn(_KEY, key), _KEY, cut_points(rows, key))
     sliced = _with_group_offsets(sliced, weight, by) if by else _with_table_offsets(sliced, weight)
-    return sliced.withColumn(_LANE, F.when(F.isnull(_KEY) | F.col(_KEY).isin(cuts), F.spark_partition_id()))
+    return sliced.withColumn(_LANE, F.when(F.col(ALL_TIES), F.spark_partition_id()))
 
 
 def _within_slice(by: Sequence[str]) -> WindowSpec:

@@ -104,14 +104,17 @@ class Resampler:
             sums, counts = (pa.ListArray.from_arrays(offsets, part.T.ravel()) for part in totals)
             return pa.table({key: keys.dictionary, "sums": sums, "counts": counts})
 
-        def total(name: str) -> Column:
-            parts = F.sort_array(F.collect_list(name))
-            return F.reduce(F.slice(parts, 2, F.size(parts)), parts[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-
         schema = f"{self._rows.select(key).schema.toDDL()}, sums array<double>, counts array<double>"
         partial = self._blocks().applyInArrow(add_up, schema).repartition(parallelism(self._rows.sparkSession), key)
-        return partial.groupBy(key).agg(F.zip_with(total("sums"), total("counts"), F.try_divide).alias("means"))
+        means = F.zip_with(_sum_of_arrays("sums"), _sum_of_arrays("counts"), F.try_divide)
+        return partial.groupBy(key).agg(means.alias("means"))
 
     def _blocks(self) -> GroupedData:
         block = F.floor(F.col("_index") / self.draws.block_rows)
         return spread_groups(self._rows.withColumn("_block", block), "_block")
+
+
+def _sum_of_arrays(name: str) -> Column:
+    """The element-wise sum of a key's arrays, of which it has one per block, added in a fixed order."""
+    parts = F.sort_array(F.collect_list(name))
+    return F.reduce(F.slice(parts, 2, F.size(parts)), parts[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from valuerank.functions.numbers import number_array
 from valuerank.session import parallelism
 
 SLICE = "_slice"
+ALL_TIES = "_all_ties"
 
 _CUTS_PER_TASK = 4
+_MAX_CUTS = 16_384
 
 
 def estimate_quantiles(rows: DataFrame, value: Column, steps: int) -> list[float]:
@@ -25,18 +28,20 @@ def estimate_quantiles(rows: DataFrame, value: Column, steps: int) -> list[float
 
 def cut_points(rows: DataFrame, value: Column, slices: int | None = None) -> list[float]:
     """Where to cut for slices that each fit a task. The choice affects balance, never a result."""
-    quantiles = estimate_quantiles(rows, value, slices or _CUTS_PER_TASK * parallelism(rows.sparkSession))
-    return sorted({cut + 0.0 for cut in quantiles if math.isfinite(cut)})
+    slices = min(slices or _CUTS_PER_TASK * parallelism(rows.sparkSession), _MAX_CUTS)
+    return sorted({cut + 0.0 for cut in estimate_quantiles(rows, value, slices) if math.isfinite(cut)})
 
 
 def with_slice(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
     """Add ``SLICE``, an integer from 0 that never falls as ``value`` rises. Nulls fill the last slice.
 
     Each cut point is a slice of its own. A value too frequent for one task is always a cut point, so a slice
-    is either small or holds nothing but ties.
+    is either small or holds nothing but ties, which ``ALL_TIES`` tells.
     """
     bounds = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    return with_interval(rows, F.col(value), bounds, SLICE).fillna({SLICE: len(bounds) + 1})
+    is_one_value = number_array([0, *np.isin(bounds, cuts).astype(int).tolist(), 1], "int")[F.col(SLICE)] == 1
+    sliced = with_interval(rows, F.col(value), bounds, SLICE).fillna({SLICE: len(bounds) + 1})
+    return sliced.withColumn(ALL_TIES, is_one_value)
 
 
 def with_interval(rows: DataFrame, value: Column, bounds: Sequence[float], name: str) -> DataFrame:

@@ -77,9 +77,14 @@ def with_minmax(rows: DataFrame, scaled: Mapping[str, str], by: Sequence[str] =
     return rows.drop(*extremes)
 
 
-def pearson(a: Column | str, b: Column | str) -> Column:
+def pearson(a: str, b: str) -> Column:
     """The aggregate correlation over complete pairs; null for fewer than two or for a constant side."""
-    return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
+
+    def varies(name: str) -> Column:
+        paired = F.when(F.isnotnull(a) & F.isnotnull(b), F.col(name))
+        return F.min(paired) < F.max(paired)
+
+    return F.when(varies(a) & varies(b), F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))))
 
 
 def spearman_pairs(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from valuerank.functions.market import (
     blended_cost,
     price_tier,
 )
-from valuerank.functions.numbers import comparable, nan_to_null, ratio, stable_mean
+from valuerank.functions.numbers import nan_to_null, ratio, stable_mean
 from valuerank.functions.text import has_text
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import newest_per_key
@@ -38,8 +38,8 @@ CONTEXT = "context_window_tokens"
 SUMMARY_COLUMNS = ("model_id", "provider", "model_name", SPEED, COST, SCORE, VALUE)
 
 
-def is_paid(cost: Column | str = COST) -> Column:
-    return comparable(cost) > 0
+def is_paid(cost: str = COST) -> Column:
+    return F.col(cost) > 0
 
 
 def mean_scores(benchmarks: DataFrame) -> DataFrame:

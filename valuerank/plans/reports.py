@@ -1,4 +1,7 @@
-"""The six standard reports. Ranks come from unrounded figures; rounding is for display only."""
+"""The six standard reports. Ranks come from unrounded figures; rounding is for display only.
+
+The three full rankings scan their input more than once, so they are given materialized figures.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from valuerank.functions.market import TIER_BOUNDS, TierBounds, price_tier
 from valuerank.functions.numbers import comparable, pct_change, ratio, rounded
 from valuerank.operators.ranking import with_rank
 from valuerank.operators.selection import first_per_group, top_ranked
-from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, read_category_scores, read_rated_models
+from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, model_summary, read_category_scores
 from valuerank.plans.prices import price_moves, with_provider
 from valuerank.session import materialize
 from valuerank.sources.tables import read_table
@@ -22,7 +25,7 @@ _PLACES = {SCORE: 2, "category_score": 2, "pct_change_from_prev": 2, COST: 4, VA
 
 def rank_by_value(rated: DataFrame) -> DataFrame:
     """All rated models ranked by value. Free models share the last rank."""
-    figures = materialize(rated.select(*_MODEL, SCORE, COST, VALUE))
+    figures = rated.select(*_MODEL, SCORE, COST, VALUE)
     return _for_display(with_rank(figures, comparable(VALUE), "value_rank"))
 
 
@@ -35,7 +38,7 @@ def pick_best_per_tier(rated: DataFrame, bounds: TierBounds = TIER_BOUNDS) -> Da
 
 def rank_within_categories(category_scores: DataFrame) -> DataFrame:
     """Every scored model ranked within each category, whether or not it has a price."""
-    figures = materialize(category_scores.select("category", *_MODEL, "category_score"))
+    figures = category_scores.select("category", *_MODEL, "category_score")
     return _for_display(with_rank(figures, comparable("category_score"), "category_rank", by=["category"]))
 
 
@@ -55,7 +58,7 @@ def list_price_changes(pricing: DataFrame, models: DataFrame) -> DataFrame:
 def rank_by_speed_per_dollar(rated: DataFrame) -> DataFrame:
     """All rated models ranked by speed over cost. Free models share the last rank."""
     figures = rated.select(*_MODEL, SPEED, COST, SCORE, ratio(SPEED, COST).alias("speed_per_dollar"))
-    return _for_display(with_rank(materialize(figures), comparable("speed_per_dollar"), "efficiency_rank"))
+    return _for_display(with_rank(figures, comparable("speed_per_dollar"), "efficiency_rank"))
 
 
 def pick_top_scores(benchmarks: DataFrame, models: DataFrame) -> DataFrame:
@@ -71,17 +74,18 @@ def _for_display(report: DataFrame) -> DataFrame:
 
 def value_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated models ranked by benchmark quality per dollar of current price."""
-    return rank_by_value(read_rated_models(spark, data_dir))
+    return rank_by_value(materialize(model_summary(spark, data_dir)))
 
 
 def best_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-value model of the budget, mid and premium price tiers."""
-    return pick_best_per_tier(read_rated_models(spark, data_dir))
+    return pick_best_per_tier(model_summary(spark, data_dir))
 
 
 def category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored model ranked within coding, reasoning and math."""
-    return rank_within_categories(read_category_scores(spark, data_dir))
+    scores = read_category_scores(spark, data_dir).select("category", *_MODEL, "category_score")
+    return rank_within_categories(materialize(scores))
 
 
 def price_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,7 @@ def price_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_vs_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated models ranked by tokens per second per dollar of current price."""
-    return rank_by_speed_per_dollar(read_rated_models(spark, data_dir))
+    return rank_by_speed_per_dollar(materialize(model_summary(spark, data_dir)))
 
 
 def top_model_per_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

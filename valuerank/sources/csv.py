@@ -23,7 +23,7 @@ from valuerank.sources.store import CSV_OPTIONS
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, folder or glob, numbered in each file and over all files in order of name."""
-    text = spark.read.text(str(Location(spark, path).require("CSV input"))).select(
+    text = spark.read.text(_existing(spark, path)).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -41,13 +41,19 @@ def read_records(spark: SparkSession, path: str, table: Table) -> DataFrame:
     texts = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS, columnNameOfCorruptRecord="corrupt_text", unescapedQuoteHandling="RAISE_ERROR")
-        .csv(str(Location(spark, path).require("CSV input")))
+        .csv(_existing(spark, path))
         .withColumn("line_id", F.monotonically_increasing_id())
     )
     fields = [F.col(f"{name}_text") for name in table.columns]
     return typed_records(texts, table, fields, F.isnull("corrupt_text"), keep=["line_id"])
 
 
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Any CSV with a header. Given a schema, a wrong header or value is an error; otherwise types are inferred."""
+    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False, inferSchema=schema is None)
+    return reader.csv(_existing(spark, path), schema)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with headers into a new folder, such that reading them restores every value."""
     rows.write.options(**CSV_OPTIONS).csv(path)
@@ -108,3 +114,7 @@ def typed_records(
         malformed |= has_text(text) & F.isnull(f"_{field.name}")
     values = (F.when(~F.col("malformed"), F.col(f"_{name}")).alias(name) for name in table.columns)
     return rows.withColumns(parsed).withColumn("malformed", malformed).select(*keep, *values, "malformed")
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    return str(Location(spark, path).require("CSV input"))
