@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from valuerank.operators.joins import as_of_join, fits_broadcast, lookup
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 
 def skewed_facts(session):

@@ -12,7 +12,7 @@ from valuerank.learning import adjustment, capability, fair_price, missing_score
 from valuerank.operators.moments import measure_moments
 from valuerank.operators.statistics import pearson
 from valuerank.plans.history import dated_by
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_tables
 
 RATED = (

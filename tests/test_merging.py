@@ -45,8 +45,8 @@ def test_the_summary_resumes_after_a_stop_and_skips_applied_batches(spark, odd_d
     store, update = scratch_store(spark), incremental.update_summary
     inputs = read_tables(spark, odd_dir), *read_feeds(spark, odd_dir)[1:]
 
-    def stop_in_third_batch(scores, prices, models, draft):
-        update(scores, prices, models, draft)
+    def stop_in_third_batch(scores, prices, draft):
+        update(scores, prices, draft)
         if draft.number == 3:
             raise OSError("stopped")
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from valuerank.operators import ranking
+from valuerank.operators import ranking, slicing
 from valuerank.operators.column_ranks import rank_correlations, rank_quantiles
 from valuerank.operators.ranking import with_average_rank, with_rank, with_row_number
 from valuerank.operators.selection import first_per_group, newest_per_key, top_ranked
@@ -48,6 +48,12 @@ def test_average_rank_equals_a_plain_average_rank(rows, values, by):
     np.testing.assert_array_equal(in_id_order(ranked, "rank"), grouped(values, by).rank())
 
 
+def test_large_inputs_are_cut_evenly_from_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "MAX_UNSAMPLED_BYTES", 0)
+    cuts = slicing.cut_points(spark.range(1_000_000), F.col("id").cast("double"), slices=10)
+    assert cuts == pytest.approx(range(100_000, 1_000_001, 100_000), abs=50_000)
+
+
 def test_badly_chosen_slices_change_nothing(rows, values, monkeypatch):
     monkeypatch.setattr(ranking, "cut_points", lambda *_: [2.0, 2.005, 50.0])
     ranked = with_average_rank(rows, "x", "rank")

@@ -19,8 +19,8 @@ from valuerank.plans import (
     reports,
     sensitivity,
 )
-from valuerank.publish import charts as chart_jobs
 from valuerank.publish import refresh
+from valuerank.publish import charts as chart_jobs
 from valuerank.publish import reports as report_jobs
 from valuerank.streaming import prices as price_streams
 from valuerank.streaming import scores as score_streams
@@ -37,6 +37,7 @@ QUERIES = [
     merge.upsert_prices,
     plausibility.price_unit_errors,
     plausibility.provider_name_variants,
+    plausibility.relisted_models,
     alternatives.cheapest_substitute,
     alternatives.cost_quality_speed_frontier,
     alternatives.upgrade_chains,

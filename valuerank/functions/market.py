@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import column, comparable
+from valuerank.functions.columns import column
+from valuerank.functions.numbers import comparable
 
 Categories = Mapping[str, str | Sequence[str]]
 

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from valuerank.functions.columns import column
+
 COMPARISON_PLACES = 9
 
 # Adding and then subtracting this snaps a double to a multiple of 2 ** -20.
 _SNAP = 2.0**32
 
 
-def column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def comparable(value: Column | str) -> Column:
     """A computed number as comparisons see it, so that floating-point noise cannot split a tie."""
     return F.round(value, COMPARISON_PLACES)
@@ -68,10 +65,5 @@ def stable_mean(value: Column | str) -> Column:
     return F.try_divide(stable_sum(value), F.count(value))
 
 
-def number_array(values: Iterable[float], element_type: str = "double") -> Column:
-    """A constant array of finite numbers, handed to Spark in one piece however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def weighted_sum(values: Iterable[Column | str], weights: Iterable[float]) -> Column:
     return sum(column(value) * float(weight) for value, weight in zip(values, weights, strict=True))

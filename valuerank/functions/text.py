@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from valuerank.functions.columns import column
 from valuerank.functions.dates import parse_day
-from valuerank.functions.numbers import column, is_finite
+from valuerank.functions.numbers import is_finite
 
 UNKNOWN_HOST = "(unknown)"
 

@@ -27,7 +27,7 @@ from valuerank.functions.text import has_text
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import newest_per_key
 from valuerank.schema import Table
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 REASON = "reason"
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.errors import ConstraintError
+from valuerank.functions.columns import all_of
 from valuerank.functions.dates import parse_day, utc_day
 from valuerank.functions.text import has_text, url_host
 from valuerank.ingest.checks import REASON, check_values, row_rules
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import union_all
 from valuerank.schema import BENCHMARKS, FACT_TABLES, Table
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import Tables, read_feeds, read_table
 
 logger = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def count_violations(feeds: Tables, models: DataFrame, strict: bool = False) ->
 
 def list_duplicate_keys(feed: DataFrame, table: Table) -> DataFrame:
     """The keys, as exact text, that a feed holds more than once. More than one variant means a conflict."""
-    keyed = feed.where(F.least(F.lit(True), *map(has_text, table.key)))
+    keyed = feed.where(all_of(map(has_text, table.key)))
     variants = keyed.groupBy(*table.columns).agg(
         F.count("*").alias("rows"), F.count_distinct("feed_id").alias("deliveries"), F.max("feed_id").alias("last")
     )

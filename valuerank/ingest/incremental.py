@@ -29,6 +29,7 @@ SUMMARY = "model_summary"
 PRICE_ORDER = ("effective_date", "feed_id")
 
 _SCORES, _PRICES = "surviving_scores", "current_prices"
+_SCORE_COLUMNS = [*BENCHMARKS.key, "feed_id", "score"]
 _BEFORE_ANY_DELIVERY = -(2**63)
 
 
@@ -40,18 +41,22 @@ def newest_prices(prices: DataFrame) -> DataFrame:
 
 def newest_scores(scores: DataFrame) -> DataFrame:
     """Per model, benchmark and date, the score with the highest ``feed_id``."""
-    return newest_per_key(scores.select(*BENCHMARKS.key, "feed_id", "score"), BENCHMARKS.key, ["feed_id"])
+    return newest_per_key(scores.select(_SCORE_COLUMNS), BENCHMARKS.key, ["feed_id"])
 
 
-def update_summary(scores: DataFrame, prices: DataFrame, models: DataFrame, draft: Draft) -> None:
-    """Fold sound, typed deliveries of scores and prices into the draft's summary."""
-    scores, prices = of_known_models(newest_scores(scores), models), of_known_models(newest_prices(prices), models)
+def winners(scores: DataFrame, prices: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of sound, typed deliveries, the scores and prices that can matter to the summary."""
+    return of_known_models(newest_scores(scores), models), of_known_models(newest_prices(prices), models)
+
+
+def update_summary(scores: DataFrame, prices: DataFrame, draft: Draft) -> None:
+    """Fold a batch's winning scores and prices into the draft's summary."""
     written = concurrently(
         draft.spark,
-        lambda: draft.upsert(_SCORES, scores, BENCHMARKS.key, ["feed_id"]),
+        lambda: draft.upsert(_SCORES, scores.select(_SCORE_COLUMNS), BENCHMARKS.key, ["feed_id"]),
         lambda: draft.upsert(_PRICES, prices, ["model_id"], PRICE_ORDER),
     )
-    touched = union_all(rows.select("model_id") for rows in written).distinct()
+    touched = union_all(rows.select("model_id") for rows in written).distinct() if SUMMARY in draft else None
     figures = mean_scores(draft.read(_SCORES, touched)).join(draft.read(_PRICES, touched), "model_id")
     draft.upsert(SUMMARY, with_value(figures).select("model_id", "score_count", SCORE, COST, VALUE), ["model_id"])
 
@@ -60,14 +65,14 @@ def read_summary(version: Version) -> DataFrame:
     return version.read(SUMMARY).drop("revision")
 
 
-def apply_batch(name: str, scores: DataFrame, prices: DataFrame, models: DataFrame, store: Store) -> None:
+def apply_batch(name: str, scores: DataFrame, prices: DataFrame, store: Store) -> None:
     """Publish the summary with one more batch, and its name in the same step. A known name is skipped."""
     draft = store.draft()
     applied = draft.marks.setdefault("applied_batches", [])
     if name in applied:
         logger.info("Batch %s is already applied", name)
         return
-    update_summary(scores, prices, models, draft)
+    update_summary(scores, prices, draft)
     applied.append(name)
     draft.publish()
 
@@ -75,17 +80,20 @@ def apply_batch(name: str, scores: DataFrame, prices: DataFrame, models: DataFra
 def catch_up_by_year(tables: Tables, score_feed: DataFrame, price_feed: DataFrame, store: Store) -> None:
     """Start from the stored tables, then apply the feeds in one batch per UTC year of arrival.
 
-    A batch is named after its year and size, so a rerun resumes after a stop and revisits a year that grew.
+    A batch is named after its year and size, so a rerun resumes after a stop and revisits a year that grew. The
+    stored tables are taken once; after they have been reloaded, the summary needs a new store.
     """
-    stored = (rows.withColumn("feed_id", F.lit(_BEFORE_ANY_DELIVERY)) for rows in (tables.benchmarks, tables.pricing))
-    apply_batch("stored tables", *stored, tables.models, store)
+    undelivered = {"feed_id": F.lit(_BEFORE_ANY_DELIVERY)}
+    stored_prices = newest_prices(tables.pricing.withColumns(undelivered))
+    apply_batch("stored tables", tables.benchmarks.withColumns(undelivered), stored_prices, store)
+
     arrivals = score_feed.select("received_at").union(price_feed.select("received_at"))
     for year, size in sorted(arrivals.groupBy(F.year(utc_day("received_at"))).count().collect()):
         start, end = datetime(year, 1, 1, tzinfo=UTC), datetime.max.replace(year=year, tzinfo=UTC)
         in_year = F.col("received_at").between(start, end)
         scores = sound_deliveries(score_feed.where(in_year), BENCHMARKS)
         prices = sound_deliveries(price_feed.where(in_year), PRICING)
-        apply_batch(f"{year} ({size} rows)", scores, prices, tables.models, store)
+        apply_batch(f"{year} ({size} rows)", *winners(scores, prices, tables.models), store)
 
 
 def incremental_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from valuerank.ingest.checks import check_rows, winning_deliveries
 from valuerank.ingest.quarantine import set_deliveries_aside
 from valuerank.operators.ranking import with_row_number
 from valuerank.schema import BENCHMARKS, MODELS, PRICING, Table
-from valuerank.session import concurrently, materialize
+from valuerank.scratch import materialize
+from valuerank.session import concurrently
 from valuerank.sources.store import Draft
 from valuerank.sources.tables import highest_id, read_table, scratch_copy
 

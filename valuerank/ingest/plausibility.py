@@ -11,8 +11,8 @@ from valuerank.ingest.checks import sound_deliveries
 from valuerank.operators.joins import as_of_join, lookup
 from valuerank.operators.selection import first_per_group
 from valuerank.schema import PRICING
-from valuerank.session import materialize
-from valuerank.sources.tables import read_table
+from valuerank.scratch import materialize
+from valuerank.sources.tables import Tables, read_table, read_tables
 
 SUSPECT_PRICE_FACTOR = 100
 
@@ -50,6 +50,35 @@ def find_provider_variants(models: DataFrame) -> DataFrame:
     return lookup(spellings, usual, ["folded"]).where(F.col("provider") != F.col("usual_provider")).drop("folded")
 
 
+def find_relistings(tables: Tables) -> DataFrame:
+    """The rated models whose dated scores and prices are all those of an ``original_model_id``.
+
+    A relisting ties with its original and counts twice in every ranking. The original is the earliest release
+    among the equals, then the smallest id. Histories are compared by 128-bit fingerprints.
+    """
+    scores = _fingerprints(tables.benchmarks, "scores", ["benchmark_name", "recorded_date", "score"])
+    prices = _fingerprints(tables.pricing, "prices", ["effective_date", "input_cost_per_1m", "output_cost_per_1m"])
+    catalogue = tables.models.select("model_id", "provider", "release_date")
+    listings, history = materialize(scores.join(prices, "model_id").join(catalogue, "model_id")), ["scores", "prices"]
+    originals = (
+        listings.groupBy(*history)
+        .agg(F.count("*").alias("listing_count"), F.min(F.struct("release_date", "model_id")).alias("first"))
+        .where(F.col("listing_count") > 1)
+        .select(*history, F.col("first.model_id").alias("original_model_id"), "listing_count")
+    )
+    return (
+        lookup(listings, materialize(originals), history)
+        .where(F.col("model_id") != F.col("original_model_id"))
+        .select("model_id", "provider", "original_model_id", "listing_count")
+    )
+
+
+def _fingerprints(facts: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Per model, a hash of its rows in any order. The columns include the table's key, so no two rows cancel."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(2))
+    return facts.groupBy("model_id").agg(F.array(*halves).alias(name))
+
+
 def price_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered prices that are a hundred or more times their model's stored price, to check before a merge."""
     return find_price_jumps(read_table(spark, data_dir, "price_feed"), read_table(spark, data_dir, "pricing"))
@@ -58,3 +87,8 @@ def price_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored provider names that are probably another spelling of a more common one."""
     return find_provider_variants(read_table(spark, data_dir, "models"))
+
+
+def relisted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored models that only repeat another model's scores and prices under a new id."""
+    return find_relistings(read_tables(spark, data_dir))

@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.errors import ConstraintError
-from valuerank.ingest.checks import (
-    REASON,
-    check_records,
-    check_rows,
-    check_values,
-    passing,
-    winning_deliveries,
-)
+from valuerank.ingest.checks import REASON, check_records, check_rows, check_values, passing, winning_deliveries
 from valuerank.ingest.quarantine import set_deliveries_aside, set_lines_aside
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
 from valuerank.schema import FACT_TABLES, MODELS, TABLES, Table
-from valuerank.session import concurrently, for_each, materialize
+from valuerank.scratch import materialize
+from valuerank.session import concurrently, for_each
 from valuerank.sources.csv import parse_by_position
 from valuerank.sources.store import Draft
 from valuerank.sources.tables import Tables, read_delivered_lines, scratch_store
@@ -31,10 +23,20 @@ from valuerank.sources.tables import Tables, read_delivered_lines, scratch_store
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Per table, how many records a load read and how many of them it found at fault, by reason."""
+    """Per table, how many records a load found sound, under None, and how many at fault, under each reason."""
 
-    rows_read: dict[str, int]
-    faults: dict[str, Counter[str]]
+    outcomes: dict[str, Counter[str | None]]
+
+    @property
+    def rows_read(self) -> dict[str, int]:
+        return {name: counts.total() for name, counts in self.outcomes.items()}
+
+    @property
+    def faults(self) -> dict[str, dict[str, int]]:
+        return {
+            name: {reason: count for reason, count in counts.items() if reason}
+            for name, counts in self.outcomes.items()
+        }
 
     @property
     def loaded(self) -> bool:
@@ -43,7 +45,7 @@ class LoadReport:
     def raise_if_refused(self) -> None:
         found = [
             f"{count} {reason} in {name}"
-            for name, faults in sorted(self.faults.items())
+            for name, faults in self.faults.items()
             for reason, count in sorted(faults.items())
         ]
         if found:
@@ -52,23 +54,17 @@ class LoadReport:
 
 def reload_all_or_nothing(records: Tables, draft: Draft) -> LoadReport:
     """Replace the tables with the CSV records if every one of them is sound; otherwise publish nothing."""
-    staged, report = {}, LoadReport({}, {})
-
-    def stage(table: Table) -> None:
-        checked = check_values(getattr(records, table.name), table).select("line_id", *table.columns, REASON)
-        staged[table] = _with_ids(checked, table, "line_id") if table.is_fact else materialize(checked)
 
-    def check(table: Table) -> None:
-        report.rows_read[table.name], report.faults[table.name] = _count_faults(staged[table], table, staged[MODELS])
+    def stage(table: Table) -> DataFrame:
+        checked = check_values(records.of(table), table).select("line_id", *table.columns, REASON)
+        return _with_ids(checked, table, "line_id") if table.is_fact else materialize(checked)
 
-    def write(table: Table) -> None:
-        draft.replace(table.name, staged[table].select(table.stored_columns))
-
-    for_each(draft.spark, TABLES, stage)
-    for_each(draft.spark, TABLES, check)
+    staged = for_each(draft.spark, TABLES, stage)
+    outcomes = for_each(draft.spark, TABLES, lambda table: _count_outcomes(staged[table], table, staged[MODELS]))
+    report = LoadReport({table.name: counts for table, counts in outcomes.items()})
     if report.loaded:
         draft.clear()
-        for_each(draft.spark, TABLES, write)
+        for_each(draft.spark, TABLES, lambda table: _replace(draft, table, staged[table]))
         draft.publish()
     return report
 
@@ -76,15 +72,15 @@ def reload_all_or_nothing(records: Tables, draft: Draft) -> LoadReport:
 def reload_good_lines(lines: Tables, draft: Draft) -> DataFrame:
     """Replace the tables with the acceptable CSV lines and quarantine the rest. Returns each line's outcome."""
 
-    def load(table: Table, rows: DataFrame) -> DataFrame:
-        checked = check_records(parse_by_position(rows, table), table, _catalogue_for(table, draft))
-        accepted = passing(checked).select("line_id", *table.columns)
-        draft.replace(table.name, _with_ids(accepted, table, "line_id").select(table.stored_columns))
+    def load(table: Table) -> DataFrame:
+        checked = check_records(parse_by_position(lines.of(table), table), table, _catalogue_for(table, draft))
+        _replace(draft, table, _with_ids(passing(checked).select("line_id", *table.columns), table, "line_id"))
         set_lines_aside(draft, table, checked)
         outcome = F.coalesce(REASON, F.lit("loaded")).alias("outcome")
         return checked.select(F.lit(table.name).alias("table_name"), "line_id", outcome)
 
-    outcomes = _load_each(lines, draft, load)
+    draft.clear()
+    outcomes = [load(MODELS), *for_each(draft.spark, FACT_TABLES, load).values()]
     draft.publish()
     return union_all(outcomes)
 
@@ -92,24 +88,22 @@ def reload_good_lines(lines: Tables, draft: Draft) -> DataFrame:
 def reload_from_feeds(feeds: Tables, draft: Draft) -> None:
     """Replace the tables with the last valid delivery of every key, and quarantine the invalid ones."""
 
-    def load(table: Table, feed: DataFrame) -> None:
-        models = _catalogue_for(table, draft)
-        winners = winning_deliveries(feed, table, models)
+    def load(table: Table) -> None:
+        feed, models = feeds.of(table), _catalogue_for(table, draft)
         concurrently(
             draft.spark,
-            lambda: draft.replace(table.name, _with_ids(winners, table).select(table.stored_columns)),
+            lambda: _replace(draft, table, _with_ids(winning_deliveries(feed, table, models), table)),
             lambda: set_deliveries_aside(draft, table, check_rows(feed, table, models)),
         )
 
-    _load_each(feeds, draft, load)
+    draft.clear()
+    load(MODELS)
+    for_each(draft.spark, FACT_TABLES, load)
     draft.publish()
 
 
-def _load_each(inputs: Tables, draft: Draft, load: Callable[[Table, DataFrame], Any]) -> list[Any]:
-    """Empty the draft and load the models, then both fact tables, which are checked against those models."""
-    draft.clear()
-    first = load(MODELS, inputs.models)
-    return [first, *for_each(draft.spark, inputs.by_table(FACT_TABLES), lambda pair: load(*pair))]
+def _replace(draft: Draft, table: Table, rows: DataFrame) -> None:
+    draft.replace(table.name, rows.select(table.stored_columns))
 
 
 def _catalogue_for(table: Table, draft: Draft) -> DataFrame | None:
@@ -120,18 +114,18 @@ def _with_ids(rows: DataFrame, table: Table, *order: str) -> DataFrame:
     return with_row_number(rows, order, "id") if table.is_fact else rows
 
 
-def _count_faults(checked: DataFrame, table: Table, models: DataFrame) -> tuple[int, Counter[str]]:
+def _count_outcomes(checked: DataFrame, table: Table, models: DataFrame) -> Counter[str | None]:
+    """Counting per key and then per model finds repeated keys and orphans without joining any single record."""
     per_key = checked.groupBy(*table.key, REASON).count()
     per_model = per_key.groupBy("model_id", REASON).agg(F.sum("count").alias("rows"), F.count("*").alias("keys"))
     if table.is_fact:
         catalogue = models.select("model_id", F.lit(True).alias("known")).distinct()
         reason = F.coalesce(REASON, F.when(F.isnull("known"), "orphan"))
         per_model = per_model.join(catalogue, "model_id", "left").withColumn(REASON, reason)
-    total, faults = 0, Counter()
+    outcomes = Counter()
     for reason, rows, keys in per_model.groupBy(REASON).agg(F.sum("rows"), F.sum("keys")).collect():
-        total += rows
-        faults += Counter({reason: rows} if reason else {"duplicate": rows - keys})
-    return total, faults
+        outcomes += Counter({reason: rows} if reason else {None: keys, "duplicate": rows - keys})
+    return outcomes
 
 
 def full_reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from valuerank.functions.text import has_text
 from valuerank.operators.spelling import closest_entries
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table
 
 

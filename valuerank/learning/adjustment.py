@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from valuerank.errors import ValueRankError
 from valuerank.operators.joins import lookup
 from valuerank.plans.metrics import SCORE
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table
 
 # Each estimate is pulled towards 0 as if by this many extra scores.

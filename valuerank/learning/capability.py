@@ -10,7 +10,7 @@ from valuerank.functions.numbers import weighted_sum
 from valuerank.operators.moments import measure_moments
 from valuerank.plans.metrics import benchmark_profiles
 from valuerank.schema import BENCHMARK_NAMES
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table
 
 

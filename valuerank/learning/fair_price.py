@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from valuerank.functions.numbers import weighted_sum
 from valuerank.operators.moments import measure_moments
 from valuerank.plans.metrics import CONTEXT, COST, SCORE, SPEED, is_paid, read_rated_models
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 # Predictors that agree to within this share of their variance count as collinear.
 _COLLINEAR = 1e-12

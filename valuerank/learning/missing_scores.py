@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import number_array, stable_mean, stable_sum
+from valuerank.functions.columns import number_array
+from valuerank.functions.numbers import stable_mean, stable_sum
 from valuerank.plans.metrics import CONTEXT, SPEED, score_on
 from valuerank.schema import BENCHMARK_NAMES
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table
 
 _FOLDS = 5

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from valuerank.functions.numbers import weighted_sum
 from valuerank.plans.metrics import COST, is_paid
 from valuerank.plans.prices import price_moves
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import Tables, read_tables
 
 FORECAST_START = date(2025, 7, 1)

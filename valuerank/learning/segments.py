@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import number_array
+from valuerank.functions.columns import number_array
 from valuerank.operators.clustering import with_clusters
 from valuerank.operators.moments import measure_moments
 from valuerank.plans.metrics import CONTEXT, COST, SCORE, SPEED, read_rated_models
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 
 def segment_models(rated: DataFrame, count: int = 5) -> DataFrame:

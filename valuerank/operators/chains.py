@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuerank.operators.joins import lookup
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 # Enough to cover any chain whose length fits in a bigint.
 _MAX_DOUBLINGS = 62

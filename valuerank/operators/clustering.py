@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import number_array
+from valuerank.functions.columns import number_array
 
 _SAMPLE_ROWS = 4096
 _SAMPLE_RESTARTS = 16
@@ -26,35 +26,48 @@ def with_clusters(points: DataFrame, key: str, features: Sequence[str], count: i
 
     Passes over all points end when at most 1% of them are nearer another cluster's mean than their own.
     """
-    sample = points.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(_SAMPLE_ROWS).select(*features).collect()
-    centres = _best_start(np.array(sample or [[0.0] * len(features)]), count, np.random.default_rng(seed))
+    centres = _best_start(_sample(points, key, features, seed), count, np.random.default_rng(seed))
     earlier = None
     for _ in range(_MAX_PASSES):
-        cluster = _nearest(features, centres)
-        has_moved = F.lit(True) if earlier is None else cluster != _nearest(features, earlier)
-        clusters = (
-            points.groupBy(cluster.alias("cluster"))
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(has_moved).alias("moved"),
-                F.array(*map(F.avg, features)).alias("mean"),
-            )
-            .collect()
-        )
-        moved, total = sum(row.moved for row in clusters), sum(row.size for row in clusters)
-        if earlier is not None and moved <= _SETTLED_SHARE * total:
+        means, moved_share = _measure_clusters(points, features, centres, earlier)
+        if earlier is not None and moved_share <= _SETTLED_SHARE:
             break
-        earlier, centres = centres, centres.copy()
-        for row in clusters:
-            centres[row.cluster] = row.mean
-        empty = set(range(count)) - {row.cluster for row in clusters}
+        earlier, centres = centres, np.array([means.get(index, centre) for index, centre in enumerate(centres)])
+        empty = set(range(count)) - set(means)
         if empty and (outlier := _farthest_point(points, features, centres)):
             earlier, centres[min(empty)] = None, outlier
+    # The clusters are those of the pass before, because the centres are exactly their means.
     cluster = _nearest(features, centres if earlier is None else earlier)
     distance = F.sqrt(_squared_distances(features, centres)[F.col("cluster")])
     return points.withColumn("cluster", cluster).withColumn("distance", distance)
 
 
+def _sample(points: DataFrame, key: str, features: Sequence[str], seed: int) -> np.ndarray:
+    """About ``_SAMPLE_ROWS`` points, chosen and ordered by the hash of their key; the origin if there are none."""
+    draw = F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
+    chosen = points.where(draw <= _SAMPLE_ROWS / max(points.count(), 1)).select(draw, *features).collect()
+    return np.array([row[1:] for row in sorted(chosen)] or [[0.0] * len(features)])
+
+
+def _measure_clusters(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, earlier: np.ndarray | None
+) -> tuple[dict[int, list[float]], float]:
+    """The mean of the points nearest each centre, and the share whose cluster differs under the earlier centres."""
+    cluster = _nearest(features, centres)
+    has_moved = F.lit(True) if earlier is None else cluster != _nearest(features, earlier)
+    clusters = (
+        points.groupBy(cluster.alias("cluster"))
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(has_moved).alias("moved"),
+            F.array(*map(F.avg, features)).alias("mean"),
+        )
+        .collect()
+    )
+    moved, total = sum(row.moved for row in clusters), sum(row.size for row in clusters)
+    return {row.cluster: row.mean for row in clusters}, moved / max(total, 1)
+
+
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
     def to_centre(centre: Column) -> Column:
         return sum(F.pow(F.col(name) - centre[axis], 2) for axis, name in enumerate(features))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from valuerank.operators.joins import lookup
-from valuerank.session import materialize, spread_groups
+from valuerank.scratch import materialize
+from valuerank.session import spread_groups
 
 _PACK = "column bigint, slice bigint, batch bigint, tags array<bigint>"
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import union_all
-from valuerank.session import materialize, parallelism, spread_groups
+from valuerank.scratch import materialize
+from valuerank.session import parallelism, spread_groups
 
 POSITION = "position"
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuerank.session import parallelism
+from valuerank.functions.columns import all_of
+from valuerank.session import estimated_bytes, in_few_partitions, parallelism
 
 _SALT = "_salt"
 
@@ -30,7 +29,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
         facts, dimension = salt_hot_keys(facts, dimension, on)
         on = [*on, _SALT]
     twins = {name: f"_matched_{name}" for name in on}
-    same_key = functools.reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in twins.items()))
+    same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
     return facts.join(dimension.withColumnsRenamed(twins), same_key, how).drop(_SALT, *twins.values())
 
 
@@ -73,10 +72,9 @@ def salt_hot_keys(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) ->
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     """At most ``1 / share`` values, among them all that fill more than that share of the rows."""
-    return rows.select(value.alias("value")).freqItems(["value"], share).first()[0]
+    return in_few_partitions(rows.select(value.alias("value"))).freqItems(["value"], share).first()[0]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows``, which Spark takes from their files, is within its broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -13,7 +13,8 @@ from valuerank.operators.dominance import POSITION, first_match, with_first_domi
 from valuerank.operators.joins import lookup
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
-from valuerank.session import materialize, parallelism
+from valuerank.scratch import materialize
+from valuerank.session import parallelism
 
 # Up to this many points that survive pruning are finished in one task; more are finished across tasks.
 MAX_POINTS_IN_ONE_TASK = 100_000

@@ -13,10 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import column, nan_to_null, number_array
+from valuerank.functions.columns import column, number_array
+from valuerank.functions.numbers import nan_to_null
 from valuerank.operators.joins import lookup
 from valuerank.operators.slicing import ALL_TIES, SLICE, cut_points, with_slice
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 # The most distinct values of one group that a single task is asked to put in order.
 MAX_WINDOW_VALUES = 100_000

@@ -33,16 +33,20 @@ def first_per_group(
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def top_ranked(rows: DataFrame, value: Column, name: str, by: Sequence[str], worst_rank: int) -> DataFrame:
+def top_ranked(
+    rows: DataFrame, value: Column, name: str, by: Sequence[str], worst_rank: int, shortlist: DataFrame | None = None
+) -> DataFrame:
     """The rows whose descending rank in their group is ``worst_rank`` or better, with that rank as ``name``.
 
-    A group's first few rows already fix which values rank that high. A second scan finds all their ties,
-    however many, without a shuffle. At most ``worst_rank`` values per group are broadcast for it, so the
-    groups must come from a fixed list, such as categories or months.
+    A group's first few rows already fix which values rank that high; they are sought in ``shortlist`` if one is
+    known to hold them. A second scan finds all their ties, however many, without a shuffle. At most ``worst_rank``
+    values per group are broadcast for it, so the groups must come from a fixed list, such as categories or months.
     """
-    valued = rows.withColumn("_value", value)
-    best_first = F.desc("_value")
-    leaders = first_per_group(valued.select(*by, "_value"), by, [best_first], worst_rank)
-    rank = F.rank().over(Window.partitionBy(*by).orderBy(best_first))
-    levels = leaders.withColumn(name, rank.cast("bigint")).distinct()
-    return valued.join(F.broadcast(levels), [*by, "_value"]).select(*rows.columns, name)
+    values = (rows if shortlist is None else shortlist).select(*by, value.alias("_value"))
+    if worst_rank == 1:
+        levels = values.groupBy(*by).agg(F.max("_value").alias("_value"), F.lit(1).alias(name))
+    else:
+        rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("_value")))
+        levels = first_per_group(values, by, [F.desc("_value")], worst_rank).withColumn(name, rank).distinct()
+    top = rows.withColumn("_value", value).join(F.broadcast(levels), [*by, "_value"])
+    return top.select(*rows.columns, F.col(name).cast("bigint"))

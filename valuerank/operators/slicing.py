@@ -10,8 +10,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import number_array
-from valuerank.session import parallelism
+from valuerank.functions.columns import number_array
+from valuerank.session import estimated_bytes, in_few_partitions, parallelism
 
 SLICE = "_slice"
 ALL_TIES = "_all_ties"
@@ -19,16 +19,22 @@ ALL_TIES = "_all_ties"
 _CUTS_PER_TASK = 4
 _MAX_CUTS = 16_384
 
+# Larger inputs are sampled before their cut points are estimated.
+MAX_UNSAMPLED_BYTES = 2**28
+_SAMPLE_PER_CUT = 200
+
 
 def estimate_quantiles(rows: DataFrame, value: Column, steps: int) -> list[float]:
     """Observed values that cut the rows into ``steps`` shares, each within a quarter step of the true one."""
     fractions = number_array(step / steps for step in range(1, steps + 1))
-    return rows.agg(F.percentile_approx(value, fractions, 4 * steps)).first()[0] or []
+    return in_few_partitions(rows).agg(F.percentile_approx(value, fractions, 4 * steps)).first()[0] or []
 
 
 def cut_points(rows: DataFrame, value: Column, slices: int | None = None) -> list[float]:
     """Where to cut for slices that each fit a task. The choice affects balance, never a result."""
     slices = min(slices or _CUTS_PER_TASK * parallelism(rows.sparkSession), _MAX_CUTS)
+    if estimated_bytes(rows) > MAX_UNSAMPLED_BYTES:
+        rows = rows.sample(min(1.0, slices * _SAMPLE_PER_CUT / max(rows.count(), 1)), seed=0)
     return sorted({cut + 0.0 for cut in estimate_quantiles(rows, value, slices) if math.isfinite(cut)})
 
 

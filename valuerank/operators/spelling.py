@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuerank.operators.joins import lookup
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 # The place of no character, under which a text is filed whole.
 _WHOLE = -1

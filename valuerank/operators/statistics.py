@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from valuerank.functions.numbers import nan_to_null
 from valuerank.operators.joins import lookup
 from valuerank.operators.ranking import value_distribution, with_average_rank
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 
 
 def exact_quantiles(

@@ -14,7 +14,7 @@ from valuerank.operators.pareto import frontier, frontier_layers
 from valuerank.operators.ranking import with_row_number
 from valuerank.plans.metrics import CONTEXT, COST, SCORE, SPEED, benchmark_profiles, is_paid, read_rated_models
 from valuerank.schema import BENCHMARK_NAMES
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table
 
 

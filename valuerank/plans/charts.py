@@ -9,15 +9,7 @@ from valuerank.functions.market import listed_order
 from valuerank.functions.numbers import comparable, label, stable_mean
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import first_per_group, top_ranked
-from valuerank.plans.metrics import (
-    COST,
-    SCORE,
-    SPEED,
-    VALUE,
-    benchmark_matrix,
-    read_category_scores,
-    read_rated_models,
-)
+from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, benchmark_matrix, read_category_scores, read_rated_models
 from valuerank.schema import BENCHMARK_NAMES
 
 BUBBLE_SIZE_PER_POINT = 8

@@ -16,20 +16,16 @@ from valuerank.operators.joins import as_of_join, lookup
 from valuerank.operators.ranking import value_distribution, with_rank
 from valuerank.operators.statistics import exact_quantiles, with_cap, with_minmax
 from valuerank.plans.metrics import COST
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table, scratch_store
 
 
 def enrich_scores(score_feed: DataFrame, models: DataFrame) -> DataFrame:
     """Each delivery for a known model, with its provider, category, parsed date and the model's age then."""
-    deliveries = score_feed.select(
-        "feed_id",
-        "model_id",
-        "benchmark_name",
-        nan_to_null("score").alias("score"),
-        parse_day("recorded_date").alias("recorded_date"),
-    ).distinct()
-    return lookup(deliveries, models.select("model_id", "provider", "release_date"), ["model_id"]).select(
+    day = parse_day("recorded_date").alias("recorded_date")
+    scores = score_feed.select("feed_id", "model_id", "benchmark_name", nan_to_null("score").alias("score"), day)
+    deliveries = lookup(scores, models.select("model_id", "provider", "release_date"), ["model_id"]).distinct()
+    return deliveries.select(
         "feed_id",
         "model_id",
         "provider",
@@ -86,9 +82,9 @@ def rank_scores(score_feed: DataFrame) -> DataFrame:
 def pair_with_price_in_force(score_feed: DataFrame, pricing: DataFrame) -> DataFrame:
     """Each delivery with a usable score and date, and its model's price on that day if it had one."""
     measured = score_feed.select("feed_id", "model_id", parse_day("recorded_date").alias("recorded_date"), "score")
-    deliveries = measured.where(is_valid_score() & F.isnotnull("recorded_date")).distinct()
+    usable = measured.where(is_valid_score() & F.isnotnull("recorded_date"))
     prices = pricing.select("model_id", F.col("effective_date").alias("price_date"), blended_cost().alias(COST))
-    paired = as_of_join(deliveries, prices, ["model_id"], "recorded_date", "price_date")
+    paired = as_of_join(usable, prices, ["model_id"], "recorded_date", "price_date").distinct()
     return paired.withColumn("score_per_dollar", ratio("score", COST))
 
 

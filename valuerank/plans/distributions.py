@@ -21,7 +21,7 @@ from valuerank.plans.metrics import (
     read_rated_models,
 )
 from valuerank.schema import BENCHMARK_NAMES
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import Tables, read_table, read_tables
 
 ALL = "(all)"

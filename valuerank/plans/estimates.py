@@ -9,15 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from valuerank.functions.columns import number_array
 from valuerank.functions.dates import utc_day
 from valuerank.functions.market import is_valid_score
-from valuerank.functions.numbers import comparable, number_array
+from valuerank.functions.numbers import comparable
 from valuerank.functions.text import has_text
 from valuerank.operators.joins import frequent_values
 from valuerank.operators.slicing import estimate_quantiles, with_interval
 from valuerank.plans.metrics import VALUE, read_rated_models
 from valuerank.schema import BENCHMARK_NAMES
-from valuerank.session import materialize
+from valuerank.scratch import materialize
+from valuerank.session import in_few_partitions
 from valuerank.sources.tables import read_table
 
 # An estimated score lies within one ten-thousandth of the rows of the wanted position.
@@ -32,7 +34,7 @@ def estimate_score_quantiles(score_feed: DataFrame, percents: Sequence[int] = (1
     estimates = F.percentile_approx("score", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(number_array(percents, "bigint"), "scores")
     return (
-        score_feed.where(F.col("benchmark_name").isin(*BENCHMARK_NAMES) & is_valid_score())
+        in_few_partitions(score_feed.where(F.col("benchmark_name").isin(*BENCHMARK_NAMES) & is_valid_score()))
         .groupBy("benchmark_name")
         .agg(F.count("*").alias("score_count"), estimates.alias("scores"))
         .select("*", F.explode(by_percent).alias("pct", "score"))
@@ -55,7 +57,7 @@ def estimate_model_coverage(score_feed: DataFrame) -> DataFrame:
     """Per benchmark and month of arrival, the distinct models in that month and up to it."""
     months_so_far = Window.partitionBy("benchmark_name").orderBy("month_start")
     return (
-        score_feed.where(F.col("benchmark_name").isin(*BENCHMARK_NAMES) & has_text("model_id"))
+        in_few_partitions(score_feed.where(F.col("benchmark_name").isin(*BENCHMARK_NAMES) & has_text("model_id")))
         .groupBy("benchmark_name", F.trunc(utc_day("received_at"), "month").alias("month_start"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("model_id", _SKETCH_BITS).alias("sketch"))
         .withColumn("model_count", F.hll_sketch_estimate("sketch"))

@@ -13,10 +13,11 @@ from valuerank.functions.dates import month_end, month_number
 from valuerank.functions.market import blended_cost
 from valuerank.functions.numbers import comparable, stable_sum
 from valuerank.operators.ranking import with_rank
-from valuerank.operators.selection import top_ranked
+from valuerank.operators.selection import first_per_group, top_ranked
 from valuerank.plans.metrics import COST, SCORE, VALUE, is_paid, mean_scores, rated_models, with_value
 from valuerank.plans.prices import with_provider
-from valuerank.session import concurrently, materialize
+from valuerank.scratch import materialize
+from valuerank.session import concurrently
 from valuerank.sources.tables import Tables, read_table, read_tables
 
 
@@ -83,7 +84,8 @@ def pick_monthly_leaders(tables: Tables, months: Months = REPORTED_MONTHS, place
     )
     spans = with_value(_with_last_month(standings, months)).where(F.isnotnull(VALUE))
     spans = materialize(spans.select("model_id", "month", "last_month", VALUE, comparable(VALUE).alias("key")))
-    leaders = top_ranked(_every_month(spans), F.col("key"), "value_rank", ["month"], places)
+    shortlist = _every_month(first_per_group(spans, ["month", "last_month"], [F.desc("key")], places))
+    leaders = top_ranked(_every_month(spans), F.col("key"), "value_rank", ["month"], places, shortlist)
     return with_provider(leaders, tables.models).select(
         month_end("month").alias("month_end"), "model_id", "provider", VALUE, "value_rank"
     )

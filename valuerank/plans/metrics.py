@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 
 from valuerank.errors import ConstraintError
 from valuerank.functions.dates import parse_day
-from valuerank.functions.market import (
-    CATEGORIES,
-    OTHER_CATEGORY,
-    Categories,
-    benchmark_category,
-    blended_cost,
-    price_tier,
-)
+from valuerank.functions.market import CATEGORIES, Categories, benchmark_category, blended_cost, price_tier
 from valuerank.functions.numbers import nan_to_null, ratio, stable_mean
 from valuerank.functions.text import has_text
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import newest_per_key
 from valuerank.schema import BENCHMARK_NAMES
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import Tables, read_feeds, read_table, read_tables
 
 SCORE = "avg_benchmark_score"
@@ -78,12 +71,15 @@ def read_rated_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_scores(benchmarks: DataFrame, models: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
     """Per model and category, the mean of its scores there, with the model's catalogue columns."""
+    # All of a model's categories share one row until after the join, which then needs no shuffle of its own.
+    means = F.array(*(stable_mean(F.when(F.col("category") == name, F.col("score"))) for name in categories))
     return (
         benchmarks.withColumn("category", benchmark_category("benchmark_name", categories))
-        .where(F.col("category") != OTHER_CATEGORY)
-        .groupBy("model_id", "category")
-        .agg(stable_mean("score").alias("category_score"))
+        .groupBy("model_id")
+        .agg(F.map_from_arrays(F.lit(list(categories)), means).alias("means"))
         .join(models, "model_id")
+        .select(*models.columns, F.explode_outer("means").alias("category", "category_score"))
+        .where(F.isnotnull("category_score"))
     )
 
 

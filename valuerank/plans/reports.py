@@ -14,7 +14,7 @@ from valuerank.operators.ranking import with_rank
 from valuerank.operators.selection import first_per_group, top_ranked
 from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, model_summary, read_category_scores
 from valuerank.plans.prices import price_moves, with_provider
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table
 
 _MODEL = ("model_id", "provider", "model_name")

@@ -12,7 +12,7 @@ from valuerank.operators.ranking import with_rank
 from valuerank.operators.statistics import with_cap, with_minmax
 from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, current_prices, is_paid, read_rated_models
 from valuerank.schema import BENCHMARK_NAMES
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import Tables, read_tables
 
 # Percent of a workload's tokens that are input.

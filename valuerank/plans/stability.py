@@ -19,7 +19,8 @@ from valuerank.operators.ranking import with_average_rank, with_rank
 from valuerank.operators.resampling import Resampler
 from valuerank.operators.slicing import cut_points
 from valuerank.plans.metrics import COST, VALUE, rated_models
-from valuerank.session import concurrently, materialize
+from valuerank.scratch import materialize
+from valuerank.session import concurrently
 from valuerank.sources.tables import Tables, read_table, read_tables
 
 REPLICATES = 200

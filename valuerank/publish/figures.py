@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from valuerank.functions.market import CATEGORIES, TIER_BOUNDS, Categories, TierBounds
 from valuerank.plans.metrics import SUMMARY_COLUMNS, category_scores, rated_models
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.tables import Tables
 
 

@@ -13,7 +13,7 @@ from valuerank.publish.charts import publish_charts
 from valuerank.publish.figures import Figures
 from valuerank.publish.reports import publish_reports
 from valuerank.publish.site import publish_site
-from valuerank.session import scratch_path
+from valuerank.scratch import scratch_path
 from valuerank.sources.store import Draft, Store, Version
 from valuerank.sources.tables import Tables, read_feeds, stored_tables
 

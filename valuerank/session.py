@@ -1,19 +1,17 @@
-"""The Spark session and the shared scratch space that jobs work in."""
+"""The Spark session, and spreading work over it."""
 
 from __future__ import annotations
 
-import functools
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from valuerank.errors import ValueRankError
-from valuerank.sources.files import Location
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,6 +36,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of ``rows``: close for stored tables, and far too high after joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than keep the cores busy, which bounds how many sketches have to be merged."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows for work that is heavy for their size, which adaptive execution would pack into few tasks."""
     return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)
@@ -45,43 +53,12 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one's jobs use the cores that another's leave idle."""
-    in_this_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(in_this_session(step)) for step in steps]
+        # Each step needs a wrapper of its own: steps behind one wrapper would share Spark's per-thread properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 
-def for_each(spark: SparkSession, items: Iterable[Any], step: Callable[[Any], Any]) -> list[Any]:
+def for_each(spark: SparkSession, items: Collection[Item], step: Callable[[Item], Result]) -> dict[Item, Result]:
     """Run one step concurrently for each of a few items, such as tables or reports."""
-    return concurrently(spark, *(functools.partial(step, item) for item in items))
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and continue from the written table.
-
-    The table survives the loss of executors. Unlike a checkpoint, it also lets later passes read only the
-    columns they need and gives the optimizer its true size.
-    """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise ValueRankError("Set spark.checkpoint.dir to a folder that all executors share.")
-
-
-@functools.cache
-def _scratch_folder(spark: SparkSession) -> Location:
-    return Location(spark, shared_folder(spark)).make_temporary_folder("valuerank")
+    return dict(zip(items, concurrently(spark, *(partial(step, item) for item in items)), strict=True))

@@ -16,7 +16,7 @@ from valuerank.functions.text import has_text, parse_value, split_record, withou
 from valuerank.operators.joins import lookup
 from valuerank.operators.ranking import with_row_number
 from valuerank.schema import Table
-from valuerank.session import materialize
+from valuerank.scratch import materialize
 from valuerank.sources.files import Location
 from valuerank.sources.store import CSV_OPTIONS
 

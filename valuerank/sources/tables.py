@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.schema import CATEGORY_MAP_SCHEMA, LINES_SCHEMA, TABLES, Table
-from valuerank.session import scratch_path
+from valuerank.scratch import scratch_path
 from valuerank.sources.files import Location
 from valuerank.sources.store import Store, Version
 
@@ -28,8 +28,11 @@ class Tables(NamedTuple):
     benchmarks: DataFrame
     pricing: DataFrame
 
+    def of(self, table: Table) -> DataFrame:
+        return getattr(self, table.name)
+
     def by_table(self, tables: Iterable[Table] = TABLES) -> list[tuple[Table, DataFrame]]:
-        return [(table, getattr(self, table.name)) for table in tables]
+        return [(table, self.of(table)) for table in tables]
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from valuerank.functions.columns import any_of
 from valuerank.ingest.checks import check_rows, sound_deliveries, winning_deliveries
-from valuerank.ingest.incremental import newest_scores, read_summary, update_summary
+from valuerank.ingest.incremental import newest_scores, read_summary, update_summary, winners
 from valuerank.ingest.quarantine import set_deliveries_aside
 from valuerank.plans.prices import with_provider
 from valuerank.schema import BENCHMARKS, PRICING
@@ -22,11 +23,10 @@ def start_score_ingest(
     score_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Upsert valid scores into ``scores`` and quarantine the others. The table itself is the only state."""
+    columns = [*BENCHMARKS.key, *BENCHMARKS.value_columns, "feed_id"]
 
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
-        winners = winning_deliveries(batch, BENCHMARKS, models)
-        rows = winners.select(*BENCHMARKS.key, *BENCHMARKS.value_columns, "feed_id")
-        draft.upsert(SCORES, rows, BENCHMARKS.key, ["feed_id"])
+        draft.upsert(SCORES, winning_deliveries(batch, BENCHMARKS, models).select(columns), BENCHMARKS.key, ["feed_id"])
         set_deliveries_aside(draft, BENCHMARKS, check_rows(batch, BENCHMARKS, models))
 
     return start_stream(score_feed, catalogue, store, apply, every)
@@ -52,9 +52,7 @@ def start_benchmark_leaders(
             reread = draft.read(SCORES).where(is_lowered).select(columns)
             contenders = contenders.where(~is_lowered).unionByName(reread)
             best = _best_scores(contenders)
-        is_best = F.lit(False)
-        for name, score in best.items():
-            is_best |= (F.col("benchmark_name") == name) & (F.col("score") == score)
+        is_best = any_of((F.col("benchmark_name") == name) & (F.col("score") == score) for name, score in best.items())
         draft.replace(LEADERS, contenders.where(is_best))
 
     return start_stream(newest_scores(sound_deliveries(score_feed, BENCHMARKS)), catalogue, store, apply, every)
@@ -68,7 +66,7 @@ def start_value_scores(
     both = scores.unionByName(prices, allowMissingColumns=True).drop("source_url", "currency")
 
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
-        update_summary(batch.where(F.isnotnull("score")), batch.where(F.isnull("score")), models, draft)
+        update_summary(*winners(batch.where(F.isnotnull("score")), batch.where(F.isnull("score")), models), draft)
 
     return start_stream(both, catalogue, store, apply, every)
 
