@@ -88,6 +88,15 @@ def test_stops_just_before_and_after_publishing_lose_and_double_nothing(inbox, n
     assert_same_records(records(read(version)), sql_rows(odd_dir, name))
 
 
+def test_a_stream_that_has_lost_its_offsets_fails_instead_of_skipping_batches(inbox):
+    draft = inbox.store.draft()
+    draft.marks["stream_batch"] = 7
+    draft.publish()
+    inbox.deliver(BENCHMARKS, [delivery(1, score("e1", "MATH", 5))])
+    with pytest.raises(StreamingQueryException, match="older than its published batches"):
+        inbox.run(scores.start_score_ingest, [BENCHMARKS])
+
+
 def test_a_refused_delivery_is_quarantined_once(inbox):
     for _ in range(2):
         inbox.deliver(BENCHMARKS, [delivery(1, score("nobody", "MATH", 5)), delivery(2, score("e1", "MATH", 500))] * 2)

@@ -13,6 +13,7 @@ from valuerank.ingest.checks import REASON, check_records, failing, passing
 from valuerank.ingest.quarantine import set_lines_aside
 from valuerank.operators.ranking import with_row_number
 from valuerank.schema import BENCHMARKS, MODELS, PRICING, Table
+from valuerank.session import concurrently
 from valuerank.sources.csv import parse_by_name, parse_by_position, typed_records
 from valuerank.sources.store import Draft
 from valuerank.sources.tables import highest_id, read_table, scratch_copy
@@ -34,9 +35,12 @@ def append_lines(lines: DataFrame, table: Table, draft: Draft, by_name: bool = F
         lines = lines.join(draft.read(ledger), _LINE_IDENTITY, "left_anti")
     records = parse_by_name(lines, table) if by_name else parse_by_position(lines, table)
     checked = check_records(records, table, draft.read(MODELS.name), draft.read(table.name))
-    added = _append(passing(checked).select("line_id", *_LINE_IDENTITY, *table.columns), table, draft)
+    added, _ = concurrently(
+        draft.spark,
+        lambda: _append(passing(checked).select("line_id", *_LINE_IDENTITY, *table.columns), table, draft),
+        lambda: set_lines_aside(draft, table, checked),
+    )
     draft.append(ledger, added.select(_LINE_IDENTITY))
-    set_lines_aside(draft, table, checked)
     draft.publish()
     logger.info("Appended %d rows to %s", added.count(), table.name)
     return added.select(*table.stored_columns, "line_id")

@@ -61,7 +61,10 @@ def as_of_join(
 
 
 def salt_hot_keys(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Spread the facts of frequent keys over many salts, and copy only their dimension rows to each salt."""
+    """Spread the facts of frequent keys over many salts, and copy only their dimension rows to each salt.
+
+    The salt is the partition that a fact comes from, which splits even exact copies and is the same on a retry.
+    """
     salts = parallelism(facts.sparkSession)
     key_hash = F.xxhash64(*on)
     is_hot = key_hash.isin(frequent_values(facts, key_hash, max(0.25 / salts, _LOWEST_HOT_SHARE)))

@@ -28,17 +28,12 @@ def exact_quantiles(
         position = (F.col("total") - 1) * fraction
         lower = F.max(F.when(F.col("below") <= F.floor(position), F.col(value)))
         upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col(value)))
-        return interpolate(lower, upper, F.max(position))
+        return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position % 1))
 
     quantiles = (quantile(fraction).alias(name) for name, fraction in fractions.items())
     return distribution.groupBy(*by).agg(F.sum("frequency").alias("value_count"), *quantiles)
 
 
-def interpolate(lower: Column, upper: Column, position: Column) -> Column:
-    """The value at a fractional ``position``, given those at the whole positions around it."""
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (position - F.floor(position)))
-
-
 def percentile_of(rows: DataFrame, value: str, percentile: float) -> float | None:
     """The exact percentile, 0 to 100, of a whole column; None if it has no values."""
     if not 0 <= percentile <= 100:

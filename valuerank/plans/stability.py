@@ -47,7 +47,10 @@ class ValueBootstrap:
         self._model_count = self._baseline.count()
 
     def correlations(self, count: int = REPLICATES, first: int = 1) -> DataFrame:
-        """Per replicate: its draws if they are fixed, the models it kept and the rank correlation of their values."""
+        """Per replicate, the models it kept and the rank correlation of their values with the original ones.
+
+        ``draw_count`` is the table's size, which the draws add up to by construction; under Poisson weights, null.
+        """
         measured = rank_correlations(self._values(self._tagged_by_position, first, count), self._cuts)
         draws = self._resampler.draws
         every_replicate = self._baseline.sparkSession.range(count, numPartitions=1).toDF("column")
@@ -96,8 +99,8 @@ class ValueBootstrap:
         """Where to slice a replicate that is too large for one task, judging by the first."""
         if self._model_count <= MAX_MODELS_PER_SLICE:
             return []
-        slices = math.ceil(self._model_count / MAX_MODELS_PER_SLICE)
-        return cut_points(self._values(self._baseline, 1, 1), F.col("values")[0], slices)
+        first = materialize(self._values(self._baseline, 1, 1).select(F.col("values")[0].alias(VALUE)))
+        return cut_points(first, F.col(VALUE), math.ceil(self._model_count / MAX_MODELS_PER_SLICE))
 
     def _values(self, baseline: DataFrame, first: int, count: int) -> DataFrame:
         """Add each model's ``values`` in ``count`` replicates, in whole units of the last compared decimal."""

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from valuerank.errors import ValueRankError
 from valuerank.sources.files import Location
 
+# Small row groups let a file be shared among tasks, and keep a reader of long arrays within its memory.
+_ROW_GROUP_BYTES = 2**23
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach and that lasts until the application ends."""
@@ -24,7 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns they need and gives the optimizer its true size.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

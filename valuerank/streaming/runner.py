@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from valuerank.errors import ValueRankError
 from valuerank.schema import Table
 from valuerank.sources.files import Location
 from valuerank.sources.store import Draft, Store, Version
@@ -46,7 +47,10 @@ def start_stream(
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
-        if draft.marks.get("stream_batch", -1) >= batch_id:
+        published = draft.marks.get("stream_batch", -1)
+        if batch_id < published:
+            raise ValueRankError(f"The stream's offsets in {store.location} are older than its published batches.")
+        if batch_id == published:
             # A stream's state advances only once its output has been read in full.
             batch.write.format("noop").mode("append").save()
             return
