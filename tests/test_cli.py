@@ -48,11 +48,13 @@ def test_settings_can_come_from_a_file(spark, store, tmp_path):
     assert {row.price_tier for row in published.read("best_per_tier").collect()} == {"budget", "premium"}
 
 
-def test_a_dirty_delivery_is_refused_but_can_be_salvaged_and_added_to(spark, tmp_path):
+def test_a_dirty_delivery_is_refused_but_can_be_salvaged_and_added_to(spark, tmp_path, capsys):
     store = f"--store={tmp_path}/store"
     options = csv_options(tmp_path, FILES | {"pricing": ["m1,-1,1,USD,2024-01-01,u"]})
     assert main(["load", "--multi-line", *options, store]) == 1
     assert main(["salvage", *options, store]) == 0
+    assert main(["dataset", f"{tmp_path}/store", "pricing_csv_quarantine"]) == 0
+    assert "m1,-1,1" in capsys.readouterr().out
     csv_options(tmp_path, FILES)
     assert main(["append", "--table=pricing", f"--input={tmp_path}/pricing.csv", store]) == 0
     assert Store(spark, f"{tmp_path}/store").latest().read("pricing").count() == 2

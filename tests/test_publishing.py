@@ -1,6 +1,7 @@
 import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests.support import assert_same_records, records, sql_rows
@@ -40,6 +41,12 @@ def test_a_failing_report_is_named_and_nothing_is_published(spark, figures, tmp_
         store.latest()
 
 
+def test_csv_reports_are_in_reading_order(spark, figures, tmp_path):
+    reports.publish_reports(figures, Store(spark, str(tmp_path)).draft(), "csv")
+    parts = sorted(tmp_path.glob("best_per_tier/*/*.csv"))
+    assert list(pd.concat(map(pd.read_csv, parts))["price_tier"]) == ["budget", "mid", "premium"]
+
+
 def test_only_the_requested_charts_are_written(spark, figures, caplog):
     store = scratch_store(spark)
     first = charts.publish_charts(figures, store.draft(), ["02", "05"])

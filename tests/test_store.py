@@ -57,6 +57,17 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, store, monkeypatc
     assert tuples(version.read("rows", among=frame(spark, "key string", [("shared",)]))) == [("shared", 9)]
 
 
+def test_small_upserts_leave_a_large_part_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+    first_parts = set()
+    for size in (50_000, 1, 3, 2, 1):
+        draft = store.draft()
+        draft.upsert("rows", spark.range(size), ["id"])
+        first_parts.add(draft.publish().paths("rows")[0])
+    assert len(first_parts) == 1
+    assert sorted(tuples(store.latest().read("rows").where("id < 4"))) == [(0, 5), (1, 4), (2, 3), (3, 1)]
+
+
 def test_a_store_can_be_moved(spark, store, tmp_path):
     draft = store.draft()
     draft.replace("a", spark.range(3))

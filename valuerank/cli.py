@@ -69,6 +69,8 @@ _OPTIONS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as '5 minutes'; otherwise stop when caught up"},
     "statement": {"help": "Spark SQL over models, benchmarks and pricing"},
     "query": {"help": "a query's module and name, such as plans.reports.best_per_tier"},
+    "folder": {"help": "a store, or the output folder of another command"},
+    "name": {"help": "the dataset's name"},
     "live_table": {"choices": _STREAMS},
 }
 
@@ -164,6 +166,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(run_sql(_stored(spark, args), args.statement), args)
 
 
+def _dataset(spark: SparkSession, args: Namespace) -> None:
+    """Read one dataset of any store or output folder, such as a quarantine or a live table."""
+    _deliver(Store(spark, args.folder).latest().read(args.name), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run any of the library's queries on a data folder."""
     _deliver(pkgutil.resolve_name(f"valuerank.{args.query}")(spark, args.data), args)
@@ -188,6 +195,7 @@ _COMMANDS = {
     "summarize": (_summarize, "--data", "--store", "--output"),
     "stream": (_stream, "live_table", "--data", "--store", "--output", "--every"),
     "sql": (_sql, "statement", "--store", *_RESULT),
+    "dataset": (_dataset, "folder", "name", *_RESULT),
     "query": (_query, "query", "--data", *_RESULT),
 }
 

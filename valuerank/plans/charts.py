@@ -12,9 +12,11 @@ from valuerank.operators.selection import first_per_group, top_ranked
 from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, benchmark_matrix, read_category_scores, read_rated_models
 from valuerank.schema import BENCHMARK_NAMES
 
-BUBBLE_SIZE_PER_POINT = 8
 PODIUM_PLACES = 3
 
+# The size of a scatter bubble per point of mean score.
+BUBBLE_SIZE_PER_POINT = 8
+
 # The scores at the two ends of the heatmap's colour scale.
 HEATMAP_LOW, HEATMAP_HIGH = 30, 100
 

@@ -42,10 +42,16 @@ def reading_order(report: str, categories: Categories = CATEGORIES) -> list[Colu
 
 
 def publish_reports(figures: Figures, draft: Draft, file_format: str = "parquet") -> Version:
-    """Write the reports in order and publish them together. The first failure stops the job and is named."""
+    """Write the reports in order and publish them together. The first failure stops the job and is named.
+
+    CSV and JSON files are meant for people, so they are sorted into reading order. Parquet is spared the sort.
+    """
     for name, build in REPORTS.items():
         try:
-            draft.replace(name, build(figures), file_format)
+            report = build(figures)
+            if file_format != "parquet":
+                report = report.orderBy(*reading_order(name, figures.categories))
+            draft.replace(name, report, file_format)
         except Exception as error:
             raise ReportError(f"Report {name} failed: {error}") from error
         logger.info("Wrote report %s", name)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from valuerank.errors import ConcurrentWriteError, MissingInputError
 from valuerank.operators.selection import newest_per_key
+from valuerank.session import estimated_bytes
 from valuerank.sources.files import Location
 
 # RFC 4180 text: quotes are doubled, spaces are data and a quoted field may hold a line break.
@@ -31,7 +32,7 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields": False}}
 
-# An upserted dataset is folded into a single folder when it has this many.
+# When an upserted dataset has this many folders, its recent ones are folded into one.
 MAX_UPSERT_PARTS = 16
 
 
@@ -92,7 +93,8 @@ class Version:
 
     def paths(self, name: str) -> list[str]:
         if name not in self:
-            raise MissingInputError(f"The store at {self.store.location} has no dataset {name}.")
+            known = ", ".join(sorted(self.datasets)) or "none"
+            raise MissingInputError(f"The store at {self.store.location} has no dataset {name}. It has: {known}.")
         parts = self.datasets[name].parts
         return [part if ":/" in part else f"{self.store.location}/{part}" for part in parts]
 
@@ -100,14 +102,16 @@ class Version:
         """A dataset's rows; with ``among``, only those that match one of its rows on its key columns."""
         paths = self.paths(name)
         dataset = self.datasets[name]
-        reader = self.spark.read.schema(dataset.schema).options(**FORMAT_OPTIONS[dataset.format])
-        rows = reader.load(paths, dataset.format)
+        rows = self._scan(dataset, paths)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if dataset.key and len(paths) > 1:
             rows = newest_per_key(rows, dataset.key, dataset.newest_by)
         return rows
 
+    def _scan(self, dataset: Dataset, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, dataset.format, dataset.schema, **FORMAT_OPTIONS[dataset.format])
+
 
 class Draft(Version):
     """A version under construction. It reads its own writes; nobody else does until it is published."""
@@ -128,9 +132,9 @@ class Draft(Version):
             rows, newest_by = rows.withColumn("revision", F.lit(self.number).cast("bigint")), ["revision"]
         dataset = self.datasets.setdefault(name, Dataset(_ddl(rows), [], key=[*key], newest_by=[*newest_by]))
         if len(dataset.parts) >= MAX_UPSERT_PARTS:
-            dataset.parts = [self._write(name, self.read(name))]
+            self._fold_recent_parts(name)
         dataset.parts.append(self._write(name, rows))
-        return self.spark.read.schema(dataset.schema).parquet(self.paths(name)[-1])
+        return self._scan(dataset, self.paths(name)[-1:])
 
     def adopt(self, name: str, uri: str, schema: str) -> None:
         """Make existing Parquet files outside the store the content of a dataset."""
@@ -152,6 +156,16 @@ class Draft(Version):
             raise ConcurrentWriteError(f"Version {self.number} of {self.store.location} already exists.")
         return Version(self.store, self.number, self.datasets, self.marks)
 
+    def _fold_recent_parts(self, name: str) -> None:
+        """A part is rewritten only once the parts after it are as large, so the bulk of a dataset rarely is."""
+        dataset, paths = self.datasets[name], self.paths(name)
+        sizes = [estimated_bytes(self._scan(dataset, [path])) for path in paths]
+        kept = 0
+        while kept < len(paths) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        folded = newest_per_key(self._scan(dataset, paths[kept:]), dataset.key, dataset.newest_by)
+        dataset.parts[kept:] = [self._write(name, folded)]
+
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         part = f"{name}/v{self.number:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.options(**FORMAT_OPTIONS[file_format]).save(f"{self.store.location}/{part}", file_format)
