@@ -51,7 +51,7 @@ def peeled(gains, depth):
 @given(POINTS, POINTS, st.randoms())
 def test_first_match_equals_a_linear_search(offers, needs, random):
     starts = [random.randint(0, len(offers)) for _ in needs]
-    found = first_match(np.reshape(offers, (-1, 2)), np.reshape(needs, (-1, 2)), np.array(starts, np.int64))
+    found = first_match(np.reshape(offers, (-1, 2)).T, np.reshape(needs, (-1, 2)).T, np.array(starts, np.int64))
     for (x, y), start, index in zip(needs, starts, found, strict=True):
         matches = (i for i in range(start, len(offers)) if offers[i][0] >= x and offers[i][1] >= y)
         assert min(index, len(offers)) == next(matches, len(offers))
@@ -74,6 +74,13 @@ def test_first_dominating_row(cluster_like, shape, later_and_higher):
     assert sorted(tuples(matched.select("position", "match"))) == list(expected.items())
 
 
+def test_context_windows_are_compared_exactly_beyond_the_precision_of_a_double(spark):
+    schema = "model_id string, avg_cost_per_1m double, avg_benchmark_score double, context_window_tokens bigint"
+    rated = frame(spark, schema, [("a", 1, 50, 2**62), ("b", 2, 50, 2**62 + 1), ("c", 3, 50, 2**62 + 1)])
+    found = alternatives.find_substitutes(rated).select("model_id", "substitute_id")
+    assert dict(found.collect()) == {"a": None, "b": None, "c": "b"}
+
+
 @pytest.mark.parametrize("shape", ["random", "trade-off", "copies"])
 @pytest.mark.parametrize("task_limit", [5, 100_000])
 def test_frontiers_in_one_task_and_across_tasks(spark, shape, task_limit, monkeypatch):

@@ -4,15 +4,19 @@ As a join this is a triple inequality, which Spark could only run by comparing a
 cut into chunks, and a row looks into two of them at most: the chunk where its search starts, and the first
 later chunk that holds a match. That one is found by a sweep down the second measure, in stripes, each of
 which needs only one number per chunk from all the stripes above it.
+
+Each row takes part twice: as an *offer* at its own place, with ``asker`` 0, and as an *ask* at the place where
+its search has arrived, with its own position as ``asker``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +49,7 @@ def with_first_dominating(
     tasks = parallelism(ordered.sparkSession)
     # Chunks of at least the square root keep the table of stripes by chunks about as small as the input.
     chunk_rows = max(math.isqrt(count), min(count // tasks, MAX_CHUNK_ROWS)) + 1
-    measures = x.cast("double").alias("x"), y.cast("double").alias("y")
+    measures = x.cast("double").alias("x"), y.alias("y")
     start = (F.lit(0) if after is None else after).cast("bigint") + 1
     offers = ordered.select(F.lit(0).cast("bigint").alias("asker"), F.col(POSITION).alias("place"), *measures)
     asks = ordered.select(F.col(POSITION).alias("asker"), start.alias("place"), *measures)
@@ -74,10 +78,9 @@ def _ask_first_later_chunk(offers: DataFrame, asks: DataFrame, stripes: int, str
     best_above = (
         sweep.where(F.col("asker") == 0)
         .groupBy("chunk", "stripe", "asker")
-        .agg(F.max("x").alias("x"), F.min("place").alias("place"))
+        .agg(F.max("x").alias("x"), F.max("y").alias("y"), F.min("place").alias("place"))
         .withColumns({"x": F.max("x").over(downwards), "until": F.lead(stripe, 1, stripes).over(downwards)})
         .withColumn("stripe", F.explode(F.sequence(stripe + 1, "until")))
-        .withColumn("y", F.lit(math.inf))
         .drop("until")
     )
     return _answer(union_all([sweep, best_above]), ["stripe"], "chunk", strict_x).drop("stripe")
@@ -97,34 +100,30 @@ def _search_chunks(offers: DataFrame, asks: DataFrame, chunk_rows: int, strict_x
 
 
 def _answer(rows: DataFrame, groups: list[str], along: str, strict_x: bool) -> DataFrame:
-    """Move each ask ``along`` to its group's first matching offer, dropping it if there is none.
-
-    Offers are the rows with ``asker`` 0.
-    """
+    """Move each ask ``along`` to its group's first matching offer, dropping it if there is none."""
 
     def answer_group(group: pd.DataFrame) -> pd.DataFrame:
         offers = group[group["asker"] == 0].sort_values(along)
         asks = group[group["asker"] > 0]
-        places, needs = offers[along].to_numpy(), asks[["x", "y"]].to_numpy(copy=True)
-        if strict_x:
-            needs[:, 0] = np.nextafter(needs[:, 0], np.inf)
-        found = first_match(offers[["x", "y"]].to_numpy(), needs, places.searchsorted(asks[along]))
+        places, need_x = offers[along].to_numpy(), np.nextafter(asks["x"], np.inf) if strict_x else asks["x"]
+        found = first_match((offers["x"], offers["y"]), (need_x, asks["y"]), places.searchsorted(asks[along]))
         has_match = found < len(offers)
         return asks[has_match].assign(**{along: places[found[has_match]]})
 
     return spread_groups(rows, *groups).applyInPandas(answer_group, rows.schema)
 
 
-def first_match(offers: np.ndarray, needs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per need, the first index from its start at which an offer reaches it in both columns.
+def first_match(offers: Sequence[ArrayLike], needs: Sequence[ArrayLike], starts: np.ndarray) -> np.ndarray:
+    """Per need, the first index from its start at which an offer reaches it. Both are given as columns x and y.
 
-    The result is ``len(offers)`` or more where there is none. All needs advance together, skipping aligned
-    blocks without a match: first ever larger ones, then ever smaller ones.
+    The result is past the last offer where there is none. All needs advance together, skipping aligned blocks
+    without a match: first ever larger ones, then ever smaller ones.
     """
-    xs, ys = np.sort(offers[:, 0]), np.sort(-offers[:, 1])
-    offer_x, need_x = xs.searchsorted(offers[:, 0]), xs.searchsorted(needs[:, 0])
-    offer_y, need_y = ys.searchsorted(-offers[:, 1]), ys.searchsorted(-needs[:, 1], side="right")
-    size, found = len(offers), starts.copy()
+    xs, ys = np.sort(offers[0]), np.sort(offers[1])
+    size, found = len(xs), starts.copy()
+    # Values become ranks among the offers, rising with x and falling with y.
+    offer_x, need_x = xs.searchsorted(offers[0]), xs.searchsorted(needs[0])
+    offer_y, need_y = size - ys.searchsorted(offers[1], side="right"), size - ys.searchsorted(needs[1])
 
     def skip_blocks_without_match(level: int, aligned: np.ndarray) -> None:
         movers = np.flatnonzero(aligned & (found < size))

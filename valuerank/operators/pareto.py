@@ -61,8 +61,8 @@ def frontier_layers(rows: DataFrame, cost: Column, gain: Column, depth: int) ->
 def _prune_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         ordered = batch.sort_values(["_cost", "_x", "_y"], ascending=[True, False, False])
-        gains = ordered[["_x", "_y"]].to_numpy()
-        yield ordered[first_match(gains, gains, np.zeros(len(gains), np.int64)) == np.arange(len(gains))]
+        gains, places = (ordered["_x"], ordered["_y"]), np.arange(len(ordered))
+        yield ordered[first_match(gains, gains, np.zeros_like(places)) == places]
 
 
 def _prune_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
