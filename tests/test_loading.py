@@ -134,7 +134,7 @@ def test_each_line_ends_in_the_store_or_in_quarantine(delivery):
         assert_same_records(records(store.latest().read(table.name)), expected)
 
         judged = [(*list(line.values())[1:], outcomes[line["line_id"]]) for line in plain_loader.body(lines)]
-        quarantined = tuples(store.latest().read(line_quarantine(table)).drop("revision"))
+        quarantined = tuples(store.latest().read(line_quarantine(table)))
         assert sorted(quarantined) == sorted(line for line in judged if line[-1] != "loaded")
 
 

@@ -1,5 +1,6 @@
 """Merging feeds into the store, and keeping the summary current batch by batch."""
 
+from collections import Counter
 from operator import itemgetter
 
 import pytest
@@ -41,6 +42,20 @@ def test_merging_the_same_feed_again_changes_nothing(spark, odd_dir, table, chec
     assert sorted(row.feed_id for row in refused if row.reason) == sorted(invalid)
 
 
+def test_an_orphan_leaves_the_quarantine_once_its_model_has_arrived(spark, odd_dir):
+    store, feeds = scratch_copy(spark, odd_dir), read_feeds(spark, odd_dir)
+
+    def quarantined_models():
+        return Counter(row.model_id for row in store.latest().read(feed_quarantine(PRICING)).collect())
+
+    merge.merge_feed(feeds.pricing, PRICING, store.draft())
+    before = quarantined_models()
+    merge.merge_feed(feeds.models, MODELS, store.draft())
+    merge.merge_feed(feeds.pricing.where("model_id = 'new'"), PRICING, store.draft())
+    assert before - quarantined_models() == {"new": 1}
+    assert store.latest().read("pricing").where("model_id = 'new'").count() == 1
+
+
 def test_the_summary_resumes_after_a_stop_and_skips_applied_batches(spark, odd_dir, monkeypatch):
     store, update = scratch_store(spark), incremental.update_summary
     inputs = read_tables(spark, odd_dir), *read_feeds(spark, odd_dir)[1:]

@@ -30,6 +30,7 @@ from valuerank.schema import Table
 from valuerank.scratch import materialize
 
 REASON = "reason"
+IS_KNOWN = "is_known"
 
 _REASON_OF_FLAG = {"bad_header": "header", "malformed": "malformed"}
 _REASON_OF_RULE = {"date": "malformed", "required": "missing", "range": "range", "domain": "domain"}
@@ -68,17 +69,20 @@ def check_values(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(*faults))
 
 
-def check_models_exist(checked: DataFrame, models: DataFrame) -> DataFrame:
-    """Give the reason ``orphan`` to rows that have none yet and whose model is not in ``models``."""
-    catalogue = models.select("model_id", F.lit(True).alias("_known"))
-    reason = F.coalesce(REASON, F.when(F.isnull("_known"), "orphan"))
-    return lookup(checked, catalogue, ["model_id"], "left").withColumn(REASON, reason).drop("_known")
+def known_ids(models: DataFrame) -> DataFrame:
+    """The catalogue's ids, with a flag that a left join leaves null for any other."""
+    return models.select("model_id", F.lit(True).alias(IS_KNOWN))
+
+
+def flag_orphans(joined: DataFrame) -> DataFrame:
+    """After a left join of checked rows to ``known_ids``, give unmatched rows without a reason ``orphan``."""
+    return joined.withColumn(REASON, F.coalesce(REASON, F.when(F.isnull(IS_KNOWN), "orphan"))).drop(IS_KNOWN)
 
 
 def check_rows(rows: DataFrame, table: Table, models: DataFrame | None) -> DataFrame:
     """Add the ``reason`` under every rule but uniqueness. Fact tables need the catalogue."""
     checked = check_values(rows, table)
-    return check_models_exist(checked, models) if table.is_fact else checked
+    return flag_orphans(lookup(checked, known_ids(models), ["model_id"], "left")) if table.is_fact else checked
 
 
 def check_records(

@@ -11,7 +11,7 @@ from valuerank.errors import ConstraintError
 from valuerank.functions.columns import all_of
 from valuerank.functions.dates import parse_day, utc_day
 from valuerank.functions.text import has_text, url_host
-from valuerank.ingest.checks import REASON, check_values, row_rules
+from valuerank.ingest.checks import IS_KNOWN, REASON, check_values, known_ids, row_rules
 from valuerank.operators.joins import lookup
 from valuerank.operators.selection import union_all
 from valuerank.schema import BENCHMARKS, FACT_TABLES, Table
@@ -115,15 +115,15 @@ def rate_sources(score_feed: DataFrame, models: DataFrame, late_after_days: int
     )
 
     def valid_total(name: str) -> Column:
-        return _total(F.when(F.col("known"), F.col(name)))
+        return _total(F.when(F.col(IS_KNOWN), F.col(name)))
 
     return (
-        lookup(materialize(per_model), _known(models), ["model_id"], "left")
+        lookup(materialize(per_model), known_ids(models), ["model_id"], "left")
         .groupBy("host")
         .agg(
             F.sum("rows").alias("row_count"),
             valid_total("rows").alias("valid_count"),
-            F.count("known").alias("model_count"),
+            F.count(IS_KNOWN).alias("model_count"),
             valid_total("late").alias("late_count"),
             F.try_divide(valid_total("lag"), valid_total("rows")).alias("avg_lag_days"),
         )
@@ -138,8 +138,8 @@ def _audit_feed(feed: DataFrame, table: Table, models: DataFrame) -> DataFrame:
     )
     violations = {rule: _total("_".join(rule)) for rule in rules}
     if table.is_fact:
-        partial = partial.join(_known(models), "model_id", "left")
-        is_orphan = has_text("model_id") & F.isnull("known")
+        partial = partial.join(known_ids(models), "model_id", "left")
+        is_orphan = has_text("model_id") & F.isnull(IS_KNOWN)
         violations["model_id", "reference"] = _total(F.when(is_orphan, F.col("rows")))
     results = (
         F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), count.alias("violations"))
@@ -149,10 +149,6 @@ def _audit_feed(feed: DataFrame, table: Table, models: DataFrame) -> DataFrame:
     return totals.select(F.lit(table.feed_name).alias("table_name"), F.inline("results"), "rows_checked")
 
 
-def _known(models: DataFrame) -> DataFrame:
-    return models.select("model_id", F.lit(True).alias("known"))
-
-
 def _total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 

@@ -19,10 +19,17 @@ def line_quarantine(table: Table) -> str:
 
 def set_deliveries_aside(draft: Draft, table: Table, checked: DataFrame) -> None:
     """Quarantine the refused rows of a feed. A ``feed_id`` is held once, however often it comes."""
-    draft.upsert(feed_quarantine(table), failing(checked).distinct(), ["feed_id"])
+    _renew(draft, feed_quarantine(table), failing(checked).distinct(), judged=checked.select("feed_id").distinct())
 
 
 def set_lines_aside(draft: Draft, table: Table, checked: DataFrame) -> None:
     """Quarantine the refused lines of CSV files. A line is held once, however often its file comes."""
     line = ["file_name", "line_no", "line_text"]
-    draft.upsert(line_quarantine(table), failing(checked).select(*line, REASON), line)
+    _renew(draft, line_quarantine(table), failing(checked).select(*line, REASON), judged=checked.select(line))
+
+
+def _renew(draft: Draft, name: str, refused: DataFrame, judged: DataFrame) -> None:
+    """The new verdict replaces the old, so a row is released once it comes again and passes."""
+    if name in draft:
+        refused = refused.unionByName(draft.read(name).join(judged, judged.columns, "left_anti"))
+    draft.replace(name, refused)

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.errors import ConstraintError
-from valuerank.ingest.checks import REASON, check_records, check_rows, check_values, passing, winning_deliveries
+from valuerank.ingest.checks import (
+    REASON,
+    check_records,
+    check_rows,
+    check_values,
+    flag_orphans,
+    known_ids,
+    passing,
+    winning_deliveries,
+)
 from valuerank.ingest.quarantine import set_deliveries_aside, set_lines_aside
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
@@ -119,9 +128,7 @@ def _count_outcomes(checked: DataFrame, table: Table, models: DataFrame) -> Coun
     per_key = checked.groupBy(*table.key, REASON).count()
     per_model = per_key.groupBy("model_id", REASON).agg(F.sum("count").alias("rows"), F.count("*").alias("keys"))
     if table.is_fact:
-        catalogue = models.select("model_id", F.lit(True).alias("known")).distinct()
-        reason = F.coalesce(REASON, F.when(F.isnull("known"), "orphan"))
-        per_model = per_model.join(catalogue, "model_id", "left").withColumn(REASON, reason)
+        per_model = flag_orphans(per_model.join(known_ids(models).distinct(), "model_id", "left"))
     outcomes = Counter()
     for reason, rows, keys in per_model.groupBy(REASON).agg(F.sum("rows"), F.sum("keys")).collect():
         outcomes += Counter({reason: rows} if reason else {None: keys, "duplicate": rows - keys})

@@ -23,24 +23,31 @@ def closest_entries(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     remains of the dictionary is filed under each way to cut a character out of that segment. Only the best
     entry is kept per such key, so a key that many texts share still yields one row for each.
     """
-    text, place, length = F.col("text"), F.col("place"), F.length("text")
+    length = F.length("text")
     entries = _by_segment(dictionary, F.array(length))
     asked = _by_segment(texts.select("text").distinct(), F.sequence(F.greatest(length - 1, F.lit(0)), length + 1))
     wanted = materialize(asked.select("outside").distinct())
     entries = materialize(lookup(entries, wanted, ["outside"], "left_semi"))
     asked = lookup(asked, entries.select("outside").distinct(), ["outside"], "left_semi")
 
-    shortened = F.when(place == _WHOLE, text).otherwise(F.overlay(text, F.lit(""), place + 1, F.lit(1)))
-    keys = _by_place(entries).groupBy("place", shortened.alias("rest")).agg(F.min("entry").alias("entry"))
-    has_extra_character, lacks_character = length > F.col("length"), length < F.col("length")
-    probes = _by_place(asked).select(
+    keys = _by_place(entries).groupBy("place", "rest").agg(F.min("entry").alias("entry"))
+    matches = _probes(_by_place(asked)).join(keys, ["place", "rest"])
+    return matches.groupBy("text").agg(F.min(F.struct("distance", "entry")).alias("best")).select("text", "best.*")
+
+
+def _probes(asked: DataFrame) -> DataFrame:
+    """The key of an entry of the given ``length`` that differs from the text only at ``place``.
+
+    Cutting an extra character leaves a whole entry. A text that lacks one is itself the rest of an entry. With
+    a wrong one, both have the same rest.
+    """
+    surplus = F.length("text") - F.col("length")
+    return asked.select(
         "text",
-        (place != _WHOLE).cast("bigint").alias("distance"),
-        F.when(has_extra_character, _WHOLE).otherwise(place).alias("place"),
-        F.when(lacks_character, text).otherwise(shortened).alias("rest"),
+        (F.col("place") != _WHOLE).cast("bigint").alias("distance"),
+        F.when(surplus > 0, _WHOLE).otherwise(F.col("place")).alias("place"),
+        F.when(surplus < 0, F.col("text")).otherwise(F.col("rest")).alias("rest"),
     )
-    best = probes.join(keys, ["place", "rest"]).groupBy("text").agg(F.min(F.struct("distance", "entry")).alias("best"))
-    return best.select("text", "best.*")
 
 
 def _by_segment(rows: DataFrame, entry_lengths: Column) -> DataFrame:
@@ -56,4 +63,8 @@ def _by_segment(rows: DataFrame, entry_lengths: Column) -> DataFrame:
 
 
 def _by_place(segments: DataFrame) -> DataFrame:
-    return segments.withColumn("place", F.explode(F.array_prepend(F.sequence("start", "end"), _WHOLE)))
+    """A row per ``place`` in the segment, with the ``rest`` of the text once that character is cut out."""
+    text, place = F.col("text"), F.col("place")
+    rest = F.when(place == _WHOLE, text).otherwise(F.overlay(text, F.lit(""), place + 1, F.lit(1)))
+    places = F.array_prepend(F.sequence("start", "end"), _WHOLE)
+    return segments.withColumn("place", F.explode(places)).withColumn("rest", rest)

@@ -31,7 +31,6 @@ def publish_site(figures: Figures, draft: Draft, saved_reports: Version | None =
         numbered = with_row_number(report, reading_order(name, figures.categories), "position")
         draft.replace(name, numbered.select("position", record.alias("record")), "json")
 
-    draft.clear()
     for_each(draft.spark, REPORTS, write_section)
     return draft.publish()
 

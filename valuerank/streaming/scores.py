@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from valuerank.functions.columns import any_of
-from valuerank.ingest.checks import check_rows, sound_deliveries, winning_deliveries
+from valuerank.ingest.checks import check_rows, failing, sound_deliveries, winning_deliveries
 from valuerank.ingest.incremental import newest_scores, read_summary, update_summary, winners
-from valuerank.ingest.quarantine import set_deliveries_aside
+from valuerank.ingest.quarantine import feed_quarantine
 from valuerank.plans.prices import with_provider
 from valuerank.schema import BENCHMARKS, PRICING
 from valuerank.sources.store import Draft, Store
@@ -27,7 +27,8 @@ def start_score_ingest(
 
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         draft.upsert(SCORES, winning_deliveries(batch, BENCHMARKS, models).select(columns), BENCHMARKS.key, ["feed_id"])
-        set_deliveries_aside(draft, BENCHMARKS, check_rows(batch, BENCHMARKS, models))
+        refused = failing(check_rows(batch, BENCHMARKS, models)).distinct()
+        draft.upsert(feed_quarantine(BENCHMARKS), refused, ["feed_id"])
 
     return start_stream(score_feed, catalogue, store, apply, every)
 

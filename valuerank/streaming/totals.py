@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from valuerank.functions.dates import utc_day
 from valuerank.functions.market import benchmark_category
-from valuerank.ingest.checks import REASON, check_models_exist, check_values, sound_deliveries
+from valuerank.ingest.checks import IS_KNOWN, REASON, check_values, known_ids, sound_deliveries
 from valuerank.plans.prices import with_provider
 from valuerank.schema import BENCHMARKS
 from valuerank.sources.store import Draft, Store, Version
@@ -55,16 +55,21 @@ def start_feed_health(
     """Keep the number of delivered and refused scores in each seven days of arrivals from a UTC midnight."""
 
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
+        per_model = batch.groupBy("model_id", "midnight").agg(
+            F.count("*").alias("row_count"), F.count(REASON).alias("unsound_count")
+        )
+        invalid_count = F.when(F.col(IS_KNOWN), F.col("unsound_count")).otherwise(F.col("row_count"))
         daily = (
-            check_models_exist(batch, models)
-            .groupBy(F.window("received_at", "1 day").start.alias("midnight"))
-            .agg(F.count("*").alias("row_count"), F.count(REASON).alias("invalid_count"))
+            per_model.join(known_ids(models), "model_id", "left")
+            .groupBy("midnight")
+            .agg(F.sum("row_count").alias("row_count"), F.sum(invalid_count).alias("invalid_count"))
         )
         weekly = daily.withColumn("window_start", utc_day(F.window("midnight", "7 days", "1 day").start))
         _add_to_totals(draft, WINDOWS, weekly, ["window_start"], {"row_count": F.sum, "invalid_count": F.sum})
 
-    checked = check_values(score_feed, BENCHMARKS).select("model_id", "received_at", REASON)
-    return start_stream(checked, catalogue, store, apply, every)
+    midnight = F.window("received_at", "1 day").start.alias("midnight")
+    arrivals = check_values(score_feed, BENCHMARKS).select("model_id", midnight, REASON)
+    return start_stream(arrivals, catalogue, store, apply, every)
 
 
 def feed_health(version: Version) -> DataFrame:
