@@ -25,8 +25,8 @@ from valuerank.publish.figures import Figures
 from valuerank.publish.refresh import refresh
 from valuerank.publish.reports import REPORTS, publish_reports, reading_order
 from valuerank.publish.site import publish_site
-from valuerank.schema import BENCHMARKS, MODELS, PRICING, TABLES
-from valuerank.session import build_session
+from valuerank.schema import BENCHMARKS, MODELS, PRICING, TABLES, Table
+from valuerank.session import build_session, for_each
 from valuerank.sources.csv import parse_by_position, read_lines, read_records
 from valuerank.sources.store import FORMAT_OPTIONS, Store, Version
 from valuerank.sources.tables import Tables, adopt_tables, read_feeds, read_table, stored_tables
@@ -77,19 +77,21 @@ _OPTIONS = {
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the three stored tables from CSV files, all or nothing."""
-    records = (
-        read_records(spark, getattr(args, name), table)
-        if args.multi_line
-        else parse_by_position(read_lines(spark, getattr(args, name)), table)
-        for name, table in _TABLES.items()
-    )
-    reload_all_or_nothing(Tables(*records), Store(spark, args.store).draft()).raise_if_refused()
+
+    def read(table: Table) -> DataFrame:
+        path = getattr(args, table.name)
+        if args.multi_line:
+            return read_records(spark, path, table)
+        return parse_by_position(read_lines(spark, path), table)
+
+    records = Tables(*for_each(spark, TABLES, read).values())
+    reload_all_or_nothing(records, Store(spark, args.store).draft()).raise_if_refused()
     count_rows(_stored(spark, args)).show()
 
 
 def _salvage(spark: SparkSession, args: Namespace) -> None:
     """Replace the three stored tables with the good lines of CSV files, and quarantine the others."""
-    lines = Tables(*(read_lines(spark, getattr(args, name)) for name in _TABLES))
+    lines = Tables(**for_each(spark, _TABLES, lambda name: read_lines(spark, getattr(args, name))))
     outcomes = reload_good_lines(lines, Store(spark, args.store).draft())
     outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show(50)
 

@@ -62,11 +62,14 @@ class LoadReport:
 
 
 def reload_all_or_nothing(records: Tables, draft: Draft) -> LoadReport:
-    """Replace the tables with the CSV records if every one of them is sound; otherwise publish nothing."""
+    """Replace the tables with the CSV records if every one of them is sound; otherwise publish nothing.
+
+    Each file is parsed once, and ids follow the order in which the records are read.
+    """
 
     def stage(table: Table) -> DataFrame:
-        checked = check_values(records.of(table), table).select("line_id", *table.columns, REASON)
-        return _with_ids(checked, table, "line_id") if table.is_fact else materialize(checked)
+        checked = check_values(records.of(table), table).select(*table.columns, REASON)
+        return _with_ids(checked, table) if table.is_fact else materialize(checked)
 
     staged = for_each(draft.spark, TABLES, stage)
     outcomes = for_each(draft.spark, TABLES, lambda table: _count_outcomes(staged[table], table, staged[MODELS]))

@@ -31,12 +31,17 @@ class ScoreAdjustment:
         self._overall_mean = sum(row[1] for row in totals) / max(sum(row[2] for row in totals), 1)
         means = (F.when(F.col("benchmark_name") == name, total / count) for name, total, count in totals)
         residual = F.col("score") - F.coalesce(*means, F.lit(0.0))
-        self._links = materialize(
+        links = materialize(
             benchmarks.groupBy("model_id", "source_url").agg(
                 F.count("*").alias("scores"), F.sum("score").alias("total"), F.sum(residual).alias("residual")
             )
         )
-        self._sources = self._solve(tolerance)
+        # Cached by model, the links need no shuffle in any step for which the sources can be broadcast.
+        self._links = links.repartition("model_id").sortWithinPartitions("model_id").persist()
+        try:
+            self._sources = self._solve(tolerance)
+        finally:
+            self._links.unpersist()
 
     def model_scores(self) -> DataFrame:
         """Per model, its plain mean and the mean of all scores plus its ability."""

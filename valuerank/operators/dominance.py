@@ -48,7 +48,7 @@ def with_first_dominating(
     count = ordered.count()
     tasks = parallelism(ordered.sparkSession)
     # Chunks of at least the square root keep the table of stripes by chunks about as small as the input.
-    chunk_rows = max(math.isqrt(count), min(count // tasks, MAX_CHUNK_ROWS)) + 1
+    chunk_rows = max(math.isqrt(count), min(count // (4 * tasks), MAX_CHUNK_ROWS)) + 1
     measures = x.cast("double").alias("x"), y.alias("y")
     start = (F.lit(0) if after is None else after).cast("bigint") + 1
     offers = ordered.select(F.lit(0).cast("bigint").alias("asker"), F.col(POSITION).alias("place"), *measures)

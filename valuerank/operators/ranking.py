@@ -45,6 +45,13 @@ def with_average_rank(rows: DataFrame, value: Column | str, name: str, by: Seque
     return sliced.select(*rows.columns, F.when(F.isnotnull(_KEY), rank).alias(name))
 
 
+def with_running_total(rows: DataFrame, order: str, count: str, name: str) -> DataFrame:
+    """Add the sum of a ``count`` column up to and including each row, along a column of distinct numbers."""
+    sliced = _slice(rows, F.col(order), [], weight=F.col(count))
+    total = F.col(_ROWS_BEFORE) + F.sum(count).over(_within_slice([]))
+    return sliced.select(*rows.columns, total.alias(name))
+
+
 def value_distribution(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct non-null value: its ``frequency``, the rows ``below`` it and their ``total``."""
     present = rows.where(nan_to_null(value).isNotNull())

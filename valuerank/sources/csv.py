@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuerank.errors import ConstraintError
+from valuerank.functions.columns import any_of
 from valuerank.functions.text import has_text, parse_value, split_record, without_byte_order_mark
 from valuerank.operators.joins import lookup
-from valuerank.operators.ranking import with_row_number
+from valuerank.operators.ranking import with_row_number, with_running_total
 from valuerank.schema import Table
 from valuerank.scratch import materialize
 from valuerank.sources.files import Location
@@ -22,17 +23,29 @@ from valuerank.sources.store import CSV_OPTIONS
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, folder or glob, numbered in each file and over all files in order of name."""
-    text = spark.read.text(_existing(spark, path)).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+    """The lines of a text file, folder or glob, numbered in each file and over all files in order of name.
+
+    Lines are counted per block of a file, so that only the blocks have to be put in order.
+    """
+    block = ["file_name", "block"]
+    text = materialize(
+        spark.read.text(_existing(spark, path)).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    blocks = text.groupBy(*block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    blocks = with_running_total(with_row_number(blocks, block, "block_no"), "block_no", "lines", "last_id")
+    blocks = blocks.withColumn("last_no", F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")))
+    lines_after = F.col("last_place") - F.col("place")
+    return lookup(text, materialize(blocks), block).select(
+        (F.col("last_id") - lines_after).alias("line_id"),
+        "file_name",
+        (F.col("last_no") - lines_after).alias("line_no"),
+        "line_text",
     )
-    lines = with_row_number(text, ["file_name", "block", "place"], "line_id")
-    starts = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
-    line_no = (F.col("line_id") - F.col("first_id") + 1).alias("line_no")
-    return lookup(lines, starts, ["file_name"]).select("line_id", "file_name", line_no, "line_text")
 
 
 def read_records(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -108,12 +121,15 @@ def typed_records(
     rows: DataFrame, table: Table, texts: Sequence[Column], is_complete: Column, keep: Sequence[str]
 ) -> DataFrame:
     """Records from one text per column of the table, along with the ``keep`` columns of ``rows``."""
-    parsed, malformed = {}, ~F.coalesce(is_complete, F.lit(False))
-    for field, text in zip(table.fields, texts, strict=True):
-        parsed[f"_{field.name}"] = parse_value(text, field.type)
-        malformed |= has_text(text) & F.isnull(f"_{field.name}")
+    # Texts and values become columns step by step, so that each is computed once and the generated code stays small.
+    rows = rows.withColumns({f"_{name}_text": text for name, text in zip(table.columns, texts, strict=True)})
+    rows = rows.withColumns(
+        {f"_{field.name}": parse_value(F.col(f"_{field.name}_text"), field.type) for field in table.fields}
+    )
+    is_unreadable = any_of(has_text(f"_{name}_text") & F.isnull(f"_{name}") for name in table.columns)
+    rows = rows.withColumn("malformed", ~F.coalesce(is_complete, F.lit(False)) | is_unreadable)
     values = (F.when(~F.col("malformed"), F.col(f"_{name}")).alias(name) for name in table.columns)
-    return rows.withColumns(parsed).withColumn("malformed", malformed).select(*keep, *values, "malformed")
+    return rows.select(*keep, *values, "malformed")
 
 
 def _existing(spark: SparkSession, path: str) -> str:
