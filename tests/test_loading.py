@@ -138,6 +138,12 @@ def test_each_line_ends_in_the_store_or_in_quarantine(delivery):
         assert sorted(quarantined) == sorted(line for line in judged if line[-1] != "loaded")
 
 
+def test_the_first_fault_of_a_line_is_its_outcome(spark, odd_dir):
+    outcomes = reload.full_reload_quarantine(spark, odd_dir).where("table_name = 'benchmarks' AND line_id <= 9")
+    expected = ["range", "loaded", "duplicate", "loaded", "domain", "orphan", "orphan", "malformed"]
+    assert [row.outcome for row in outcomes.orderBy("line_id").collect()] == expected
+
+
 def test_a_second_reload_replaces_the_first(spark, odd_dir):
     store, sizes = scratch_store(spark), []
     for _ in range(2):

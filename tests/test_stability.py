@@ -1,6 +1,7 @@
 """The distributed bootstrap against plain resampling."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from tests.support import frame, model, price, score, sql_rows, tuples, write_fo
 from valuerank.operators.resampling import Draws, Resampler
 from valuerank.plans import stability
 from valuerank.plans.stability import ValueBootstrap, summarize_correlations
+from valuerank.publish.evaluation import bootstrap_report
 from valuerank.sources.tables import Tables, read_tables
 
 
@@ -89,6 +91,12 @@ def test_correlations_are_distributed_like_those_of_a_plain_run(correlations, pl
         assert 0.7 < correlations[name].std() / plain.std() < 1.4
 
 
+def test_the_saved_report_summarizes_the_same_replicates(spark, small_dir, correlations):
+    known = correlations["spearman"]
+    expected = [200, known.mean(), known.std(), *known.quantile([0.1, 0.5, 0.9])]
+    assert list(bootstrap_report(spark, small_dir).first()) == pytest.approx(expected, rel=1e-9)
+
+
 def test_poisson_weights_give_about_the_same_summary(spark, small_dir, correlations):
     summary, exact = stability.poisson_bootstrap_report(spark, small_dir).first(), correlations["spearman"]
     assert summary.n_boot == 200
@@ -116,6 +124,15 @@ def test_replicates_are_added_until_the_estimate_is_precise(spark, small_dir, co
     assert [row.converged for row in bootstrap.until_stable(max_std_error=1).collect()] == [True]
 
 
+def test_a_ranking_that_no_resample_can_change_is_stable_at_once(spark, tmp_path):
+    names = ["low", "middle", "high"]
+    days = [date(2024, 1, day) for day in range(1, 31)]
+    scores = [score(name, "MATH", 10 * level, day) for level, name in enumerate(names, 1) for day in days]
+    prices = [price(name, 1, 1) for name in names]
+    data_dir = write_folder(tmp_path, models=[model(name) for name in names], benchmarks=scores, pricing=prices)
+    assert tuples(stability.bootstrap_until_stable(spark, data_dir)) == [(1, 20, 1.0, 0.0, True)]
+
+
 def test_undefined_replicates_count_only_in_n_boot(spark):
     summary = summarize_correlations(frame(spark, "spearman double", [(1,), (0.5,), (None,), (0,)])).first()
     assert list(summary) == pytest.approx([4, 0.5, 0.5, 0.1, 0.5, 0.9])

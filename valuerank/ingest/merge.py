@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from valuerank.ingest.checks import check_rows, winning_deliveries
 from valuerank.ingest.quarantine import set_deliveries_aside
 from valuerank.operators.ranking import with_row_number
+from valuerank.operators.selection import union_all
 from valuerank.schema import BENCHMARKS, MODELS, PRICING, Table
 from valuerank.scratch import materialize
 from valuerank.session import concurrently
@@ -27,17 +28,19 @@ def merge_feed(feed: DataFrame, table: Table, draft: Draft) -> DataFrame:
     a row was updated.
     """
     stored, models = draft.read(table.name), draft.read(MODELS.name)
-    merged, _ = concurrently(
+    changes, _ = concurrently(
         draft.spark,
-        lambda: materialize(_overlay(stored, winning_deliveries(feed, table, models), table)),
+        lambda: materialize(_changes(stored, winning_deliveries(feed, table, models), table)),
         lambda: set_deliveries_aside(draft, table, check_rows(feed, table, models)),
     )
-    actions = dict(merged.groupBy("action").count().collect())
-    is_new = F.col("action") == "inserted"
-    inserted = merged.where(is_new)
+    inserted, updated = (changes.where(F.col("action") == action) for action in ("inserted", "updated"))
     if table.is_fact:
         inserted = with_row_number(inserted.drop("id"), [], "id", after=highest_id(stored))
-        merged = merged.where(~is_new).unionByName(inserted)
+    identity = ["id"] if table.is_fact else list(table.key)
+    unchanged = stored.join(updated, identity, "left_anti").withColumn("action", F.lit("unchanged"))
+    merged = union_all([updated, inserted, unchanged])
+
+    actions = dict(changes.groupBy("action").count().collect())
     if "updated" in actions:
         draft.replace(table.name, merged.select(table.stored_columns))
     elif "inserted" in actions:
@@ -53,16 +56,15 @@ def mark_current_prices(pricing: DataFrame) -> DataFrame:
     return pricing.withColumn("is_current", F.col("effective_date") == latest)
 
 
-def _overlay(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
+def _changes(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
+    """The delivered rows that are new or differ from the stored row, whose id they take."""
     values = F.struct(*table.value_columns)
-    identity = ["id", *table.key] if table.is_fact else table.key
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
+    kept = ["id", *table.key] if table.is_fact else table.key
+    action = F.when(F.isnull("stored_values"), "inserted").otherwise("updated")
     return (
-        stored.select(*identity, values.alias("old"))
-        .join(delivered.select(*table.key, values.alias("new")), list(table.key), "full")
-        .withColumns({"values": F.coalesce(new, old), "action": action})
-        .select(*identity, "values.*", "action")
+        delivered.join(stored.select(*kept, values.alias("stored_values")), list(table.key), "left")
+        .where(~values.eqNullSafe(F.col("stored_values")))
+        .select(*kept, *table.value_columns, action.alias("action"))
     )
 
 

@@ -2,7 +2,8 @@
 
 A score's residual from its benchmark's mean is split into the model's *ability* and the source's *bias* by
 ridge regression. Abilities follow directly from the biases, which leaves one linear equation per source.
-Those are solved by conjugate gradients, with every vector kept as a table.
+Those are solved by conjugate gradients, with every vector kept as a table. A *link* sums up the scores that one
+source reported for one model.
 """
 
 from __future__ import annotations
@@ -27,15 +28,12 @@ class ScoreAdjustment:
     """Abilities and biases fitted to a score table, each within ``tolerance`` points of the exact solution."""
 
     def __init__(self, benchmarks: DataFrame, tolerance: float = 1e-3) -> None:
-        totals = benchmarks.groupBy("benchmark_name").agg(F.sum("score"), F.count("*")).collect()
-        self._overall_mean = sum(row[1] for row in totals) / max(sum(row[2] for row in totals), 1)
-        means = (F.when(F.col("benchmark_name") == name, total / count) for name, total, count in totals)
-        residual = F.col("score") - F.coalesce(*means, F.lit(0.0))
-        links = materialize(
-            benchmarks.groupBy("model_id", "source_url").agg(
-                F.count("*").alias("scores"), F.sum("score").alias("total"), F.sum(residual).alias("residual")
-            )
-        )
+        sums = F.count("*").alias("scores"), F.sum("score").alias("total")
+        overall = benchmarks.groupBy("benchmark_name").agg(*sums).collect()
+        self._overall_mean = sum(row.total for row in overall) / max(sum(row.scores for row in overall), 1)
+        means = (F.when(F.col("benchmark_name") == row.benchmark_name, row.total / row.scores) for row in overall)
+        residual = F.sum(F.col("score") - F.coalesce(*means, F.lit(0.0))).alias("residual")
+        links = materialize(benchmarks.groupBy("model_id", "source_url").agg(*sums, residual))
         # Cached by model, the links need no shuffle in any step for which the sources can be broadcast.
         self._links = links.repartition("model_id").sortWithinPartitions("model_id").persist()
         try:

@@ -26,6 +26,7 @@ def rank_correlations(matrix: DataFrame, cuts: Sequence[float]) -> DataFrame:
     """Per ``column``, from 0: its ``cells`` and the ``correlation`` of their average ranks with their tags."""
 
     def measure(packs: pa.Table) -> pa.Table:
+        """The sums of a slice's tags (t) and of their products with each other and with its ranks (r)."""
         below, above = _standing(packs)
         from_middle, tags = (below - above) / 2, _cells(packs, "tags").astype(float)
         sums = {
