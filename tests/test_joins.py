@@ -24,8 +24,10 @@ def test_lookup_equals_a_plain_join(request, session, how):
     assert Counter(tuples(lookup(facts, dimension, ["key"], how))) == Counter(tuples(plain))
 
 
-def test_lookup_spreads_a_hot_key(cluster_like):
-    joined = lookup(skewed_facts(cluster_like), cluster_like.range(1000).toDF("key"), ["key"], "left")
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_lookup_spreads_a_hot_key(cluster_like, partitions):
+    facts = skewed_facts(cluster_like).coalesce(partitions)
+    joined = lookup(facts, cluster_like.range(1000).toDF("key"), ["key"], "left")
     assert max(joined.rdd.glom().map(len).collect()) < 6000
 
 

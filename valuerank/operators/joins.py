@@ -61,18 +61,25 @@ def as_of_join(
 
 
 def salt_hot_keys(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Spread the facts of frequent keys over many salts, and copy only their dimension rows to each salt.
-
-    The salt is the partition that a fact comes from, which splits even exact copies and is the same on a retry.
-    """
+    """Spread the facts of frequent keys over many salts, and copy only their dimension rows to each salt."""
     salts = parallelism(facts.sparkSession)
     key_hash = F.xxhash64(*on)
     is_hot = key_hash.isin(frequent_values(facts, key_hash, max(0.25 / salts, _LOWEST_HOT_SHARE)))
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    own_salt = F.when(is_hot, row_salt(facts)).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return facts.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, F.explode(every_salt))
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """A number below the session's parallelism that scatters rows evenly and is the same on a retry.
+
+    The source partition tells exact copies apart. Floating-point columns are left out, because a recomputed sum
+    may differ in its last digit.
+    """
+    exact = (name for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "date"))
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *exact), parallelism(rows.sparkSession)).cast("int")
+
+
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     """At most ``1 / share`` values, among them all that fill more than that share of the rows."""
     return in_few_partitions(rows.select(value.alias("value"))).freqItems(["value"], share).first()[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from valuerank.functions.columns import column, number_array
 from valuerank.functions.numbers import nan_to_null
-from valuerank.operators.joins import lookup
+from valuerank.operators.joins import lookup, row_salt
 from valuerank.operators.slicing import ALL_TIES, SLICE, cut_points, with_slice
 from valuerank.scratch import materialize
 
@@ -89,7 +89,7 @@ def _slice(rows: DataFrame, key: Column, by: Sequence[str], weight: Column | Non
     weight = F.lit(1) if weight is None else weight
     sliced = with_slice(rows.withColumn(_KEY, key), _KEY, cut_points(rows, key))
     sliced = _with_group_offsets(sliced, weight, by) if by else _with_table_offsets(sliced, weight)
-    return sliced.withColumn(_LANE, F.when(F.col(ALL_TIES), F.spark_partition_id()))
+    return sliced.withColumn(_LANE, F.when(F.col(ALL_TIES), row_salt(rows)))
 
 
 def _within_slice(by: Sequence[str]) -> WindowSpec:
