@@ -15,6 +15,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 

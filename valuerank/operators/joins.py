@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuerank.functions.columns import all_of
+from valuerank.functions.columns import all_of, named
+from valuerank.operators.slicing import balancing_quantiles
 from valuerank.session import estimated_bytes, in_few_partitions, parallelism
 
 _SALT = "_salt"
 
-# Keys below this share of the rows are left to the skew handling of adaptive execution.
-_LOWEST_HOT_SHARE = 1e-3
+# A frequent key is cut into pieces of about this fraction of an average task's rows.
+_PIECES_PER_TASK = 8
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,22 +64,36 @@ def as_of_join(
 
 def salt_hot_keys(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread the facts of frequent keys over many salts, and copy only their dimension rows to each salt."""
-    salts = parallelism(facts.sparkSession)
-    key_hash = F.xxhash64(*on)
-    is_hot = key_hash.isin(frequent_values(facts, key_hash, max(0.25 / salts, _LOWEST_HOT_SHARE)))
-    own_salt = F.when(is_hot, row_salt(facts)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salts = salts_needed(facts, on)
+    own_salt = F.when(salts > 1, row_salt(facts, salts)).otherwise(0)
+    every_salt = F.sequence(F.lit(0), salts - 1)
     return facts.withColumn(_SALT, own_salt), dimension.withColumn(_SALT, F.explode(every_salt))
 
 
-def row_salt(rows: DataFrame) -> Column:
-    """A number below the session's parallelism that scatters rows evenly and is the same on a retry.
+def salts_needed(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A key's number of salts, in proportion to its share of the rows; 1 for all but frequent keys.
+
+    That share shows in how many quantiles of the key hashes the key fills. All frequent keys together thus get
+    a few salts per task, however many there are.
+    """
+    steps = _PIECES_PER_TASK * parallelism(facts.sparkSession)
+    key_hash = F.hash(*on)
+    hashes_by_salts = defaultdict(list)
+    for value, filled in Counter(balancing_quantiles(facts, key_hash, steps)).items():
+        if filled > 1:
+            hashes_by_salts[2 ** filled.bit_length()].append(value)
+    return F.coalesce(*(F.when(key_hash.isin(hashes), salts) for salts, hashes in hashes_by_salts.items()), F.lit(1))
+
+
+def row_salt(rows: DataFrame, salts: Column | None = None) -> Column:
+    """A number below ``salts``, or the session's parallelism, that scatters rows evenly and is the same on a retry.
 
     The source partition tells exact copies apart. Floating-point columns are left out, because a recomputed sum
     may differ in its last digit.
     """
-    exact = (name for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "date"))
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *exact), parallelism(rows.sparkSession)).cast("int")
+    exact = (named(name) for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "date"))
+    salts = F.lit(parallelism(rows.sparkSession)) if salts is None else salts
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts).cast("int")
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:

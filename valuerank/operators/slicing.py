@@ -33,9 +33,14 @@ def estimate_quantiles(rows: DataFrame, value: Column, steps: int) -> list[float
 def cut_points(rows: DataFrame, value: Column, slices: int | None = None) -> list[float]:
     """Where to cut for slices that each fit a task. The choice affects balance, never a result."""
     slices = min(slices or _CUTS_PER_TASK * parallelism(rows.sparkSession), _MAX_CUTS)
+    return sorted({cut + 0.0 for cut in balancing_quantiles(rows, value, slices) if math.isfinite(cut)})
+
+
+def balancing_quantiles(rows: DataFrame, value: Column, steps: int) -> list[float]:
+    """Quantiles that are good enough to share out work, taken from a sample if the input is large."""
     if estimated_bytes(rows) > MAX_UNSAMPLED_BYTES:
-        rows = rows.sample(min(1.0, slices * _SAMPLE_PER_CUT / max(rows.count(), 1)), seed=0)
-    return sorted({cut + 0.0 for cut in estimate_quantiles(rows, value, slices) if math.isfinite(cut)})
+        rows = rows.sample(min(1.0, steps * _SAMPLE_PER_CUT / max(rows.count(), 1)), seed=0)
+    return estimate_quantiles(rows, value, steps)
 
 
 def with_slice(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
