@@ -1,4 +1,4 @@
-"""The shared scratch space in which jobs keep intermediate results until the application ends."""
+"""The shared scratch space in which jobs keep intermediate results."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from valuerank.errors import ValueRankError
-from valuerank.sources.files import Location
+from valuerank.sources.files import Location, TemporaryFolder
 
 # Small row groups let a file be shared among tasks, and keep a reader of long arrays within its memory.
 _ROW_GROUP_BYTES = 2**23
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach and that lasts until the application ends."""
@@ -26,9 +28,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table survives the loss of executors. Unlike a checkpoint, it also lets later passes read only the
     columns they need and gives the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+class Workspace:
+    """The steps of one long job, which give their disk space back as the job goes on.
+
+    Inside the ``with`` block Spark drops each query's shuffle files when the query ends, and on leaving it the
+    saved tables are removed. Use ``materialize`` for a result that has to outlast the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Workspace:
+        self._earlier_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, True)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup)
+        self.discard(*self._folders)
+
+    def save(self, rows: DataFrame, compressed: bool = True) -> DataFrame:
+        """Like ``materialize``, for as long as this workspace is open. Hashes are not worth being ``compressed``."""
+        folder = TemporaryFolder(_scratch_folder(self._spark), "step")
+        table = _written(rows, f"{folder}/rows", compressed)
+        self._folders[table] = folder
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``save`` returned and that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,4 +76,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _scratch_folder(spark: SparkSession) -> Location:
-    return Location(spark, shared_folder(spark)).make_temporary_folder("valuerank")
+    return TemporaryFolder(Location(spark, shared_folder(spark)), "valuerank")
+
+
+def _written(rows: DataFrame, path: str, compressed: bool = True) -> DataFrame:
+    encoding = {} if compressed else {"compression": "none", "parquet.enable.dictionary": "false"}
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**encoding).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

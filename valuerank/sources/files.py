@@ -59,9 +59,15 @@ class Location:
             stream.close()
         return not self.exists() and self._files.rename(pending, self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a uniquely named folder in here. That new folder is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``. It is removed at the latest when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
