@@ -29,6 +29,7 @@ _ENDED_BY_START = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUT_OFF_MARKUP = re.compile("<[a-zA-Z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -62,8 +63,9 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     reader = _BlockReader()
     # Python refuses to convert numbers of thousands of digits; eight already lie beyond the last code point.
-    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
-    reader.close()
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
+    if not _CUT_OFF_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.page
 
@@ -84,6 +86,11 @@ class _BlockReader(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = 0
         self._holder: Element | None = None
+        self._open_holder: Element | None = None
+
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers skip ``<![...>`` like a comment, where some versions of the base class raise an error."""
+        return self.parse_bogus_comment(start, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag not in _INLINE and tag not in _UNSEEN and tag != "br"
@@ -112,13 +119,13 @@ class _BlockReader(HTMLParser):
         self._parts.append(data)
         if visible := data.strip():
             self._link_chars += len(visible) * self._current.in_link
-            self._holder = common_ancestor(self._holder or self._current, self._current)
+            self._holder = self._open_holder = self._open_holder or self._current
 
     def end_block(self) -> None:
         if self._holder:
             text = " ".join("".join(self._parts).split())
             self.page.blocks.append(Block(text, min(self._link_chars / len(text), 1.0), self._holder))
-        self._parts, self._link_chars, self._holder = [], 0, None
+        self._parts, self._link_chars, self._holder, self._open_holder = [], 0, None, None
 
     def _open(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
         parent = self._current
@@ -142,5 +149,7 @@ class _BlockReader(HTMLParser):
                 self._block_depths.pop()
                 if not self._current.is_hidden:
                     self.end_block()
+            if self._open_holder is self._current:
+                self._open_holder = self._current.parent
             self._open_depths[self._current.tag].pop()
             self._current = self._current.parent
