@@ -48,7 +48,7 @@ def parse_archive(content: bytes) -> Iterator[Record]:
         fields, name = {}, ""
         while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
             if line[0] in " \t" and name:
-                fields[name] += " " + line.strip(" \t")
+                fields[name] = f"{fields[name]} {line.strip()}".lstrip()
             else:
                 name, _, value = line.partition(":")
                 name = name.lower()
