@@ -109,7 +109,7 @@ def build_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> Vecto
     centre = np.array([means.get(position, 0.0) for position in range(dimensions)], np.float32).astype(float)
     bits = 64 * math.ceil(max(dimensions, min_bits) / 64)
     quantizer = Quantizer(centre, np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, dimensions)))[0].T)
-    coded = materialize(_one_per_id(usable).mapInArrow(quantizer.encode, _CODED))
+    coded = materialize(_one_per_id(usable, dimensions).mapInArrow(quantizer.encode, _CODED))
     return VectorIndex(quantizer, coded, coded.count())
 
 
@@ -124,7 +124,7 @@ def search(
     """
     quantizer = index.quantizer
     block_rows = block_rows or max(_BLOCK_BITS // quantizer.rotation.shape[1], 1)
-    asked = materialize(_one_per_id(_usable(queries).where(F.size("embedding") == len(quantizer.centre))))
+    asked = materialize(_one_per_id(_usable(queries), len(quantizer.centre)))
     blocks = {"query_block": asked.count() // block_rows + 1, "index_block": index.size // block_rows + 1}
 
     def in_cells(rows: DataFrame, own: str, other: str):
@@ -152,5 +152,5 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & is_vector)
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
+    return vectors.where(F.size("embedding") == dimensions).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
