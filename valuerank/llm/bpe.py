@@ -83,7 +83,7 @@ class Vocabulary:
         added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         split_at_added = re.compile(f"({added})").split
         # Below the combining marks, every text is composed already and all versions of Unicode agree.
-        needs_care = re.compile(rf"[^\x00-˿]|{added}").search
+        needs_care = re.compile(rf"[^\x00-\u02ff]|{added}").search
         find_pieces = regex.compile(self._pattern).findall
         normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         splitter = pre_tokenizers.Split(Regex(self._pattern), "removed", invert=True)
