@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.llm.batches import bounds_of, find_runs, list_array, map_texts, sorted_distinct, struct_array
@@ -29,13 +29,16 @@ _FINDINGS = "score double, toxic_tokens double, spans array<struct<start: bigint
 _FEATURES = 2**FEATURE_BITS
 _TEXTS_PER_BATCH = 256
 
+# Toxic documents are the rare ones, so they may take this much of a training sample that is full.
+_TOXIC_SHARE_OF_BYTES = 1 / 3
+
 # The field is fitted on stretches of so many tokens: all with a suspect token, and one in so many of the others.
 _STRETCH = 8
 _PLAIN_STRETCH_STEP = 12
 
 # The noisy-OR model acts as if every feature had also been seen in so many more clean documents.
-_DOUBT = 2.0
-_BLAME_ROUNDS = 10
+_DOUBT = 4.0
+_BLAME_ROUNDS = 8
 
 # A token is suspect if its features together bear this much blame.
 _LEAST_BLAME = 0.05
@@ -112,20 +115,29 @@ def fit_toxicity_model(
     with Workspace(documents.sparkSession) as space:
         sample = labelled_sample(documents, labels, "toxic", max_documents).where(F.octet_length("text") <= max_bytes)
         sample = space.save(sample.withColumn("family", F.array_min(shingle_set("text"))))
-        member = F.struct(F.xxhash64("doc_id"), "doc_id", F.octet_length("text").alias("bytes"))
-        chosen, room = [], max_bytes
-        for _, doc_id, size in sorted(row[-1] for row in sample.groupBy("label", "family").agg(F.min(member)).collect()):
-            if size <= room:
-                chosen.append((doc_id,))
-                room -= size
-        ids = F.broadcast(documents.sparkSession.createDataFrame(chosen, "doc_id bigint"))
-        table = sample.join(ids, "doc_id").select("doc_id", "label", F.make_valid_utf8("text").alias("text")).toArrow()
-    table = table.sort_by("doc_id")
-    return fit_on_texts(table["text"].combine_chunks(), table["label"].to_numpy().astype(bool))
-
-
-def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
-    """Fit the tagger and the document weights on texts that fit in memory."""
+        member = F.struct(F.xxhash64("doc_id"), "doc_id", "label", F.octet_length("text").alias("bytes"))
+        members = sorted(row[-1] for row in sample.groupBy("label", "family").agg(F.min(member)).collect())
+        toxic, clean = ([row for row in members if row.label == label] for label in (1, 0))
+        some_toxic = _fitting(toxic, _TOXIC_SHARE_OF_BYTES * max_bytes)
+        some_clean = _fitting(clean, max_bytes - sum(row.bytes for row in some_toxic))
+        chosen = documents.sparkSession.createDataFrame([(row.doc_id,) for row in some_toxic + some_clean], "id long")
+        texts = sample.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+        table = texts.select("doc_id", "label", F.make_valid_utf8("text").alias("text")).toArrow().sort_by("doc_id")
+    oversampling = (len(some_toxic) + 1) / (len(toxic) + 1) * (len(clean) + 1) / (len(some_clean) + 1)
+    return fit_on_texts(table["text"].combine_chunks(), table["label"].to_numpy().astype(bool), oversampling)
+
+
+def _fitting(members: list[Row], room: float) -> list[Row]:
+    taken = []
+    for member in members:
+        if member.bytes <= room:
+            taken.append(member)
+            room -= member.bytes
+    return taken
+
+
+def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, oversampling: float = 1.0) -> ToxicityModel:
+    """Fit on texts in memory, among which toxic ones were ``oversampling`` times as likely to be picked."""
     if not is_toxic.any():
         return ToxicityModel(ChainField(np.zeros(_FEATURES, np.float32), -20.0, 0.0), np.array([-20.0, 0, 0, 0]))
     chunks = (texts[start : start + _TEXTS_PER_BATCH] for start in range(0, len(texts), _TEXTS_PER_BATCH))
@@ -135,7 +147,7 @@ def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     stretches = (_tagged_stretches(batch, own, blame) for batch, own in zip(batches, labels, strict=True))
     tagger = fit_chain_field(*(np.concatenate(parts, axis=-1) for parts in zip(*stretches, strict=True)), _FEATURES)
     evidence = np.vstack([batch.evidence(tagger.marginals(batch.features, batch.follows())) for batch in batches])
-    return ToxicityModel(tagger, fit_logistic(evidence, is_toxic, penalty=0.1))
+    return ToxicityModel(tagger, fit_logistic(evidence, is_toxic, penalty=0.1) - [np.log(oversampling), 0, 0, 0])
 
 
 def _blame(batches: list[_Batch], labels: list[np.ndarray]) -> np.ndarray:
