@@ -80,9 +80,12 @@ class _Batch(NamedTuple):
         return np.bincount(self.owners, values, self.texts).astype(float)
 
     def evidence(self, chances: np.ndarray) -> np.ndarray:
-        """Per text: a constant, how many tokens are likely toxic, how many clearly so, and how many there are."""
-        counts = (np.log1p(self.per_text(values)) for values in (chances, chances**2, None))
-        return np.column_stack([np.ones(self.texts), *counts])
+        """Per text: a constant, its toxic tokens in all and per hundred, and its length.
+
+        Marginals are squared, so that the faint doubts about thousands of harmless tokens do not add up.
+        """
+        toxic, length = self.per_text(chances**2), self.per_text(None)
+        return np.column_stack([np.ones(self.texts), *np.log1p([toxic, toxic / (1 + length / 100), length])])
 
 
 def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +154,22 @@ def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, oversampling: float = 1.
 
 
 def _blame(batches: list[_Batch], labels: list[np.ndarray]) -> np.ndarray:
-    """Each feature's chance of making a document toxic by itself, by expectation maximization."""
+    """Each feature's chance of making a document toxic by itself, by expectation maximization.
+
+    What only one toxic document holds is not blamed, as that document's label may be wrong.
+    """
     holders, toxic_pairs = np.zeros(_FEATURES), []
     for number, (batch, is_toxic) in enumerate(zip(batches, labels, strict=True)):
         pairs = sorted_distinct((batch.owners.astype(np.int64) * _FEATURES + batch.features).ravel())
         holders += np.bincount(pairs % _FEATURES, minlength=_FEATURES)
         toxic_pairs.append(pairs[is_toxic[pairs // _FEATURES]] + number * _TEXTS_PER_BATCH * _FEATURES)
     text, feature = np.divmod(np.concatenate(toxic_pairs), _FEATURES)
-    chance = (np.bincount(feature, minlength=_FEATURES) / (holders + _DOUBT)) ** 4
+    toxic_holders = np.bincount(feature, minlength=_FEATURES)
+    chance = (toxic_holders / (holders + _DOUBT)) ** 4
     for _ in range(_BLAME_ROUNDS):
         explained = -np.expm1(np.bincount(text, np.log1p(-chance[feature])))
         chance = np.bincount(feature, chance[feature] / explained[text], _FEATURES) / (holders + _DOUBT)
-    return chance
+    return chance * (toxic_holders > 1)
 
 
 def _tagged_stretches(batch: _Batch, is_toxic: np.ndarray, blame: np.ndarray) -> tuple[np.ndarray, ...]:
