@@ -7,6 +7,7 @@ exactly on the threshold counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,12 +44,17 @@ class Threshold:
         """Whether enough elements remain if the first common one stands at these positions, counted from 0."""
         return self.reached(F.least(size - position, other_size - other_position), size, other_size)
 
-    def verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The ``pairs`` (id, other_id) whose ``sets`` (id, elements) are similar. Many may share an ``other_id``."""
+    def verify(self, pairs: DataFrame, sets: DataFrame, as_set: Callable[[str], Column] = F.col) -> DataFrame:
+        """The ``pairs`` (id, other_id) whose ``sets`` (id, elements) are similar. Many may share an ``other_id``.
+
+        The elements may travel in a more compact form, which ``as_set`` turns into an array of distinct values.
+        """
         others = sets.select(F.col("id").alias("other_id"), F.col("elements").alias("other_elements"))
-        both = lookup(pairs, others, ["other_id"]).join(sets.select("id", "elements"), "id")
-        common = F.size(F.array_intersect("elements", "other_elements"))
-        return both.where(self.reached(common, F.size("elements"), F.size("other_elements"))).select("id", "other_id")
+        joined = lookup(pairs, others, ["other_id"]).join(sets.select("id", "elements"), "id")
+        # As a generator's output, each array is built once, however often the condition uses it.
+        both = F.inline_outer(F.array(F.struct(as_set("elements"), as_set("other_elements")))).alias("one", "other")
+        is_similar = self.reached(F.size(F.array_intersect("one", "other")), F.size("one"), F.size("other"))
+        return joined.select("id", "other_id", both).where(is_similar).select("id", "other_id")
 
 
 def as_other(rows: DataFrame, *keys: str) -> DataFrame:

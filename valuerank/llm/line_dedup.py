@@ -35,6 +35,9 @@ _COMMON_SHARE_OF_TASK = 0.05
 # From this many words on a line gets a bitmap of 128 bits instead of 64.
 _WIDE_BITMAP_WORDS = 80
 
+_CLASS_BITS = 6
+_LISTED = ("id", "size", "bits", "half_bits")
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, and which those were."""
@@ -121,7 +124,8 @@ def _profile_lines(texts: DataFrame, threshold: Threshold, space: Workspace) ->
         profiles.withColumn("previous", F.lag("place").over(among_copies))
         .where(~F.col("place").eqNullSafe(F.col("previous")))
         .withColumns({"id": F.monotonically_increasing_id(), "is_copy": F.isnotnull("previous")})
-        .drop("digest", "salt", "previous")
+        .drop("digest", "salt", "previous"),
+        compressed=False,
     )
     space.discard(hashed)
     return marked
@@ -159,33 +163,47 @@ def _may_match(threshold: Threshold, own: str = "", other: str = "other_") -> Co
 def _suspects(lines: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
     """The listings that may have a partner. Those of common words pass untested, so that none crowds a task.
 
-    Listings meet only within classes of doubling length. A line joins every class that a longer partner may have.
+    Listings meet only within classes of doubling length. A line whose longer partners may lie in the next class
+    is listed there too, with the shorter prefix that is enough for them.
     """
-    size, prefix = F.col("size"), F.posexplode("prefix").alias("position", "token")
-    classes = F.sequence(*(F.floor(F.log2(words + 0.5)) for words in (size, size * (100 / threshold.percent))))
+    size, own_class = F.col("size"), _length_class(F.col("size"))
     distinct = lines.where(~F.col("is_copy"))
-    in_classes = distinct.withColumn("class", F.explode(classes))
-    rare = in_classes.select("id", size, "bits", "half_bits", prefix, "class").where("token < 0")
-    common = distinct.where(F.element_at("prefix", -1) >= 0).select("id", size, "bits", "half_bits", prefix)
-    meet = F.expr("own.token = other.token AND own.class = other.class AND own.id != other.id")
-    partnered = rare.alias("own").join(rare.alias("other"), meet & _may_match(threshold, "own.", "other."), "left_semi")
-    suspects = space.save(partnered.drop("class").union(common.where("token >= 0")))
+    classes = F.sequence(own_class, _length_class(size * (100 / threshold.percent)))
+    short_prefix = F.slice("prefix", 1, threshold.short_prefix_length(size))
+    listed = F.when(F.col("class") == own_class, F.col("prefix")).otherwise(short_prefix)
+    rare = (
+        distinct.withColumn("class", F.explode(classes))
+        .select(*_LISTED, "class", F.posexplode(listed).alias("position", "token"))
+        .where("token < 0")
+        # A single key sorts by radix. No column may look nullable, or the two sides would not share their shuffle.
+        .select(*_LISTED, "position", (F.shiftleft("token", _CLASS_BITS) + F.col("class")).alias("key"))
+        .fillna(0, ["id", "size", "bits", "key"])
+    )
+    is_partner = F.expr("own.key = other.key") & _may_match(threshold, "own.", "other.") & F.expr("own.id != other.id")
+    partnered = rare.alias("own").join(rare.alias("other"), is_partner, "left_semi")
+    partnered = partnered.select(*_LISTED, "position", F.shiftright("key", _CLASS_BITS).alias("token"))
+    common = distinct.where(F.element_at("prefix", -1) >= 0)
+    common = common.select(*_LISTED, F.posexplode("prefix").alias("position", "token")).where("token >= 0")
+    suspects = space.save(partnered.union(common))
     return space.save(suspects.join(lines.select("id", "place"), "id").dropDuplicates(["id", "position"]))
 
 
+def _length_class(size: Column) -> Column:
+    return F.floor(F.log2(size + 0.5))
+
+
 def _near_copies(suspects: DataFrame, texts: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
     wanted = texts.join(_per_document(suspects, F.struct("id", "place.line")), "document").dropDuplicates(["document"])
-    picked = F.transform("listed", lambda line: F.struct(line.id, F.col("lines")[line.line].alias("text")))
-    lines = wanted.select("listed", _lines_of("text")).select(F.inline_outer(picked))
-    sets = space.save(lines.select("id", _word_set("text").alias("elements")))
+    picked = F.transform("listed", lambda line: F.struct(line.id, F.col("lines")[line.line].alias("elements")))
+    lines = space.save(wanted.select("listed", _lines_of("text")).select(F.inline_outer(picked)))
 
     is_candidate = _may_match(threshold) & (F.col("other_place") < F.col("place"))
     leaders = suspects.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("leader")).select("leader.*")
     led = lookup(suspects, space.save(as_other(leaders, "token")), ["token"]).where(is_candidate)
     earliest = led.groupBy("id").agg(F.min_by("other_id", "other_place").alias("other_id"))
-    settled = space.save(threshold.verify(space.save(earliest), sets))
+    settled = space.save(threshold.verify(space.save(earliest), lines, _word_set))
 
     standing = space.save(suspects.join(settled, "id", "left_anti"))
     pairs = lookup(as_other(suspects, "token"), standing, ["token"]).where(is_candidate).select("id", "other_id")
-    matched = settled.union(threshold.verify(space.save(pairs.distinct()), sets))
+    matched = settled.union(threshold.verify(space.save(pairs.distinct()), lines, _word_set))
     return suspects.join(matched, "id", "left_semi").select("place")
