@@ -142,13 +142,13 @@ def odd_tables():
         price("e3", 0.0, 0.0),
         price("e3", 4.0, 6.0, JUNE),
         price("e4", 0.0, 0.0),
-        price("e5", 4.0, 8.0),
+        price("e5", 4.0, 8.0, currency="Eur "),
         price("e7", 1.0, 1.0),
         price("E1", 9.0, 9.0, date(2020, 1, 1)),
         price("E1", 0.1, 0.2, date(2021, 1, 1)),
         price("E1", 0.15, 0.15, date(2025, 8, 1)),
-        price("e1 ", 3.0, 3.0, date(2030, 1, 1)),
-        price("e-8-\U0001f600", 5.0, 5.0, date(2024, 12, 31)),
+        price("e1 ", 3.0, 3.0, date(2030, 1, 1), "GBP"),
+        price("e-8-\U0001f600", 5.0, 5.0, date(2024, 12, 31), "GBP"),
         price("e-9-\uff21", 6.0, 6.0),
         price("e-9-\uff21", 5.0, 5.0, date(2025, 9, 30)),
     ]
@@ -205,6 +205,16 @@ def odd_tables():
             ("blank", []),
             ("unset", None),
         ],
+        "exchange_rates": [
+            (1, "EUR", date(2022, 1, 3), 1.2),
+            (5, " eur ", date(2023, 12, 1), 1.1),
+            (2, "EUR", date(2023, 12, 1), 9.0),
+            *((number, "EUR", JAN, bad) for number, bad in enumerate((None, NAN, math.inf, 0.0, -1.0), 6)),
+            (11, "EUR", None, 7.0),
+            (12, None, JAN, 7.0),
+            (13, "USD", JAN, 7.0),
+            (14, "GBP", date(2025, 1, 1), 1.3),
+        ],
         **_odd_files(),
     }
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from valuerank.operators.joins import as_of_join, fits_broadcast, lookup
+from valuerank.operators.joins import as_of_join, fits_broadcast, lookup, salts_needed
 from valuerank.scratch import materialize
 
 
@@ -31,6 +31,14 @@ def test_lookup_spreads_a_hot_key(cluster_like, partitions):
     assert max(joined.rdd.glom().map(len).collect()) < 6000
 
 
+def test_even_a_key_of_a_small_share_is_salted_when_tasks_are_smaller_still(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    facts = session.range(200_000).select(F.greatest("id", F.lit(150)).alias("key"))
+    salts = dict(facts.where("key < 152").select("key", salts_needed(facts, ["key"])).collect())
+    assert salts == {150: 16, 151: 1}
+
+
 def test_only_small_tables_are_broadcast(spark, cluster_like):
     assert fits_broadcast(materialize(spark.range(100)))
     assert not fits_broadcast(spark.range(10**9))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from valuerank.errors import ValueRankError
-from valuerank.scratch import materialize, shared_folder
+from valuerank.scratch import Workspace, materialize, shared_folder
 from valuerank.session import for_each
+from valuerank.sources.files import Location
 
 
 def test_concurrent_steps_do_not_share_their_job_properties(spark):
@@ -27,6 +28,15 @@ def test_materialized_rows_are_computed_once_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with Workspace(spark) as space:
+        tables = [space.save(spark.range(3)), space.save(spark.range(4), compressed=False), materialize(spark.range(5))]
+        files = [Location(spark, table.inputFiles()[0]) for table in tables]
+        space.discard(tables[0])
+        assert [file.exists() for file in files] == [False, True, True]
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"

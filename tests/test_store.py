@@ -74,3 +74,42 @@ def test_a_store_can_be_moved(spark, store, tmp_path):
     draft.publish()
     moved = Path(tmp_path / "a store").rename(tmp_path / "elsewhere")
     assert Store(spark, str(moved)).latest().read("a").count() == 3
+
+
+def rows_scanned(rows):
+    """The rows that the largest file scan of a finished query delivered."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return max(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
+@pytest.mark.parametrize("wanted", [1, 12])
+def test_a_read_of_a_few_keys_skips_most_of_a_clustered_dataset(spark, tmp_path, wanted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    draft = Store(session, str(tmp_path)).draft()
+    for size in (1_500_000, 5):
+        draft.upsert("rows", session.range(size), ["id"], clustered_by="id")
+    found = draft.publish().read("rows", among=session.range(wanted))
+    assert sorted(row.id for row in found.collect()) == list(range(wanted))
+    assert rows_scanned(found) <= 21_000 * wanted
+
+
+def test_removing_rows_leaves_adopted_files_and_earlier_versions_alone(spark, store, tmp_path):
+    spark.range(40, numPartitions=4).write.parquet(f"{tmp_path}/their table")
+    draft = store.draft()
+    draft.adopt("a", f"file:{tmp_path}/their table", "id bigint")
+    first = draft.publish()
+    for unwanted in (spark.range(3, 12), spark.range(0, 25), spark.range(99, 100)):
+        draft = store.draft()
+        draft.remove("a", unwanted)
+        draft.publish()
+    assert sorted(row.id for row in store.latest().read("a").collect()) == list(range(25, 40))
+    assert first.read("a").count() == 40
+
+
+def test_a_fixed_path_draft_takes_the_folder_over_and_keeps_what_it_replaces(spark, store, tmp_path):
+    for size in (2, 3):
+        draft = store.fixed_path_draft()
+        draft.replace("a", spark.range(size))
+        assert draft.publish().read("a").count() == spark.read.parquet(f"{tmp_path}/a store/a").count() == size
+    assert len(list(tmp_path.glob("_replaced/*/a"))) == 1

@@ -31,3 +31,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def number_array(values: Iterable[float], element_type: str = "double") -> Column:
     """A constant array of finite numbers, handed to Spark in one piece however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def content_digest(*values: Column | str) -> Column:
+    """An aggregate text that changes with the rows' number or values, but not with their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38, 0)")))

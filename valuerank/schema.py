@@ -17,6 +17,8 @@ LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line_text stri
 
 CATEGORY_MAP_SCHEMA = "category string, benchmark_names array<string>"
 
+EXCHANGE_RATES_SCHEMA = "rate_id bigint, currency string, rate_date date, usd_per_unit double"
+
 
 @dataclass(frozen=True)
 class Field:

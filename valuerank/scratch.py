@@ -5,10 +5,12 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from valuerank.errors import ValueRankError
+from valuerank.session import temporary_setting
 from valuerank.sources.files import Location, TemporaryFolder
 
 # Small row groups let a file be shared among tasks, and keep a reader of long arrays within its memory.
@@ -22,13 +24,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and continue from the written table.
 
     The table survives the loss of executors. Unlike a checkpoint, it also lets later passes read only the
-    columns they need and gives the optimizer its true size.
+    columns they need and gives the optimizer its true size. A filter on ``split_by`` reads only its own files.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "step"))
+    return _written(rows, scratch_path(rows.sparkSession, "step"), split_by=split_by)
 
 
 class Workspace:
@@ -41,14 +43,14 @@ class Workspace:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folders: dict[DataFrame, TemporaryFolder] = {}
+        self._settings = ExitStack()
 
     def __enter__(self) -> Workspace:
-        self._earlier_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, True)
+        self._settings.enter_context(temporary_setting(self._spark, _SHUFFLE_CLEANUP, True))
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._earlier_cleanup)
+        self._settings.close()
         self.discard(*self._folders)
 
     def save(self, rows: DataFrame, compressed: bool = True) -> DataFrame:
@@ -79,7 +81,7 @@ def _scratch_folder(spark: SparkSession) -> Location:
     return TemporaryFolder(Location(spark, shared_folder(spark)), "valuerank")
 
 
-def _written(rows: DataFrame, path: str, compressed: bool = True) -> DataFrame:
+def _written(rows: DataFrame, path: str, compressed: bool = True, split_by: str | None = None) -> DataFrame:
     encoding = {} if compressed else {"compression": "none", "parquet.enable.dictionary": "false"}
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**encoding).parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**encoding).parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

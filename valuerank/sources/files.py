@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from valuerank.errors import MissingInputError
+from valuerank.errors import ConcurrentWriteError, MissingInputError
 
 
 class Location:
@@ -59,6 +59,27 @@ class Location:
             stream.close()
         return not self.exists() and self._files.rename(pending, self._path)
 
+    def change_extensions(self, old: str, new: str) -> None:
+        """Rename the part files that Spark has just written into this folder."""
+        for status in self._files.globStatus((self / f"part-*{old}")._path):
+            self._files.rename(status.getPath(), (self / (status.getPath().getName().removesuffix(old) + new))._path)
+
+    def staging_folder(self) -> Location:
+        """An unused path on the same file system, in which to prepare what will take this location's place."""
+        return self._unused_beside("_staging")
+
+    def take_place_of(self, target: Location) -> None:
+        """Move this folder to ``target``. What was there is kept, in the folder ``_replaced`` beside it."""
+        if target.exists():
+            self._files.rename(target._path, target._unused_beside("_replaced")._path)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise ConcurrentWriteError(f"Could not move {self} to {target}.")
+
+    def _unused_beside(self, folder: str) -> Location:
+        parent = Location(self._spark, self._path.getParent().toString()) / folder
+        self._files.mkdirs(parent._path)
+        return parent / f"{self._path.getName()}-{uuid.uuid4().hex}"
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder inside ``parent``. It is removed at the latest when the application ends."""

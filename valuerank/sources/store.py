@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.errors import ConcurrentWriteError, MissingInputError
+from valuerank.functions.columns import any_of
 from valuerank.operators.selection import newest_per_key
 from valuerank.session import estimated_bytes
 from valuerank.sources.files import Location
@@ -35,6 +37,12 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields"
 # When an upserted dataset has this many folders, its recent ones are folded into one.
 MAX_UPSERT_PARTS = 16
 
+# A clustered dataset is sorted by a hash bucket of one column, so that Parquet's statistics can skip other buckets.
+# A read that needs more buckets than are worth listing scans them all.
+_BUCKET = "_bucket"
+_BUCKETS = 2**20
+_MAX_LISTED_BUCKETS = 1000
+
 
 @dataclass
 class Dataset:
@@ -45,6 +53,7 @@ class Dataset:
     format: str = "parquet"
     key: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
+    clustered_by: str | None = None
 
 
 class Store:
@@ -66,6 +75,10 @@ class Store:
         base = self._latest_or_empty()
         return Draft(self, base.number + 1, base.datasets, base.marks)
 
+    def fixed_path_draft(self) -> Draft:
+        """Begin new content for the whole folder, in which each dataset lies directly under its name."""
+        return _FixedPathDraft(self)
+
     def _latest_or_empty(self) -> Version:
         newest = self.manifests.last_match("*.json")
         if newest is None:
@@ -99,18 +112,28 @@ class Version:
         return [part if ":/" in part else f"{self.store.location}/{part}" for part in parts]
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """A dataset's rows; with ``among``, only those that match one of its rows on its key columns."""
+        """A dataset's rows; with ``among``, only those that match one of its rows on its key columns.
+
+        If the dataset is clustered by one of those columns, most of the other rows are not even read.
+        """
         paths = self.paths(name)
         dataset = self.datasets[name]
-        rows = self._scan(dataset, paths)
-        if among is not None:
+        if among is None:
+            rows = self._scan(dataset, paths)
+        else:
+            rows = self._scan(dataset, paths, _buckets_of(among, dataset.clustered_by))
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if dataset.key and len(paths) > 1:
             rows = newest_per_key(rows, dataset.key, dataset.newest_by)
         return rows
 
-    def _scan(self, dataset: Dataset, paths: list[str]) -> DataFrame:
-        return self.spark.read.load(paths, dataset.format, dataset.schema, **FORMAT_OPTIONS[dataset.format])
+    def _scan(self, dataset: Dataset, paths: list[str], buckets: list[int] | None = None) -> DataFrame:
+        if buckets is None:
+            return self.spark.read.load(paths, dataset.format, dataset.schema, **FORMAT_OPTIONS[dataset.format])
+        rows = self.spark.read.schema(f"{dataset.schema}, {_BUCKET} int").parquet(*paths)
+        # Parquet skips pages by each value of a short list, but only by the two ends of a long one.
+        short_lists = (buckets[start : start + 10] for start in range(0, len(buckets), 10))
+        return rows.where(any_of(map(F.col(_BUCKET).isin, short_lists))).drop(_BUCKET)
 
 
 class Draft(Version):
@@ -123,19 +146,50 @@ class Draft(Version):
         part = self._write(name, rows)
         self.datasets.setdefault(name, Dataset(_ddl(rows), [])).parts.append(part)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        newest_by: Sequence[str] = (),
+        clustered_by: str | None = None,
+    ) -> DataFrame:
         """Add ``rows``, which hold each key once, without rewriting the others. Returns them as written.
 
         Without ``newest_by`` the latest version wins, and each row gets that version's number as ``revision``.
         """
         if not newest_by:
             rows, newest_by = rows.withColumn("revision", F.lit(self.number).cast("bigint")), ["revision"]
-        dataset = self.datasets.setdefault(name, Dataset(_ddl(rows), [], key=[*key], newest_by=[*newest_by]))
+        dataset = self.datasets.setdefault(name, Dataset(_ddl(rows), [], "parquet", [*key], [*newest_by], clustered_by))
         if len(dataset.parts) >= MAX_UPSERT_PARTS:
             self._fold_recent_parts(name)
-        dataset.parts.append(self._write(name, rows))
+        dataset.parts.append(self._write(name, _clustered(rows, dataset.clustered_by)))
         return self._scan(dataset, self.paths(name)[-1:])
 
+    def remove(self, name: str, unwanted: DataFrame, within: Column | None = None) -> None:
+        """Drop from a plain dataset the rows that match one of ``unwanted`` on its columns.
+
+        Only the files that hold such a row are rewritten. A condition ``within`` that they all meet narrows the search.
+        """
+        dataset, paths = self.datasets[name], self.paths(name)
+        searched = self._scan(dataset, paths).where(F.lit(True) if within is None else within)
+        located = searched.select(*unwanted.columns, F.col("_metadata.file_name").alias("_file"))
+        holders = located.join(unwanted, unwanted.columns, "left_semi").select("_file").distinct()
+        if not (affected := {unquote(row[0]) for row in holders.collect()}):
+            return
+        kept, rewritten = [], []
+        for part, path in zip(dataset.parts, paths, strict=True):
+            files = {unquote(uri.rpartition("/")[2]): unquote(uri) for uri in self._scan(dataset, [path]).inputFiles()}
+            rewritten += [files[file] for file in affected & set(files)]
+            kept += [part] if affected.isdisjoint(files) else [f"{part}/{file}" for file in set(files) - affected]
+        rows = self._scan(dataset, rewritten)
+        remaining = rows.join(unwanted, unwanted.columns, "left_anti").select(rows.columns)
+        dataset.parts = [*kept, self._write(name, remaining)]
+
+    def keep_columns(self, name: str, columns: Sequence[str]) -> None:
+        """Hide a dataset's other columns from its readers."""
+        self.datasets[name].schema = _ddl(self.read(name).select(*columns))
+
     def adopt(self, name: str, uri: str, schema: str) -> None:
         """Make existing Parquet files outside the store the content of a dataset."""
         self.datasets[name] = Dataset(schema, [uri])
@@ -164,13 +218,49 @@ class Draft(Version):
         while kept < len(paths) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         folded = newest_per_key(self._scan(dataset, paths[kept:]), dataset.key, dataset.newest_by)
-        dataset.parts[kept:] = [self._write(name, folded)]
+        dataset.parts[kept:] = [self._write(name, _clustered(folded, dataset.clustered_by))]
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        part = f"{name}/v{self.number:06d}-{uuid.uuid4().hex[:8]}"
+        part = self._new_part(name)
         rows.write.options(**FORMAT_OPTIONS[file_format]).save(f"{self.store.location}/{part}", file_format)
         return part
 
+    def _new_part(self, name: str) -> str:
+        return f"{name}/v{self.number:06d}-{uuid.uuid4().hex[:8]}"
+
+
+class _FixedPathDraft(Draft):
+    """The first version of a store beside the target, which takes the target's place when it is published."""
+
+    def __init__(self, target: Store) -> None:
+        super().__init__(Store(target.spark, str(target.location.staging_folder())), 1, {}, {})
+        self._target = target
+
+    def publish(self) -> Version:
+        super().publish()
+        self.store.location.take_place_of(self._target.location)
+        return self._target.latest()
+
+    def _new_part(self, name: str) -> str:
+        return name
+
+
+def _bucket(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(_BUCKETS))
+
+
+def _clustered(rows: DataFrame, column: str | None) -> DataFrame:
+    if column is None:
+        return rows
+    return rows.withColumn(_BUCKET, _bucket(column)).repartitionByRange(_BUCKET).sortWithinPartitions(_BUCKET)
+
+
+def _buckets_of(among: DataFrame, column: str | None) -> list[int] | None:
+    if column not in among.columns:
+        return None
+    buckets = among.select(_bucket(column)).distinct().take(_MAX_LISTED_BUCKETS + 1)
+    return [row[0] for row in buckets] if len(buckets) <= _MAX_LISTED_BUCKETS else None
+
 
 def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()

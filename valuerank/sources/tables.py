@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuerank.schema import CATEGORY_MAP_SCHEMA, LINES_SCHEMA, TABLES, Table
+from valuerank.schema import CATEGORY_MAP_SCHEMA, EXCHANGE_RATES_SCHEMA, LINES_SCHEMA, TABLES, Table
 from valuerank.scratch import scratch_path
 from valuerank.sources.files import Location
 from valuerank.sources.store import Store, Version
@@ -18,6 +18,7 @@ SCHEMAS = {
     **{table.feed_name: table.feed_schema for table in TABLES},
     **{table.lines_name: LINES_SCHEMA for table in TABLES},
     "category_map": CATEGORY_MAP_SCHEMA,
+    "exchange_rates": EXCHANGE_RATES_SCHEMA,
 }
 
 
@@ -68,6 +69,7 @@ def highest_id(stored: DataFrame) -> int:
 def adopt_tables(store: Store, data_dir: str) -> Store:
     """Publish the checked tables of a data folder as a store's content, without copying or changing them."""
     draft = store.draft()
+    draft.clear()
     for table in TABLES:
         draft.adopt(table.name, table_path(store.spark, data_dir, table.name), table.stored_schema)
     draft.publish()
