@@ -1,112 +1,123 @@
-"""Repeatable k-means.
+"""Repeatable k-means with restarts, over all points.
 
-MLlib draws its starting centres per partition, so its clusters change with the layout of the data. Here the
-start comes from a small sample chosen by hash, which also leaves only a few passes for the full table.
+MLlib draws its starting centres per partition, so its clusters change with the layout of the data, and it makes
+one run at a time. Here every draw follows from the hash of a point's key, and all runs share each pass over the
+table. Only centres and their totals reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuerank.errors import ValueRankError
 from valuerank.functions.columns import number_array
 
-_SAMPLE_ROWS = 4096
-_SAMPLE_RESTARTS = 16
-_MAX_PASSES = 100
-_SETTLED_SHARE = 0.01
-_SAME_PLACE = 1e-18
+RUNS = 24
+MAX_PASSES = 300
+
+# A run has settled when another pass would move at most this share of the points and save this share of its cost.
+_SETTLED_MOVES = 0.01
+_SETTLED_SAVING = 0.001
+
+
+class _Run(NamedTuple):
+    """Points belong to the nearest of the ``centres``, and the clusters so formed have these ``means``."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    empty_clusters: int = 0
 
 
 def with_clusters(points: DataFrame, key: str, features: Sequence[str], count: int, seed: int = 0) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its Euclidean ``distance`` to the mean of that cluster.
 
-    Passes over all points end when at most 1% of them are nearer another cluster's mean than their own.
+    The clusters are those of the run with the smallest sum of squared distances. ``points`` is read many times.
     """
-    centres = _best_start(_sample(points, key, features, seed), count, np.random.default_rng(seed))
-    earlier = None
-    for _ in range(_MAX_PASSES):
-        means, moved_share = _measure_clusters(points, features, centres, earlier)
-        if earlier is not None and moved_share <= _SETTLED_SHARE:
+    vectors = points.select(F.xxhash64(key, F.lit(seed)).alias("hash"), F.array(*features).alias("point"))
+    starts = [_Run(centres, centres) for centres in _seed_centres(vectors, count, len(features))]
+    running, settled = [run for run, _, _ in _advance(vectors, starts)], []
+    for _ in range(MAX_PASSES):
+        outcomes = list(zip(running, _advance(vectors, running), strict=True))
+        settled += [(run.empty_clusters, round(cost, 6), run) for run, (_, cost, is_settled) in outcomes if is_settled]
+        running = [following for _, (following, _, is_settled) in outcomes if not is_settled]
+        if not running:
             break
-        earlier, centres = centres, np.array([means.get(index, centre) for index, centre in enumerate(centres)])
-        empty = set(range(count)) - set(means)
-        if empty and (outlier := _farthest_point(points, features, centres)):
-            earlier, centres[min(empty)] = None, outlier
-    # The clusters are those of the pass before, because the centres are exactly their means.
-    cluster = _nearest(features, centres if earlier is None else earlier)
-    distance = F.sqrt(_squared_distances(features, centres)[F.col("cluster")])
+    else:
+        raise ValueRankError(f"k-means has not settled after {MAX_PASSES} passes.")
+    *_, best = min(settled, key=lambda outcome: outcome[:2])
+    to_centres = _distance_columns(features, best.centres)
+    cluster = F.array_position(to_centres, F.array_min(to_centres)).cast("int") - 1
+    distance = F.sqrt(_distance_columns(features, best.means)[F.col("cluster")])
     return points.withColumn("cluster", cluster).withColumn("distance", distance)
 
 
-def _sample(points: DataFrame, key: str, features: Sequence[str], seed: int) -> np.ndarray:
-    """About ``_SAMPLE_ROWS`` points, chosen and ordered by the hash of their key; the origin if there are none."""
-    draw = F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
-    chosen = points.where(draw <= _SAMPLE_ROWS / max(points.count(), 1)).select(draw, *features).collect()
-    return np.array([row[1:] for row in sorted(chosen)] or [[0.0] * len(features)])
-
-
-def _measure_clusters(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, earlier: np.ndarray | None
-) -> tuple[dict[int, list[float]], float]:
-    """The mean of the points nearest each centre, and the share whose cluster differs under the earlier centres."""
-    cluster = _nearest(features, centres)
-    has_moved = F.lit(True) if earlier is None else cluster != _nearest(features, earlier)
-    clusters = (
-        points.groupBy(cluster.alias("cluster"))
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if(has_moved).alias("moved"),
-            F.array(*map(F.avg, features)).alias("mean"),
-        )
-        .collect()
-    )
-    moved, total = sum(row.moved for row in clusters), sum(row.size for row in clusters)
-    return {row.cluster: row.mean for row in clusters}, moved / max(total, 1)
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
+def _seed_centres(vectors: DataFrame, count: int, dimensions: int) -> np.ndarray:
+    """k-means++: each next centre is drawn from all points, in proportion to squared distance from those so far.
+
+    That draw is the point with the largest such distance over an exponential variate of its own.
+    """
+    centres = np.zeros((RUNS, count, dimensions))
+    for index in range(count):
+
+        def best_of_batches(batches: Iterator[pa.RecordBatch], so_far=centres[:, :index]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points, variates = _matrix(batch, "point"), _matrix(batch, "variates").T
+                gaps = [_squared_distances(points, own).min(axis=0) for own in so_far] if so_far.size else 1
+                bids = gaps / variates
+                winners = list(points[bids.argmax(axis=1)])
+                yield pa.record_batch({"run": np.arange(len(bids)), "bid": bids.max(axis=1), "point": winners})
+
+        uniforms = (F.xxhash64("hash", F.lit(index), F.lit(run)) / 2.0**64 + 0.5 for run in range(RUNS))
+        drawn = vectors.select("point", F.array(*(-F.log(uniform) for uniform in uniforms)).alias("variates"))
+        bids = drawn.mapInArrow(best_of_batches, "run bigint, bid double, point array<double>")
+        for run, best in bids.groupBy("run").agg(F.max(F.struct("bid", "point"))).collect():
+            centres[run, index] = best.point
+    return centres
+
+
+def _advance(vectors: DataFrame, runs: Sequence[_Run]) -> Iterator[tuple[_Run, float, bool]]:
+    """One pass of Lloyd's algorithm for all runs. Per run: its next state, its present cost, and if it has settled."""
+    count, dimensions = runs[0].means.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(runs), 4 + dimensions, count))
+        for batch in batches:
+            points = _matrix(batch, "point")
+            for number, run in enumerate(runs):
+                to_means = _squared_distances(points, run.means)
+                present, nearest = _squared_distances(points, run.centres).argmin(axis=0), to_means.argmin(axis=0)
+                cost = to_means[present, np.arange(len(points))]
+                terms = None, present != nearest, cost, cost - to_means.min(axis=0), *points.T
+                totals[number] += [np.bincount(nearest, term, count) for term in terms]
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    totals = np.zeros((len(runs), 4 + dimensions, count))
+    cells = vectors.select("point").mapInArrow(add_up, "cell bigint, total double")
+    for cell, total in cells.groupBy("cell").sum("total").collect():
+        totals.flat[cell] = total
+    for run, (sizes, moves, cost, saving, *sums) in zip(runs, totals, strict=True):
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), run.means.T).T
+        has_few_moves = moves.sum() <= _SETTLED_MOVES * sizes.sum()
+        is_settled = round(saving.sum(), 12) == 0 or (has_few_moves and saving.sum() <= _SETTLED_SAVING * cost.sum())
+        yield _Run(run.means, means, np.count_nonzero(sizes == 0)), cost.sum(), is_settled
+
+
+def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch[name].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(np.square(points[:, axis] - centres[:, axis, None]) for axis in range(points.shape[1]))
+
+
+def _distance_columns(features: Sequence[str], centres: np.ndarray) -> Column:
     def to_centre(centre: Column) -> Column:
         return sum(F.pow(F.col(name) - centre[axis], 2) for axis, name in enumerate(features))
 
     return F.array(*(to_centre(number_array(centre)) for centre in centres))
-
-
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(features, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
-
-
-def _farthest_point(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[float] | None:
-    """The point farthest from every centre; None if all points lie on one."""
-    gap = F.array_min(_squared_distances(features, centres))
-    farthest = points.where(gap > _SAME_PLACE).agg(F.max(F.array(gap, *features))).first()[0]
-    return farthest and farthest[1:]
-
-
-def _best_start(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The tightest of several converged runs on the sample, each started as in k-means++."""
-
-    def squared_to(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.square(sample - centre).sum(axis=1) for centre in centres])
-
-    def run() -> np.ndarray:
-        centres = sample[random.integers(len(sample), size=count)]
-        for index in range(1, count):
-            gaps = squared_to(centres[:index]).min(axis=0)
-            if gaps.any():
-                centres[index] = random.choice(sample, p=gaps / gaps.sum())
-        nearest = np.full(len(sample), -1)
-        for _ in range(_MAX_PASSES):
-            earlier, nearest = nearest, squared_to(centres).argmin(axis=0)
-            if np.array_equal(earlier, nearest):
-                break
-            for index in np.unique(nearest):
-                centres[index] = sample[nearest == index].mean(axis=0)
-        return centres
-
-    runs = (run() for _ in range(_SAMPLE_RESTARTS))
-    return min(runs, key=lambda centres: squared_to(centres).min(axis=0).sum())
