@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, sql_rows, tuples
+from tests.support import frame, model, price, score, sql_rows, tuples, write_folder
 from valuerank.learning import adjustment, capability, fair_price, missing_scores, price_cuts, segments
 from valuerank.operators.moments import measure_moments
 from valuerank.operators.statistics import pearson
 from valuerank.plans.history import dated_by
+from valuerank.plans.sensitivity import composite_value_index
 from valuerank.scratch import materialize
 from valuerank.sources.tables import read_tables
 
@@ -129,12 +130,46 @@ def test_segments_are_tight_ordered_by_cost_and_repeatable(spark, cluster_like,
     pd.testing.assert_frame_equal(by_model(segments.model_segments(cluster_like, data_dir)), found)
 
 
-def test_rare_models_get_segments_even_if_the_sample_misses_them(spark):
+def test_rare_models_get_segments_of_their_own(spark):
     rated = frame(spark, RATED, [(f"m{number}", max(5 - number, 1), 50, 10, 8) for number in range(50_000)])
     sizes = segments.segment_models(rated).groupBy("segment").count()
     assert sorted(tuples(sizes)) == [(1, 49_996), (2, 1), (3, 1), (4, 1), (5, 1)]
 
 
+@pytest.mark.parametrize("first_outlier", [0, 70_001])
+def test_ten_outliers_among_many_spread_models_form_a_segment(spark, first_outlier):
+    spread = np.random.default_rng(0).uniform(size=(100_000, 3)).tolist()
+    outliers = range(first_outlier, first_outlier + 10)
+    rows = [
+        (f"m{number}", np.expm1(cost), quality, np.exp(speed), 2**33 if number in outliers else 8192)
+        for number, (cost, quality, speed) in enumerate(spread)
+    ]
+    assert segments.segment_models(frame(spark, RATED, rows)).groupBy("segment").count().where("count = 10").count() == 1
+
+
+@pytest.fixture(scope="module")
+def noisy_constant_dir(tmp_path_factory):
+    """Every score is 45.3, but the mean of three of them differs from that in its last digit."""
+    names = [f"m{number}" for number in range(12)]
+    days = [date(2024, 1, day) for day in (1, 2, 3)]
+    scores = [score(name, "GPQA", 45.3, day) for number, name in enumerate(names) for day in days[: 1 + number % 3 // 2 * 2]]
+    prices = [price(name, 1 + number % 2 * 8, 1 + number % 2 * 8) for number, name in enumerate(names)]
+    return write_folder(tmp_path_factory.mktemp("noise"), models=map(model, names), benchmarks=scores, pricing=prices)
+
+
+def test_rounding_noise_is_not_scaled_up_into_a_feature(spark, noisy_constant_dir):
+    np.testing.assert_allclose(by_model(fair_price.fair_price_regression(spark, noisy_constant_dir))["fair_cost"], 3)
+    assert set(by_model(composite_value_index(spark, noisy_constant_dir))["quality_norm"]) == {0.5}
+    assert set(by_model(segments.model_segments(spark, noisy_constant_dir))["segment"]) == {1, 2}
+
+
+def test_a_benchmark_that_is_constant_but_for_noise_has_no_weight(spark, noisy_constant_dir):
+    constant = read_tables(spark, noisy_constant_dir).benchmarks
+    others = F.explode(F.lit(["MMLU", "HumanEval", "MATH"]))
+    varying = constant.withColumn("benchmark_name", others).withColumn("score", F.length("model_id") * 10.0)
+    np.testing.assert_allclose(by_model(capability.index_capability(constant.union(varying)))["explained_share"], 1)
+
+
 def test_missing_scores_are_predicted_far_better_than_by_the_mean(spark, sample_dir):
     found = missing_scores.missing_score_prediction(spark, sample_dir).toPandas()
     wide, observed = found.pivot(index="model_id", columns="benchmark_name"), cells(sample_dir)

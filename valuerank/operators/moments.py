@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valuerank.functions.numbers import comparable
+
 
 class Moments(NamedTuple):
     """Sample moments. A constant column has scale 0: it standardizes to 0 and correlates with nothing."""
@@ -33,8 +35,8 @@ class Moments(NamedTuple):
 def measure_moments(rows: DataFrame, names: Sequence[str]) -> Moments:
     """The moments of columns without nulls. With fewer than two rows, every column counts as constant."""
     covariances = F.array(*(F.array(*(F.covar_samp(*sorted((a, b))) for b in names)) for a in names))
-    # Merging partial variances leaves rounding noise, so a constant column is recognized by its range.
-    ranges = F.array(*(F.max(name) - F.min(name) for name in names))
+    # Computed values and their variances carry rounding noise, so a constant column is known by its rounded range.
+    ranges = F.array(*(comparable(F.max(name) - F.min(name)) for name in names))
     measured = rows.agg(F.array(*map(F.avg, names)), covariances, ranges).first()
     means, covariance, widths = (np.nan_to_num(np.array(part, dtype=float)) for part in measured)
     scales = np.divide(1, np.sqrt(covariance.diagonal()), out=np.zeros(len(names)), where=widths > 0)

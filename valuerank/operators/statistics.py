@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuerank.functions.numbers import nan_to_null
+from valuerank.functions.numbers import comparable, nan_to_null
 from valuerank.operators.joins import lookup
 from valuerank.operators.ranking import value_distribution, with_average_rank
 from valuerank.scratch import materialize
@@ -49,10 +49,13 @@ def with_cap(rows: DataFrame, value: str, name: str, percentile: float = 90, cap
     return rows.withColumn(name, F.when(known > cap, cap).otherwise(known))
 
 
-def with_minmax(rows: DataFrame, scaled: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def with_minmax(
+    rows: DataFrame, scaled: Mapping[str, str], by: Sequence[str] = (), computed: bool = False
+) -> DataFrame:
     """Add each ``scaled`` name as its source column mapped onto 0 to 1 within the group.
 
-    A constant column gives 0.5 on every row of its group, including rows where it is null.
+    A constant column gives 0.5 on every row of its group, including rows where it is null. If the sources are
+    ``computed`` numbers, those that differ only by rounding noise count as constant.
     """
     extremes = {
         f"_{name}_{end}": pick(nan_to_null(source))
@@ -68,7 +71,8 @@ def with_minmax(rows: DataFrame, scaled: Mapping[str, str], by: Sequence[str] =
     for name, source in scaled.items():
         low, high = F.col(f"_{name}_low"), F.col(f"_{name}_high")
         share = F.try_divide(nan_to_null(source) - low, high - low)
-        rows = rows.withColumn(name, F.when(low == high, 0.5).otherwise(share))
+        is_constant = comparable(low) == comparable(high) if computed else low == high
+        rows = rows.withColumn(name, F.when(is_constant, 0.5).otherwise(share))
     return rows.drop(*extremes)
 
 

@@ -77,7 +77,7 @@ def rank_by_composite(rated: DataFrame, cap_percentile: float = 90) -> DataFrame
         paid = with_cap(paid, name, name, cap_percentile)
     parts = {"quality_norm": SCORE, "value_norm": VALUE, "speed_norm": "speed_per_dollar"}
     composite = sum(map(F.col, parts)) / len(parts)
-    scaled = with_minmax(paid, parts).select("model_id", *parts, composite.alias("composite"))
+    scaled = with_minmax(paid, parts, computed=True).select("model_id", *parts, composite.alias("composite"))
     return with_rank(scaled, comparable("composite"), "composite_rank")
 
 
