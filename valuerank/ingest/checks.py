@@ -69,6 +69,12 @@ def check_values(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(*faults))
 
 
+def broken_rule() -> Column:
+    """A feed row's ``reason`` under the name that its rule has in the audits."""
+    rule_of_reason = {reason: rule for rule, reason in _REASON_OF_RULE.items()} | {"orphan": "reference"}
+    return F.coalesce(*(F.when(F.col(REASON) == reason, rule) for reason, rule in rule_of_reason.items()))
+
+
 def known_ids(models: DataFrame) -> DataFrame:
     """The catalogue's ids, with a flag that a left join leaves null for any other."""
     return models.select("model_id", F.lit(True).alias(IS_KNOWN))
@@ -106,9 +112,9 @@ def failing(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull(REASON))
 
 
-def sound_deliveries(feed: DataFrame, table: Table) -> DataFrame:
-    """The feed rows whose own values pass, as ``feed_id`` and the table's typed columns."""
-    sound = passing(check_values(feed, table)).select("feed_id", *table.columns)
+def sound_deliveries(feed: DataFrame, table: Table, *carried: str) -> DataFrame:
+    """The feed rows whose own values pass, as ``feed_id``, the table's typed columns and any ``carried`` ones."""
+    sound = passing(check_values(feed, table)).select("feed_id", *table.columns, *carried)
     return sound.withColumn(table.date_column, F.col(table.date_column).try_cast("date"))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from valuerank.ingest.checks import check_rows, winning_deliveries
 from valuerank.ingest.quarantine import set_deliveries_aside
 from valuerank.operators.ranking import with_row_number
-from valuerank.operators.selection import union_all
 from valuerank.schema import BENCHMARKS, MODELS, PRICING, Table
 from valuerank.scratch import materialize
 from valuerank.session import concurrently
@@ -24,8 +23,8 @@ def merge_feed(feed: DataFrame, table: Table, draft: Draft) -> DataFrame:
     """Let the last valid delivery of each key set its values, and quarantine the invalid deliveries.
 
     Nothing is deleted, stored rows keep their ids and new rows get higher ones. Returns the merged table with
-    the ``action`` taken on each row: inserted, updated or unchanged. The stored files are rewritten only if
-    a row was updated.
+    the ``action`` taken on each row: inserted, updated or unchanged. Of the stored files, only those that
+    hold an updated row are rewritten.
     """
     stored, models = draft.read(table.name), draft.read(MODELS.name)
     changes, _ = concurrently(
@@ -37,17 +36,16 @@ def merge_feed(feed: DataFrame, table: Table, draft: Draft) -> DataFrame:
     if table.is_fact:
         inserted = with_row_number(inserted.drop("id"), [], "id", after=highest_id(stored))
     identity = ["id"] if table.is_fact else list(table.key)
-    unchanged = stored.join(updated, identity, "left_anti").withColumn("action", F.lit("unchanged"))
-    merged = union_all([updated, inserted, unchanged])
+    changed = updated.unionByName(inserted)
 
     actions = dict(changes.groupBy("action").count().collect())
     if "updated" in actions:
-        draft.replace(table.name, merged.select(table.stored_columns))
-    elif "inserted" in actions:
-        draft.append(table.name, inserted.select(table.stored_columns))
-    draft.publish()
+        draft.remove(table.name, updated.select(identity))
+    if actions:
+        draft.append(table.name, changed.select(table.stored_columns))
+    merged = draft.publish().read(table.name).join(changed.select(*identity, "action"), identity, "left")
     logger.info("Merged %s into %s: %s", table.feed_name, table.name, actions)
-    return merged
+    return merged.fillna({"action": "unchanged"}).select(changes.columns)
 
 
 def mark_current_prices(pricing: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from valuerank.ingest.checks import REASON, failing
 from valuerank.schema import Table
-from valuerank.sources.store import Draft
+from valuerank.scratch import materialize
+from valuerank.sources.store import Draft, Version
 
 
 def feed_quarantine(table: Table) -> str:
@@ -17,6 +19,13 @@ def line_quarantine(table: Table) -> str:
     return f"{table.lines_name}_quarantine"
 
 
+def quarantined_deliveries(version: Version, table: Table) -> DataFrame:
+    """The refused rows of a table's feeds; none if no feed has been merged yet."""
+    if feed_quarantine(table) in version:
+        return version.read(feed_quarantine(table))
+    return version.spark.createDataFrame([], f"{table.feed_schema}, {REASON} string")
+
+
 def set_deliveries_aside(draft: Draft, table: Table, checked: DataFrame) -> None:
     """Quarantine the refused rows of a feed. A ``feed_id`` is held once, however often it comes."""
     _renew(draft, feed_quarantine(table), failing(checked).distinct(), judged=checked.select("feed_id").distinct())
@@ -31,5 +40,7 @@ def set_lines_aside(draft: Draft, table: Table, checked: DataFrame) -> None:
 def _renew(draft: Draft, name: str, refused: DataFrame, judged: DataFrame) -> None:
     """The new verdict replaces the old, so a row is released once it comes again and passes."""
     if name in draft:
-        refused = refused.unionByName(draft.read(name).join(judged, judged.columns, "left_anti"))
-    draft.replace(name, refused)
+        judged, leading = materialize(judged), F.col(judged.columns[0])
+        lowest, highest = judged.agg(F.min(leading), F.max(leading)).first()
+        draft.remove(name, judged, within=leading.between(F.lit(lowest), F.lit(highest)))
+    draft.append(name, refused)
