@@ -1,25 +1,26 @@
 """Keeping the per-model summary current as batches of scores and prices arrive.
 
 Besides the summary, the store holds the surviving score of every key and the current price of every model,
-each with the ``feed_id`` that set it. A batch writes its own rows and recomputes only the models it touches.
+each with the ``feed_id`` that set it. A batch writes its own rows and reads only those of the models it touches.
 The highest ``feed_id`` always wins, so neither the order nor the boundaries of batches matter.
 """
 
 from __future__ import annotations
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuerank.functions.columns import content_digest
 from valuerank.functions.dates import utc_day
 from valuerank.functions.market import blended_cost
 from valuerank.ingest.checks import of_known_models, sound_deliveries
 from valuerank.operators.selection import newest_per_key, union_all
 from valuerank.plans.metrics import COST, SCORE, VALUE, mean_scores, with_value
-from valuerank.schema import BENCHMARKS, PRICING
-from valuerank.session import concurrently
+from valuerank.schema import BENCHMARKS, PRICING, Table
+from valuerank.scratch import materialize
+from valuerank.session import concurrently, for_each
 from valuerank.sources.store import Draft, Store, Version
 from valuerank.sources.tables import Tables, read_table, read_tables, scratch_store
 
@@ -53,8 +54,8 @@ def update_summary(scores: DataFrame, prices: DataFrame, draft: Draft) -> None:
     """Fold a batch's winning scores and prices into the draft's summary."""
     written = concurrently(
         draft.spark,
-        lambda: draft.upsert(_SCORES, scores.select(_SCORE_COLUMNS), BENCHMARKS.key, ["feed_id"]),
-        lambda: draft.upsert(_PRICES, prices, ["model_id"], PRICE_ORDER),
+        lambda: draft.upsert(_SCORES, scores.select(_SCORE_COLUMNS), BENCHMARKS.key, ["feed_id"], "model_id"),
+        lambda: draft.upsert(_PRICES, prices, ["model_id"], PRICE_ORDER, "model_id"),
     )
     touched = union_all(rows.select("model_id") for rows in written).distinct() if SUMMARY in draft else None
     figures = mean_scores(draft.read(_SCORES, touched)).join(draft.read(_PRICES, touched), "model_id")
@@ -77,23 +78,43 @@ def apply_batch(name: str, scores: DataFrame, prices: DataFrame, store: Store) -
     draft.publish()
 
 
-def catch_up_by_year(tables: Tables, score_feed: DataFrame, price_feed: DataFrame, store: Store) -> None:
+def catch_up_by_year(
+    tables: Tables, score_feed: DataFrame, price_feed: DataFrame, store: Store, tables_version: str = ""
+) -> None:
     """Start from the stored tables, then apply the feeds in one batch per UTC year of arrival.
 
-    A batch is named after its year and size, so a rerun resumes after a stop and revisits a year that grew. The
-    stored tables are taken once; after they have been reloaded, the summary needs a new store.
+    A batch is named after its year and content, so a rerun resumes after a stop and revisits a year that changed.
+    If ``tables_version`` is not the one that the summary started from, it is built anew.
     """
+    _start_from(tables, f"stored tables {tables_version}".strip(), store)
+    year = F.year(utc_day("received_at")).alias("year")
+    feeds = {BENCHMARKS: score_feed.select("*", year), PRICING: price_feed.select("*", year)}
+    arrivals = union_all(feeds[table].select("year", "feed_id", F.lit(table.name).alias("feed")) for table in feeds)
+    contents = sorted(arrivals.groupBy("year").agg(content_digest("feed", "feed_id")).collect())
+    applied = store.latest().marks["applied_batches"]
+    pending = {year: name for year, digest in contents if (name := f"{year} ({digest})") not in applied}
+    if not pending:
+        return
+
+    def split(table: Table) -> DataFrame:
+        return materialize(sound_deliveries(feeds[table].where(F.col("year").isin(*pending)), table, "year"), "year")
+
+    by_year = for_each(store.spark, feeds, split)
+    for year, name in pending.items():
+        scores, prices = (rows.where(F.col("year") == year) for rows in by_year.values())
+        apply_batch(name, *winners(scores, prices, tables.models), store)
+
+
+def _start_from(tables: Tables, name: str, store: Store) -> None:
+    draft = store.draft()
+    if name in draft.marks.get("applied_batches", ()):
+        return
+    draft.clear()
+    draft.marks["applied_batches"] = [name]
     undelivered = {"feed_id": F.lit(_BEFORE_ANY_DELIVERY)}
-    stored_prices = newest_prices(tables.pricing.withColumns(undelivered))
-    apply_batch("stored tables", tables.benchmarks.withColumns(undelivered), stored_prices, store)
-
-    arrivals = score_feed.select("received_at").union(price_feed.select("received_at"))
-    for year, size in sorted(arrivals.groupBy(F.year(utc_day("received_at"))).count().collect()):
-        start, end = datetime(year, 1, 1, tzinfo=UTC), datetime.max.replace(year=year, tzinfo=UTC)
-        in_year = F.col("received_at").between(start, end)
-        scores = sound_deliveries(score_feed.where(in_year), BENCHMARKS)
-        prices = sound_deliveries(price_feed.where(in_year), PRICING)
-        apply_batch(f"{year} ({size} rows)", *winners(scores, prices, tables.models), store)
+    scores, prices = tables.benchmarks.withColumns(undelivered), tables.pricing.withColumns(undelivered)
+    update_summary(scores, newest_prices(prices), draft)
+    draft.publish()
 
 
 def incremental_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
