@@ -130,3 +130,20 @@ def test_late_prices_revise_and_withdraw_an_alert(inbox):
         alerts = version.read(prices.ALERTS).select("effective_date", "status", "pct_change")
         assert tuples(alerts) == [(march, *expected)]
     assert prices.standing_alerts(version).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["stream_weekly_category_scores", "stream_latest_pricing", "stream_benchmark_leaders"])
+def test_a_row_that_came_before_its_model_counts_once_the_model_is_known(inbox, name):
+    (start, (table,), read), catalogue = STREAMS[name], inbox.models
+    row = delivery(1, score("e1", "MATH", 5) if table is BENCHMARKS else price("e1", 1, 1))
+    for inbox.models, expected in ((catalogue.where("model_id <> 'e1'"), []), (catalogue, [1]), (catalogue, [1])):
+        inbox.deliver(table, [row])
+        assert [found.get("score_count", 1) for found in records(read(inbox.run(start, [table])))] == expected
+
+
+def test_a_streamed_orphan_leaves_the_quarantine_when_it_comes_again_and_passes(inbox):
+    catalogue = inbox.models
+    for inbox.models, expected in ((catalogue.where("model_id <> 'e1'"), [0, 1]), (catalogue, [1, 0])):
+        inbox.deliver(BENCHMARKS, [delivery(1, score("e1", "MATH", 5))])
+        version = inbox.run(scores.start_score_ingest, [BENCHMARKS])
+        assert [version.read(name).count() for name in (scores.SCORES, feed_quarantine(BENCHMARKS))] == expected

@@ -10,11 +10,12 @@ from valuerank.functions.market import price_tier
 from valuerank.functions.numbers import comparable, pct_change
 from valuerank.ingest.checks import of_known_models, sound_deliveries, winning_deliveries
 from valuerank.ingest.incremental import PRICE_ORDER, newest_prices
+from valuerank.operators.selection import newest_per_key
 from valuerank.plans.metrics import COST, is_paid
 from valuerank.plans.prices import price_moves
 from valuerank.schema import PRICING
 from valuerank.sources.store import Draft, Store, Version
-from valuerank.streaming.runner import Catalogue, catch_up, start_stream
+from valuerank.streaming.runner import Catalogue, catch_up, keeping_orphans, start_stream
 
 CURRENT_PRICES = "current_prices"
 PRICES = "prices"
@@ -30,9 +31,10 @@ def start_latest_pricing(
 ) -> StreamingQuery:
     """Keep ``current_prices``. The stream's state is one price per model, and a batch writes only its models."""
 
+    @keeping_orphans
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
-        tiered = of_known_models(batch, models).withColumn("price_tier", price_tier(COST))
-        draft.upsert(CURRENT_PRICES, tiered, ["model_id"], PRICE_ORDER)
+        newest = of_known_models(newest_per_key(batch, ["model_id"], PRICE_ORDER), models)
+        draft.upsert(CURRENT_PRICES, newest.withColumn("price_tier", price_tier(COST)), ["model_id"], PRICE_ORDER)
 
     return start_stream(newest_prices(sound_deliveries(price_feed, PRICING)), catalogue, store, apply, every)
 
@@ -48,10 +50,10 @@ def start_price_cut_alerts(
 
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         winners = winning_deliveries(batch, PRICING, models).drop("source_url", "currency")
-        touched = draft.upsert(PRICES, winners, PRICING.key, ["feed_id"]).select("model_id").distinct()
+        touched = draft.upsert(PRICES, winners, PRICING.key, ["feed_id"], "model_id").select("model_id").distinct()
         due = _steep_cuts(draft.read(PRICES, touched))
         standing = standing_alerts(draft, touched) if ALERTS in draft else due.limit(0)
-        draft.upsert(ALERTS, _alert_changes(standing, due), PRICING.key)
+        draft.upsert(ALERTS, _alert_changes(standing, due), PRICING.key, clustered_by="model_id")
 
     return start_stream(price_feed, catalogue, store, apply, every)
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from valuerank.errors import ValueRankError
+from valuerank.operators.joins import lookup
 from valuerank.schema import Table
+from valuerank.scratch import Workspace
 from valuerank.sources.files import Location
 from valuerank.sources.store import Draft, Store, Version
 from valuerank.sources.tables import read_table, scratch_store, table_path
@@ -19,6 +21,11 @@ from valuerank.sources.tables import read_table, scratch_store, table_path
 # Gives the models as they are now. It is asked for every batch, so a running stream sees new models.
 Catalogue = Callable[[], DataFrame]
 
+# Takes a batch, the models and the draft into which the batch's effects go.
+Apply = Callable[[DataFrame, DataFrame, Draft], None]
+
+WAITING = "waiting_for_model"
+
 
 def read_feed_stream(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
@@ -36,7 +43,7 @@ def start_stream(
     rows: DataFrame,
     catalogue: Catalogue,
     store: Store,
-    apply: Callable[[DataFrame, DataFrame, Draft], None],
+    apply: Apply,
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish one version of the store per batch: ``every`` so often, or until the stream has caught up.
@@ -63,6 +70,29 @@ def start_stream(
     return writer.option("checkpointLocation", str(store.location / "_stream")).start()
 
 
+def keeping_orphans(apply: Apply) -> Apply:
+    """Store the rows of unknown models, and add them to the first batch after their model has appeared.
+
+    A stream with state needs this, because it has seen such a row and will not pass it on when it is sent again.
+    """
+
+    def apply_with_orphans(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
+        with Workspace(draft.spark) as space:
+            ids, batch = models.select("model_id"), space.save(batch)
+            orphans = lookup(batch, ids, ["model_id"], "left_anti")
+            if WAITING in draft:
+                waiting = draft.read(WAITING)
+                arrived = space.save(waiting.select("model_id").distinct().join(ids, "model_id", "left_semi"))
+                if not arrived.isEmpty():
+                    batch = batch.unionByName(lookup(waiting, arrived, ["model_id"], "left_semi"))
+                    draft.remove(WAITING, arrived)
+            if not orphans.isEmpty():
+                draft.append(WAITING, orphans)
+            apply(batch, models, draft)
+
+    return apply_with_orphans
+
+
 def catch_up(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: Table) -> Version:
     """Run a stream over the present content of the tables' feeds into a scratch store."""
     store = scratch_store(spark)

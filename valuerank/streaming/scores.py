@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from valuerank.functions.columns import any_of
-from valuerank.ingest.checks import check_rows, failing, sound_deliveries, winning_deliveries
+from valuerank.ingest.checks import check_rows, sound_deliveries, winning_deliveries
 from valuerank.ingest.incremental import newest_scores, read_summary, update_summary, winners
-from valuerank.ingest.quarantine import feed_quarantine
+from valuerank.ingest.quarantine import set_deliveries_aside
 from valuerank.plans.prices import with_provider
 from valuerank.schema import BENCHMARKS, PRICING
 from valuerank.sources.store import Draft, Store
-from valuerank.streaming.runner import Catalogue, catch_up, start_stream
+from valuerank.streaming.runner import Catalogue, catch_up, keeping_orphans, start_stream
 
 SCORES = "scores"
 LEADERS = "benchmark_leaders"
@@ -22,13 +22,12 @@ LEADERS = "benchmark_leaders"
 def start_score_ingest(
     score_feed: DataFrame, catalogue: Catalogue, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert valid scores into ``scores`` and quarantine the others. The table itself is the only state."""
+    """Upsert valid scores into ``scores`` and quarantine the others until they come again and pass."""
     columns = [*BENCHMARKS.key, *BENCHMARKS.value_columns, "feed_id"]
 
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         draft.upsert(SCORES, winning_deliveries(batch, BENCHMARKS, models).select(columns), BENCHMARKS.key, ["feed_id"])
-        refused = failing(check_rows(batch, BENCHMARKS, models)).distinct()
-        draft.upsert(feed_quarantine(BENCHMARKS), refused, ["feed_id"])
+        set_deliveries_aside(draft, BENCHMARKS, check_rows(batch, BENCHMARKS, models))
 
     return start_stream(score_feed, catalogue, store, apply, every)
 
@@ -43,8 +42,10 @@ def start_benchmark_leaders(
     """
     columns = ["benchmark_name", "model_id", "recorded_date", "provider", "score"]
 
+    @keeping_orphans
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
-        changed = draft.upsert(SCORES, with_provider(batch, models), BENCHMARKS.key, ["feed_id"]).select(columns)
+        standing = with_provider(newest_scores(batch), models)
+        changed = draft.upsert(SCORES, standing, BENCHMARKS.key, ["feed_id"]).select(columns)
         leaders = draft.read(LEADERS) if LEADERS in draft else changed.limit(0)
         contenders = changed.unionByName(leaders.join(changed, list(BENCHMARKS.key), "left_anti"))
         best = _best_scores(contenders)

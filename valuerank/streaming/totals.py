@@ -14,7 +14,7 @@ from valuerank.ingest.checks import IS_KNOWN, REASON, check_values, known_ids, s
 from valuerank.plans.prices import with_provider
 from valuerank.schema import BENCHMARKS
 from valuerank.sources.store import Draft, Store, Version
-from valuerank.streaming.runner import Catalogue, catch_up, start_stream
+from valuerank.streaming.runner import Catalogue, catch_up, keeping_orphans, start_stream
 
 WEEKS = "weekly_category_totals"
 WINDOWS = "feed_health_totals"
@@ -34,6 +34,7 @@ def start_weekly_category_scores(
         "score",
     )
 
+    @keeping_orphans
     def apply(batch: DataFrame, models: DataFrame, draft: Draft) -> None:
         per_model = batch.groupBy("model_id", "week_start", "category").agg(
             F.count("*").alias("score_count"), F.sum("score").alias("total"), F.max("score").alias("best_score")
@@ -84,14 +85,14 @@ def _add_to_totals(
     key: Sequence[str],
     combiners: Mapping[str, Callable[[str], Column]],
 ) -> None:
-    """Combine partial totals with the stored ones, writing only the keys that they touch."""
+    """Combine partial totals with the stored ones, reading and writing only the keys that they touch."""
 
     def combined(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*key).agg(*(combine(total).alias(total) for total, combine in combiners.items()))
 
     added = combined(additions)
     if name not in draft:
-        draft.upsert(name, added, key)
+        draft.upsert(name, added, key, clustered_by=key[0])
         return
     added.persist()
     try:
