@@ -10,7 +10,14 @@ from valuerank.ingest.quarantine import line_quarantine
 from valuerank.schema import BENCHMARKS, LINES_SCHEMA, MODELS, PRICING, TABLES
 from valuerank.sources.csv import parse_by_position, read_csv, read_lines, read_records, write_csv
 from valuerank.sources.store import Draft
-from valuerank.sources.tables import Tables, read_delivered_lines, read_tables, scratch_copy, scratch_store
+from valuerank.sources.tables import (
+    Tables,
+    adopt_tables,
+    read_delivered_lines,
+    read_tables,
+    scratch_copy,
+    scratch_store,
+)
 
 CLEAN = {
     "models": ["m,A,Name,1,2024-01-01,1,0.1"],
@@ -199,3 +206,9 @@ def test_frames_are_appended_whole_or_not_at_all(spark, odd_dir):
     assert append.append_frame(prices, PRICING, store.draft(), prices.columns) == 1
     stored = store.latest().read("pricing").where("model_id = 'e6'").drop("id")
     assert tuples(stored) == [("e6", 1e-7, 2, "USD", JAN, "u")]
+
+
+def test_a_file_can_be_appended_again_after_the_tables_were_adopted_anew(spark, odd_dir):
+    store, lines = scratch_store(spark), frame(spark, LINES_SCHEMA, lines_of(file=["header", "e1,MATH,1,u,2020-01-01"]))
+    for _ in range(2):
+        assert append.append_lines(lines, BENCHMARKS, adopt_tables(store, odd_dir).draft()).count() == 1

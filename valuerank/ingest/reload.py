@@ -23,7 +23,6 @@ from valuerank.ingest.quarantine import set_deliveries_aside, set_lines_aside
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
 from valuerank.schema import FACT_TABLES, MODELS, TABLES, Table
-from valuerank.scratch import materialize
 from valuerank.session import concurrently, for_each
 from valuerank.sources.csv import parse_by_position
 from valuerank.sources.store import Draft
@@ -64,19 +63,25 @@ class LoadReport:
 def reload_all_or_nothing(records: Tables, draft: Draft) -> LoadReport:
     """Replace the tables with the CSV records if every one of them is sound; otherwise publish nothing.
 
-    Each file is parsed once, and ids follow the order in which the records are read.
+    Each record is parsed and written once, into the draft, and checked there. Ids rise from 1, with gaps, in the
+    order in which the records are read.
     """
 
     def stage(table: Table) -> DataFrame:
-        checked = check_values(records.of(table), table).select(*table.columns, REASON)
-        return _with_ids(checked, table) if table.is_fact else materialize(checked)
+        checked = check_values(records.of(table), table)
+        if table.is_fact:
+            first_line = checked.agg(F.min("line_id")).first()[0] or 0
+            checked = checked.withColumn("id", F.col("line_id") - first_line + 1)
+        draft.replace(table.name, checked.select(*table.stored_columns, REASON))
+        return draft.read(table.name)
 
+    draft.clear()
     staged = for_each(draft.spark, TABLES, stage)
     outcomes = for_each(draft.spark, TABLES, lambda table: _count_outcomes(staged[table], table, staged[MODELS]))
     report = LoadReport({table.name: counts for table, counts in outcomes.items()})
     if report.loaded:
-        draft.clear()
-        for_each(draft.spark, TABLES, lambda table: _replace(draft, table, staged[table]))
+        for table in TABLES:
+            draft.keep_columns(table.name, table.stored_columns)
         draft.publish()
     return report
 
