@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support import frame, model, price, score, sql_rows, tuples, write_folder
-from valuerank.operators.resampling import Draws, Resampler
+from valuerank.operators.resampling import Draws, Resampler, poisson_weights
 from valuerank.plans import stability
 from valuerank.plans.stability import ValueBootstrap, summarize_correlations
 from valuerank.publish.evaluation import bootstrap_report
@@ -50,9 +50,16 @@ def test_blocks_draw_exactly_the_table_size_between_them(total):
     assert weights.sum(axis=1).tolist() == [total] * 3
 
 
-@pytest.mark.parametrize("poisson", [False, True])
-def test_a_block_gets_a_varying_share_of_the_draws(poisson):
-    draws = Draws(6400, seed=0, poisson=poisson)
+def test_poisson_weights_are_independent_between_rows_and_replicates():
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 3000)
+    weights = np.array([poisson_weights(hashes, replicate) for replicate in range(1, 3001)])
+    shares = np.bincount(weights.ravel())[:4] / weights.size
+    assert shares == pytest.approx([1 / math.e / math.factorial(weight) for weight in range(4)], abs=0.001)
+    assert [weights.sum(axis).var() for axis in (0, 1)] == pytest.approx([3000, 3000], rel=0.1)
+
+
+def test_a_block_gets_a_varying_share_of_the_draws():
+    draws = Draws(6400, seed=0)
     shares = np.array([weights.sum() for weights in draws.weights(5, range(1, 4001))])
     assert shares.mean() == pytest.approx(draws.block_rows, rel=0.01)
     assert shares.var() == pytest.approx(draws.block_rows, rel=0.1)

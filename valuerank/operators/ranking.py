@@ -72,12 +72,38 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, a
 
     With an empty ``order`` the rows are numbered as they lie, which saves the sort.
     """
+    return numbered_and_counted(rows, order, name, after)[0]
+
+
+def numbered_and_counted(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+) -> tuple[DataFrame, int]:
+    """The result of ``with_row_number``, and how many rows it has."""
     ordered = rows.orderBy(*order) if order else rows
     # Within a partition these ids count up from the partition's number times 2 ** 33.
     place_in_slice = F.monotonically_increasing_id() % 2**33 + 1
     placed = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), name: place_in_slice}))
+    sizes = _slice_sizes(placed, F.lit(1))
     number = F.col(_ROWS_BEFORE) + F.col(name) + after
-    return _with_table_offsets(placed, F.lit(1)).select(*rows.columns, number.alias(name))
+    return _with_table_offsets(placed, sizes).select(*rows.columns, number.alias(name)), sum(sizes)
+
+
+def with_rank_and_position(
+    rows: DataFrame, value: Column, name: str, by: Sequence[str] = (), *, groups: Sequence[Column] = (), ties: str
+) -> DataFrame:
+    """Add the rank of ``with_rank`` and each row's ``position`` in the whole result, from one sort.
+
+    The few groups follow each other in the order ``groups``, and ties go by the column ``ties``.
+    """
+    keyed = rows.withColumn(_KEY, nan_to_null(value))
+    placed = with_row_number(keyed, [*groups, F.desc_nulls_last(_KEY), ties], "position")
+    runs = placed.groupBy(*by, _KEY).agg(F.min("position").alias("_first_tie"), F.count("*").alias("_ties"))
+    ranked = lookup(placed, materialize(runs.where("_ties > 1")), [*by, _KEY], "left")
+    rank = F.coalesce("_first_tie", "position")
+    if by:
+        starts = placed.groupBy(*by).agg(F.min("position").alias("_first_of_group"))
+        ranked, rank = lookup(ranked, materialize(starts), by), rank - F.col("_first_of_group") + 1
+    return ranked.select(*rows.columns, rank.alias(name), "position")
 
 
 def _slice(rows: DataFrame, key: Column, by: Sequence[str], weight: Column | None = None) -> DataFrame:
@@ -88,7 +114,10 @@ def _slice(rows: DataFrame, key: Column, by: Sequence[str], weight: Column | Non
     key = nan_to_null(key.cast("double"))
     weight = F.lit(1) if weight is None else weight
     sliced = with_slice(rows.withColumn(_KEY, key), _KEY, cut_points(rows, key))
-    sliced = _with_group_offsets(sliced, weight, by) if by else _with_table_offsets(sliced, weight)
+    if by:
+        sliced = _with_group_offsets(sliced, weight, by)
+    else:
+        sliced = _with_table_offsets(sliced, _slice_sizes(sliced, weight))
     return sliced.withColumn(_LANE, F.when(F.col(ALL_TIES), row_salt(rows)))
 
 
@@ -96,10 +125,13 @@ def _within_slice(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by, SLICE, _LANE).orderBy(_KEY)
 
 
-def _with_table_offsets(sliced: DataFrame, weight: Column) -> DataFrame:
+def _slice_sizes(sliced: DataFrame, weight: Column) -> list[int]:
     """Collects one number per slice; the slices are as many as the session's tasks, not as its rows."""
     counted = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect())
-    sizes = [counted.get(index, 0) for index in range(max(counted, default=0) + 1)]
+    return [counted.get(index, 0) for index in range(max(counted, default=0) + 1)]
+
+
+def _with_table_offsets(sliced: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return sliced.withColumns(
         {
             _SLICE_ROWS: number_array(sizes, "bigint")[F.col(SLICE)],

@@ -1,8 +1,8 @@
 """Repeatable sampling with replacement from a whole table.
 
-Rows are put in a fixed order and cut into blocks. Each task works out by itself how many of a replicate's
-draws fall into its block, and makes only those. All randomness follows from the seed, the replicate and the
-block, so partitioning, row order and retried tasks change nothing, and no draw is ever shuffled.
+For exact samples, rows are put in a fixed order once and cut into blocks. Each task works out by itself how many
+of a replicate's draws fall into the blocks that it reads, and makes only those. Poisson weights need no order at
+all. Either way, partitioning, row order and retried tasks change nothing, and no draw is ever shuffled.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ import math
 import secrets
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuerank.operators.ranking import with_row_number
-from valuerank.session import parallelism, spread_groups
+from valuerank.operators.ranking import numbered_and_counted
+from valuerank.session import parallelism
 
 # The block size depends on the row count alone, so that a seed gives the same draws on any cluster.
 _MAX_BLOCK_ROWS = 32_768
@@ -27,14 +28,19 @@ _MIN_BLOCKS = 64
 
 _SPLITTING, _DRAWING = 0, 1
 
+# A Poisson(1) weight is the number of these shares of 2 ** 64 that a random 64-bit number reaches.
+_POISSON_STEPS = (np.cumsum([1 / math.e / math.factorial(weight) for weight in range(16)]) * 2.0**64).astype(np.uint64)
+
+# The increment and the multipliers of the SplitMix64 generator.
+_INCREMENT, _MULTIPLIERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 @dataclass(frozen=True)
 class Draws:
-    """How often each row comes up in ``total`` draws from ``total`` rows, or under Poisson(1) weights."""
+    """How often each row comes up in ``total`` draws from ``total`` rows."""
 
     total: int
     seed: int
-    poisson: bool = False
 
     @property
     def block_rows(self) -> int:
@@ -46,8 +52,23 @@ class Draws:
         shares = self._draws_into(block, replicates[-1])
         for replicate in replicates:
             random = np.random.default_rng([self.seed, _DRAWING, block, replicate])
-            draws = random.poisson(rows) if self.poisson else shares[replicate - 1]
-            yield np.bincount(random.integers(rows, size=draws), minlength=rows)
+            yield np.bincount(random.integers(rows, size=shares[replicate - 1]), minlength=rows)
+
+    def over_blocks(
+        self, batches: Iterator[pa.RecordBatch], replicates: range
+    ) -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+        """Each stretch of rows whose ``_index`` lies in one block, with their weights per replicate."""
+
+        def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+            for batch in batches:
+                blocks = batch["_index"].to_numpy() // self.block_rows
+                for start, end in pairwise([*np.flatnonzero(np.diff(blocks, prepend=-1)), len(batch)]):
+                    yield int(blocks[start]), batch[start:end]
+
+        for block, found in groupby(pieces(), key=lambda piece: piece[0]):
+            rows = pa.concat_batches([piece for _, piece in found])
+            places = rows["_index"].to_numpy() % self.block_rows
+            yield rows, map(itemgetter(places), self.weights(block, replicates))
 
     def _draws_into(self, block: int, replicates: int) -> np.ndarray:
         """Split the draws binomially between halves of the table, down to one block.
@@ -67,51 +88,89 @@ class Draws:
         return min(end_block * self.block_rows, self.total) - first_block * self.block_rows
 
 
+def poisson_weights(row_hashes: np.ndarray, replicate: int) -> np.ndarray:
+    """Independent Poisson(1) weights, from the ``replicate``-th number of a generator started at each row's hash."""
+    state = row_hashes.view(np.uint64) + np.uint64(replicate * _INCREMENT % 2**64)
+    for shift, multiplier in zip((30, 27), _MULTIPLIERS, strict=True):
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+    return _POISSON_STEPS.searchsorted(state)
+
+
 class Resampler:
-    """Replicates of ``rows``. The ``order`` columns must tell different rows apart; no seed means a new one."""
+    """Replicates exactly as large as ``rows``. The ``order`` must tell different rows apart; no seed means a new one."""
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], seed: int | None, poisson: bool = False) -> None:
-        self._rows = with_row_number(rows, order, "_index", after=-1)
-        self.draws = Draws(self._rows.count(), secrets.randbits(32) if seed is None else seed, poisson)
+    def __init__(self, rows: DataFrame, order: Sequence[str], seed: int | None) -> None:
+        self._rows, self.draw_count = numbered_and_counted(rows, order, "_index", after=-1)
+        self._draws = Draws(self.draw_count, _given_or_new(seed))
 
     def times_drawn(self, replicate: int = 1) -> DataFrame:
         """Every row, with how often one replicate drew it."""
-        draws = self.draws
+        draws = self._draws
 
-        def count_draws(block: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-            (weights,) = draws.weights(int(block[0]), range(replicate, replicate + 1))
-            return rows.sort_values("_index").drop(columns="_block").assign(times_drawn=weights)
+        def count_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, (weights,) in draws.over_blocks(batches, range(replicate, replicate + 1)):
+                yield rows.append_column("times_drawn", weights)
 
-        schema = f"{self._rows.schema.toDDL()}, times_drawn bigint"
-        return self._blocks().applyInPandas(count_draws, schema).drop("_index")
+        return self._rows.mapInArrow(count_draws, f"{self._rows.schema.toDDL()}, times_drawn bigint").drop("_index")
 
     def group_means(self, key: str, value: str, replicates: range) -> DataFrame:
         """Per ``key``, an array ``means`` of its drawn values in each replicate, null where none was drawn.
 
-        Each block adds up its own draws, so a key of any size is spread over as many tasks as it needs. With
-        ``key`` leading the order, few keys have more than one such partial result.
+        The rows are read where they lie, and only their sums are shuffled. A key of any size is thus spread over
+        as many tasks as it needs. With ``key`` leading the order, few keys have more than one partial result.
         """
-        draws = self.draws
-
-        def add_up(block: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("_index")
-            keys, values = rows[key].combine_chunks().dictionary_encode(), rows[value].to_numpy()
-            groups = keys.indices.to_numpy().astype(np.intp)
-            totals = np.empty((2, len(replicates), len(keys.dictionary)))
-            for index, weights in enumerate(draws.weights(block[0].as_py(), replicates)):
-                totals[:, index] = np.bincount(groups, weights * values), np.bincount(groups, weights)
-            offsets = np.arange(len(keys.dictionary) + 1) * len(replicates)
-            sums, counts = (pa.ListArray.from_arrays(offsets, part.T.ravel()) for part in totals)
-            return pa.table({key: keys.dictionary, "sums": sums, "counts": counts})
+        draws = self._draws
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, weights in draws.over_blocks(batches, replicates):
+                keys = rows[key].dictionary_encode()
+                sums, counts = _totals(keys.indices.to_numpy(), rows[value].to_numpy(), weights)
+                yield pa.record_batch({key: keys.dictionary, "sums": _as_lists(sums), "counts": _as_lists(counts)})
 
         schema = f"{self._rows.select(key).schema.toDDL()}, sums array<double>, counts array<double>"
-        partial = self._blocks().applyInArrow(add_up, schema).repartition(parallelism(self._rows.sparkSession), key)
+        partial = self._rows.mapInArrow(add_up, schema).repartition(parallelism(self._rows.sparkSession), key)
         means = F.zip_with(_sum_of_arrays("sums"), _sum_of_arrays("counts"), F.try_divide)
         return partial.groupBy(key).agg(means.alias("means"))
 
-    def _blocks(self) -> GroupedData:
-        block = F.floor(F.col("_index") / self.draws.block_rows)
-        return spread_groups(self._rows.withColumn("_block", block), "_block")
+
+class PoissonResampler:
+    """Replicates in which each row, known by its ``identity``, counts an independent Poisson(1) number of times."""
+
+    draw_count = None
+
+    def __init__(self, rows: DataFrame, identity: Sequence[str], seed: int | None) -> None:
+        self._rows = rows.withColumn("_hash", F.xxhash64(F.lit(_given_or_new(seed)), *identity))
+
+    def group_means(self, key: str, value: str, replicates: range) -> DataFrame:
+        """As for exact samples, for keys of which each has a bounded number of rows.
+
+        The one shuffle carries a hash and a value per row, which is far less than their sums in every replicate.
+        """
+
+        def means(members: pa.Array) -> pa.Array:
+            hashes, values = (field.to_numpy() for field in members.flatten().flatten())
+            weights = (poisson_weights(hashes, replicate) for replicate in replicates)
+            sums, counts = _totals(members.value_parent_indices().to_numpy(), values, weights)
+            return _as_lists(np.divide(sums, counts, out=np.full(sums.shape, np.nan), where=counts > 0))
+
+        members = F.sort_array(F.collect_list(F.struct("_hash", value))).alias("members")
+        gathered = self._rows.repartition(parallelism(self._rows.sparkSession), key).groupBy(key).agg(members)
+        return gathered.select(key, F.arrow_udf(means, "array<double>")("members").alias("means"))
+
+
+def _given_or_new(seed: int | None) -> int:
+    return secrets.randbits(32) if seed is None else seed
+
+
+def _totals(groups: np.ndarray, values: np.ndarray, weights: Iterator[np.ndarray]) -> np.ndarray:
+    """The weighted sums and the weights' sums, each with a row per group and a column per replicate."""
+    groups = groups.astype(np.intp)
+    return np.stack([(np.bincount(groups, own * values), np.bincount(groups, own)) for own in weights], axis=2)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    cells = pa.array(matrix.ravel(), from_pandas=True)
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], cells)
 
 
 def _sum_of_arrays(name: str) -> Column:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from valuerank.functions.numbers import COMPARISON_PLACES, comparable
 from valuerank.operators.column_ranks import rank_correlations, rank_quantiles
 from valuerank.operators.ranking import with_average_rank, with_rank
-from valuerank.operators.resampling import Resampler
+from valuerank.operators.resampling import PoissonResampler, Resampler
 from valuerank.operators.slicing import cut_points
 from valuerank.plans.metrics import COST, VALUE, rated_models
+from valuerank.schema import BENCHMARKS
 from valuerank.scratch import materialize
 from valuerank.session import concurrently
 from valuerank.sources.tables import Tables, read_table, read_tables
@@ -39,9 +40,15 @@ class ValueBootstrap:
     def __init__(self, tables: Tables, seed: int | None = 0, poisson: bool = False) -> None:
         scores = tables.benchmarks.select("model_id", "score")
         paid = rated_models(tables).where(F.isnotnull(VALUE))
+
+        def resampler() -> Resampler | PoissonResampler:
+            if poisson:
+                return PoissonResampler(tables.benchmarks, BENCHMARKS.key, seed)
+            return Resampler(scores, scores.columns, seed)
+
         self._resampler, self._baseline = concurrently(
             scores.sparkSession,
-            lambda: Resampler(scores, scores.columns, seed, poisson),
+            resampler,
             lambda: materialize(paid.select("model_id", COST, comparable(VALUE).alias(VALUE))),
         )
         self._model_count = self._baseline.count()
@@ -52,11 +59,10 @@ class ValueBootstrap:
         ``draw_count`` is the table's size, which the draws add up to by construction; under Poisson weights, null.
         """
         measured = rank_correlations(self._values(self._tagged_by_position, first, count), self._cuts)
-        draws = self._resampler.draws
         every_replicate = self._baseline.sparkSession.range(count, numPartitions=1).toDF("column")
         return every_replicate.join(measured, "column", "left").select(
             (F.col("column") + first).alias("replicate"),
-            F.lit(None if draws.poisson else draws.total).cast("bigint").alias("draw_count"),
+            F.lit(self._resampler.draw_count).cast("bigint").alias("draw_count"),
             F.coalesce("cells", F.lit(0)).alias("model_count"),
             F.col("correlation").alias("spearman"),
         )
