@@ -5,6 +5,8 @@ import re
 import pytest
 
 from valuerank.ingest import feed_audit
+from valuerank.learning import price_cuts
+from valuerank.operators.resampling import PoissonResampler, Resampler
 from valuerank.plans import charts, deliveries, history, metrics, reports
 from valuerank.sources.tables import read_tables
 
@@ -33,6 +35,18 @@ def test_a_past_day_is_pushed_down_to_the_scans(spark, small_dir, plan_of):
     assert "LessThanOrEqual(effective_date,2024-12-31)" in plan
 
 
+def test_price_cut_examples_read_only_recent_scores(spark, small_dir, plan_of):
+    examples = price_cuts.price_cut_examples(read_tables(spark, small_dir), price_cuts.FORECAST_START, quarters=4)
+    assert "GreaterThanOrEqual(recorded_date,2024-01-03)" in plan_of(examples, "formatted")
+
+
+@pytest.mark.parametrize("resampler", [Resampler, PoissonResampler])
+def test_a_round_of_replicates_shuffles_once_and_sorts_no_table(cluster_like, small_dir, plan_of, resampler):
+    scores = read_tables(cluster_like, small_dir).benchmarks
+    plan = plan_of(resampler(scores, ["id"], seed=0).group_means("model_id", "score", range(1, 21)))
+    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning"]
+
+
 def test_tier_winners_are_picked_before_the_shuffle(cluster_like, small_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(reports.best_per_tier(cluster_like, small_dir)))
 

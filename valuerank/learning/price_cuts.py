@@ -30,13 +30,20 @@ def predict_price_cuts(tables: Tables, start: date = FORECAST_START, training_qu
     A logistic regression learns from the quarters that ended by ``start``: what a model's history looked like
     when each began, and whether it was cut during it. Nothing dated ``start`` or later affects a probability.
     """
-    prices = _seen_from_each_quarter(price_moves(tables.pricing), "effective_date", start, training_quarters)
-    scores = _seen_from_each_quarter(tables.benchmarks, "recorded_date", start, training_quarters)
-    examples = materialize(_examples(prices, scores).join(tables.models, "model_id", "left_semi"))
+    examples = materialize(price_cut_examples(tables, start, training_quarters))
     probability = _fit(examples.where(F.col("quarters_back") > 0)).alias("cut_probability")
     return examples.where(F.col("quarters_back") == 0).select("model_id", probability, "was_cut")
 
 
+def price_cut_examples(tables: Tables, start: date, quarters: int) -> DataFrame:
+    """The examples of the quarter from ``start`` and of the ``quarters`` before it. Older scores are not read."""
+    earliest = F.date_sub(F.add_months(F.lit(start), -3 * quarters), _RECENT_DAYS)
+    recent = tables.benchmarks.where((F.col("recorded_date") >= earliest) & (F.col("recorded_date") < start))
+    prices = _seen_from_each_quarter(price_moves(tables.pricing), "effective_date", start, quarters)
+    scores = _seen_from_each_quarter(recent, "recorded_date", start, quarters)
+    return _examples(prices, scores).join(tables.models, "model_id", "left_semi")
+
+
 def _seen_from_each_quarter(rows: DataFrame, day: str, start: date, quarters: int) -> DataFrame:
     """Each row once per quarter, with its age in ``days_ago`` if it predates it, or whether it is ``in_quarter``."""
     months_back = 3 * F.col("quarters_back")
