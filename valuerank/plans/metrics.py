@@ -72,15 +72,20 @@ def read_rated_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_scores(benchmarks: DataFrame, models: DataFrame, categories: Categories = CATEGORIES) -> DataFrame:
     """Per model and category, the mean of its scores there, with the model's catalogue columns."""
     # All of a model's categories share one row until after the join, which then needs no shuffle of its own.
-    means = F.array(*(stable_mean(F.when(F.col("category") == name, F.col("score"))) for name in categories))
-    return (
-        benchmarks.withColumn("category", benchmark_category("benchmark_name", categories))
-        .groupBy("model_id")
-        .agg(F.map_from_arrays(F.lit(list(categories)), means).alias("means"))
-        .join(models, "model_id")
-        .select(*models.columns, F.explode_outer("means").alias("category", "category_score"))
-        .where(F.isnotnull("category_score"))
-    )
+    return one_row_per_category(models.join(benchmarks.groupBy("model_id").agg(category_means(categories)), "model_id"))
+
+
+def category_means(categories: Categories = CATEGORIES) -> Column:
+    """The aggregate ``means``: a map from each category to the mean of the scores in it."""
+    category = benchmark_category("benchmark_name", categories)
+    means = F.array(*(stable_mean(F.when(category == name, F.col("score"))) for name in categories))
+    return F.map_from_arrays(F.lit(list(categories)), means).alias("means")
+
+
+def one_row_per_category(models: DataFrame) -> DataFrame:
+    """Turn each row's ``means`` into a ``category`` and ``category_score`` for every category that has scores."""
+    by_category = models.select("*", F.explode_outer("means").alias("category", "category_score"))
+    return by_category.where(F.isnotnull("category_score")).drop("means")
 
 
 def read_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +102,11 @@ def benchmark_profiles(benchmarks: DataFrame, names: Sequence[str] = BENCHMARK_N
     return benchmarks.groupBy("model_id").agg(*(stable_mean(score_on(name)).alias(name) for name in names))
 
 
+def latest_scores() -> list[Column]:
+    """Aggregates for the most recent score on each benchmark, under its lower-case name."""
+    return [F.max_by("score", score_on(name, "recorded_date")).alias(name.lower()) for name in BENCHMARK_NAMES]
+
+
 def pivot_latest_scores(benchmarks: DataFrame, models: DataFrame, strict: bool = False) -> DataFrame:
     """Per scored model, its provider and its latest score on each benchmark, under the lower-case name.
 
@@ -108,8 +118,7 @@ def pivot_latest_scores(benchmarks: DataFrame, models: DataFrame, strict: bool =
             raise ConstraintError(
                 f"Model {repeated.model_id!r} has {repeated['count']} scores on {repeated.benchmark_name}."
             )
-    cells = (F.max_by("score", score_on(name, "recorded_date")).alias(name.lower()) for name in BENCHMARK_NAMES)
-    return benchmarks.groupBy("model_id").agg(*cells).join(models.select("model_id", "provider"), "model_id")
+    return benchmarks.groupBy("model_id").agg(*latest_scores()).join(models.select("model_id", "provider"), "model_id")
 
 
 def value_unchecked_models(

@@ -134,10 +134,13 @@ def fit_price_trends(pricing: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def list_costs_over_time(pricing: DataFrame, models: DataFrame) -> DataFrame:
+    return with_provider(pricing, models).select("provider", "model_id", "effective_date", blended_cost().alias(COST))
+
+
 def price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded blended cost of every model over time, in date order."""
-    prices = with_provider(read_table(spark, data_dir, "pricing"), read_table(spark, data_dir, "models"))
-    timeline = prices.select("provider", "model_id", "effective_date", blended_cost().alias(COST))
+    timeline = list_costs_over_time(read_table(spark, data_dir, "pricing"), read_table(spark, data_dir, "models"))
     return timeline.orderBy("effective_date", "model_id")
 
 

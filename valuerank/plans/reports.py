@@ -5,6 +5,8 @@ The three full rankings scan their input more than once, so they are given mater
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +14,24 @@ from valuerank.functions.market import TIER_BOUNDS, TierBounds, price_tier
 from valuerank.functions.numbers import comparable, pct_change, ratio, rounded
 from valuerank.operators.ranking import with_rank
 from valuerank.operators.selection import first_per_group, top_ranked
-from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, model_summary, read_category_scores
+from valuerank.plans.metrics import COST, SCORE, SPEED, VALUE, category_means, model_summary, one_row_per_category
 from valuerank.plans.prices import price_moves, with_provider
 from valuerank.scratch import materialize
 from valuerank.sources.tables import read_table
 
+# Adds a rank, given the arguments of ``with_rank``.
+Ranker = Callable[..., DataFrame]
+
 _MODEL = ("model_id", "provider", "model_name")
 
 # Decimal places shown: two for scores and percentages, four for costs and ratios.
 _PLACES = {SCORE: 2, "category_score": 2, "pct_change_from_prev": 2, COST: 4, VALUE: 4, "speed_per_dollar": 4}
 
 
-def rank_by_value(rated: DataFrame) -> DataFrame:
+def rank_by_value(rated: DataFrame, ranker: Ranker = with_rank) -> DataFrame:
     """All rated models ranked by value. Free models share the last rank."""
     figures = rated.select(*_MODEL, SCORE, COST, VALUE)
-    return _for_display(with_rank(figures, comparable(VALUE), "value_rank"))
+    return _for_display(ranker(figures, comparable(VALUE), "value_rank"))
 
 
 def pick_best_per_tier(rated: DataFrame, bounds: TierBounds = TIER_BOUNDS) -> DataFrame:
@@ -36,10 +41,10 @@ def pick_best_per_tier(rated: DataFrame, bounds: TierBounds = TIER_BOUNDS) -> Da
     return _for_display(first_per_group(tiered, ["price_tier"], best_first))
 
 
-def rank_within_categories(category_scores: DataFrame) -> DataFrame:
+def rank_within_categories(category_scores: DataFrame, ranker: Ranker = with_rank) -> DataFrame:
     """Every scored model ranked within each category, whether or not it has a price."""
     figures = category_scores.select("category", *_MODEL, "category_score")
-    return _for_display(with_rank(figures, comparable("category_score"), "category_rank", by=["category"]))
+    return _for_display(ranker(figures, comparable("category_score"), "category_rank", by=["category"]))
 
 
 def list_price_changes(pricing: DataFrame, models: DataFrame) -> DataFrame:
@@ -55,10 +60,10 @@ def list_price_changes(pricing: DataFrame, models: DataFrame) -> DataFrame:
     return _for_display(changes)
 
 
-def rank_by_speed_per_dollar(rated: DataFrame) -> DataFrame:
+def rank_by_speed_per_dollar(rated: DataFrame, ranker: Ranker = with_rank) -> DataFrame:
     """All rated models ranked by speed over cost. Free models share the last rank."""
     figures = rated.select(*_MODEL, SPEED, COST, SCORE, ratio(SPEED, COST).alias("speed_per_dollar"))
-    return _for_display(with_rank(figures, comparable("speed_per_dollar"), "efficiency_rank"))
+    return _for_display(ranker(figures, comparable("speed_per_dollar"), "efficiency_rank"))
 
 
 def pick_top_scores(benchmarks: DataFrame, models: DataFrame) -> DataFrame:
@@ -84,8 +89,9 @@ def best_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored model ranked within coding, reasoning and math."""
-    scores = read_category_scores(spark, data_dir).select("category", *_MODEL, "category_score")
-    return rank_within_categories(materialize(scores))
+    means = read_table(spark, data_dir, "benchmarks").groupBy("model_id").agg(category_means())
+    per_model = materialize(read_table(spark, data_dir, "models").select(*_MODEL).join(means, "model_id"))
+    return rank_within_categories(one_row_per_category(per_model))
 
 
 def price_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
 from valuerank.plans import charts
-from valuerank.plans.metrics import pivot_latest_scores
 from valuerank.publish.figures import Figures
 from valuerank.session import for_each
 from valuerank.sources.store import Draft, Version
@@ -28,15 +27,11 @@ class Chart(NamedTuple):
     build: Callable[[Figures], DataFrame]
 
 
-def _heatmap(figures: Figures) -> DataFrame:
-    return charts.lay_out_heatmap(pivot_latest_scores(figures.tables.benchmarks, figures.tables.models))
-
-
 CHARTS = {
     "01": Chart("provider_value_mean", lambda of: charts.lay_out_provider_bars(of.rated)),
     "02": Chart("speed_cost_points", lambda of: charts.lay_out_scatter(of.rated)),
     "03": Chart("value_score_bars", lambda of: charts.lay_out_value_bars(of.rated)),
-    "04": Chart("heatmap_cells", _heatmap),
+    "04": Chart("heatmap_cells", lambda of: charts.lay_out_heatmap(of.matrix)),
     "05": Chart("category_podium", lambda of: charts.lay_out_podium(of.by_category)),
 }
 
@@ -51,7 +46,7 @@ def publish_charts(figures: Figures, draft: Draft, chart_ids: Iterable[str] = tu
         logger.warning("No chart has the id %s; skipping", ", ".join(sorted(unknown)))
     written = {chart_id: chart for chart_id, chart in CHARTS.items() if chart_id in requested}
     for_each(draft.spark, written.values(), lambda chart: draft.replace(chart.dataset, chart.build(figures)))
-    if written:
+    if written or LEGENDS not in draft:
         draft.replace(LEGENDS, _legends(draft))
     draft.marks["charts_written"] = {chart_id: chart.dataset for chart_id, chart in written.items()}
     return draft.publish()
@@ -59,12 +54,13 @@ def publish_charts(figures: Figures, draft: Draft, chart_ids: Iterable[str] = tu
 
 def _legends(version: Version) -> DataFrame:
     """Per saved chart and provider in it, the provider's alphabetical position and number of rows."""
-    entries = union_all(
+    saved = (
         version.read(chart.dataset).select(F.lit(chart_id).alias("chart_id"), "provider")
         for chart_id, chart in CHARTS.items()
         if chart.dataset in version
     )
-    entries = entries.groupBy("chart_id", "provider").agg(F.count("*").alias("row_count"))
+    no_entries = version.spark.range(0).select(F.lit("").alias("chart_id"), F.lit("").alias("provider"))
+    entries = union_all([no_entries, *saved]).groupBy("chart_id", "provider").agg(F.count("*").alias("row_count"))
     numbered = with_row_number(entries, ["chart_id", "provider"], "entry_no")
     first_of_each_chart = F.broadcast(numbered.groupBy("chart_id").agg(F.min("entry_no").alias("first_no")))
     position = (F.col("entry_no") - F.col("first_no") + 1).alias("legend_position")

@@ -2,38 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from valuerank.functions.market import CATEGORIES, TIER_BOUNDS, Categories, TierBounds
-from valuerank.plans.metrics import SUMMARY_COLUMNS, category_scores, rated_models
+from valuerank.functions.numbers import stable_mean
+from valuerank.plans import metrics
+from valuerank.plans.metrics import COST, SCORE, SPEED, SUMMARY_COLUMNS
+from valuerank.schema import BENCHMARK_NAMES
 from valuerank.scratch import materialize
 from valuerank.sources.tables import Tables
 
 
 class Figures:
-    """One state of the tables. Each of its per-model figures is computed once, by the first step to need it."""
+    """One state of the tables. Its per-model figures come from one pass, made by the first step to need any."""
 
     def __init__(
         self, tables: Tables, categories: Categories = CATEGORIES, tier_bounds: TierBounds = TIER_BOUNDS
     ) -> None:
         self.tables, self.categories, self.tier_bounds = tables, categories, tier_bounds
-        self._written: dict[str, DataFrame] = {}
-        self._locks = {"rated": Lock(), "by_category": Lock()}
+        self._written: DataFrame | None = None
+        self._lock = Lock()
 
     @property
     def rated(self) -> DataFrame:
-        return self._once("rated", lambda: rated_models(self.tables).select(*SUMMARY_COLUMNS))
+        return metrics.with_value(self._scored_models().where(F.isnotnull(COST))).select(*SUMMARY_COLUMNS)
 
     @property
     def by_category(self) -> DataFrame:
-        names = self.tables.models.select("model_id", "provider", "model_name")
-        return self._once("by_category", lambda: category_scores(self.tables.benchmarks, names, self.categories))
-
-    def _once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._written:
-                self._written[name] = materialize(compute())
-            return self._written[name]
+        return metrics.one_row_per_category(self._scored_models().select("model_id", "provider", "model_name", "means"))
+
+    @property
+    def matrix(self) -> DataFrame:
+        return self._scored_models().select("model_id", *map(str.lower, BENCHMARK_NAMES), "provider")
+
+    def _scored_models(self) -> DataFrame:
+        with self._lock:
+            if self._written is None:
+                scores = self.tables.benchmarks.groupBy("model_id").agg(
+                    stable_mean("score").alias(SCORE), metrics.category_means(self.categories), *metrics.latest_scores()
+                )
+                names = self.tables.models.select("model_id", "provider", "model_name", SPEED)
+                costs = metrics.current_prices(self.tables.pricing).select("model_id", COST)
+                self._written = materialize(scores.join(names, "model_id").join(costs, "model_id", "left"))
+            return self._written

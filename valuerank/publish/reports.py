@@ -18,18 +18,20 @@ from valuerank.sources.tables import read_tables, scratch_store
 
 logger = logging.getLogger(__name__)
 
-REPORTS: dict[str, Callable[[Figures], DataFrame]] = {
-    "value_score_ranking": lambda of: reports.rank_by_value(of.rated),
+# Each report as a function of the figures. The three full ``RANKINGS`` also accept a ranker.
+REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "value_score_ranking": lambda of, *ranker: reports.rank_by_value(of.rated, *ranker),
     "best_per_tier": lambda of: reports.pick_best_per_tier(of.rated, of.tier_bounds),
-    "category_rankings": lambda of: reports.rank_within_categories(of.by_category),
+    "category_rankings": lambda of, *ranker: reports.rank_within_categories(of.by_category, *ranker),
     "price_evolution": lambda of: reports.list_price_changes(of.tables.pricing, of.tables.models),
-    "speed_vs_cost": lambda of: reports.rank_by_speed_per_dollar(of.rated),
+    "speed_vs_cost": lambda of, *ranker: reports.rank_by_speed_per_dollar(of.rated, *ranker),
     "top_model_per_benchmark": lambda of: reports.pick_top_scores(of.tables.benchmarks, of.tables.models),
 }
+RANKINGS = ("value_score_ranking", "category_rankings", "speed_vs_cost")
 
 
-def reading_order(report: str, categories: Categories = CATEGORIES) -> list[Column | str]:
-    """The order in which a report's rows are meant to be read."""
+def reading_order(result: str, categories: Categories = CATEGORIES) -> list[Column | str]:
+    """The order in which a named result's rows are meant to be read; empty if it has none."""
     leading = {
         "value_score_ranking": ["value_rank"],
         "best_per_tier": [listed_order("price_tier", TIER_NAMES)],
@@ -37,8 +39,18 @@ def reading_order(report: str, categories: Categories = CATEGORIES) -> list[Colu
         "price_evolution": ["provider", "model_id", "effective_date"],
         "speed_vs_cost": ["efficiency_rank"],
         "top_model_per_benchmark": ["benchmark_name"],
+        "model_summary": [],
+        "benchmark_matrix": [],
+        "price_timeline": ["effective_date"],
+        "category_top3": ["category", "category_rank"],
+        "value_ranking_in_usd": ["value_rank"],
     }
-    return [*leading[report], "model_id"]
+    return [*leading[result], "model_id"] if result in leading else []
+
+
+def in_reading_order(rows: DataFrame, result: str, categories: Categories = CATEGORIES) -> DataFrame:
+    order = reading_order(result, categories)
+    return rows.orderBy(*order) if order else rows
 
 
 def publish_reports(figures: Figures, draft: Draft, file_format: str = "parquet") -> Version:
@@ -50,7 +62,7 @@ def publish_reports(figures: Figures, draft: Draft, file_format: str = "parquet"
         try:
             report = build(figures)
             if file_format != "parquet":
-                report = report.orderBy(*reading_order(name, figures.categories))
+                report = in_reading_order(report, name, figures.categories)
             draft.replace(name, report, file_format)
         except Exception as error:
             raise ReportError(f"Report {name} failed: {error}") from error

@@ -6,14 +6,16 @@ section's order recoverable although it is written by many tasks.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.functions.numbers import is_finite
-from valuerank.operators.ranking import with_row_number
+from valuerank.operators.ranking import with_rank_and_position, with_row_number
 from valuerank.operators.selection import union_all
 from valuerank.publish.figures import Figures
-from valuerank.publish.reports import REPORTS, reading_order
+from valuerank.publish.reports import RANKINGS, REPORTS, reading_order
 from valuerank.session import for_each
 from valuerank.sources.store import Draft, Version
 from valuerank.sources.tables import read_tables, scratch_store
@@ -25,11 +27,19 @@ def publish_site(figures: Figures, draft: Draft, saved_reports: Version | None =
     The reports are computed from ``figures``, unless they have been saved already.
     """
 
+    def numbered(name: str) -> DataFrame:
+        order = reading_order(name, figures.categories)
+        if saved_reports is not None:
+            return with_row_number(saved_reports.read(name), order, "position")
+        if name not in RANKINGS:
+            return with_row_number(REPORTS[name](figures), order, "position")
+        *groups, _, ties = order
+        return REPORTS[name](figures, partial(with_rank_and_position, groups=groups, ties=ties))
+
     def write_section(name: str) -> None:
-        report = REPORTS[name](figures) if saved_reports is None else saved_reports.read(name)
-        record = F.struct(*(_json_value(column, sql_type) for column, sql_type in report.dtypes))
-        numbered = with_row_number(report, reading_order(name, figures.categories), "position")
-        draft.replace(name, numbered.select("position", record.alias("record")), "json")
+        section = numbered(name)
+        record = F.struct(*(_json_value(column, sql_type) for column, sql_type in section.drop("position").dtypes))
+        draft.replace(name, section.select("position", record.alias("record")), "json")
 
     for_each(draft.spark, REPORTS, write_section)
     return draft.publish()
