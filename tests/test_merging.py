@@ -5,10 +5,11 @@ from operator import itemgetter
 
 import pytest
 
-from tests.support import assert_same_records, records, sql_rows, tuples
-from valuerank.ingest import incremental, merge
+from tests.support import assert_same_records, delivery, frame, model, records, score, sql_rows, tuples
+from valuerank.ingest import incremental, merge, replay, retire
 from valuerank.ingest.quarantine import feed_quarantine
-from valuerank.schema import BENCHMARKS, MODELS, PRICING
+from valuerank.schema import BENCHMARKS, MODELS, PRICING, TABLES
+from valuerank.sources.store import Draft
 from valuerank.sources.tables import read_feeds, read_table, read_tables, scratch_copy, scratch_store
 
 
@@ -75,3 +76,74 @@ def test_the_summary_resumes_after_a_stop_and_skips_applied_batches(spark, odd_d
         assert store.latest().number == 3
     summary = incremental.read_summary(store.latest())
     assert_same_records(records(summary), sql_rows(odd_dir, "incremental_model_summary"))
+
+
+def score_feed(spark, *deliveries):
+    return frame(spark, BENCHMARKS.feed_schema, [delivery(feed_id, row) for feed_id, row in deliveries])
+
+
+def content(store):
+    version = store.latest()
+    return {name: Counter(map(repr, version.read(name).collect())) for name in version.datasets}
+
+
+def stop(*_):
+    raise OSError("stopped")
+
+
+def test_a_correction_as_large_as_an_earlier_batch_counts_and_reloaded_tables_start_anew(spark, odd_dir):
+    store, tables, no_prices = scratch_store(spark), read_tables(spark, odd_dir), frame(spark, PRICING.feed_schema, [])
+
+    def mean_after(version, *deliveries):
+        incremental.catch_up_by_year(tables, score_feed(spark, *deliveries), no_prices, store, version)
+        return incremental.read_summary(store.latest()).where("model_id = 'e4'").first().avg_benchmark_score
+
+    assert mean_after("1", (1, score("e4", "MATH", 60))) == 60
+    assert mean_after("1", (2, score("e4", "MATH", 90))) == 90
+    assert mean_after("2") == 50
+
+
+def test_correcting_one_row_rewrites_only_its_file(spark, odd_dir):
+    draft = scratch_copy(spark, odd_dir).draft()
+    draft.replace("benchmarks", draft.read("benchmarks").repartition(6))
+    before = draft.publish().read("benchmarks")
+    merge.merge_feed(score_feed(spark, (1, score("e4", "MATH", 1))), BENCHMARKS, draft.store.draft())
+    after = draft.store.latest().read("benchmarks")
+    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 5
+    assert after.count() == before.count()
+    assert [(row.model_id, row.score) for row in after.exceptAll(before).collect()] == [("e4", 1)]
+
+
+def test_a_replay_stores_cured_rows_once_and_never_over_a_later_delivery(spark, odd_dir, monkeypatch):
+    store = scratch_copy(spark, odd_dir)
+    early = [("new", "MATH", 10), ("new", "MATH", 20), ("new", "GPQA", 30), ("new", "MMLU", 500), ("never", "MATH", 5)]
+    merge.merge_feed(score_feed(spark, *enumerate(score(*row) for row in early)), BENCHMARKS, store.draft())
+    merge.merge_feed(frame(spark, MODELS.feed_schema, [delivery(1, model("new"))]), MODELS, store.draft())
+    merge.merge_feed(score_feed(spark, (9, score("new", "GPQA", 40))), BENCHMARKS, store.draft())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Draft, "publish", stop)
+        replay.replay_quarantine(store.draft())
+
+    outcomes = replay.replay_quarantine(store.draft()).orderBy("feed_id").select("outcome", "reason", "stored_value")
+    cured = [("superseded", None, 20), ("merged", None, 20), ("superseded", None, 40)]
+    assert tuples(outcomes) == [*cured, ("held", "range", None), ("held", "reference", None)]
+    stored = store.latest().read("benchmarks").where("model_id = 'new'")
+    assert [row.score for row in stored.orderBy("id").collect()] == [40, 20]
+    after = content(store)
+    assert sorted(tuples(replay.replay_quarantine(store.draft()).select("feed_id"))) == [(3,), (4,)]
+    assert content(store) == after
+
+
+def test_retiring_moves_rows_unchanged_and_only_once(spark, odd_dir, monkeypatch):
+    store, edition = scratch_copy(spark, odd_dir), read_table(spark, odd_dir, "model_feed")
+    before = content(store)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Draft, "publish", stop)
+        retire.retire_unlisted(edition, store.draft())
+
+    first = retire.retire_unlisted(edition, store.draft())
+    after = content(store)
+    for table in TABLES:
+        assert after[retire.archive_of(table)]
+        assert after[table.name] + after[retire.archive_of(table)] == before[table.name]
+    assert retire.retire_unlisted(edition, store.draft()).datasets == first.datasets
