@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from valuerank.cli import main
@@ -69,6 +71,7 @@ def test_feed_commands(spark, odd_dir, empty_dir, tmp_path):
     assert main(["stream", "latest-pricing", data, store, f"--output={tmp_path}/live"]) == 0
     assert not Store(spark, f"{tmp_path}/live").latest().read("current_prices").where("model_id = 'new'").isEmpty()
     assert main(["summarize", data, store, f"--output={tmp_path}/summary"]) == 0
+    assert [main(["replay", store]), main(["retire", data, store]), main(["profile", store])] == [0, 0, 0]
     assert main(["refresh", data, f"--output={tmp_path}/all", "--run-id=1"]) == 0
 
 
@@ -79,6 +82,24 @@ def test_results_are_printed_or_saved_but_never_overwritten(store, odd_dir, tmp_
     assert [main(saving), main(saving)] == [0, 1]
 
 
+def test_reports_are_printed_in_reading_order(store, odd_dir, tmp_path, capsys):
+    assert main(["query", "plans.reports.value_score_ranking", f"--data={odd_dir}"]) == 0
+    ranks = [int(rank) for rank in re.findall(r"(\d+)\|$", capsys.readouterr().out, re.MULTILINE)]
+    assert ranks == sorted(ranks) != []
+    assert main(["export", "value_score_ranking", store, f"--output={tmp_path}"]) == 0
+    assert re.findall(r"m\d", capsys.readouterr().out) == ["m1", "m2"]
+    assert main(["export", "other", store, f"--output={tmp_path}"]) == 1
+
+
+def test_outputs_can_go_to_fixed_paths(store, tmp_path):
+    assert main(["evaluate", "--replicates=3", "--fixed-paths", store, f"--output={tmp_path}"]) == 0
+    assert len(list(tmp_path.glob("evaluate/bootstrap_report/*.csv"))) == 1
+    options = [*csv_options(tmp_path, FILES), f"--output={tmp_path}"]
+    assert main(["refresh-csv", *options, f"--pricing={tmp_path}/absent.csv"]) == 1
+    assert main(["refresh-csv", *options]) == 0
+    assert any(tmp_path.glob("site/best_per_tier/*.json"))
+
+
 def test_mistakes_end_with_status_1(store):
     assert main(["sql", "SELEC", store]) == 1
     assert main(["reports"]) == 1

@@ -4,13 +4,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_records, records, sql_rows
+from tests.support import assert_same_records, records, sql_rows, tuples, write_folder
 from valuerank.errors import MissingInputError, ReportError
-from valuerank.publish import charts, refresh, reports, site
+from valuerank.publish import charts, export, refresh, reports, site
 from valuerank.publish.evaluation import BOOTSTRAP_REPORT, publish_evaluation
 from valuerank.publish.figures import Figures
+from valuerank.schema import TABLES
 from valuerank.sources.store import Store
-from valuerank.sources.tables import read_feeds, read_tables, scratch_store
+from valuerank.sources.tables import read_delivered_lines, read_feeds, read_tables, scratch_store
 
 SECTION_ORDER = {
     "value_score_ranking": lambda row: row["value_rank"],
@@ -95,3 +96,55 @@ def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, odd_dir, tmp_p
 
     with pytest.raises(OSError, match="stopped"):
         refresh.refresh(feeds, str(tmp_path), "tuesday")
+
+
+def test_a_request_of_only_unknown_charts_warns_and_has_no_legend(spark, odd_dir, caplog):
+    assert charts.chart_datasets_export(spark, odd_dir, ["06"]).isEmpty()
+    assert "06" in caplog.text
+
+
+def saved_csv(folder):
+    return pd.concat(pd.read_csv(file, dtype=str, keep_default_na=False) for file in sorted(folder.glob("*.csv")))
+
+
+@pytest.mark.parametrize("name", ["value_score_ranking", "benchmark_matrix", "price_timeline"])
+def test_an_exported_result_restores_every_value(figures, odd_dir, tmp_path, name):
+    assert_same_records(records(export.export_result(figures, name, str(tmp_path))), sql_rows(odd_dir, name))
+
+
+def test_an_export_replaces_only_its_own_result(spark, figures, empty_dir, tmp_path):
+    for name in ("model_summary", "best_per_tier"):
+        export.export_result(figures, name, str(tmp_path))
+    export.export_result(Figures(read_tables(spark, empty_dir)), "model_summary", str(tmp_path))
+    assert saved_csv(tmp_path / "model_summary").empty
+    assert list(saved_csv(tmp_path / "best_per_tier")["price_tier"]) == ["budget", "mid", "premium"]
+    with pytest.raises(ReportError, match="no result named other"):
+        export.export_result(figures, "other", str(tmp_path))
+
+
+def test_the_csv_refresh_exports_the_reports_of_what_it_loaded(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "scratch_path", lambda *_: f"{tmp_path}/out")
+    found = sorted(tuples(refresh.csv_to_site_refresh(spark, small_dir)))
+    store = Store(spark, f"{tmp_path}/out/store").latest()
+    loaded = write_folder(tmp_path, **{table.name: tuples(store.read(table.name).select(table.columns)) for table in TABLES})
+    main_figures = ("value_score", "value_score", "category_score", "pct_change_from_prev", "speed_per_dollar", "score")
+    for (section, order), figure in zip(SECTION_ORDER.items(), main_figures, strict=True):
+        report = sorted(sql_rows(loaded, section), key=lambda row, order=order: (order(row), row["model_id"]))
+        expected = [(place, row["model_id"], row["provider"], row[figure]) for place, row in enumerate(report, 1)]
+        assert [row[1:] for row in found if row[0] == section] == expected != []
+        assert list(saved_csv(tmp_path / "out/reports" / section)["model_id"]) == [row["model_id"] for row in report]
+
+
+def test_the_csv_refresh_resumes_with_the_same_files_and_starts_anew_with_others(spark, odd_dir, tmp_path, monkeypatch):
+    lines = read_delivered_lines(spark, odd_dir)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(refresh, "publish_site", stop)
+        refresh.refresh_from_csv(lines, str(tmp_path))
+
+    for finished in ("reload_good_lines", "publish_reports", "publish_charts"):
+        monkeypatch.setattr(refresh, finished, stop)
+    refresh.refresh_from_csv(lines._replace(models=lines.models.repartition(3)), str(tmp_path))
+    assert all(any(tmp_path.glob(f"site/{section}/*.json")) for section in SECTION_ORDER)
+    assert any(tmp_path.glob("charts/heatmap_cells/*.parquet"))
+    with pytest.raises(OSError, match="stopped"):
+        refresh.refresh_from_csv(lines._replace(pricing=lines.pricing.replace("", "changed")), str(tmp_path))

@@ -5,10 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_same_records, records, sql_rows
-from valuerank.ingest import feed_audit, incremental, merge, plausibility
+from valuerank.ingest import feed_audit, incremental, merge, plausibility, replay, retire
 from valuerank.plans import (
     alternatives,
     charts,
+    currency,
     deliveries,
     distributions,
     estimates,
@@ -16,10 +17,11 @@ from valuerank.plans import (
     history,
     metrics,
     prices,
+    profile,
     reports,
     sensitivity,
 )
-from valuerank.publish import refresh
+from valuerank.publish import export, refresh
 from valuerank.publish import charts as chart_jobs
 from valuerank.publish import reports as report_jobs
 from valuerank.streaming import prices as price_streams
@@ -38,6 +40,8 @@ QUERIES = [
     plausibility.price_unit_errors,
     plausibility.provider_name_variants,
     plausibility.relisted_models,
+    replay.quarantine_replay,
+    retire.retire_delisted_models,
     alternatives.cheapest_substitute,
     alternatives.cost_quality_speed_frontier,
     alternatives.upgrade_chains,
@@ -47,6 +51,7 @@ QUERIES = [
     charts.provider_value_mean,
     charts.speed_cost_points,
     charts.value_score_bars,
+    currency.value_ranking_in_usd,
     deliveries.average_rank,
     deliveries.cap_at_percentile,
     deliveries.configured_category_rankings,
@@ -80,6 +85,7 @@ QUERIES = [
     prices.price_timeline,
     prices.price_validity_periods,
     prices.provider_price_trend,
+    profile.store_column_profile,
     reports.best_per_tier,
     reports.category_rankings,
     reports.price_evolution,
@@ -90,6 +96,7 @@ QUERIES = [
     sensitivity.leave_one_benchmark_out,
     sensitivity.token_mix_sensitivity,
     chart_jobs.chart_datasets_export,
+    export.ordered_report_export,
     refresh.end_to_end_refresh,
     report_jobs.report_catalog,
     price_streams.stream_latest_pricing,

@@ -17,18 +17,22 @@ from valuerank.ingest.feed_audit import count_violations
 from valuerank.ingest.incremental import catch_up_by_year
 from valuerank.ingest.merge import merge_feed
 from valuerank.ingest.reload import reload_all_or_nothing, reload_good_lines
+from valuerank.ingest.replay import replay_quarantine
+from valuerank.ingest.retire import retire_unlisted
 from valuerank.plans.explore import count_rows, run_sql
+from valuerank.plans.profile import profile_columns
 from valuerank.plans.stability import REPLICATES
 from valuerank.publish.charts import CHARTS, publish_charts
 from valuerank.publish.evaluation import publish_evaluation
+from valuerank.publish.export import RESULTS, export_result
 from valuerank.publish.figures import Figures
-from valuerank.publish.refresh import refresh
-from valuerank.publish.reports import REPORTS, publish_reports, reading_order
+from valuerank.publish.refresh import refresh, refresh_from_csv
+from valuerank.publish.reports import REPORTS, in_reading_order, publish_reports
 from valuerank.publish.site import publish_site
 from valuerank.schema import BENCHMARKS, MODELS, PRICING, TABLES, Table
 from valuerank.session import build_session, for_each
 from valuerank.sources.csv import parse_by_position, read_lines, read_records
-from valuerank.sources.store import FORMAT_OPTIONS, Store, Version
+from valuerank.sources.store import FORMAT_OPTIONS, Draft, Store, Version
 from valuerank.sources.tables import Tables, adopt_tables, read_feeds, read_table, stored_tables
 from valuerank.streaming import prices, scores, totals
 from valuerank.streaming.runner import read_feed_stream
@@ -60,6 +64,7 @@ _OPTIONS = {
     "--category": {"action": "append", "metavar": "NAME=BENCHMARK,...", "help": "replaces the usual categories"},
     "--tier-bounds": {"nargs": 2, "type": float, "default": TIER_BOUNDS, "metavar": ("BUDGET", "MID")},
     "--format": {"choices": FORMAT_OPTIONS, "default": "parquet"},
+    "--fixed-paths": {"action": "store_true", "help": "publish each result as OUTPUT/COMMAND/NAME, not in versions"},
     "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to print of each result"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder instead of printing"},
     "--ids": {"nargs": "+", "default": list(CHARTS), "help": "the charts to write"},
@@ -71,6 +76,7 @@ _OPTIONS = {
     "query": {"help": "a query's module and name, such as plans.reports.best_per_tier"},
     "folder": {"help": "a store, or the output folder of another command"},
     "name": {"help": "the dataset's name"},
+    "result": {"help": f"one of: {', '.join(RESULTS)}"},
     "live_table": {"choices": _STREAMS},
 }
 
@@ -91,8 +97,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _salvage(spark: SparkSession, args: Namespace) -> None:
     """Replace the three stored tables with the good lines of CSV files, and quarantine the others."""
-    lines = Tables(**for_each(spark, _TABLES, lambda name: read_lines(spark, getattr(args, name))))
-    outcomes = reload_good_lines(lines, Store(spark, args.store).draft())
+    outcomes = reload_good_lines(_lines(spark, args), Store(spark, args.store).draft())
     outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show(50)
 
 
@@ -117,13 +122,36 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge_feed(read_table(spark, args.data, table.feed_name), table, Store(spark, args.store).draft())
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Check quarantined scores and prices again, and merge those that now pass."""
+    outcomes = replay_quarantine(Store(spark, args.store).draft())
+    outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
+
+
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Archive the models that the model feed, a complete edition, no longer lists."""
+    retired = retire_unlisted(read_table(spark, args.data, MODELS.feed_name), Store(spark, args.store).draft())
+    count_rows(stored_tables(retired)).show()
+
+
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Describe every column of the stored tables."""
+    _deliver(profile_columns(_stored(spark, args)).orderBy("table_name", "column_name"), args)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Save one result as CSV in OUTPUT/RESULT, in reading order, and print its start."""
+    figures = _figures(spark, args)
+    in_reading_order(export_result(figures, args.result, args.output), args.result, figures.categories).show(args.show)
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Save the six standard reports and print the start of each."""
     figures = _figures(spark, args)
-    published = publish_reports(figures, Store(spark, args.output).draft(), args.format)
+    published = publish_reports(figures, _output(spark, args), args.format)
     for name in REPORTS:
         print(name)
-        published.read(name).orderBy(*reading_order(name, figures.categories)).show(args.show)
+        in_reading_order(published.read(name), name, figures.categories).show(args.show)
     _print_locations(published)
 
 
@@ -134,13 +162,12 @@ def _charts(spark: SparkSession, args: Namespace) -> None:
 
 def _site(spark: SparkSession, args: Namespace) -> None:
     """Export the six reports as JSON for the web site."""
-    _print_locations(publish_site(_figures(spark, args), Store(spark, args.output).draft()))
+    _print_locations(publish_site(_figures(spark, args), _output(spark, args)))
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Measure how stable the value ranking is, and save the summary as CSV."""
-    draft = Store(spark, args.output).draft()
-    _print_locations(publish_evaluation(_stored(spark, args), draft, args.replicates, args.seed))
+    _print_locations(publish_evaluation(_stored(spark, args), _output(spark, args), args.replicates, args.seed))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -149,10 +176,18 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _print_locations(refresh(feeds, args.output, args.run_id, _categories(args), TierBounds(*args.tier_bounds)))
 
 
+def _refresh_csv(spark: SparkSession, args: Namespace) -> None:
+    """Go from CSV files to store, reports, chart data and site export at fixed paths, in one resumable run."""
+    lines = _lines(spark, args)
+    _print_locations(refresh_from_csv(lines, args.output, _categories(args), TierBounds(*args.tier_bounds)))
+
+
 def _summarize(spark: SparkSession, args: Namespace) -> None:
     """Bring the per-model summary up to date with the feeds, a year of arrivals at a time."""
     feeds = (read_table(spark, args.data, table.feed_name) for table in (BENCHMARKS, PRICING))
-    catch_up_by_year(_stored(spark, args), *feeds, Store(spark, args.output))
+    source = Store(spark, args.store).latest()
+    version = f"{source.store.location} version {source.number}"
+    catch_up_by_year(stored_tables(source), *feeds, Store(spark, args.output), version)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -174,8 +209,9 @@ def _dataset(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run any of the library's queries on a data folder."""
-    _deliver(pkgutil.resolve_name(f"valuerank.{args.query}")(spark, args.data), args)
+    """Run any of the library's queries on a data folder. Reports come in reading order."""
+    query = pkgutil.resolve_name(f"valuerank.{args.query}")
+    _deliver(in_reading_order(query(spark, args.data), query.__name__), args)
 
 
 _MARKET = ("--category", "--tier-bounds")
@@ -189,11 +225,16 @@ _COMMANDS = {
     "append": (_append, "--table", "--input", "--store", "--by-name"),
     "audit": (_audit, "--data", "--store"),
     "merge": (_merge, "--table", "--data", "--store"),
-    "reports": (_reports, "--store", "--output", "--format", "--show", *_MARKET),
+    "replay": (_replay, "--store"),
+    "retire": (_retire, "--data", "--store"),
+    "profile": (_profile, "--store", *_RESULT),
+    "export": (_export, "result", "--store", "--output", "--show", *_MARKET),
+    "reports": (_reports, "--store", "--output", "--fixed-paths", "--format", "--show", *_MARKET),
     "charts": (_charts, "--store", "--output", "--ids", *_MARKET),
-    "site": (_site, "--store", "--output", *_MARKET),
-    "evaluate": (_evaluate, "--store", "--output", "--replicates", "--seed"),
+    "site": (_site, "--store", "--output", "--fixed-paths", *_MARKET),
+    "evaluate": (_evaluate, "--store", "--output", "--fixed-paths", "--replicates", "--seed"),
     "refresh": (_refresh, "--data", "--output", "--run-id", *_MARKET),
+    "refresh-csv": (_refresh_csv, *_CSV_FILES, "--output", *_MARKET),
     "summarize": (_summarize, "--data", "--store", "--output"),
     "stream": (_stream, "live_table", "--data", "--store", "--output", "--every"),
     "sql": (_sql, "statement", "--store", *_RESULT),
@@ -237,6 +278,16 @@ def _stored(spark: SparkSession, args: Namespace) -> Tables:
     return stored_tables(Store(spark, args.store).latest())
 
 
+def _lines(spark: SparkSession, args: Namespace) -> Tables:
+    return Tables(**for_each(spark, _TABLES, lambda name: read_lines(spark, getattr(args, name))))
+
+
+def _output(spark: SparkSession, args: Namespace) -> Draft:
+    if args.fixed_paths:
+        return Store(spark, f"{args.output}/{args.command}").fixed_path_draft()
+    return Store(spark, args.output).draft()
+
+
 def _categories(args: Namespace) -> Categories:
     given = (text.partition("=") for text in args.category or ())
     return {name: members.split(",") for name, _, members in given} or CATEGORIES

@@ -1,24 +1,37 @@
-"""One run from raw deliveries to store, reports, chart data and site export."""
+"""One resumable run from raw deliveries to store, reports, chart data and site export."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from valuerank.functions.columns import content_digest
 from valuerank.functions.market import CATEGORIES, TIER_BOUNDS, Categories, TierBounds
-from valuerank.ingest.reload import reload_from_feeds
+from valuerank.ingest.reload import reload_from_feeds, reload_good_lines
+from valuerank.operators.selection import union_all
 from valuerank.publish.charts import publish_charts
 from valuerank.publish.figures import Figures
 from valuerank.publish.reports import publish_reports
 from valuerank.publish.site import publish_site
 from valuerank.scratch import scratch_path
 from valuerank.sources.store import Draft, Store, Version
-from valuerank.sources.tables import Tables, read_feeds, stored_tables
+from valuerank.sources.tables import Tables, read_delivered_lines, read_feeds, stored_tables
 
 logger = logging.getLogger(__name__)
 
+_MAIN_FIGURES = {
+    "value_score_ranking": "value_score",
+    "best_per_tier": "value_score",
+    "category_rankings": "category_score",
+    "price_evolution": "pct_change_from_prev",
+    "speed_vs_cost": "speed_per_dollar",
+    "top_model_per_benchmark": "score",
+}
+
 
 def refresh(
     feeds: Tables,
@@ -32,17 +45,7 @@ def refresh(
     Each stage publishes its output together with ``run_id``. Running again with the same id therefore resumes
     at the first unfinished stage, and a new id refreshes everything.
     """
-
-    def stage(name: str, publish: Callable[[Draft], object]) -> Version:
-        store = Store(feeds.models.sparkSession, f"{output_dir}/{name}")
-        draft = store.draft()
-        if draft.marks.get("refresh_run") == run_id:
-            logger.info("Stage %s of run %s is already finished", name, run_id)
-        else:
-            draft.marks["refresh_run"] = run_id
-            publish(draft)
-        return store.latest()
-
+    stage = partial(_run_stage, feeds.models.sparkSession, output_dir, run_id)
     loaded = stage("store", lambda draft: reload_from_feeds(feeds, draft))
     figures = Figures(stored_tables(loaded), categories, tier_bounds)
     reports = stage("reports", lambda draft: publish_reports(figures, draft))
@@ -50,8 +53,59 @@ def refresh(
     return stage("site", lambda draft: publish_site(figures, draft, reports))
 
 
+def refresh_from_csv(
+    lines: Tables, output_dir: str, categories: Categories = CATEGORIES, tier_bounds: TierBounds = TIER_BOUNDS
+) -> Version:
+    """Load the good CSV lines into ``store`` and publish the other outputs at fixed paths. Returns the site.
+
+    These are ``reports/NAME`` as CSV in reading order, ``charts/NAME`` as Parquet and ``site/NAME`` as JSON. A run is
+    known by the content of its input: the same input resumes at the first unfinished stage, other input starts anew.
+    """
+    stage = partial(_run_stage, lines.models.sparkSession, output_dir)
+    delivery = " ".join(rows.agg(content_digest(*rows.columns)).first()[0] for rows in lines)
+    loaded = stage(delivery, "store", lambda draft: reload_good_lines(lines, draft))
+    figures = Figures(stored_tables(loaded), categories, tier_bounds)
+    export = partial(stage, f"{delivery} {loaded.number} {categories} {tier_bounds}", begin=Store.fixed_path_draft)
+    export("reports", lambda draft: publish_reports(figures, draft, "csv"))
+    export("charts", lambda draft: publish_charts(figures, draft))
+    return export("site", lambda draft: publish_site(figures, draft))
+
+
+def _run_stage(
+    spark: SparkSession,
+    output_dir: str,
+    run_id: str,
+    name: str,
+    publish: Callable[[Draft], object],
+    begin: Callable[[Store], Draft] = Store.draft,
+) -> Version:
+    store = Store(spark, f"{output_dir}/{name}")
+    if store.draft().marks.get("refresh_run") == run_id:
+        logger.info("Stage %s of run %s is already finished", name, run_id)
+    else:
+        draft = begin(store)
+        draft.marks["refresh_run"] = run_id
+        publish(draft)
+    return store.latest()
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three feeds into a new store, publish every output, and return the exported value ranking."""
     site = refresh(read_feeds(spark, data_dir), scratch_path(spark, "refresh"), run_id="first")
     ranking = site.read("value_score_ranking").select("record.*")
     return ranking.select("model_id", "provider", "model_name", "value_score", "value_rank")
+
+
+def csv_to_site_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files, publish every output, and list the exported records with their main figure."""
+    site = refresh_from_csv(read_delivered_lines(spark, data_dir), scratch_path(spark, "refresh"))
+    return union_all(
+        site.read(section).select(
+            F.lit(section).alias("section"),
+            "position",
+            "record.model_id",
+            "record.provider",
+            F.col("record")[figure].alias("figure"),
+        )
+        for section, figure in _MAIN_FIGURES.items()
+    )
