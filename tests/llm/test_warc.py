@@ -51,7 +51,7 @@ def test_files_hold_one_standard_record_in_each_gzip_member(spark, tmp_path):
     page = prose(1, 300)
     pages = frame(spark, "pages", [(1, "https://a.example/", page), (2, "https://b.example/", page)])
     warc.write_archives(pages.coalesce(1), f"{tmp_path}/out", date=datetime(2025, 1, 2, tzinfo=UTC))
-    rest, records = b"".join(file.read_bytes() for file in tmp_path.glob("out/part-*")), {}
+    rest, records = b"".join(file.read_bytes() for file in tmp_path.glob("out/*.warc.gz")), {}
     while rest:
         member = zlib.decompressobj(wbits=31)
         head, _, block = member.decompress(rest).partition(b"\r\n\r\n")

@@ -23,6 +23,7 @@ from valuerank.llm.tables import read_corpus_table
 from valuerank.llm.warc_records import Record, bare_digest, compress_record, digest_field, parse_archive
 from valuerank.operators.joins import lookup
 from valuerank.scratch import materialize, scratch_path
+from valuerank.sources.files import Location
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -68,7 +69,7 @@ def write_archives(
     others revisit it. A null page is an empty payload, a missing address becomes ``about:blank``, and a null id is
     the smallest. Repeated rows give repeated records. Other columns are ignored.
 
-    Each part file is a complete ``.warc.gz``. Spark's own writer commits them, so a retried task leaves no duplicates.
+    Spark's own writer commits the ``.warc.gz`` files, so a retried task leaves no duplicates.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
@@ -88,6 +89,7 @@ def write_archives(
 
     lines = planned.mapInArrow(compress, "value binary").select(F.col("value").cast("string"))
     lines.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
+    Location(pages.sparkSession, folder).change_extensions(".txt", ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
