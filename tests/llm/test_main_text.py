@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import frame, read_rows, with_clashing_columns
 from tests.support import tuples
-from valuerank.llm.main_text import Weights, content_blocks, page_main_texts, with_main_text
+from valuerank.llm.main_text import Weights, content_blocks, fit_weights, page_main_texts, with_main_text
 from valuerank.llm.min_cut import source_side
 
 TITLE = "Rivers in spring"
@@ -86,6 +86,14 @@ def test_the_query_returns_exactly_the_articles(spark, sample_dir):
     assert sorted(tuples(page_main_texts(spark, sample_dir))) == sorted(expected)
 
 
+def test_pages_that_mark_up_their_article_teach_the_classifier_about_those_that_do_not(spark):
+    verses = "<p>The river rose so very high<p>It nearly touched the evening sky" * 3
+    pages = frame(spark, "pages", [(1, None, f"<article>{verses}</article>{MENU}"), (2, None, verses), (3, None, None)])
+    assert content_blocks(verses) == []
+    assert len(content_blocks(verses + MENU, fit_weights(pages))) == 6
+    assert fit_weights(pages.where("page_id > 1")) == Weights()
+
+
 def test_every_row_gets_a_text(spark):
     rows = [(1, None, None), (None, "u", ""), (2, "u", MENU), *[(3, "u", "<article>\U0001f600 é")] * 2]
     pages = with_clashing_columns(frame(spark, "pages", rows)).withColumnRenamed("key", "text")

@@ -23,11 +23,21 @@ def climb(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps
     return weights
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 30) -> np.ndarray:
-    """The weights of a logistic regression with a squared ``penalty``, by Newton's method."""
-    weights = np.zeros(features.shape[1])
+def fit_logistic(
+    features: np.ndarray,
+    labels: np.ndarray,
+    penalty: float,
+    counts: np.ndarray | int = 1,
+    prior: np.ndarray | float = 0.0,
+    steps: int = 30,
+) -> np.ndarray:
+    """A logistic regression by Newton's method, with a squared ``penalty`` on leaving the ``prior`` weights.
+
+    Each row stands for ``counts`` examples.
+    """
+    weights = np.zeros(features.shape[1]) + prior
     for _ in range(steps):
         chance = sigmoid(features @ weights)
-        curvature = (features.T * chance * (1 - chance)) @ features + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, features.T @ (labels - chance) - penalty * weights)
+        curvature = (features.T * counts * chance * (1 - chance)) @ features + penalty * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, features.T @ (counts * (labels - chance)) - penalty * (weights - prior))
     return weights

@@ -11,15 +11,18 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from operator import mul
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.llm.batches import map_texts
+from valuerank.llm.fitting import fit_logistic
 from valuerank.llm.html_blocks import Block, Element, Page, common_ancestor, read_page
 from valuerank.llm.min_cut import source_side
 from valuerank.llm.tables import read_corpus_table
@@ -42,20 +45,27 @@ _BESIDE_THE_POINT = re.compile(r"(?:^|[\s_-])(?:has|with|without|no|tag|category
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|^advertisement$")
 _LONGEST_NOTICE = 300
+_NEUTRAL_LENGTH = 64
 
 _CAPACITY_PER_LOG_ODD = 1000
 
 
+class TextTerms(NamedTuple):
+    """What the classifier reads from a block's own text, or the weights of these terms."""
+
+    constant: float
+    doublings_of_length: float
+    ends_sentence: float
+    link_share: float
+    is_heading: float
+    is_notice: float
+
+
 @dataclass(frozen=True)
 class Weights:
-    """The classifier's terms and the edge strengths, in log-odds. They are set by hand, as no page has labels."""
-
-    per_doubling_of_length: float = 1.0
-    neutral_length: int = 64
-    ends_sentence: float = 1.0
-    all_links: float = -6.0
-    heading: float = 1.5
-    notice: float = -3.0
+    """The classifier's weights and the edge strengths, in log-odds. ``fit_weights`` adapts ``text`` to a crawl."""
+
+    text: TextTerms = TextTerms(0.0, 1.0, 1.0, -6.0, 1.5, -3.0)
     in_article: float = 5.5
     beside_article: float = -6.0
     in_named_content: float = 2.5
@@ -77,7 +87,30 @@ class _Setting(NamedTuple):
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, as plain text."""
-    return with_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return with_main_text(pages, fit_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def fit_weights(pages: DataFrame, max_pages: int = 2000, prior: Weights = Weights(), loyalty: float = 0.25) -> Weights:
+    """Learn the text weights from the ``max_pages`` pages with the smallest id hash.
+
+    A page that marks up its article labels its own blocks. The weights matter most on pages that do not, and
+    those may look different, so they are held near the ``prior`` by a penalty of ``loyalty`` per example.
+    """
+
+    def examples(chunk: pa.Array) -> pa.Array:
+        return pa.array([_labelled_blocks(html) for html in chunk.to_pylist()], pa.list_(pa.list_(pa.float64())))
+
+    chosen = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(max_pages)
+    sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id")
+    blocks = sample.select(map_texts("html", examples, "array<array<double>>").alias("blocks"))
+    # Terms are rounded, so there are only a few thousand kinds of example.
+    kinds = sorted(blocks.select(F.explode("blocks")).groupBy("col").count().collect())
+    if not kinds:
+        return prior
+    rows, counts = (np.array(column) for column in zip(*kinds, strict=True))
+    fitted = fit_logistic(rows[:, 1:], rows[:, 0], loyalty * counts.sum(), counts, np.array(prior.text))
+    return replace(prior, text=TextTerms(*fitted.tolist()))
 
 
 def with_main_text(pages: DataFrame, weights: Weights = Weights(), separator: str = " ") -> DataFrame:
@@ -111,25 +144,40 @@ def _log_odds(page: Page, weights: Weights) -> Iterator[float]:
     has_article = sum(chars for chars, setting in prose if setting.in_article) > enough
     has_named_content = sum(chars for chars, setting in prose if setting.in_named_content) > enough
     for block, setting in placed:
-        text, is_title = block.text, block.element.tag == "h1"
         if setting.in_furniture or (setting.in_article_header and not setting.in_heading):
             markup = weights.in_furniture
         elif setting.in_article:
             markup = weights.in_article
         elif has_article:
             markup = weights.beside_article
-        elif setting.in_named_content or is_title:
+        elif setting.in_named_content or block.element.tag == "h1":
             markup = weights.in_named_content
         else:
             markup = weights.beside_named_content * has_named_content
-        yield (
-            markup
-            + weights.per_doubling_of_length * min(max(math.log2(len(text) / weights.neutral_length), -2), 3)
-            + weights.ends_sentence * (text[-1] in ".!?…。")
-            + weights.all_links * (0 if is_title else block.link_share)
-            + weights.heading * setting.in_heading
-            + weights.notice * bool(len(text) <= _LONGEST_NOTICE and _NOTICE.search(text.lower()))
-        )
+        yield markup + sum(map(mul, weights.text, _text_terms(block, setting)))
+
+
+def _text_terms(block: Block, setting: _Setting) -> TextTerms:
+    text = block.text
+    return TextTerms(
+        constant=1.0,
+        doublings_of_length=min(max(math.log2(len(text) / _NEUTRAL_LENGTH), -2), 3),
+        ends_sentence=text[-1] in ".!?…。",
+        link_share=0.0 if setting.in_heading and setting.in_article else block.link_share,
+        is_heading=setting.in_heading,
+        is_notice=len(text) <= _LONGEST_NOTICE and _NOTICE.search(text.lower()) is not None,
+    )
+
+
+def _labelled_blocks(html: str) -> list[list[float]]:
+    """For each block of a page that marks up its article: whether it belongs to that, and its rounded terms."""
+    page = read_page(html)
+    settings, rows = _settings(page), []
+    for block in page.blocks:
+        setting = settings[block.element]
+        terms = (round(float(term), 1) for term in _text_terms(block, setting))
+        rows.append([float(setting.in_article and not setting.in_furniture), *terms])
+    return rows if any(row[0] for row in rows) else []
 
 
 def _prose_chars(block: Block) -> float:
