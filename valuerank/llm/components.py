@@ -19,8 +19,7 @@ def connect(links: DataFrame, space: Workspace, labels: DataFrame | None = None)
     while True:
         if labels is not None:
             links = relabel(space.save(relabel(links, "id", labels)), "other_id", labels)
-        ends = F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id")
-        links = space.save(links.where(F.col("id") != F.col("other_id")).select(*ends))
+        links = space.save(larger_first(links.where(F.col("id") != F.col("other_id"))))
         if labels is not None and links.isEmpty():
             return labels
         hooks = links.groupBy(F.col("id").alias("node")).agg(F.min("other_id").alias("component"))
@@ -28,6 +27,10 @@ def connect(links: DataFrame, space: Workspace, labels: DataFrame | None = None)
         labels = roots if labels is None else space.save(relabel(labels, "component", roots).unionByName(roots))
 
 
+def larger_first(links: DataFrame) -> DataFrame:
+    return links.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id"))
+
+
 def relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their components."""
     found = lookup(rows, labels.select(F.col("node").alias(name), F.col("component").alias("_label")), [name], "left")

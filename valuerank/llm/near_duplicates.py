@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuerank.llm.batches import list_array, map_texts, scramble, struct_array
-from valuerank.llm.components import connect, relabel
+from valuerank.llm.components import connect, larger_first, relabel
 from valuerank.llm.jaccard import Threshold, as_other
 from valuerank.llm.shingles import hash_shingles, shingle_set
 from valuerank.llm.tables import pack, read_corpus_table, unpack, variant
@@ -104,7 +104,7 @@ def _find_groups(documents: DataFrame, threshold: Threshold, banding: Banding) -
 
         likeliest = space.save(_likeliest_pairs(members))
         labels = connect(threshold.verify(likeliest, sets), space)
-        others = _open_pairs(members, sets, labels, threshold, space).join(likeliest, ["id", "other_id"], "left_anti")
+        others = _open_pairs(members, sets, labels, threshold, space).subtract(larger_first(likeliest))
         labels = connect(space.save(threshold.verify(space.save(others), sets)), space, labels)
 
         by_digest = space.save(relabel(classes.select("digest", F.col("id").alias("component")), "component", labels))
@@ -126,21 +126,23 @@ def _least_per(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _fill_tables(classes: DataFrame, space: Workspace) -> DataFrame:
-    """The ``id`` and ``bucket`` of all who share a bucket, and its ``leader``, the smallest id there.
+    """The ``id`` and ``bucket`` of all who share a bucket, and its ``leader``.
 
-    A key can be shared only if both of its halves are, so most documents never need their keys spelt out.
+    A key can be shared only if both of its halves are, so most documents never need their keys spelt out. The
+    leader is the member whose halves are shared most widely, which in a crowd of edited copies is their original.
     """
     halves = classes.select("id", F.explode("halves").alias("half"))
-    shared = space.save(halves.groupBy("half").count().where("count > 1").select("half"))
-    per_document = lookup(halves, shared, ["half"], "left_semi").groupBy("id")
-    listed = space.save(per_document.agg(F.sort_array(F.collect_list("half")).alias("halves")))
+    shared = space.save(halves.groupBy("half").count().where("count > 1"))
+    per_document = lookup(halves, shared, ["half"]).groupBy("id")
+    reach = F.sum("count") + F.hash("id") / 2**33
+    listed = space.save(per_document.agg(F.sort_array(F.collect_list("half")).alias("halves"), reach.alias("reach")))
     entries = (
-        listed.select("id", "halves", F.posexplode("halves").alias("earlier", "second"))
-        .select("id", "second", F.explode(F.slice("halves", 1, F.col("earlier"))).alias("first"))
-        .select("id", F.xxhash64("first", "second").alias("bucket"))
+        listed.select("*", F.posexplode("halves").alias("earlier", "second"))
+        .withColumn("first", F.explode(F.slice("halves", 1, F.col("earlier"))))
+        .select("id", "reach", F.xxhash64("first", "second").alias("bucket"))
     )
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("count"))
-    return space.save(lookup(entries, space.save(buckets.where("count > 1").drop("count")), ["bucket"]))
+    buckets = entries.groupBy("bucket").agg(F.max_by("id", "reach").alias("leader"), F.count("*").alias("count"))
+    return space.save(lookup(entries.drop("reach"), space.save(buckets.where("count > 1").drop("count")), ["bucket"]))
 
 
 def _likeliest_pairs(members: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def _open_pairs(
     crowded = lookup(placed, mixed.where("count > 2").select("bucket"), ["bucket"], "left_semi")
     crowd = space.save(sets.join(crowded.select("id", "component").distinct(), "id"))
     couples = mixed.where("count = 2").select("id", "other_id")
-    return couples.unionByName(_pairs_between_components(crowd, threshold, space)).distinct()
+    return couples.unionByName(larger_first(_pairs_between_components(crowd, threshold, space))).distinct()
 
 
 def _pairs_between_components(crowd: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
@@ -191,7 +193,6 @@ def _pairs_between_components(crowd: DataFrame, threshold: Threshold, space: Wor
         .join(smaller, ["shingle", "other_component"])
         .where(F.struct("other_size", "other_id") < F.struct("size", "id"))
         .where(threshold.positions_allow(size, position, F.col("other_size"), F.col("other_position")))
-        .select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id"))
     )
 
 
