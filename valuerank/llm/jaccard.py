@@ -44,6 +44,11 @@ class Threshold:
         """Whether enough elements remain if the first common one stands at these positions, counted from 0."""
         return self.reached(F.least(size - position, other_size - other_position), size, other_size)
 
+    def differences_allow(self, unshared: Column, size: Column, other_size: Column) -> Column:
+        """Whether so many elements may belong to only one of the two sets."""
+        both_sizes = size.cast("bigint") + other_size
+        return unshared.cast("bigint") * (100 + self.percent) <= both_sizes * (100 - self.percent)
+
     def verify(self, pairs: DataFrame, sets: DataFrame, as_set: Callable[[str], Column] = F.col) -> DataFrame:
         """The ``pairs`` (id, other_id) whose ``sets`` (id, elements) are similar. Many may share an ``other_id``.
 

@@ -2,13 +2,14 @@
 
 This is an exact set-similarity join on the distinct words of each line:
 
-1. Words are ordered by rarity, and each line is listed under its few rarest: its prefix.
-2. Exact copies collapse to the earliest of them.
+1. Equal lines collapse to the earliest of them.
+2. Words are ordered by rarity, and each line is listed under its few rarest: its prefix.
 3. One semi-join keeps the listings that have any partner within the length, positional and bitmap filters.
-4. Those lines are verified on their real words: first against the earliest line listed with them, which settles a
-   crowd of near copies with one check each, and then, if they still stand, against every earlier partner.
+4. Those lines are verified on their real words: first against the earliest line that begins its listings as they
+   do, which settles a crowd of near copies with one check each, and then, if need be, against every earlier partner.
 
-Words are hashed only for the filters, where a collision can add a candidate but never lose one.
+Words are hashed only for the filters, where a collision can add a candidate but never lose one. The bitmap filter
+is that of Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins" (2020).
 """
 
 from __future__ import annotations
@@ -16,18 +17,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.functions.columns import any_of, number_array
 from valuerank.llm.jaccard import Threshold, as_other
 from valuerank.llm.tables import pack, read_corpus_table, unpack, variant
-from valuerank.operators.joins import lookup, salts_needed
+from valuerank.operators.joins import lookup
 from valuerank.scratch import Workspace, materialize
-from valuerank.session import parallelism
+from valuerank.session import parallelism, temporary_setting
 
 # All words are counted, in a fixed number of hash slots. Any one order of the words gives the same matches.
-_SLOTS = 2**18
+_SLOT_BITS = 18
+_SLOTS = 2**_SLOT_BITS
 
 # A word is common if it alone could fill a good part of a task, given that prefixes hold a fifth of the words.
 _COMMON_SHARE_OF_TASK = 0.05
@@ -35,8 +37,10 @@ _COMMON_SHARE_OF_TASK = 0.05
 # From this many words on a line gets a bitmap of 128 bits instead of 64.
 _WIDE_BITMAP_WORDS = 80
 
-_CLASS_BITS = 6
-_LISTED = ("id", "size", "bits", "half_bits")
+# A listing's join key is its token followed by this many bits for its lane.
+_LANE_BITS = 20
+
+_PROFILE = ("id", "size", "bits", "half_bits")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +61,22 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     threshold = Threshold(percent)
     texts = documents.select(_document(), "text")
     with Workspace(documents.sparkSession) as space:
-        lines = _profile_lines(texts, threshold, space)
-        near_copies = _near_copies(_suspects(lines, threshold, space), texts, threshold, space)
-        removed = materialize(_per_document(lines.where("is_copy").select("place").union(near_copies), "place.line"))
-
-    found = pack(documents, _document()).join(removed, "document", "left")
-    found = found.select("row", F.coalesce("listed", F.array()).alias("gone"), _lines_of("row.text"))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
+        distinct = space.save(_distinct_lines(texts), compressed=False)
+        suspects = space.save(_suspects(_profiles(distinct, threshold), threshold))
+        places = distinct.select("id", "place")
+        originals = places.join(_matched_lines(suspects, places, texts, threshold, space), "id", "left_anti")
+        kept = materialize(_per_document(originals, F.col("place.line")))
+
+    def line(number: Column) -> Column:
+        return F.col("lines")[number]
+
+    numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
+    gone = F.filter(F.array_except(numbers, F.coalesce("listed", F.array())), lambda number: line(number).rlike(r"\S"))
+    found = pack(documents, _document()).join(kept, "document", "left").select("*", _lines_of("row.text"))
     return unpack(
-        found,
+        found.withColumn("gone", F.coalesce(gone, F.array())),
         {
-            "text": F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n"),
+            "text": F.array_join(F.transform(F.array_except(numbers, "gone"), line), "\n"),
             "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
             "removed_lines": F.col("gone"),
         },
@@ -89,53 +98,39 @@ def _word_set(line: str) -> Column:
     return F.array_except(F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" ")), F.array(F.lit("")))
 
 
-def _per_document(lines: DataFrame, value: Column | str) -> DataFrame:
-    return lines.groupBy("place.document").agg(F.sort_array(F.collect_set(value)).alias("listed"))
-
+def _per_document(lines: DataFrame, value: Column) -> DataFrame:
+    by_document = lines.select("place.document", value.alias("value")).repartition("document")
+    return by_document.groupBy("document").agg(F.collect_list("value").alias("listed"))
 
-def _profile_lines(texts: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
-    """Per line with words: an ``id``, its ``place``, its set's ``size``, bitmap and ``prefix``, and ``is_copy``.
 
-    The copies of a very frequent line are split over several tasks. The earliest in each is left to the join.
-    """
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Per distinct line: an ``id``, the ``place`` where it first occurs and the hashes of its distinct ``words``."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    hashed = space.save(
-        lines.select(
-            F.struct("document", "line").alias("place"),
-            F.xxhash64("text").alias("digest"),
-            F.transform(_word_set("text"), lambda word: F.hash(word)).alias("words"),
-        ),
-        compressed=False,
-    )
-    levels = _frequency_levels(hashed)
-    size = F.size("words")
+    # The hash comes first so that grouping rarely has to compare texts.
+    firsts = lines.groupBy(F.xxhash64("text"), "text").agg(F.min(F.struct("document", "line")).alias("place"))
+    words = F.transform(_word_set("text"), lambda word: F.hash(word))
+    return firsts.select(F.monotonically_increasing_id().alias("id"), "place", words.alias("words"))
+
+
+def _profiles(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """Per line with words: their number, their bitmap, and the ``prefix`` of their tokens, which sort by rarity."""
+    levels, size = _frequency_levels(lines), F.size("words")
     tokens = F.transform("words", lambda word: F.shiftleft(levels[word.bitwiseAND(_SLOTS - 1)], 33) + word)
-    profiles = hashed.where(size > 0).select(
-        "place",
-        "digest",
-        F.pmod(F.hash("place"), salts_needed(hashed.select("digest"), ["digest"])).alias("salt"),
+    return lines.where(size > 0).select(
+        "id",
         size.alias("size"),
         _parities(lambda word: F.lit(1)).alias("bits"),
         F.when(size >= _WIDE_BITMAP_WORDS, _parities(lambda word: F.shiftrightunsigned(word, 31))).alias("half_bits"),
         F.slice(F.sort_array(tokens), 1, threshold.prefix_length(size)).alias("prefix"),
     )
-    among_copies = Window.partitionBy("digest", "bits", "salt").orderBy("place")
-    marked = space.save(
-        profiles.withColumn("previous", F.lag("place").over(among_copies))
-        .where(~F.col("place").eqNullSafe(F.col("previous")))
-        .withColumns({"id": F.monotonically_increasing_id(), "is_copy": F.isnotnull("previous")})
-        .drop("digest", "salt", "previous"),
-        compressed=False,
-    )
-    space.discard(hashed)
-    return marked
 
 
-def _frequency_levels(hashed: DataFrame) -> Column:
+def _frequency_levels(lines: DataFrame) -> Column:
     """A constant array with the logarithm of each slot's count, shifted so that only common words are positive."""
-    slots = hashed.select(F.explode("words").alias("word")).groupBy(F.col("word").bitwiseAND(_SLOTS - 1))
-    counts = dict(slots.count().collect())
-    common = 1 + _COMMON_SHARE_OF_TASK * sum(counts.values()) / parallelism(hashed.sparkSession)
+    slots = lines.select(F.explode("words").alias("word")).groupBy(F.col("word").bitwiseAND(_SLOTS - 1))
+    with temporary_setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", _SLOT_BITS):
+        counts = dict(slots.count().collect())
+    common = 1 + _COMMON_SHARE_OF_TASK * sum(counts.values()) / parallelism(lines.sparkSession)
     return number_array((math.ceil(8 * math.log2(counts.get(slot, 1) / common)) for slot in range(_SLOTS)), "bigint")
 
 
@@ -152,58 +147,55 @@ def _may_match(threshold: Threshold, own: str = "", other: str = "other_") -> Co
     """The filters on two listings. Each bit in which the bitmaps differ proves a word that only one line has."""
     size, other_size = F.col(own + "size"), F.col(other + "size")
     bits, half = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in ("bits", "half_bits"))
-    unshared = F.coalesce(F.bit_count(half) + F.bit_count(bits.bitwiseXOR(half)), F.bit_count(bits))
+    in_wide_bitmaps = F.coalesce(F.bit_count(half) + F.bit_count(bits.bitwiseXOR(half)), F.lit(0))
     return (
-        threshold.lengths_allow(size, other_size)
+        threshold.differences_allow(F.bit_count(bits), size, other_size)
+        & threshold.lengths_allow(size, other_size)
         & threshold.positions_allow(size, F.col(own + "position"), other_size, F.col(other + "position"))
-        & threshold.reached(F.shiftright(size + other_size - unshared, 1), size, other_size)
+        & threshold.differences_allow(in_wide_bitmaps, size, other_size)
     )
 
 
-def _suspects(lines: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
-    """The listings that may have a partner. Those of common words pass untested, so that none crowds a task.
+def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
+    """The listings that may have a partner.
 
-    Listings meet only within classes of doubling length. A line whose longer partners may lie in the next class
-    is listed there too, with the shorter prefix that is enough for them.
+    Those of a rare word meet in lanes of doubling line length. A line whose longer partners may lie in the next
+    lane is listed there too, with the shorter prefix that is enough for them. Those of a common word are scattered
+    over all lanes and pass untested, so that none crowds a task.
     """
-    size, own_class = F.col("size"), _length_class(F.col("size"))
-    distinct = lines.where(~F.col("is_copy"))
-    classes = F.sequence(own_class, _length_class(size * (100 / threshold.percent)))
+    size, token = F.col("size"), F.col("token")
+    own_lane, last_lane = (F.floor(F.log2(words + 0.5)) for words in (size, size * (100 / threshold.percent)))
     short_prefix = F.slice("prefix", 1, threshold.short_prefix_length(size))
-    listed = F.when(F.col("class") == own_class, F.col("prefix")).otherwise(short_prefix)
-    rare = (
-        distinct.withColumn("class", F.explode(classes))
-        .select(*_LISTED, "class", F.posexplode(listed).alias("position", "token"))
-        .where("token < 0")
+    listed = F.when(F.col("lane") == own_lane, F.col("prefix")).otherwise(short_prefix)
+    lane = F.when(token < 0, F.col("lane")).otherwise(F.pmod(F.hash("id"), F.lit(2**_LANE_BITS)))
+    listings = (
+        profiles.withColumn("lane", F.explode(F.sequence(own_lane, last_lane)))
+        .select(*_PROFILE, "lane", F.posexplode(listed).alias("position", "token"))
         # A single key sorts by radix. No column may look nullable, or the two sides would not share their shuffle.
-        .select(*_LISTED, "position", (F.shiftleft("token", _CLASS_BITS) + F.col("class")).alias("key"))
+        .select(*_PROFILE, "position", (F.shiftleft(token, _LANE_BITS) + lane).alias("key"))
         .fillna(0, ["id", "size", "bits", "key"])
     )
-    is_partner = F.expr("own.key = other.key") & _may_match(threshold, "own.", "other.") & F.expr("own.id != other.id")
-    partnered = rare.alias("own").join(rare.alias("other"), is_partner, "left_semi")
-    partnered = partnered.select(*_LISTED, "position", F.shiftright("key", _CLASS_BITS).alias("token"))
-    common = distinct.where(F.element_at("prefix", -1) >= 0)
-    common = common.select(*_LISTED, F.posexplode("prefix").alias("position", "token")).where("token >= 0")
-    suspects = space.save(partnered.union(common))
-    return space.save(suspects.join(lines.select("id", "place"), "id").dropDuplicates(["id", "position"]))
-
-
-def _length_class(size: Column) -> Column:
-    return F.floor(F.log2(size + 0.5))
-
-
-def _near_copies(suspects: DataFrame, texts: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
-    wanted = texts.join(_per_document(suspects, F.struct("id", "place.line")), "document").dropDuplicates(["document"])
+    passes = F.expr("own.key >= 0") | (_may_match(threshold, "own.", "other.") & F.expr("own.id != other.id"))
+    suspects = listings.alias("own").join(listings.alias("other"), F.expr("own.key = other.key") & passes, "left_semi")
+    return suspects.select(*_PROFILE, "position", F.shiftright("key", _LANE_BITS).alias("token"))
+
+
+def _matched_lines(
+    suspects: DataFrame, places: DataFrame, texts: DataFrame, threshold: Threshold, space: Workspace
+) -> DataFrame:
+    """The ``id`` of every suspect line that is similar to an earlier one."""
+    first_listings = suspects.groupBy(*_PROFILE).agg(F.min("position").alias("position"), F.min("token").alias("token"))
+    heads = space.save(first_listings.join(places, "id"))
+    wanted = texts.join(_per_document(heads, F.struct("id", "place.line")), "document").dropDuplicates(["document"])
     picked = F.transform("listed", lambda line: F.struct(line.id, F.col("lines")[line.line].alias("elements")))
     lines = space.save(wanted.select("listed", _lines_of("text")).select(F.inline_outer(picked)))
 
     is_candidate = _may_match(threshold) & (F.col("other_place") < F.col("place"))
-    leaders = suspects.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("leader")).select("leader.*")
-    led = lookup(suspects, space.save(as_other(leaders, "token")), ["token"]).where(is_candidate)
-    earliest = led.groupBy("id").agg(F.min_by("other_id", "other_place").alias("other_id"))
-    settled = space.save(threshold.verify(space.save(earliest), lines, _word_set))
-
-    standing = space.save(suspects.join(settled, "id", "left_anti"))
-    pairs = lookup(as_other(suspects, "token"), standing, ["token"]).where(is_candidate).select("id", "other_id")
-    matched = settled.union(threshold.verify(space.save(pairs.distinct()), lines, _word_set))
-    return suspects.join(matched, "id", "left_semi").select("place")
+    leaders = heads.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("leader")).select("leader.*")
+    led = lookup(heads, space.save(as_other(leaders, "token")), ["token"]).where(is_candidate)
+    settled = space.save(threshold.verify(space.save(led.select("id", "other_id")), lines, _word_set))
+
+    status = heads.select("id", "place").join(settled.select("id", F.lit(True).alias("is_settled")), "id", "left")
+    listings = space.save(suspects.join(status, "id"))
+    pairs = lookup(as_other(listings, "token"), listings.where(F.isnull("is_settled")), ["token"]).where(is_candidate)
+    return settled.union(threshold.verify(space.save(pairs.select("id", "other_id").distinct()), lines, _word_set))
