@@ -144,7 +144,8 @@ def test_ten_outliers_among_many_spread_models_form_a_segment(spark, first_outli
         (f"m{number}", np.expm1(cost), quality, np.exp(speed), 2**33 if number in outliers else 8192)
         for number, (cost, quality, speed) in enumerate(spread)
     ]
-    assert segments.segment_models(frame(spark, RATED, rows)).groupBy("segment").count().where("count = 10").count() == 1
+    sizes = segments.segment_models(frame(spark, RATED, rows)).groupBy("segment").count()
+    assert min(row["count"] for row in sizes.collect()) == 10
 
 
 @pytest.fixture(scope="module")
@@ -152,7 +153,7 @@ def noisy_constant_dir(tmp_path_factory):
     """Every score is 45.3, but the mean of three of them differs from that in its last digit."""
     names = [f"m{number}" for number in range(12)]
     days = [date(2024, 1, day) for day in (1, 2, 3)]
-    scores = [score(name, "GPQA", 45.3, day) for number, name in enumerate(names) for day in days[: 1 + number % 3 // 2 * 2]]
+    scores = [score(name, "GPQA", 45.3, day) for name in names for day in days[: 3 if name in names[::3] else 1]]
     prices = [price(name, 1 + number % 2 * 8, 1 + number % 2 * 8) for number, name in enumerate(names)]
     return write_folder(tmp_path_factory.mktemp("noise"), models=map(model, names), benchmarks=scores, pricing=prices)
 

@@ -126,7 +126,8 @@ def test_the_csv_refresh_exports_the_reports_of_what_it_loaded(spark, small_dir,
     monkeypatch.setattr(refresh, "scratch_path", lambda *_: f"{tmp_path}/out")
     found = sorted(tuples(refresh.csv_to_site_refresh(spark, small_dir)))
     store = Store(spark, f"{tmp_path}/out/store").latest()
-    loaded = write_folder(tmp_path, **{table.name: tuples(store.read(table.name).select(table.columns)) for table in TABLES})
+    stored = {table.name: tuples(store.read(table.name).select(table.columns)) for table in TABLES}
+    loaded = write_folder(tmp_path, **stored)
     main_figures = ("value_score", "value_score", "category_score", "pct_change_from_prev", "speed_per_dollar", "score")
     for (section, order), figure in zip(SECTION_ORDER.items(), main_figures, strict=True):
         report = sorted(sql_rows(loaded, section), key=lambda row, order=order: (order(row), row["model_id"]))

@@ -43,8 +43,8 @@ def _replay(table: Table, draft: Draft) -> DataFrame:
         draft.append(table.name, added.select(table.stored_columns))
         set_deliveries_aside(draft, table, rejudged)
 
-    value = F.col("score") if table is BENCHMARKS else blended_cost()
-    now_stored = draft.read(table.name).join(cured.select(key).distinct(), key).select(*key, value.alias("stored_value"))
+    value = (F.col("score") if table is BENCHMARKS else blended_cost()).alias("stored_value")
+    now_stored = draft.read(table.name).join(cured.select(key).distinct(), key).select(*key, value)
     by_key = materialize(now_stored.join(added.select(*key, F.col("feed_id").alias("winner")), key, "left"))
     outcome = F.when(F.col("feed_id") == F.col("winner"), "merged").otherwise("superseded")
     released = lookup(cured, by_key, key).select("feed_id", "model_id", outcome.alias("outcome"), "stored_value")

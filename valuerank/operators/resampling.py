@@ -97,7 +97,7 @@ def poisson_weights(row_hashes: np.ndarray, replicate: int) -> np.ndarray:
 
 
 class Resampler:
-    """Replicates exactly as large as ``rows``. The ``order`` must tell different rows apart; no seed means a new one."""
+    """Replicates exactly as large as ``rows``. ``order`` must tell different rows apart; no seed means a new one."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str], seed: int | None) -> None:
         self._rows, self.draw_count = numbered_and_counted(rows, order, "_index", after=-1)
