@@ -65,7 +65,7 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<b>", "</div>", "<li>", "<![", "<!--", "&#", "<a href>", "<svg", ">", "x"])))
+@given(st.lists(st.sampled_from("<p>,</p>,<b>,</div>,<li>,<![,<!--,&#,<a href>,<svg,>,x".split(","))))
 def test_no_markup_is_too_broken(parts):
     assert all(content_blocks("".join(parts)))
 

@@ -41,7 +41,8 @@ def test_held_out_documents_are_classified_without_their_labels_or_metadata(spar
     assert min(held_out_outcomes(found, sample_dir, "toxic")) >= 0.8
 
     held_out = {row.doc_id for row in found if row.held_out}
-    flipped = [(row["doc_id"], 0, row["toxic"] ^ (row["doc_id"] in held_out)) for row in read_rows(sample_dir, "labels")]
+    labels = read_rows(sample_dir, "labels")
+    flipped = [(row["doc_id"], 0, row["toxic"] ^ (row["doc_id"] in held_out)) for row in labels]
     bare = [(row["doc_id"], row["text"]) for row in reversed(read_rows(sample_dir, "documents"))]
     again = toxicity.toxicity_predictions(spark, write_folder(tmp_path, documents=bare, labels=flipped))
     assert [row.score for row in sorted(again.collect())] == pytest.approx([row.score for row in found])

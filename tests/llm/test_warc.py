@@ -74,7 +74,8 @@ def foreign_record(kind, block, *fields):
 def test_revisits_are_resolved_across_the_files_of_another_writer(spark, tmp_path):
     digest = hashlib.sha1(b"hello").hexdigest()
     response = foreign_record("response", "HTTP/1.0 200 OK\n\nhello", "Content-Type:", " application/http")
-    revisits = [foreign_record("revisit", "", f"WARC-Payload-Digest: {value}") for value in (digest_field(digest), "sha1:0")]
+    declared = digest_field(digest), "sha1:0"
+    revisits = [foreign_record("revisit", "", f"WARC-Payload-Digest: {value}") for value in declared]
     (tmp_path / "a.warc").write_bytes((foreign_record("warcinfo", "made: up") + response).encode())
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress("".join(revisits).encode()))
     found = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path)))

@@ -33,7 +33,11 @@ _DECODED_ROWS_AT_ONCE = 1000
 _DIGESTS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 # The normalizer that a supported vocabulary file declares.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 # The bytes that byte-level vocabularies spell as themselves. The others take the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -54,9 +58,8 @@ class Vocabulary:
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
         others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
         letters = {byte: chr(byte) for byte in _PRINTABLE_BYTES} | {byte: chr(n) for n, byte in enumerate(others, 256)}
-        self._inner_ids, self._final_ids = (
-            np.array([ids[letters[byte] + ending] for byte in range(256)]) for ending in ("", model["end_of_word_suffix"])
-        )
+        self._inner_ids = np.array([ids[letters[byte]] for byte in range(256)])
+        self._final_ids = np.array([ids[letters[byte] + model["end_of_word_suffix"]] for byte in range(256)])
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merger = PairMerger(np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs]))
 

@@ -33,7 +33,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycling_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in code point order, null last."""
     sources = with_row_number(documents.select("source").distinct(), [F.asc_nulls_last("source")], "place")
-    return sources.select("source", number_array(cycle)[((F.col("place") - 1) % len(cycle)).cast("int")].alias("weight"))
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return sources.select("source", number_array(cycle)[turn].alias("weight"))
 
 
 def prose_share(text: Column | str = "text") -> Column:
@@ -69,7 +70,7 @@ def plan_mix(
         targets = _with_targets(space.save(sources.drop("weighed")), share, max_epochs)
         plans = materialize(lookup(targets, _last_draws(draws, targets, space), ["source"], "left"))
 
-    is_drawn = F.when(F.col("key") == F.col("last_key"), F.col("takes_last")).otherwise(F.col("key") < F.col("last_key"))
+    is_drawn = F.expr("key < last_key OR (key = last_key AND takes_last)")
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(is_drawn, 1).otherwise(0)).otherwise(0)
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
     planned = lookup(pack(documents, "source", size, key), plans, ["source"])

@@ -34,8 +34,7 @@ class Tokens(NamedTuple):
         fitting = _FIRST_BYTES[np.minimum(ends - starts, 8)]
         head, tail = eight_bytes[starts] & fitting, eight_bytes[np.maximum(ends - 8, starts)] & fitting
         kinds = [scramble(head) + tail, *(head & _FIRST_BYTES[count] for count in _STEM_BYTES)]
-        hashes = [kind * factor >> np.uint64(64 - FEATURE_BITS) for kind, factor in zip(kinds, _MULTIPLIERS, strict=True)]
-        return np.array(hashes, np.int32)
+        return (kinds * _MULTIPLIERS[:, None] >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
     def owners(self) -> np.ndarray:
         """The number of each token's text."""

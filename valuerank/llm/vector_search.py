@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuerank.llm.batches import text_bytes
@@ -127,15 +127,16 @@ def search(
     asked = materialize(_one_per_id(_usable(queries), len(quantizer.centre)))
     blocks = {"query_block": asked.count() // block_rows + 1, "index_block": index.size // block_rows + 1}
 
-    def in_cells(rows: DataFrame, own: str, other: str):
+    def in_cells(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
-        return spread_groups(placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))), *blocks)
+        every_other_block = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return spread_groups(placed.withColumn(other, every_other_block), *blocks)
 
     def search_cell(some_queries: pa.Table, coded: pa.Table) -> pa.Table:
-        nothing = pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
+        if not (len(some_queries) and len(coded)):
+            return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
         # One more than asked for, because a query may find itself.
-        found = quantizer.search_block(some_queries, coded, k + 1, confidence) if len(coded) and len(some_queries) else []
-        return pa.concat_tables([nothing, *found])
+        return pa.concat_tables(quantizer.search_block(some_queries, coded, k + 1, confidence))
 
     cells = in_cells(asked, "query_block", "index_block").cogroup(in_cells(index.coded, "index_block", "query_block"))
     found = cells.applyInArrow(search_cell, _NEIGHBOURS).where(F.col("query_id") != F.col("vec_id"))

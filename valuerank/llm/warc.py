@@ -133,7 +133,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _record(stamp: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None) -> bytes:
+def _record(
+    stamp: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None
+) -> bytes:
     def record_id(page_id: int | None, url: str | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {page_id} {digest} {stamp}').urn}>"
 

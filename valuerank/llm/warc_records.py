@@ -31,8 +31,9 @@ class Record(NamedTuple):
 
 def compress_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, so that readers can seek to it. Fields without a value are left out."""
-    lines = (f"{name}: {value}\r\n" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
-    return gzip.compress(f"WARC/1.1\r\n{''.join(lines)}\r\n".encode() + block + b"\r\n\r\n", level, mtime=0)
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
+    return gzip.compress(head.encode() + block + b"\r\n\r\n", level, mtime=0)
 
 
 def parse_archive(content: bytes) -> Iterator[Record]:
