@@ -33,9 +33,10 @@ class Threshold:
         """Among so many first elements lies the first that a set has in common with any similar set."""
         return _whole_part(size, 100 - self.percent, 100) + 1
 
-    def short_prefix_length(self, size: Column) -> Column:
-        """The same for the similar sets that are at least as large."""
-        return _whole_part(size, 100 - self.percent, 100 + self.percent) + 1
+    def prefix_length_for(self, size: Column, least_other_size: Column) -> Column:
+        """The same for the similar sets of at least a given size."""
+        slack = size.cast("bigint") * 100 - least_other_size.cast("bigint") * self.percent
+        return _whole_part(F.greatest(slack, F.lit(0)), 1, 100 + self.percent) + 1
 
     def lengths_allow(self, size: Column, other_size: Column) -> Column:
         return self.reached(F.least(size, other_size), size, other_size)

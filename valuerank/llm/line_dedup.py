@@ -5,8 +5,8 @@ This is an exact set-similarity join on the distinct words of each line:
 1. Equal lines collapse to the earliest of them.
 2. Words are ordered by rarity, and each line is listed under its few rarest: its prefix.
 3. One semi-join keeps the listings that have any partner within the length, positional and bitmap filters.
-4. Those lines are verified on their real words: first against the earliest line that begins its listings as they
-   do, which settles a crowd of near copies with one check each, and then, if need be, against every earlier partner.
+4. Those lines are verified on their real words: first against the likeliest of the lines listed just before them,
+   which settles a crowd of near copies with one check each, and then, if need be, against every earlier partner.
 
 Words are hashed only for the filters, where a collision can add a candidate but never lose one. The bitmap filter
 is that of Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins" (2020).
@@ -17,13 +17,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuerank.functions.columns import any_of, number_array
 from valuerank.llm.jaccard import Threshold, as_other
 from valuerank.llm.tables import pack, read_corpus_table, unpack, variant
-from valuerank.operators.joins import lookup
+from valuerank.operators.joins import lookup, salts_needed
 from valuerank.scratch import Workspace, materialize
 from valuerank.session import parallelism, temporary_setting
 
@@ -40,6 +40,7 @@ _WIDE_BITMAP_WORDS = 80
 # A listing's join key is its token followed by this many bits for its lane.
 _LANE_BITS = 20
 
+_DOCUMENT = ["variant", "doc_id", "has_id"]
 _PROFILE = ("id", "size", "bits", "half_bits")
 
 
@@ -59,32 +60,35 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     document and fare alike; different texts under one id are ordered by their hash.
     """
     threshold = Threshold(percent)
-    texts = documents.select(_document(), "text")
+    texts = documents.select(*_document(), "text")
     with Workspace(documents.sparkSession) as space:
         distinct = space.save(_distinct_lines(texts), compressed=False)
-        suspects = space.save(_suspects(_profiles(distinct, threshold), threshold))
-        places = distinct.select("id", "place")
-        originals = places.join(_matched_lines(suspects, places, texts, threshold, space), "id", "left_anti")
-        kept = materialize(_per_document(originals, F.col("place.line")))
+        suspects = _suspects(_profiles(distinct, threshold), threshold).join(distinct.select("id", "place"), "id")
+        matched = _matched_places(space.save(suspects, compressed=False), texts, threshold, space)
+        verdicts = distinct.select("place").unionByName(matched.withColumn("goes", F.lit(True)), True)
+        number = F.col("line")
+        stays = F.array_except(F.collect_list(number), F.collect_list(F.when(F.col("goes"), number)))
+        kept = materialize(_by_document(verdicts).agg(stays.alias("listed")))
 
     def line(number: Column) -> Column:
         return F.col("lines")[number]
 
     numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
     gone = F.filter(F.array_except(numbers, F.coalesce("listed", F.array())), lambda number: line(number).rlike(r"\S"))
-    found = pack(documents, _document()).join(kept, "document", "left").select("*", _lines_of("row.text"))
+    rebuilt = F.array_join(F.transform(F.array_except(numbers, "gone"), line), "\n")
+    found = pack(documents, *_document()).join(kept, _DOCUMENT, "left").select("*", _lines_of("row.text"))
     return unpack(
         found.withColumn("gone", F.coalesce(gone, F.array())),
         {
-            "text": F.array_join(F.transform(F.array_except(numbers, "gone"), line), "\n"),
+            "text": F.when(F.size("gone") > 0, rebuilt).otherwise(F.col("row.text")),
             "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
             "removed_lines": F.col("gone"),
         },
     )
 
 
-def _document() -> Column:
-    return F.struct("doc_id", variant()).alias("document")
+def _document() -> list[Column]:
+    return [variant(), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnotnull("doc_id").alias("has_id")]
 
 
 def _lines_of(text: str) -> Column:
@@ -98,16 +102,17 @@ def _word_set(line: str) -> Column:
     return F.array_except(F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" ")), F.array(F.lit("")))
 
 
-def _per_document(lines: DataFrame, value: Column) -> DataFrame:
-    by_document = lines.select("place.document", value.alias("value")).repartition("document")
-    return by_document.groupBy("document").agg(F.collect_list("value").alias("listed"))
+def _by_document(lines: DataFrame) -> GroupedData:
+    """A document's lines lie scattered, so aggregating them before the shuffle would save nothing."""
+    return lines.select("*", "place.*").drop("place").repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Per distinct line: an ``id``, the ``place`` where it first occurs and the hashes of its distinct ``words``."""
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    place = F.struct("has_id", "doc_id", "variant", "line")
     # The hash comes first so that grouping rarely has to compare texts.
-    firsts = lines.groupBy(F.xxhash64("text"), "text").agg(F.min(F.struct("document", "line")).alias("place"))
+    firsts = lines.groupBy(F.xxhash64("text"), "text").agg(F.min(place).alias("place"))
     words = F.transform(_word_set("text"), lambda word: F.hash(word))
     return firsts.select(F.monotonically_increasing_id().alias("id"), "place", words.alias("words"))
 
@@ -115,22 +120,28 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 def _profiles(lines: DataFrame, threshold: Threshold) -> DataFrame:
     """Per line with words: their number, their bitmap, and the ``prefix`` of their tokens, which sort by rarity."""
     levels, size = _frequency_levels(lines), F.size("words")
-    tokens = F.transform("words", lambda word: F.shiftleft(levels[word.bitwiseAND(_SLOTS - 1)], 33) + word)
+
+    def token(word: Column) -> Column:
+        # An array that is known to hold no nulls is sorted without boxing.
+        return F.coalesce(F.shiftleft(levels[word.bitwiseAND(_SLOTS - 1)], 33) + word, F.lit(0))
+
     return lines.where(size > 0).select(
         "id",
         size.alias("size"),
         _parities(lambda word: F.lit(1)).alias("bits"),
         F.when(size >= _WIDE_BITMAP_WORDS, _parities(lambda word: F.shiftrightunsigned(word, 31))).alias("half_bits"),
-        F.slice(F.sort_array(tokens), 1, threshold.prefix_length(size)).alias("prefix"),
+        F.slice(F.sort_array(F.transform("words", token)), 1, threshold.prefix_length(size)).alias("prefix"),
     )
 
 
 def _frequency_levels(lines: DataFrame) -> Column:
     """A constant array with the logarithm of each slot's count, shifted so that only common words are positive."""
-    slots = lines.select(F.explode("words").alias("word")).groupBy(F.col("word").bitwiseAND(_SLOTS - 1))
-    with temporary_setting(lines.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", _SLOT_BITS):
+    spark = lines.sparkSession
+    words = lines.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("words").alias("word"))
+    slots = words.groupBy(F.col("word").bitwiseAND(_SLOTS - 1))
+    with temporary_setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", _SLOT_BITS):
         counts = dict(slots.count().collect())
-    common = 1 + _COMMON_SHARE_OF_TASK * sum(counts.values()) / parallelism(lines.sparkSession)
+    common = 1 + _COMMON_SHARE_OF_TASK * sum(counts.values()) / parallelism(spark)
     return number_array((math.ceil(8 * math.log2(counts.get(slot, 1) / common)) for slot in range(_SLOTS)), "bigint")
 
 
@@ -165,7 +176,7 @@ def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     """
     size, token = F.col("size"), F.col("token")
     own_lane, last_lane = (F.floor(F.log2(words + 0.5)) for words in (size, size * (100 / threshold.percent)))
-    short_prefix = F.slice("prefix", 1, threshold.short_prefix_length(size))
+    short_prefix = F.slice("prefix", 1, threshold.prefix_length_for(size, F.pow(2, "lane").cast("bigint")))
     listed = F.when(F.col("lane") == own_lane, F.col("prefix")).otherwise(short_prefix)
     lane = F.when(token < 0, F.col("lane")).otherwise(F.pmod(F.hash("id"), F.lit(2**_LANE_BITS)))
     listings = (
@@ -180,22 +191,27 @@ def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     return suspects.select(*_PROFILE, "position", F.shiftright("key", _LANE_BITS).alias("token"))
 
 
-def _matched_lines(
-    suspects: DataFrame, places: DataFrame, texts: DataFrame, threshold: Threshold, space: Workspace
-) -> DataFrame:
-    """The ``id`` of every suspect line that is similar to an earlier one."""
-    first_listings = suspects.groupBy(*_PROFILE).agg(F.min("position").alias("position"), F.min("token").alias("token"))
-    heads = space.save(first_listings.join(places, "id"))
-    wanted = texts.join(_per_document(heads, F.struct("id", "place.line")), "document").dropDuplicates(["document"])
+def _matched_places(suspects: DataFrame, texts: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
+    """The ``place`` of every suspect line that is similar to an earlier one."""
+    places = space.save(suspects.select("id", "place").distinct())
+    listed = _by_document(places).agg(F.collect_list(F.struct("id", "line")).alias("listed"))
+    wanted = texts.join(listed, _DOCUMENT).dropDuplicates(_DOCUMENT).select("listed", _lines_of("text"))
     picked = F.transform("listed", lambda line: F.struct(line.id, F.col("lines")[line.line].alias("elements")))
-    lines = space.save(wanted.select("listed", _lines_of("text")).select(F.inline_outer(picked)))
+    lines = space.save(wanted.select(F.inline_outer(picked)))
 
+    settled = space.save(threshold.verify(space.save(_likeliest_pairs(suspects, threshold)), lines, _word_set))
+    standing = space.save(suspects.join(settled, "id", "left_anti"))
     is_candidate = _may_match(threshold) & (F.col("other_place") < F.col("place"))
-    leaders = heads.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("leader")).select("leader.*")
-    led = lookup(heads, space.save(as_other(leaders, "token")), ["token"]).where(is_candidate)
-    settled = space.save(threshold.verify(space.save(led.select("id", "other_id")), lines, _word_set))
-
-    status = heads.select("id", "place").join(settled.select("id", F.lit(True).alias("is_settled")), "id", "left")
-    listings = space.save(suspects.join(status, "id"))
-    pairs = lookup(as_other(listings, "token"), listings.where(F.isnull("is_settled")), ["token"]).where(is_candidate)
-    return settled.union(threshold.verify(space.save(pairs.select("id", "other_id").distinct()), lines, _word_set))
+    pairs = lookup(as_other(suspects, "token"), standing, ["token"]).where(is_candidate).select("id", "other_id")
+    matched = settled.union(threshold.verify(space.save(pairs.distinct()), lines, _word_set))
+    return places.join(matched, "id", "left_semi").select("place")
+
+
+def _likeliest_pairs(suspects: DataFrame, threshold: Threshold) -> DataFrame:
+    """For each line, of those listed just before it under one of its words, the one with the nearest bitmap."""
+    salt = F.pmod(F.hash("id"), salts_needed(suspects, ["token"]))
+    in_order = Window.partitionBy("token", salt).orderBy("place")
+    paired = suspects.withColumn("other", F.lag(F.struct(*_PROFILE, "position")).over(in_order))
+    distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits")))
+    candidates = paired.where(_may_match(threshold, other="other.") & (F.col("other.id") != F.col("id")))
+    return candidates.groupBy("id").agg(F.min_by("other.id", distance).alias("other_id"))

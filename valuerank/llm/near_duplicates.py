@@ -185,7 +185,7 @@ def _pairs_between_components(crowd: DataFrame, threshold: Threshold, space: Wor
     ordered = shared.withColumn("position", size - from_the_end).drop("holders")
     prefixes = space.save(ordered.where(position < threshold.prefix_length(size)))
 
-    smaller = as_other(prefixes.where(position < threshold.short_prefix_length(size)), "shingle")
+    smaller = as_other(prefixes.where(position < threshold.prefix_length_for(size, size)), "shingle")
     # Going by way of the components keeps the members of one large component from ever meeting each other.
     visits = prefixes.join(smaller.select("shingle", "other_component").distinct(), "shingle")
     return (
