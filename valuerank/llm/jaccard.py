@@ -50,17 +50,16 @@ class Threshold:
         both_sizes = size.cast("bigint") + other_size
         return unshared.cast("bigint") * (100 + self.percent) <= both_sizes * (100 - self.percent)
 
-    def verify(self, pairs: DataFrame, sets: DataFrame, as_set: Callable[[str], Column] = F.col) -> DataFrame:
-        """The ``pairs`` (id, other_id) whose ``sets`` (id, elements) are similar. Many may share an ``other_id``.
+    def verify(
+        self, pairs: DataFrame, sets: DataFrame, intersect: Callable[[str, str], Column] = F.array_intersect
+    ) -> DataFrame:
+        """The ``pairs`` (id, other_id) whose ``sets`` (id, size, elements) are similar.
 
-        The elements may travel in a more compact form, which ``as_set`` turns into an array of distinct values.
+        Many pairs may share an ``other_id``. The elements may travel in any form that ``intersect`` understands.
         """
-        others = sets.select(F.col("id").alias("other_id"), F.col("elements").alias("other_elements"))
-        joined = lookup(pairs, others, ["other_id"]).join(sets.select("id", "elements"), "id")
-        # As a generator's output, each array is built once, however often the condition uses it.
-        both = F.inline_outer(F.array(F.struct(as_set("elements"), as_set("other_elements")))).alias("one", "other")
-        is_similar = self.reached(F.size(F.array_intersect("one", "other")), F.size("one"), F.size("other"))
-        return joined.select("id", "other_id", both).where(is_similar).select("id", "other_id")
+        joined = lookup(pairs, as_other(sets), ["other_id"]).join(sets, "id")
+        common = F.size(intersect("elements", "other_elements"))
+        return joined.where(self.reached(common, F.col("size"), F.col("other_size"))).select("id", "other_id")
 
 
 def as_other(rows: DataFrame, *keys: str) -> DataFrame:

@@ -5,11 +5,11 @@ This is an exact set-similarity join on the distinct words of each line:
 1. Equal lines collapse to the earliest of them.
 2. Words are ordered by rarity, and each line is listed under its few rarest: its prefix.
 3. One semi-join keeps the listings that have any partner within the length, positional and bitmap filters.
-4. Those lines are verified on their real words: first against the likeliest of the lines listed just before them,
-   which settles a crowd of near copies with one check each, and then, if need be, against every earlier partner.
+4. Those lines are verified on their real words: first against the earliest line under one of their words, which
+   settles a crowd of near copies with one check each, and then, if need be, against every earlier partner.
 
-Words are hashed only for the filters, where a collision can add a candidate but never lose one. The bitmap filter
-is that of Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins" (2020).
+Words are hashed only for the filters, so no line is ever removed for a collision. The bitmap filter is that of
+Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins" (2020).
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.functions.columns import any_of, number_array
 from valuerank.llm.jaccard import Threshold, as_other
 from valuerank.llm.tables import pack, read_corpus_table, unpack, variant
-from valuerank.operators.joins import lookup, salts_needed
+from valuerank.operators.joins import lookup
 from valuerank.scratch import Workspace, materialize
 from valuerank.session import parallelism, temporary_setting
 
@@ -37,8 +37,9 @@ _COMMON_SHARE_OF_TASK = 0.05
 # From this many words on a line gets a bitmap of 128 bits instead of 64.
 _WIDE_BITMAP_WORDS = 80
 
-# A listing's join key is its token followed by this many bits for its lane.
+# A listing's join key is its token followed by this many bits for its lane. Lines grow longer lane by lane.
 _LANE_BITS = 20
+_LANE_RATIO = 1.5
 
 _DOCUMENT = ["variant", "doc_id", "has_id"]
 _PROFILE = ("id", "size", "bits", "half_bits")
@@ -96,10 +97,14 @@ def _lines_of(text: str) -> Column:
     return F.explode(F.array(F.split(text, "\n"))).alias("lines")
 
 
-def _word_set(line: str) -> Column:
-    """Most lines have no white space but spaces, and splitting at one character is several times faster."""
-    has_other_space = any_of(F.contains(line, F.lit(space)) for space in "\t\v\f\r")
-    return F.array_except(F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" ")), F.array(F.lit("")))
+def _split(line: str) -> Column:
+    """Words and empty strings. Most lines have no white space but spaces, at which splitting is much faster."""
+    has_other_space = any_of(F.contains(F.col(line).cast("binary"), F.lit(bytes([code]))) for code in b"\t\v\f\r")
+    return F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" "))
+
+
+def _words_in_common(line: str, other_line: str) -> Column:
+    return F.array_remove(F.array_intersect(_split(line), _split(other_line)), "")
 
 
 def _by_document(lines: DataFrame) -> GroupedData:
@@ -113,8 +118,11 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     place = F.struct("has_id", "doc_id", "variant", "line")
     # The hash comes first so that grouping rarely has to compare texts.
     firsts = lines.groupBy(F.xxhash64("text"), "text").agg(F.min(place).alias("place"))
-    words = F.transform(_word_set("text"), lambda word: F.hash(word))
-    return firsts.select(F.monotonically_increasing_id().alias("id"), "place", words.alias("words"))
+    words = F.array_except(F.transform(_split("text"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    # All 64 bits tell a line's words apart. The filters need only the low half, which a lenient cast keeps.
+    with temporary_setting(texts.sparkSession, "spark.sql.ansi.enabled", False):
+        narrowed = words.cast("array<int>").alias("words")
+        return firsts.select(F.monotonically_increasing_id().alias("id"), "place", narrowed)
 
 
 def _profiles(lines: DataFrame, threshold: Threshold) -> DataFrame:
@@ -170,13 +178,14 @@ def _may_match(threshold: Threshold, own: str = "", other: str = "other_") -> Co
 def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     """The listings that may have a partner.
 
-    Those of a rare word meet in lanes of doubling line length. A line whose longer partners may lie in the next
+    Those of a rare word meet in lanes of similar line length. A line whose longer partners may lie in the next
     lane is listed there too, with the shorter prefix that is enough for them. Those of a common word are scattered
     over all lanes and pass untested, so that none crowds a task.
     """
     size, token = F.col("size"), F.col("token")
-    own_lane, last_lane = (F.floor(F.log2(words + 0.5)) for words in (size, size * (100 / threshold.percent)))
-    short_prefix = F.slice("prefix", 1, threshold.prefix_length_for(size, F.pow(2, "lane").cast("bigint")))
+    longest_partner = size * (100 / threshold.percent) + 0.01
+    own_lane, last_lane = (F.floor(F.log(_LANE_RATIO, words)) for words in (size, longest_partner))
+    short_prefix = F.slice("prefix", 1, threshold.prefix_length_for(size, F.pow(_LANE_RATIO, "lane").cast("bigint")))
     listed = F.when(F.col("lane") == own_lane, F.col("prefix")).otherwise(short_prefix)
     lane = F.when(token < 0, F.col("lane")).otherwise(F.pmod(F.hash("id"), F.lit(2**_LANE_BITS)))
     listings = (
@@ -193,25 +202,19 @@ def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _matched_places(suspects: DataFrame, texts: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
     """The ``place`` of every suspect line that is similar to an earlier one."""
-    places = space.save(suspects.select("id", "place").distinct())
-    listed = _by_document(places).agg(F.collect_list(F.struct("id", "line")).alias("listed"))
+    places = space.save(suspects.select("id", "size", "place").distinct())
+    listed = _by_document(places).agg(F.collect_list(F.struct("id", "size", "line")).alias("listed"))
     wanted = texts.join(listed, _DOCUMENT).dropDuplicates(_DOCUMENT).select("listed", _lines_of("text"))
-    picked = F.transform("listed", lambda line: F.struct(line.id, F.col("lines")[line.line].alias("elements")))
-    lines = space.save(wanted.select(F.inline_outer(picked)))
+    picked = F.transform("listed", lambda entry: entry.withField("elements", F.col("lines")[entry.line]))
+    lines = space.save(wanted.select(F.inline_outer(picked)).drop("line"), compressed=False)
 
-    settled = space.save(threshold.verify(space.save(_likeliest_pairs(suspects, threshold)), lines, _word_set))
-    standing = space.save(suspects.join(settled, "id", "left_anti"))
     is_candidate = _may_match(threshold) & (F.col("other_place") < F.col("place"))
+    leaders = suspects.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("leader")).select("leader.*")
+    led = lookup(suspects, space.save(as_other(leaders, "token"), compressed=False), ["token"]).where(is_candidate)
+    likeliest = led.groupBy("id").agg(F.min_by("other_id", F.expr("bit_count(bits ^ other_bits)")).alias("other_id"))
+    settled = space.save(threshold.verify(space.save(likeliest), lines, _words_in_common))
+
+    standing = space.save(suspects.join(settled, "id", "left_anti"), compressed=False)
     pairs = lookup(as_other(suspects, "token"), standing, ["token"]).where(is_candidate).select("id", "other_id")
-    matched = settled.union(threshold.verify(space.save(pairs.distinct()), lines, _word_set))
+    matched = settled.union(threshold.verify(space.save(pairs.distinct()), lines, _words_in_common))
     return places.join(matched, "id", "left_semi").select("place")
-
-
-def _likeliest_pairs(suspects: DataFrame, threshold: Threshold) -> DataFrame:
-    """For each line, of those listed just before it under one of its words, the one with the nearest bitmap."""
-    salt = F.pmod(F.hash("id"), salts_needed(suspects, ["token"]))
-    in_order = Window.partitionBy("token", salt).orderBy("place")
-    paired = suspects.withColumn("other", F.lag(F.struct(*_PROFILE, "position")).over(in_order))
-    distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("other.bits")))
-    candidates = paired.where(_may_match(threshold, other="other.") & (F.col("other.id") != F.col("id")))
-    return candidates.groupBy("id").agg(F.min_by("other.id", distance).alias("other_id"))

@@ -100,7 +100,8 @@ def _find_groups(documents: DataFrame, threshold: Threshold, banding: Banding) -
         members = _fill_tables(classes, space)
         wanted = texts.join(classes.join(members, "id", "left_semi"), ["id", "variant"], "left_semi")
         elements = shingle_set("text", banding.shingle_words).alias("elements")
-        sets = space.save(wanted.dropDuplicates(["id", "variant"]).select("id", elements))
+        sets = wanted.dropDuplicates(["id", "variant"]).select("id", elements)
+        sets = space.save(sets.withColumn("size", F.size("elements")))
 
         likeliest = space.save(_likeliest_pairs(members))
         labels = connect(threshold.verify(likeliest, sets), space)
@@ -176,7 +177,7 @@ def _pairs_between_components(crowd: DataFrame, threshold: Threshold, space: Wor
 
     Documents that met only for a common passage have no shared shingle in their prefix and drop out here.
     """
-    held = crowd.select("id", "component", F.size("elements").alias("size"), F.explode("elements").alias("shingle"))
+    held = crowd.select("id", "component", "size", F.explode("elements").alias("shingle"))
     spans_components = (F.min("component") != F.max("component")).alias("is_shared")
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), spans_components)
     shared = lookup(held, space.save(counts.where("is_shared").drop("is_shared")), ["shingle"])
