@@ -73,8 +73,9 @@ def _seed_centres(vectors: DataFrame, count: int, dimensions: int) -> np.ndarray
                 winners = list(points[bids.argmax(axis=1)])
                 yield pa.record_batch({"run": np.arange(len(bids)), "bid": bids.max(axis=1), "point": winners})
 
-        uniforms = (F.xxhash64("hash", F.lit(index), F.lit(run)) / 2.0**64 + 0.5 for run in range(RUNS))
-        drawn = vectors.select("point", F.array(*(-F.log(uniform) for uniform in uniforms)).alias("variates"))
+        draws = F.sequence(F.lit(index * RUNS + 1), F.lit((index + 1) * RUNS))
+        variates = F.transform(draws, lambda draw: -F.log(F.xxhash64("hash", draw) / 2.0**64 + 0.5))
+        drawn = vectors.select("point", variates.alias("variates"))
         bids = drawn.mapInArrow(best_of_batches, "run bigint, bid double, point array<double>")
         for run, best in bids.groupBy("run").agg(F.max(F.struct("bid", "point"))).collect():
             centres[run, index] = best.point

@@ -16,6 +16,13 @@ from valuerank.sources.files import Location, TemporaryFolder
 # Small row groups let a file be shared among tasks, and keep a reader of long arrays within its memory.
 _ROW_GROUP_BYTES = 2**23
 
+_PLAIN_ENCODING = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -82,6 +89,6 @@ def _scratch_folder(spark: SparkSession) -> Location:
 
 
 def _written(rows: DataFrame, path: str, compressed: bool = True, split_by: str | None = None) -> DataFrame:
-    encoding = {} if compressed else {"compression": "none", "parquet.enable.dictionary": "false"}
+    encoding = {} if compressed else _PLAIN_ENCODING
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**encoding).parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
