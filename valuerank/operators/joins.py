@@ -85,14 +85,13 @@ def salts_needed(facts: DataFrame, on: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(key_hash.isin(hashes), salts) for salts, hashes in hashes_by_salts.items()), F.lit(1))
 
 
-def row_salt(rows: DataFrame, salts: Column | None = None) -> Column:
-    """A number below ``salts``, or the session's parallelism, that scatters rows evenly and is the same on a retry.
+def row_salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below ``salts`` that scatters rows evenly and is the same on a retry.
 
     The source partition tells exact copies apart. Floating-point columns are left out, because a recomputed sum
     may differ in its last digit.
     """
     exact = (named(name) for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "date"))
-    salts = F.lit(parallelism(rows.sparkSession)) if salts is None else salts
     return F.pmod(F.xxhash64(F.spark_partition_id(), *exact), salts).cast("int")
 
 

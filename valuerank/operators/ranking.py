@@ -18,10 +18,14 @@ from valuerank.functions.numbers import nan_to_null
 from valuerank.operators.joins import lookup, row_salt
 from valuerank.operators.slicing import ALL_TIES, SLICE, cut_points, with_slice
 from valuerank.scratch import materialize
+from valuerank.session import parallelism
 
 # The most distinct values of one group that a single task is asked to put in order.
 MAX_WINDOW_VALUES = 100_000
 
+# Lanes are hashed to tasks, which evens out only if there are several for each.
+_LANES_PER_TASK = 8
+
 _KEY = "_key"
 _LANE = "_lane"
 _SLICE_ROWS = "_slice_rows"
@@ -118,7 +122,8 @@ def _slice(rows: DataFrame, key: Column, by: Sequence[str], weight: Column | Non
         sliced = _with_group_offsets(sliced, weight, by)
     else:
         sliced = _with_table_offsets(sliced, _slice_sizes(sliced, weight))
-    return sliced.withColumn(_LANE, F.when(F.col(ALL_TIES), row_salt(rows)))
+    lanes = F.lit(_LANES_PER_TASK * parallelism(rows.sparkSession))
+    return sliced.withColumn(_LANE, F.when(F.col(ALL_TIES), row_salt(rows, lanes)))
 
 
 def _within_slice(by: Sequence[str]) -> WindowSpec:
