@@ -37,12 +37,14 @@ _COMMON_SHARE_OF_TASK = 0.05
 # From this many words on a line gets a bitmap of 128 bits instead of 64.
 _WIDE_BITMAP_WORDS = 80
 
-# A listing's join key is its token followed by this many bits for its lane. Lines grow longer lane by lane.
+# A listing's join key is its token followed by this many bits for its lane.
 _LANE_BITS = 20
-_LANE_RATIO = 1.5
+
+# Lets Spark join by hashing instead of sorting wherever it has measured all partitions of one side below this size.
+_HASH_JOINS_WHERE_SMALL = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"
 
 _DOCUMENT = ["variant", "doc_id", "has_id"]
-_PROFILE = ("id", "size", "bits", "half_bits")
+_LISTING = ("id", "bits", "half_bits", "size_and_position")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     with Workspace(documents.sparkSession) as space:
         distinct = space.save(_distinct_lines(texts), compressed=False)
         suspects = _suspects(_profiles(distinct, threshold), threshold).join(distinct.select("id", "place"), "id")
-        matched = _matched_places(space.save(suspects, compressed=False), texts, threshold, space)
+        suspects = space.save(suspects, compressed=False)
+        with temporary_setting(documents.sparkSession, *_HASH_JOINS_WHERE_SMALL):
+            matched = _matched_places(suspects, texts, threshold, space)
         verdicts = distinct.select("place").unionByName(matched.withColumn("goes", F.lit(True)), True)
         number = F.col("line")
         stays = F.array_except(F.collect_list(number), F.collect_list(F.when(F.col("goes"), number)))
@@ -77,9 +81,10 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
     gone = F.filter(F.array_except(numbers, F.coalesce("listed", F.array())), lambda number: line(number).rlike(r"\S"))
     rebuilt = F.array_join(F.transform(F.array_except(numbers, "gone"), line), "\n")
-    found = pack(documents, *_document()).join(kept, _DOCUMENT, "left").select("*", _lines_of("row.text"))
+    # A task's line numbers are far smaller than its texts, which a hash join need not sort.
+    found = pack(documents, *_document()).join(kept.hint("shuffle_hash"), _DOCUMENT, "left")
     return unpack(
-        found.withColumn("gone", F.coalesce(gone, F.array())),
+        found.select("*", _lines_of("row.text")).withColumn("gone", F.coalesce(gone, F.array())),
         {
             "text": F.when(F.size("gone") > 0, rebuilt).otherwise(F.col("row.text")),
             "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
@@ -148,7 +153,7 @@ def _frequency_levels(lines: DataFrame) -> Column:
     words = lines.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("words").alias("word"))
     slots = words.groupBy(F.col("word").bitwiseAND(_SLOTS - 1))
     with temporary_setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", _SLOT_BITS):
-        counts = dict(slots.count().collect())
+        counts = slots.count().agg(F.map_from_entries(F.collect_list(F.struct("*")))).first()[0]
     common = 1 + _COMMON_SHARE_OF_TASK * sum(counts.values()) / parallelism(spark)
     return number_array((math.ceil(8 * math.log2(counts.get(slot, 1) / common)) for slot in range(_SLOTS)), "bigint")
 
@@ -164,49 +169,56 @@ def _parities(is_counted: Callable[[Column], Column]) -> Column:
 
 def _may_match(threshold: Threshold, own: str = "", other: str = "other_") -> Column:
     """The filters on two listings. Each bit in which the bitmaps differ proves a word that only one line has."""
-    size, other_size = F.col(own + "size"), F.col(other + "size")
+    (size, position), (other_size, other_position) = _size_and_position(own), _size_and_position(other)
     bits, half = (F.col(own + name).bitwiseXOR(F.col(other + name)) for name in ("bits", "half_bits"))
     in_wide_bitmaps = F.coalesce(F.bit_count(half) + F.bit_count(bits.bitwiseXOR(half)), F.lit(0))
     return (
         threshold.differences_allow(F.bit_count(bits), size, other_size)
         & threshold.lengths_allow(size, other_size)
-        & threshold.positions_allow(size, F.col(own + "position"), other_size, F.col(other + "position"))
+        & threshold.positions_allow(size, position, other_size, other_position)
         & threshold.differences_allow(in_wide_bitmaps, size, other_size)
     )
 
 
+def _size_and_position(side: str = "") -> tuple[Column, Column]:
+    """Listings are many, so they carry their line's size and their position in its prefix as one number."""
+    both = F.col(side + "size_and_position")
+    return F.shiftright(both, 32), both.bitwiseAND(2**32 - 1)
+
+
 def _suspects(profiles: DataFrame, threshold: Threshold) -> DataFrame:
     """The listings that may have a partner.
 
-    Those of a rare word meet in lanes of similar line length. A line whose longer partners may lie in the next
+    Those of a rare word meet in lanes of doubling line length. A line whose longer partners may lie in the next
     lane is listed there too, with the shorter prefix that is enough for them. Those of a common word are scattered
     over all lanes and pass untested, so that none crowds a task.
     """
     size, token = F.col("size"), F.col("token")
-    longest_partner = size * (100 / threshold.percent) + 0.01
-    own_lane, last_lane = (F.floor(F.log(_LANE_RATIO, words)) for words in (size, longest_partner))
-    short_prefix = F.slice("prefix", 1, threshold.prefix_length_for(size, F.pow(_LANE_RATIO, "lane").cast("bigint")))
+    own_lane, last_lane = (F.floor(F.log2(words + 0.01)) for words in (size, size * (100 / threshold.percent)))
+    short_prefix = F.slice("prefix", 1, threshold.prefix_length_for(size, F.pow(2, "lane").cast("bigint")))
     listed = F.when(F.col("lane") == own_lane, F.col("prefix")).otherwise(short_prefix)
     lane = F.when(token < 0, F.col("lane")).otherwise(F.pmod(F.hash("id"), F.lit(2**_LANE_BITS)))
     listings = (
         profiles.withColumn("lane", F.explode(F.sequence(own_lane, last_lane)))
-        .select(*_PROFILE, "lane", F.posexplode(listed).alias("position", "token"))
+        .select("*", F.posexplode(listed).alias("position", "token"))
+        .withColumn("size_and_position", F.shiftleft(size.cast("bigint"), 32) + F.col("position"))
         # A single key sorts by radix. No column may look nullable, or the two sides would not share their shuffle.
-        .select(*_PROFILE, "position", (F.shiftleft(token, _LANE_BITS) + lane).alias("key"))
-        .fillna(0, ["id", "size", "bits", "key"])
+        .select(*_LISTING, (F.shiftleft(token, _LANE_BITS) + lane).alias("key"))
+        .fillna(0, ["id", "bits", "size_and_position", "key"])
     )
     passes = F.expr("own.key >= 0") | (_may_match(threshold, "own.", "other.") & F.expr("own.id != other.id"))
     suspects = listings.alias("own").join(listings.alias("other"), F.expr("own.key = other.key") & passes, "left_semi")
-    return suspects.select(*_PROFILE, "position", F.shiftright("key", _LANE_BITS).alias("token"))
+    return suspects.select(*_LISTING, F.shiftright("key", _LANE_BITS).alias("token"))
 
 
 def _matched_places(suspects: DataFrame, texts: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
     """The ``place`` of every suspect line that is similar to an earlier one."""
-    places = space.save(suspects.select("id", "size", "place").distinct())
+    places = space.save(suspects.select("id", _size_and_position()[0].alias("size"), "place").distinct())
     listed = _by_document(places).agg(F.collect_list(F.struct("id", "size", "line")).alias("listed"))
-    wanted = texts.join(listed, _DOCUMENT).dropDuplicates(_DOCUMENT).select("listed", _lines_of("text"))
+    wanted = texts.join(listed.hint("shuffle_hash"), _DOCUMENT).dropDuplicates(_DOCUMENT)
     picked = F.transform("listed", lambda entry: entry.withField("elements", F.col("lines")[entry.line]))
-    lines = space.save(wanted.select(F.inline_outer(picked)).drop("line"), compressed=False)
+    lines = wanted.select("listed", _lines_of("text")).select(F.inline_outer(picked))
+    lines = space.save(lines.drop("line"), compressed=False)
 
     is_candidate = _may_match(threshold) & (F.col("other_place") < F.col("place"))
     leaders = suspects.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("leader")).select("leader.*")
