@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from valuerank.functions.columns import any_of, number_array
+from valuerank.functions.columns import any_of
 from valuerank.llm.jaccard import Threshold, as_other
 from valuerank.llm.tables import pack, read_corpus_table, unpack, variant
 from valuerank.operators.joins import lookup
@@ -43,6 +43,15 @@ _LANE_BITS = 20
 # Lets Spark join by hashing instead of sorting wherever it has measured all partitions of one side below this size.
 _HASH_JOINS_WHERE_SMALL = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m"
 
+# A task gathers the lists of up to so many documents in a hash table before it turns to sorting.
+_LISTS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", 50_000
+
+# Keeps Spark from storing the whole table of word frequencies with every description of a plan.
+_SHORT_PLAN_TEXTS = "spark.sql.maxPlanStringLength", 20_000
+
+# Plans built under this setting skip the overflow checks, which sizes and hashes in 64 bits do not need.
+_UNCHECKED_ARITHMETIC = "spark.sql.ansi.enabled", False
+
 _DOCUMENT = ["variant", "doc_id", "has_id"]
 _LISTING = ("id", "bits", "half_bits", "size_and_position")
 
@@ -62,18 +71,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     of any columns of those names. A null text stays null and has no lines. Rows with equal id and text are one
     document and fare alike; different texts under one id are ordered by their hash.
     """
-    threshold = Threshold(percent)
-    texts = documents.select(*_document(), "text")
-    with Workspace(documents.sparkSession) as space:
-        distinct = space.save(_distinct_lines(texts), compressed=False)
-        suspects = _suspects(_profiles(distinct, threshold), threshold).join(distinct.select("id", "place"), "id")
-        suspects = space.save(suspects, compressed=False)
-        with temporary_setting(documents.sparkSession, *_HASH_JOINS_WHERE_SMALL):
-            matched = _matched_places(suspects, texts, threshold, space)
-        verdicts = distinct.select("place").unionByName(matched.withColumn("goes", F.lit(True)), True)
-        number = F.col("line")
-        stays = F.array_except(F.collect_list(number), F.collect_list(F.when(F.col("goes"), number)))
-        kept = materialize(_by_document(verdicts).agg(stays.alias("listed")))
+    kept = _kept_lines(documents.select(*_document(), "text"), Threshold(percent))
 
     def line(number: Column) -> Column:
         return F.col("lines")[number]
@@ -93,6 +91,23 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def _kept_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
+    """Per document, the ``listed`` numbers of its lines that neither equal nor match an earlier one."""
+    spark = texts.sparkSession
+    with Workspace(spark) as space:
+        distinct = space.save(_distinct_lines(texts), compressed=False)
+        levels = _frequency_levels(distinct)
+        with temporary_setting(spark, *_UNCHECKED_ARITHMETIC):
+            suspects = _suspects(_profiles(distinct, levels, threshold), threshold)
+        with temporary_setting(spark, *_SHORT_PLAN_TEXTS):
+            suspects = space.save(suspects.join(distinct.select("id", "place"), "id"), compressed=False)
+        with temporary_setting(spark, *_HASH_JOINS_WHERE_SMALL), temporary_setting(spark, *_LISTS_IN_MEMORY):
+            matched = _matched_places(suspects, texts, threshold, space).withColumn("goes", F.lit(True))
+            verdicts = distinct.select("place").unionByName(matched, allowMissingColumns=True)
+            stays = F.array_except(F.collect_list("line"), F.collect_list(F.when(F.col("goes"), F.col("line"))))
+            return materialize(_by_document(verdicts).agg(stays.alias("listed")))
+
+
 def _document() -> list[Column]:
     return [variant(), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnotnull("doc_id").alias("has_id")]
 
@@ -124,15 +139,15 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     # The hash comes first so that grouping rarely has to compare texts.
     firsts = lines.groupBy(F.xxhash64("text"), "text").agg(F.min(place).alias("place"))
     words = F.array_except(F.transform(_split("text"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
-    # All 64 bits tell a line's words apart. The filters need only the low half, which a lenient cast keeps.
-    with temporary_setting(texts.sparkSession, "spark.sql.ansi.enabled", False):
+    # All 64 bits tell a line's words apart. The filters need only the low half, which an unchecked cast keeps.
+    with temporary_setting(texts.sparkSession, *_UNCHECKED_ARITHMETIC):
         narrowed = words.cast("array<int>").alias("words")
         return firsts.select(F.monotonically_increasing_id().alias("id"), "place", narrowed)
 
 
-def _profiles(lines: DataFrame, threshold: Threshold) -> DataFrame:
+def _profiles(lines: DataFrame, levels: Column, threshold: Threshold) -> DataFrame:
     """Per line with words: their number, their bitmap, and the ``prefix`` of their tokens, which sort by rarity."""
-    levels, size = _frequency_levels(lines), F.size("words")
+    size = F.size("words")
 
     def token(word: Column) -> Column:
         # An array that is known to hold no nulls is sorted without boxing.
@@ -151,11 +166,14 @@ def _frequency_levels(lines: DataFrame) -> Column:
     """A constant array with the logarithm of each slot's count, shifted so that only common words are positive."""
     spark = lines.sparkSession
     words = lines.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("words").alias("word"))
-    slots = words.groupBy(F.col("word").bitwiseAND(_SLOTS - 1))
+    seen = words.groupBy(F.col("word").bitwiseAND(_SLOTS - 1).alias("slot")).count()
+    one_in_each = spark.range(_SLOTS, numPartitions=1).select("id", F.lit(1))
+    counts = seen.union(one_in_each).groupBy("slot").agg(F.sum("count").alias("count"))
+    common = 1 + _COMMON_SHARE_OF_TASK * (F.sum("count") - _SLOTS) / parallelism(spark)
+    table = counts.agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("slots"), common.alias("common"))
+    levels = F.transform("slots", lambda slot: F.ceil(8 * F.log2(slot["count"] / F.col("common"))))
     with temporary_setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", _SLOT_BITS):
-        counts = slots.count().agg(F.map_from_entries(F.collect_list(F.struct("*")))).first()[0]
-    common = 1 + _COMMON_SHARE_OF_TASK * sum(counts.values()) / parallelism(spark)
-    return number_array((math.ceil(8 * math.log2(counts.get(slot, 1) / common)) for slot in range(_SLOTS)), "bigint")
+        return F.from_json(F.lit(table.select(F.to_json(levels)).first()[0]), "array<bigint>")
 
 
 def _parities(is_counted: Callable[[Column], Column]) -> Column:
