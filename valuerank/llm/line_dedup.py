@@ -14,7 +14,6 @@ Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -46,8 +45,8 @@ _HASH_JOINS_WHERE_SMALL = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThresho
 # A task gathers the lists of up to so many documents in a hash table before it turns to sorting.
 _LISTS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", 50_000
 
-# Keeps Spark from storing the whole table of word frequencies with every description of a plan.
-_SHORT_PLAN_TEXTS = "spark.sql.maxPlanStringLength", 20_000
+# Makes room for every slot in the faster of Spark's two hash tables for aggregates.
+_ALL_SLOTS_IN_FAST_MAP = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", _SLOT_BITS
 
 # Plans built under this setting skip the overflow checks, which sizes and hashes in 64 bits do not need.
 _UNCHECKED_ARITHMETIC = "spark.sql.ansi.enabled", False
@@ -96,11 +95,11 @@ def _kept_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
     spark = texts.sparkSession
     with Workspace(spark) as space:
         distinct = space.save(_distinct_lines(texts), compressed=False)
-        levels = _frequency_levels(distinct)
+        with temporary_setting(spark, *_ALL_SLOTS_IN_FAST_MAP):
+            levels = space.save(_frequency_levels(distinct))
         with temporary_setting(spark, *_UNCHECKED_ARITHMETIC):
             suspects = _suspects(_profiles(distinct, levels, threshold), threshold)
-        with temporary_setting(spark, *_SHORT_PLAN_TEXTS):
-            suspects = space.save(suspects.join(distinct.select("id", "place"), "id"), compressed=False)
+        suspects = space.save(suspects.join(distinct.select("id", "place"), "id"), compressed=False)
         with temporary_setting(spark, *_HASH_JOINS_WHERE_SMALL), temporary_setting(spark, *_LISTS_IN_MEMORY):
             matched = _matched_places(suspects, texts, threshold, space).withColumn("goes", F.lit(True))
             verdicts = distinct.select("place").unionByName(matched, allowMissingColumns=True)
@@ -145,15 +144,17 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
         return firsts.select(F.monotonically_increasing_id().alias("id"), "place", narrowed)
 
 
-def _profiles(lines: DataFrame, levels: Column, threshold: Threshold) -> DataFrame:
+def _profiles(lines: DataFrame, levels: DataFrame, threshold: Threshold) -> DataFrame:
     """Per line with words: their number, their bitmap, and the ``prefix`` of their tokens, which sort by rarity."""
     size = F.size("words")
 
     def token(word: Column) -> Column:
         # An array that is known to hold no nulls is sorted without boxing.
-        return F.coalesce(F.shiftleft(levels[word.bitwiseAND(_SLOTS - 1)], 33) + word, F.lit(0))
+        return F.coalesce(F.shiftleft(F.col("levels")[word.bitwiseAND(_SLOTS - 1)], 33) + word, F.lit(0))
 
-    return lines.where(size > 0).select(
+    # As a subquery, the table of fixed size reaches each task once and is never spelt out in a plan.
+    with_levels = lines.where(size > 0).withColumn("levels", levels.scalar())
+    return with_levels.select(
         "id",
         size.alias("size"),
         _parities(lambda word: F.lit(1)).alias("bits"),
@@ -162,8 +163,8 @@ def _profiles(lines: DataFrame, levels: Column, threshold: Threshold) -> DataFra
     )
 
 
-def _frequency_levels(lines: DataFrame) -> Column:
-    """A constant array with the logarithm of each slot's count, shifted so that only common words are positive."""
+def _frequency_levels(lines: DataFrame) -> DataFrame:
+    """One row of ``levels``: the logarithm of each slot's count, shifted so that only common words are positive."""
     spark = lines.sparkSession
     words = lines.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("words").alias("word"))
     seen = words.groupBy(F.col("word").bitwiseAND(_SLOTS - 1).alias("slot")).count()
@@ -172,8 +173,7 @@ def _frequency_levels(lines: DataFrame) -> Column:
     common = 1 + _COMMON_SHARE_OF_TASK * (F.sum("count") - _SLOTS) / parallelism(spark)
     table = counts.agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("slots"), common.alias("common"))
     levels = F.transform("slots", lambda slot: F.ceil(8 * F.log2(slot["count"] / F.col("common"))))
-    with temporary_setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", _SLOT_BITS):
-        return F.from_json(F.lit(table.select(F.to_json(levels)).first()[0]), "array<bigint>")
+    return table.select(levels.alias("levels"))
 
 
 def _parities(is_counted: Callable[[Column], Column]) -> Column:
