@@ -6,6 +6,7 @@ import pytest
 from tests.llm.support import WORD, edited, frame, prose, read_rows, with_clashing_columns, words
 from tests.support import tuples
 from valuerank.llm.line_dedup import deduplicated_lines, remove_repeated_lines
+from valuerank.scratch import Workspace
 
 
 def brute_force(documents, percent=80):
@@ -50,6 +51,24 @@ def test_the_query_equals_brute_force_and_runs_no_python(spark, small_dir, capsy
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_the_semi_join_shares_one_shuffle_and_keeps_word_frequencies_out_of_its_plan(cluster_like, monkeypatch, capsys):
+    save = Workspace.save
+
+    def explain_suspects(space, rows, **options):
+        if rows.columns == ["id", "bits", "half_bits", "size_and_position", "token", "place"]:
+            rows.collect()
+            rows.explain()
+        return save(space, rows, **options)
+
+    monkeypatch.setattr(Workspace, "save", explain_suspects)
+    documents = [(1, "a b c d e\nf"), (2, "a b c d e g\nh")]
+    found = remove_repeated_lines(frame(cluster_like, "documents", documents).select("doc_id", "text"))
+    assert sorted(tuples(found)) == brute_force(documents)
+    plans = capsys.readouterr().out
+    assert "ReusedExchange" in plans and len(plans) < 50_000
+    assert not re.search(r"Project .* AS levels#", plans)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b\nc d\nc d"), (1, "a b\nc d\nc d"), (None, "a b"), (2, "e\nf"), (2, "e\ng")]
     documents = with_clashing_columns(frame(spark, "documents", rows))
