@@ -86,3 +86,25 @@ def test_components_of_a_random_graph(spark):
     with Workspace(spark) as space:
         labels = dict(connect(any_frame(spark, "id bigint, other_id bigint", links), space).collect())
     assert {node: labels.get(node, node) for node in range(300)} == smallest_reachable(range(300), links)
+
+
+def test_a_crowd_around_the_threshold_is_not_expanded_into_pairs(spark, monkeypatch):
+    original, generator = words(1, 150), random.Random(2)
+
+    def reworded():
+        kept = list(original)
+        for place in generator.sample(range(150), generator.randint(1, 7)):
+            kept[place] = generator.choice(["", "the", f"typo{generator.random()}"])
+        return " ".join(kept)
+
+    texts = dict(enumerate([" ".join(original), *(reworded() for _ in range(600))]))
+    find_pairs, pair_counts = near_duplicates._pairs_between_components, []
+
+    def counting(crowd, threshold, space):
+        pairs = space.save(find_pairs(crowd, threshold, space))
+        pair_counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_pairs_between_components", counting)
+    assert sorted(tuples(group_near_duplicates(frame(spark, "documents", texts.items())))) == brute_force(texts)
+    assert 0 < sum(pair_counts) < len(texts)

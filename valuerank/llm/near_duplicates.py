@@ -5,7 +5,8 @@
 3. Each document is checked against the bucket leader with which it shares the most tables. That joins a crowd of
    near copies with one check a member.
 4. Buckets that still span several components are resolved exactly: a bucket of two by checking its pair, larger
-   ones by prefix filtering between components. No bucket is capped, and none is expanded into all its pairs.
+   ones by prefix filtering between components, against whole blocks of documents. No bucket is capped, and none
+   is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from valuerank.llm.batches import list_array, map_texts, scramble, struct_array
 from valuerank.llm.components import connect, larger_first, relabel
 from valuerank.llm.jaccard import Threshold, as_other
+from valuerank.llm.set_blocks import assign_blocks, link_visitors
 from valuerank.llm.shingles import hash_shingles, shingle_set
 from valuerank.llm.tables import pack, read_corpus_table, unpack, variant
 from valuerank.operators.joins import lookup
@@ -154,7 +156,7 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
 def _open_pairs(
     members: DataFrame, sets: DataFrame, labels: DataFrame, threshold: Threshold, space: Workspace
 ) -> DataFrame:
-    """Candidates that include every similar pair that shares a bucket and is not yet connected."""
+    """Candidates whose links connect every similar pair that shares a bucket and is not yet connected."""
     placed = space.save(relabel(members.select("bucket", "id", F.col("id").alias("component")), "component", labels))
     mixed = space.save(
         placed.groupBy("bucket")
@@ -175,26 +177,34 @@ def _open_pairs(
 def _pairs_between_components(crowd: DataFrame, threshold: Threshold, space: Workspace) -> DataFrame:
     """Prefix filtering, with the shingles that only one component has put first and the others by rarity.
 
-    Documents that met only for a common passage have no shared shingle in their prefix and drop out here.
+    Documents that met only for a common passage have no shared shingle in their prefix and drop out here. Edited
+    copies of one text share many, so a prefix leads to blocks of like documents and never to single ones.
     """
     held = crowd.select("id", "component", "size", F.explode("elements").alias("shingle"))
     spans_components = (F.min("component") != F.max("component")).alias("is_shared")
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), spans_components)
     shared = lookup(held, space.save(counts.where("is_shared").drop("is_shared")), ["shingle"])
     size, position = F.col("size"), F.col("position")
-    from_the_end = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle"))
-    ordered = shared.withColumn("position", size - from_the_end).drop("holders")
-    prefixes = space.save(ordered.where(position < threshold.prefix_length(size)))
-
-    smaller = as_other(prefixes.where(position < threshold.prefix_length_for(size, size)), "shingle")
-    # Going by way of the components keeps the members of one large component from ever meeting each other.
-    visits = prefixes.join(smaller.select("shingle", "other_component").distinct(), "shingle")
-    return (
-        visits.where(F.col("component") != F.col("other_component"))
-        .join(smaller, ["shingle", "other_component"])
-        .where(F.struct("other_size", "other_id") < F.struct("size", "id"))
-        .where(threshold.positions_allow(size, position, F.col("other_size"), F.col("other_position")))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
+    ordered = shared.withColumns(
+        {
+            "position": size - F.row_number().over(commonest_first),
+            "commonest": F.first(F.struct("holders", "shingle")).over(commonest_first),
+        }
     )
+    prefixes = space.save(ordered.drop("holders").where(position < threshold.prefix_length(size)))
+
+    as_smaller = prefixes.where(position < threshold.prefix_length_for(size, size))
+    likeness = ["commonest", "component"]
+    hosts = assign_blocks(as_smaller.select("id", "size", *likeness).distinct(), likeness)
+    only_component = F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component")
+    index = as_smaller.join(hosts, "id").groupBy("shingle", "block").agg(only_component, F.min(size).alias("least"))
+    visits = (
+        prefixes.join(index, "shingle")
+        .where(~F.col("component").eqNullSafe(F.col("only_component")))
+        .where((F.col("least") <= size) & threshold.reached(size - position, size, F.col("least")))
+    )
+    return link_visitors(hosts, visits.select("id", "block").distinct(), crowd, threshold)
 
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
