@@ -1,9 +1,11 @@
 import os
+from collections import Counter
+from threading import Lock
 
 import pytest
 
 from tests.support import odd_tables, write_folder
-from valuerank.session import build_session
+from valuerank.session import build_session, temporary_setting
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,29 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture
+def shuffled(cluster_like, monkeypatch):
+    """Adds up the ``rows`` and ``bytes`` that are shuffled for all that ``cluster_like`` writes."""
+    totals, lock, frame_type = Counter(), Lock(), type(cluster_like.range(0))
+    writer_of = frame_type.write.fget
+
+    def measured(rows):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        steps = [execution.executedPlan()]
+        for step in steps:
+            steps += [step.children().apply(index) for index in range(step.children().size())]
+            if step.nodeName() == "Exchange":
+                with lock:
+                    totals["rows"] += step.metrics().apply("shuffleRecordsWritten").value()
+                    totals["bytes"] += step.metrics().apply("shuffleBytesWritten").value()
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(measured))
+    with temporary_setting(cluster_like, "spark.sql.adaptive.enabled", False):
+        yield totals
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

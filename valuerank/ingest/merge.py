@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from valuerank.ingest.checks import check_rows, winning_deliveries
-from valuerank.ingest.quarantine import set_deliveries_aside
+from valuerank.ingest.checks import sound_deliveries
+from valuerank.ingest.quarantine import hold_deliveries
+from valuerank.ingest.reconcile import ACTION, reconcile, refused_deliveries
+from valuerank.operators.joins import fits_broadcast
 from valuerank.operators.ranking import with_row_number
+from valuerank.operators.selection import union_all
 from valuerank.schema import BENCHMARKS, MODELS, PRICING, Table
 from valuerank.scratch import materialize
-from valuerank.session import concurrently
-from valuerank.sources.store import Draft
+from valuerank.session import ROWS_PER_TASK, concurrently, for_each
+from valuerank.sources.store import FILE, Draft, files_of
 from valuerank.sources.tables import highest_id, read_table, scratch_copy
 
 logger = logging.getLogger(__name__)
@@ -26,26 +30,37 @@ def merge_feed(feed: DataFrame, table: Table, draft: Draft) -> DataFrame:
     the ``action`` taken on each row: inserted, updated or unchanged. Of the stored files, only those that
     hold an updated row are rewritten.
     """
-    stored, models = draft.read(table.name), draft.read(MODELS.name)
-    changes, _ = concurrently(
+    stored, models = draft.read_located(table.name), draft.read(MODELS.name)
+    reconciled = materialize(reconcile(feed, table, models, _within_reach(stored, feed, table)))
+    counts = reconciled.where(F.isnotnull(ACTION)).groupBy(ACTION, FILE).count().collect()
+    outdated = {file for action, file, _ in counts if action == "updated"}
+    is_outdated, to_write = F.col(FILE).isin(outdated), Counter()
+    for action, file, count in counts:
+        if action == "inserted" or file in outdated:
+            to_write[action] += count
+
+    def write(action: str) -> DataFrame:
+        rows = reconciled.where(F.col(ACTION) == action)
+        if action == "unchanged":
+            rows = rows.where(is_outdated)
+        if action == "inserted" and table.is_fact:
+            # Where it takes no shuffle, ids follow the order of the keys.
+            if to_write[action] <= ROWS_PER_TASK:
+                rows = rows.coalesce(1).sortWithinPartitions(*table.key)
+            rows = with_row_number(rows.select(table.columns), [], "id", after=highest_id(stored))
+        return draft.append(table.name, rows.select(table.stored_columns)).withColumn(ACTION, F.lit(action))
+
+    draft.leave_out_files(table.name, outdated)
+    written, _ = concurrently(
         draft.spark,
-        lambda: materialize(_changes(stored, winning_deliveries(feed, table, models), table)),
-        lambda: set_deliveries_aside(draft, table, check_rows(feed, table, models)),
+        lambda: for_each(draft.spark, to_write, write),
+        lambda: hold_deliveries(draft, table, refused_deliveries(reconciled, feed, table), feed),
     )
-    inserted, updated = (changes.where(F.col("action") == action) for action in ("inserted", "updated"))
-    if table.is_fact:
-        inserted = with_row_number(inserted.drop("id"), [], "id", after=highest_id(stored))
-    identity = ["id"] if table.is_fact else list(table.key)
-    changed = updated.unionByName(inserted)
-
-    actions = dict(changes.groupBy("action").count().collect())
-    if "updated" in actions:
-        draft.remove(table.name, updated.select(identity))
-    if actions:
-        draft.append(table.name, changed.select(table.stored_columns))
-    merged = draft.publish().read(table.name).join(changed.select(*identity, "action"), identity, "left")
-    logger.info("Merged %s into %s: %s", table.feed_name, table.name, actions)
-    return merged.fillna({"action": "unchanged"}).select(changes.columns)
+    draft.publish()
+    logger.info("Merged %s into %s, writing %s", table.feed_name, table.name, dict(to_write))
+    untouched = stored.where(~is_outdated).drop(FILE).withColumn(ACTION, F.lit("unchanged"))
+    identity = ["id", *table.key] if table.is_fact else table.key
+    return union_all([untouched, *written.values()]).select(*identity, *table.value_columns, ACTION)
 
 
 def mark_current_prices(pricing: DataFrame) -> DataFrame:
@@ -54,16 +69,12 @@ def mark_current_prices(pricing: DataFrame) -> DataFrame:
     return pricing.withColumn("is_current", F.col("effective_date") == latest)
 
 
-def _changes(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
-    """The delivered rows that are new or differ from the stored row, whose id they take."""
-    values = F.struct(*table.value_columns)
-    kept = ["id", *table.key] if table.is_fact else table.key
-    action = F.when(F.isnull("stored_values"), "inserted").otherwise("updated")
-    return (
-        delivered.join(stored.select(*kept, values.alias("stored_values")), list(table.key), "left")
-        .where(~values.eqNullSafe(F.col("stored_values")))
-        .select(*kept, *table.value_columns, action.alias("action"))
-    )
+def _within_reach(stored: DataFrame, feed: DataFrame, table: Table) -> DataFrame:
+    """The rows of the files that the feed may change. A small feed leaves most files of a large table out."""
+    if fits_broadcast(stored) or not fits_broadcast(feed):
+        return stored
+    keys = F.broadcast(sound_deliveries(feed, table).select(*table.key))
+    return stored.where(F.col(FILE).isin(files_of(stored.join(keys, list(table.key), "left_semi"))))
 
 
 def _merge_into_copy(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

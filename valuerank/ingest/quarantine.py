@@ -28,7 +28,12 @@ def quarantined_deliveries(version: Version, table: Table) -> DataFrame:
 
 def set_deliveries_aside(draft: Draft, table: Table, checked: DataFrame) -> None:
     """Quarantine the refused rows of a feed. A ``feed_id`` is held once, however often it comes."""
-    _renew(draft, feed_quarantine(table), failing(checked).distinct(), judged=checked.select("feed_id").distinct())
+    hold_deliveries(draft, table, failing(checked).distinct(), checked)
+
+
+def hold_deliveries(draft: Draft, table: Table, refused: DataFrame, feed: DataFrame) -> None:
+    """Quarantine the ``refused`` rows of a feed, which come without copies, and release its other rows."""
+    _renew(draft, feed_quarantine(table), refused, judged=feed.select("feed_id").distinct())
 
 
 def set_lines_aside(draft: Draft, table: Table, checked: DataFrame) -> None:

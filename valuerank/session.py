@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# So many table rows can be sorted and grouped in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to the cluster's configuration and to ``settings``."""
@@ -63,6 +67,17 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)
 
 
+def spread_rows(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Shuffle about ``count`` rows by key, into so many tasks that a task's share does not grow with the table.
+
+    Adaptive execution goes by compressed bytes, and short, similar rows take many times that in memory.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(count / ROWS_PER_TASK), cores), *keys)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one's jobs use the cores that another's leave idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
@@ -34,6 +34,9 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {"ignoreNullFields": False}}
 
+# The column that names the file in which a row lies.
+FILE = "_file"
+
 # When an upserted dataset has this many folders, its recent ones are folded into one.
 MAX_UPSERT_PARTS = 16
 
@@ -127,6 +130,10 @@ class Version:
             rows = newest_per_key(rows, dataset.key, dataset.newest_by)
         return rows
 
+    def read_located(self, name: str) -> DataFrame:
+        """A plain dataset's rows, each with its ``FILE``."""
+        return self.read(name).withColumn(FILE, F.col("_metadata.file_name"))
+
     def _scan(self, dataset: Dataset, paths: list[str], buckets: list[int] | None = None) -> DataFrame:
         if buckets is None:
             return self.spark.read.load(paths, dataset.format, dataset.schema, **FORMAT_OPTIONS[dataset.format])
@@ -142,9 +149,12 @@ class Draft(Version):
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         self.datasets[name] = Dataset(_ddl(rows), [self._write(name, rows, file_format)], file_format)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a plain dataset. Returns them as written."""
         part = self._write(name, rows)
-        self.datasets.setdefault(name, Dataset(_ddl(rows), [])).parts.append(part)
+        dataset = self.datasets.setdefault(name, Dataset(_ddl(rows), []))
+        dataset.parts.append(part)
+        return self._scan(dataset, [f"{self.store.location}/{part}"])
 
     def upsert(
         self,
@@ -171,20 +181,22 @@ class Draft(Version):
 
         Only the files that hold such a row are rewritten. A condition ``within`` that they all meet narrows the search.
         """
-        dataset, paths = self.datasets[name], self.paths(name)
-        searched = self._scan(dataset, paths).where(F.lit(True) if within is None else within)
-        located = searched.select(*unwanted.columns, F.col("_metadata.file_name").alias("_file"))
-        holders = located.join(unwanted, unwanted.columns, "left_semi").select("_file").distinct()
-        if not (affected := {unquote(row[0]) for row in holders.collect()}):
+        searched = self.read_located(name).where(F.lit(True) if within is None else within)
+        if not (affected := files_of(searched.join(unwanted, unwanted.columns, "left_semi"))):
             return
-        kept, rewritten = [], []
-        for part, path in zip(dataset.parts, paths, strict=True):
+        rows = self._scan(self.datasets[name], self.leave_out_files(name, affected))
+        self.append(name, rows.join(unwanted, unwanted.columns, "left_anti").select(rows.columns))
+
+    def leave_out_files(self, name: str, file_names: Iterable[str]) -> list[str]:
+        """Take files out of a plain dataset and return their paths. They stay for readers of earlier versions."""
+        dataset, affected = self.datasets[name], set(map(unquote, file_names))
+        kept, left_out = [], []
+        for part, path in zip(dataset.parts, self.paths(name), strict=True):
             files = {unquote(uri.rpartition("/")[2]): unquote(uri) for uri in self._scan(dataset, [path]).inputFiles()}
-            rewritten += [files[file] for file in affected & set(files)]
+            left_out += [files[file] for file in affected & set(files)]
             kept += [part] if affected.isdisjoint(files) else [f"{part}/{file}" for file in set(files) - affected]
-        rows = self._scan(dataset, rewritten)
-        remaining = rows.join(unwanted, unwanted.columns, "left_anti").select(rows.columns)
-        dataset.parts = [*kept, self._write(name, remaining)]
+        dataset.parts = kept
+        return left_out
 
     def keep_columns(self, name: str, columns: Sequence[str]) -> None:
         """Hide a dataset's other columns from its readers."""
@@ -245,6 +257,11 @@ class _FixedPathDraft(Draft):
         return name
 
 
+def files_of(located: DataFrame) -> list[str]:
+    """The names of the files that hold some rows of ``read_located``."""
+    return [row[0] for row in located.select(FILE).distinct().collect()]
+
+
 def _bucket(column: str) -> Column:
     return F.pmod(F.hash(column), F.lit(_BUCKETS))
 
