@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.functions.market import blended_cost
-from valuerank.ingest.checks import REASON, broken_rule, check_rows, failing, passing, sound_deliveries
+from valuerank.ingest.checks import REASON, broken_rule, check_rows, check_values, failing, passing, sound_deliveries
 from valuerank.ingest.merge import merge_feed
-from valuerank.ingest.quarantine import quarantined_deliveries, set_deliveries_aside
+from valuerank.ingest.quarantine import feed_quarantine, quarantined_deliveries
 from valuerank.operators.joins import lookup
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import newest_per_key, union_all
 from valuerank.schema import BENCHMARKS, FACT_TABLES, MODELS, Table
 from valuerank.scratch import materialize
 from valuerank.session import for_each
-from valuerank.sources.store import Draft
+from valuerank.sources.store import FILE, Draft, files_of
 from valuerank.sources.tables import highest_id, read_feeds, scratch_copy
 
 
@@ -32,26 +32,40 @@ def replay_quarantine(draft: Draft) -> DataFrame:
 
 
 def _replay(table: Table, draft: Draft) -> DataFrame:
-    key, stored = list(table.key), draft.read(table.name)
-    waiting = quarantined_deliveries(draft, table).withColumnRenamed(REASON, "earlier_reason")
-    checked = materialize(check_rows(waiting, table, draft.read(MODELS.name)))
-    cured = sound_deliveries(passing(checked), table)
-    winners = newest_per_key(cured, key, ["feed_id"]).join(stored, key, "left_anti")
-    added = with_row_number(winners, [], "id", after=highest_id(stored))
-    rejudged = checked.where(~F.col(REASON).eqNullSafe(F.col("earlier_reason"))).drop("earlier_reason")
-    if not rejudged.isEmpty():
+    key, stored, quarantine = list(table.key), draft.read(table.name), feed_quarantine(table)
+    if quarantine in draft:
+        waiting = draft.read_located(quarantine)
+    else:
+        waiting = quarantined_deliveries(draft, table).withColumn(FILE, F.lit(""))
+    by_values = check_values(waiting.withColumnRenamed(REASON, "earlier_reason"), table)
+    # No catalogue can cure a row whose own values are at fault, so only the others are joined to it.
+    looked_up = materialize(check_rows(passing(by_values), table, draft.read(MODELS.name)))
+    checked, cured = failing(by_values).unionByName(looked_up), sound_deliveries(passing(looked_up), table)
+
+    value = F.col("score") if table is BENCHMARKS else blended_cost()
+    earlier = _of_same_models(stored, cured).select(*key, value.alias("stored_value"), F.lit(True).alias("is_stored"))
+    newest = materialize(newest_per_key(cured, key, ["feed_id"]).join(earlier, key, "left"))
+    is_new = F.isnull("is_stored")
+    if outdated := files_of(checked.where(~F.col(REASON).eqNullSafe(F.col("earlier_reason")))):
+        added = with_row_number(newest.where(is_new).select(table.columns), [], "id", after=highest_id(stored))
         draft.append(table.name, added.select(table.stored_columns))
-        set_deliveries_aside(draft, table, rejudged)
+        draft.leave_out_files(quarantine, outdated)
+        draft.append(quarantine, failing(checked).where(F.col(FILE).isin(outdated)).drop("earlier_reason", FILE))
 
-    value = (F.col("score") if table is BENCHMARKS else blended_cost()).alias("stored_value")
-    now_stored = draft.read(table.name).join(cured.select(key).distinct(), key).select(*key, value)
-    by_key = materialize(now_stored.join(added.select(*key, F.col("feed_id").alias("winner")), key, "left"))
+    now_stored = F.when(is_new, value).otherwise(F.col("stored_value")).alias("stored_value")
+    by_key = newest.select(*key, now_stored, F.when(is_new, F.col("feed_id")).alias("winner"))
     outcome = F.when(F.col("feed_id") == F.col("winner"), "merged").otherwise("superseded")
     released = lookup(cured, by_key, key).select("feed_id", "model_id", outcome.alias("outcome"), "stored_value")
     held = failing(checked).select("feed_id", "model_id", F.lit("held").alias("outcome"), broken_rule().alias(REASON))
     return held.unionByName(released, allowMissingColumns=True).select(F.lit(table.feed_name).alias("table_name"), "*")
 
 
+def _of_same_models(stored: DataFrame, cured: DataFrame) -> DataFrame:
+    """The stored rows of models that have cured rows. Their ids are found first, which spares shuffling the table."""
+    in_both = stored.select("model_id").distinct().join(cured.select("model_id").distinct(), "model_id")
+    return lookup(stored, materialize(in_both), ["model_id"], "left_semi")
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge scores and prices into a copy of the store, then the new catalogue, and replay what was refused."""
     store, feeds = scratch_copy(spark, data_dir), read_feeds(spark, data_dir)
