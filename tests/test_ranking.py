@@ -118,3 +118,13 @@ def test_one_row_is_picked_per_key(spark):
     rows = frame(spark, "note string, key string, at bigint", [("z", "a", 1), (None, "a", 2), ("y", "b", 1)])
     assert set(tuples(newest_per_key(rows, ["key"], ["at"]))) == {(None, "a", 2), ("y", "b", 1)}
     assert set(tuples(first_per_group(rows, ["key"], ["at"]))) == {("z", "a", 1), ("y", "b", 1)}
+
+
+def test_ranking_a_matrix_shuffles_few_bytes_a_cell(cluster_like, tmp_path, shuffled):
+    cells = "transform(sequence(1, 50), place -> double(pmod(xxhash64(id, place), 100000000000))) AS values"
+    matrix = cluster_like.range(8000, numPartitions=2).selectExpr("xxhash64(id) AS tag", cells)
+    medians = rank_quantiles(matrix, [5e10], {"p50": 0.5})
+    medians.write.parquet(f"{tmp_path}/medians")
+    assert shuffled["bytes"] < 9 * 8000 * 50
+    ranks = pd.DataFrame(dict(matrix.collect())).rank(axis=1, method="min", ascending=False)
+    assert {row.tag: row.p50 for row in medians.collect()} == ranks.median().to_dict()

@@ -2,7 +2,8 @@
 
 One row per cell would be hundreds of times as many rows as the matrix has. Cells travel in packs instead:
 a pack holds the cells from one batch of rows that fall into the same slice of the same column. Slices are
-ranked on their own, as in ``ranking``, and null cells take no part.
+ranked on their own, as in ``ranking``, and null cells take no part. A pack's numbers are compressed together,
+since they are nearly all that these jobs shuffle and write.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from valuerank.operators.joins import lookup
 from valuerank.scratch import materialize
 from valuerank.session import spread_groups
 
-_PACK = "column bigint, slice bigint, batch bigint, tags array<bigint>"
+_PACK = "column bigint, slice bigint, batch bigint, cells int, tag_steps binary, batch_tags array<bigint>"
 
 
 def rank_correlations(matrix: DataFrame, cuts: Sequence[float]) -> DataFrame:
@@ -28,7 +28,7 @@ def rank_correlations(matrix: DataFrame, cuts: Sequence[float]) -> DataFrame:
     def measure(packs: pa.Table) -> pa.Table:
         """The sums of a slice's tags (t) and of their products with each other and with its ranks (r)."""
         below, above = _standing(packs)
-        from_middle, tags = (below - above) / 2, _cells(packs, "tags").astype(float)
+        from_middle, tags = (below - above) / 2, _tags(packs).astype(float)
         sums = {
             "cells": len(tags),
             "t": tags.sum(),
@@ -63,28 +63,32 @@ def rank_quantiles(matrix: DataFrame, cuts: Sequence[float], fractions: Mapping[
     """
 
     def rank_in_slice(packs: pa.Table) -> pa.Table:
-        tags = packs["tags"].combine_chunks()
-        ranks = pa.ListArray.from_arrays(tags.offsets, _standing(packs)[1] + 1)
-        addressed = packs.select(["column", "slice", "batch", "tags"])
-        return addressed.append_column("ranks", ranks).append_column("cells", tags.value_lengths())
+        ranks = _compressed(_standing(packs)[1] + 1, packs["cells"].to_numpy())
+        return packs.drop_columns(["values", "lane"]).append_column("ranks", ranks)
 
     def describe_batch(packs: pa.Table) -> pa.Table:
         ranks = _cells(packs, "ranks") + np.repeat(packs["higher"].to_numpy(), packs["cells"].to_numpy())
-        by_row = pd.Series(ranks).groupby(_cells(packs, "tags"))
+        batch_tags = packs["batch_tags"].combine_chunks().flatten().to_numpy()
+        by_row = pd.Series(ranks).groupby(batch_tags[_tags(packs)])
         quantiles = by_row.quantile(list(fractions.values())).to_numpy().reshape(-1, len(fractions))
         sizes = by_row.size()
         return pa.table([sizes.index, sizes, *quantiles.T], names=["tag", "cells", *fractions])
 
-    ranked = materialize(_slices(matrix, cuts).applyInArrow(rank_in_slice, f"{_PACK}, ranks array<bigint>, cells int"))
+    ranked = materialize(_slices(matrix, cuts, by_place=True).applyInArrow(rank_in_slice, f"{_PACK}, ranks binary"))
     sizes = ranked.groupBy("column", "slice").agg(F.sum("cells").alias("size"))
     higher = F.sum("size").over(Window.partitionBy("column").orderBy(F.desc("slice"))) - F.col("size")
     offsets = materialize(sizes.select("column", "slice", higher.alias("higher")))
     schema = ", ".join(["tag bigint", "cells bigint", *(f"{name} double" for name in fractions)])
-    return spread_groups(lookup(ranked, offsets, ["column", "slice"]), "batch").applyInArrow(describe_batch, schema)
+    # There is only one offset per column and slice, which is never worth another shuffle of the packs.
+    placed = ranked.join(F.broadcast(offsets), ["column", "slice"])
+    return spread_groups(placed, "batch").applyInArrow(describe_batch, schema)
 
 
-def _slices(matrix: DataFrame, cuts: Sequence[float]) -> GroupedData:
-    """The packs of each slice. An odd slice holds one cut point's ties, so its packs need not meet."""
+def _slices(matrix: DataFrame, cuts: Sequence[float], by_place: bool = False) -> GroupedData:
+    """The packs of each slice. An odd slice holds one cut point's ties, so its packs need not meet.
+
+    With ``by_place``, cells are tagged with their row's place in its batch, whose first pack has the ``batch_tags``.
+    """
     cuts = np.array(cuts, float)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,30 +101,54 @@ def _slices(matrix: DataFrame, cuts: Sequence[float]) -> GroupedData:
             packs = columns * (2 * len(cuts) + 1) + slices
             order = packs.argsort(kind="stable")
             starts = np.flatnonzero(np.diff(packs[order], prepend=-1))
-            offsets = np.append(starts, len(order))
+            if not len(starts):
+                continue
+            sizes = np.diff(starts, append=len(order))
+            cell_tags = (rows[order] if by_place else tags[rows[order]]).astype(np.int64)
+            steps = np.diff(cell_tags, prepend=0)
+            steps[starts] = cell_tags[starts]
+            batch_tags = [tags.tolist() if by_place else None] + [None] * (len(starts) - 1)
             yield pa.record_batch(
                 {
                     "column": columns[order[starts]],
                     "slice": slices[order[starts]],
                     "batch": np.full(len(starts), tags[0]),
-                    "tags": pa.ListArray.from_arrays(offsets, tags[rows[order]]),
-                    "values": pa.ListArray.from_arrays(offsets, values[order]),
+                    "cells": sizes.astype(np.int32),
+                    "tag_steps": _compressed(steps, sizes),
+                    "batch_tags": pa.array(batch_tags, pa.list_(pa.int64())),
+                    "values": _compressed(values[order].astype(float), sizes),
                 }
             )
 
     # Sorted, so that a retried task forms the same batches.
     rows = matrix.select("tag", "values").sortWithinPartitions("tag")
-    packs = rows.mapInArrow(pack, f"{_PACK}, values array<double>")
+    packs = rows.mapInArrow(pack, f"{_PACK}, values binary")
     lane = F.when(F.col("slice") % 2 == 1, F.spark_partition_id())
     return spread_groups(packs.withColumn("lane", lane), "column", "slice", "lane")
 
 
+def _compressed(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Eight-byte numbers in packs of these sizes. Bytes of equal weight lie together, as most of them hardly vary."""
+    codec, packs = pa.Codec("zstd"), np.split(numbers.view(np.uint8).reshape(-1, 8), sizes.cumsum()[:-1])
+    return pa.array([codec.compress(pack.T.tobytes(), asbytes=True) for pack in packs], pa.binary())
+
+
+def _unpacked(packs: pa.Table, name: str) -> Iterator[np.ndarray]:
+    codec = pa.Codec("zstd")
+    for pack, size in zip(packs[name].to_pylist(), packs["cells"].to_pylist(), strict=True):
+        yield np.frombuffer(codec.decompress(pack, 8 * size), np.uint8).reshape(8, size).T.ravel().view(np.int64)
+
+
 def _cells(packs: pa.Table, name: str) -> np.ndarray:
-    return packs[name].combine_chunks().flatten().to_numpy()
+    return np.concatenate(list(_unpacked(packs, name)))
+
+
+def _tags(packs: pa.Table) -> np.ndarray:
+    return np.concatenate([steps.cumsum() for steps in _unpacked(packs, "tag_steps")])
 
 
 def _standing(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each cell, how many cells of these packs are lower and how many higher."""
-    _, level, ties = np.unique(_cells(packs, "values"), return_inverse=True, return_counts=True)
+    _, level, ties = np.unique(_cells(packs, "values").view(float), return_inverse=True, return_counts=True)
     through = ties.cumsum()
     return (through - ties)[level], (len(level) - through)[level]
