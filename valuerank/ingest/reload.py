@@ -9,20 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuerank.errors import ConstraintError
-from valuerank.ingest.checks import (
-    REASON,
-    check_records,
-    check_rows,
-    check_values,
-    flag_orphans,
-    known_ids,
-    passing,
-    winning_deliveries,
-)
-from valuerank.ingest.quarantine import set_deliveries_aside, set_lines_aside
+from valuerank.ingest.checks import REASON, check_records, check_values, flag_orphans, known_ids, passing
+from valuerank.ingest.quarantine import hold_deliveries, set_lines_aside
+from valuerank.ingest.reconcile import reconcile, refused_deliveries
 from valuerank.operators.ranking import with_row_number
 from valuerank.operators.selection import union_all
 from valuerank.schema import FACT_TABLES, MODELS, TABLES, Table
+from valuerank.scratch import materialize
 from valuerank.session import concurrently, for_each
 from valuerank.sources.csv import parse_by_position
 from valuerank.sources.store import Draft
@@ -106,11 +99,12 @@ def reload_from_feeds(feeds: Tables, draft: Draft) -> None:
     """Replace the tables with the last valid delivery of every key, and quarantine the invalid ones."""
 
     def load(table: Table) -> None:
-        feed, models = feeds.of(table), _catalogue_for(table, draft)
+        feed = feeds.of(table)
+        reconciled = materialize(reconcile(feed, table, _catalogue_for(table, draft)))
         concurrently(
             draft.spark,
-            lambda: _replace(draft, table, _with_ids(winning_deliveries(feed, table, models), table)),
-            lambda: set_deliveries_aside(draft, table, check_rows(feed, table, models)),
+            lambda: _replace(draft, table, _with_ids(passing(reconciled).select(table.columns), table)),
+            lambda: hold_deliveries(draft, table, refused_deliveries(reconciled, feed, table), feed),
         )
 
     draft.clear()
