@@ -113,3 +113,18 @@ def test_a_fixed_path_draft_takes_the_folder_over_and_keeps_what_it_replaces(spa
         draft.replace("a", spark.range(size))
         assert draft.publish().read("a").count() == spark.read.parquet(f"{tmp_path}/a store/a").count() == size
     assert len(list(tmp_path.glob("_replaced/*/a"))) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000])
+def test_a_read_of_many_keys_gives_each_task_a_bounded_share(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("valuerank.session.ROWS_PER_TASK", 2000, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    draft = Store(session, str(tmp_path)).draft()
+    for at in (2, 1):
+        rows = session.range(30_000).selectExpr("id % 1000 AS owner", "id", f"{at} AS at")
+        draft.upsert("rows", rows, ["owner", "id"], ["at"])
+    found = draft.read("rows", among=session.range(900).toDF("owner"))
+    assert sorted(tuples(found)) == sorted((key % 1000, key, 2) for key in range(30_000) if key % 1000 < 900)
+    shares = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in shares.collect()) <= 2000

@@ -97,7 +97,8 @@ def catch_up_by_year(
         return
 
     def split(table: Table) -> DataFrame:
-        return materialize(sound_deliveries(feeds[table].where(F.col("year").isin(*pending)), table, "year"), "year")
+        sound = sound_deliveries(feeds[table].where(F.col("year").isin(*pending)), table, "year")
+        return materialize(sound.drop("source_url", "currency"), "year")
 
     by_year = for_each(store.spark, feeds, split)
     for year, name in pending.items():

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from valuerank.errors import ConcurrentWriteError, MissingInputError
 from valuerank.functions.columns import any_of
+from valuerank.operators.joins import fits_broadcast
 from valuerank.operators.selection import newest_per_key
-from valuerank.session import estimated_bytes
+from valuerank.session import estimated_bytes, spread_rows
 from valuerank.sources.files import Location
 
 # RFC 4180 text: quotes are doubled, spaces are data and a quoted field may hold a line break.
@@ -124,8 +125,12 @@ class Version:
         if among is None:
             rows = self._scan(dataset, paths)
         else:
-            rows = self._scan(dataset, paths, _buckets_of(among, dataset.clustered_by))
-            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+            buckets = _buckets_of(among, dataset.clustered_by)
+            rows = self._scan(dataset, paths, buckets)
+            if dataset.key and buckets is None and not fits_broadcast(rows):
+                rows = _spread_matches(rows, among)
+            else:
+                rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if dataset.key and len(paths) > 1:
             rows = newest_per_key(rows, dataset.key, dataset.newest_by)
         return rows
@@ -262,6 +267,15 @@ def files_of(located: DataFrame) -> list[str]:
     return [row[0] for row in located.select(FILE).distinct().collect()]
 
 
+def _spread_matches(rows: DataFrame, among: DataFrame) -> DataFrame:
+    """The stored rows that match one of ``among``, shuffled once, into tasks small enough to group them in memory."""
+    count, on = rows.count(), among.columns
+    if fits_broadcast(among):
+        return spread_rows(rows.join(F.broadcast(among), on, "left_semi"), count, *on).select(rows.columns)
+    # Spark would move a semi-join ahead of the shuffle, and shuffle once more for it.
+    return spread_rows(rows, count, *on).join(spread_rows(among, count, *on).distinct(), on).select(rows.columns)
+
+
 def _bucket(column: str) -> Column:
     return F.pmod(F.hash(column), F.lit(_BUCKETS))
 
